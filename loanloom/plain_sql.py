@@ -1,0 +1,51 @@
+"""The results of the jobs, stated a second time as plain DuckDB SQL over the delivered tables.
+
+Each package keeps these statements in its `sql` folder, and the tests compare the jobs with them. A file
+can use another as a table, `{{ ref(silver_loans) }}`, or as an expression of `$value`, as in
+`{{ cleaned_text(customer_id) }}`. `{{ subquery(silver_loans) }}` repeats a whole statement in place, so
+that it reads whatever the delivered tables' names mean there.
+"""
+
+import re
+from pathlib import Path
+
+_PLACEHOLDER = re.compile(r"\{\{ (\w+)\((.*?)\) \}\}")
+
+
+class SqlCatalog:
+    """The statements in this package and in any further folders, by file name."""
+
+    def __init__(self, *folders: Path):
+        roots = (Path(__file__).parent, *folders)
+        self._files = {path.stem: path for root in roots for path in root.rglob("*.sql")}
+
+    def __contains__(self, name: str) -> bool:
+        return name in self._files
+
+    def statement(self, name: str) -> str:
+        """One self-contained SELECT, with the tables that it builds on as common table expressions."""
+        tables: dict[str, str] = {}
+        result = self._define(name, tables)
+        definitions = ",\n".join(f"{alias} AS (\n{body}\n)" for alias, body in tables.items())
+        return f"WITH {definitions}\nSELECT * FROM {result}"
+
+    def _define(self, name: str, tables: dict[str, str]) -> str:
+        alias = f"{name}_rows"
+        if alias not in tables:
+            tables[alias] = self._expand(self._text(name), tables)
+        return alias
+
+    def _expand(self, text: str, tables: dict[str, str]) -> str:
+        def fill(placeholder: re.Match) -> str:
+            name, argument = placeholder.groups()
+            if name == "ref":
+                return self._define(argument, tables)
+            if name == "subquery":
+                return f"({self.statement(argument)})"
+            return self._expand(self._text(name).replace("$value", argument), tables)
+
+        return _PLACEHOLDER.sub(fill, text)
+
+    def _text(self, name: str) -> str:
+        lines = self._files[name].read_text(encoding="utf-8").splitlines()
+        return "\n".join(line for line in lines if not line.startswith("--"))
