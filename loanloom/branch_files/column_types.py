@@ -12,6 +12,7 @@ from loanloom.functions.numbers import DECIMAL_TEXT
 TYPES = ("int", "bigint", "double", "date", "timestamp", "boolean")
 
 _WHOLE_NUMBER = r"[+-]?\d++"
+_TRUTH_VALUE = "(?i:true|false)"
 _DAY = YEAR + r"-\d\d-\d\d"
 _DAY_AND_TIME = _DAY + r" (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 
@@ -51,7 +52,7 @@ def _types_fitting(value: str) -> Column:
                       ELSE {_mask("double")}
                  END
              WHEN {matches(value, DECIMAL_TEXT)} THEN {_mask("double")}
-             WHEN lower({value}) IN ('true', 'false') THEN {_mask("boolean")}
+             WHEN {matches(value, _TRUTH_VALUE)} THEN {_mask("boolean")}
              WHEN try_cast({value} AS date) IS NULL THEN 0
              WHEN {matches(value, _DAY)} THEN {_mask("date", "timestamp")}
              WHEN {matches(value, _DAY_AND_TIME)} THEN {_mask("timestamp")}

@@ -59,9 +59,8 @@ def clean_any_schema(spark: SparkSession, folder: str, months: Months = DEFAULT_
         .where("id_position IS NOT NULL AND date_position IS NOT NULL")
         .selectExpr("file_id", "id_position", "date_position", "filter(layout, it -> it.role != 'key') AS layout", "lines")
     )
-    # The generator keeps the date filter from being pushed down, where it would split each line again.
-    records = split_records(files).withColumn("fields", F.explode(F.array("fields")))
-    keyed = records.withColumns({"Customer_ID": _field("id_position"), "snapshot_date": _field("date_position")})
+    keys = {"Customer_ID": _field("id_position"), "snapshot_date": _field("date_position")}
+    keyed = split_records(files).withColumns(keys)
     kept = with_feed_date(keyed).where(in_months(months)).withColumn("Customer_ID", clean("Customer_ID"))
     is_number = F.col("role") == "number"
     return (

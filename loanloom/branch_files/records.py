@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from loanloom.feeds import BRANCH_FILES
 from loanloom.functions.csv_text import split_fields, split_lines
+from loanloom.operators.reshape import evaluated_once
 from loanloom.sources.inputs import Deliveries
 
 
@@ -17,8 +18,8 @@ def open_files(files: DataFrame) -> DataFrame:
     """One row per file with a sound header: `file_id`, `feed`, its `headers` and its later `lines`."""
     return (
         files.withColumn("lines", split_lines("csv_text"))
-        .withColumn("header_line", F.explode(F.slice("lines", 1, 1)))
-        .withColumn("headers", split_fields("header_line"))
+        .withColumn("header_line", F.get("lines", 0))
+        .withColumn("headers", evaluated_once(split_fields("header_line")))
         .where("headers IS NOT NULL")
         .selectExpr("file_id", "feed", "headers", "slice(lines, 2, size(lines)) AS lines")
     )
@@ -29,8 +30,10 @@ def split_records(files: DataFrame) -> DataFrame:
 
     The lines are rebalanced before they are parsed, so one huge file doesn't hold up a single task.
     """
+    # A plain explode would make Spark split every file again, just to check that it has lines.
     return (
-        files.select("*", F.posexplode("lines").alias("index", "line"))
+        files.select("*", F.posexplode_outer("lines").alias("index", "line"))
+        .where("line IS NOT NULL")
         .drop("lines")
         .hint("rebalance")
         .withColumns({"record_no": F.col("index") + 1, "fields": split_fields("line")})

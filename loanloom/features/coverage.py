@@ -13,7 +13,8 @@ from loanloom.plans.layers import open_layers
 def feature_coverage(spark: SparkSession, folder: str, months: Months = DEFAULT_MONTHS) -> DataFrame:
     """Per month, the customers in each combination of having a label and each of the three feature tables."""
     layers = open_layers(spark, folder, months)
-    tables = {"has_label": layers.gold(feeds=())} | {f"has_{feed.name}": layers.silver(feed) for feed in FEATURE_FEEDS}
+    tables = {"has_label": layers.gold(feeds=())}
+    tables |= {f"has_{feed.name}": rows for feed, rows in layers.per_feed(layers.silver_keys, FEATURE_FEEDS).items()}
     month_customers = F.sum("customers").over(Window.partitionBy("snapshot_date"))
     return (
         stack_tables({flag: rows.select(*ENTITY_KEY) for flag, rows in tables.items()}, "flag")
@@ -34,7 +35,7 @@ def unmatched_labels(spark: SparkSession, folder: str, months: Months = DEFAULT_
     """
     layers = open_layers(spark, folder, months)
     tables = [feed.silver_table for feed in FEATURE_FEEDS]
-    keys = stack_tables({feed.silver_table: layers.silver(feed).select(*ENTITY_KEY) for feed in FEATURE_FEEDS})
+    keys = stack_tables(dict(zip(tables, layers.per_feed(layers.silver_keys, FEATURE_FEEDS).values(), strict=True)))
     # One row per customer, with a list of at most len(months) dates for each table.
     calendars = keys.groupBy("Customer_ID").agg(
         *(F.expr(f"collect_set(snapshot_date) FILTER (WHERE table_name = '{name}') AS {name}") for name in tables)

@@ -7,13 +7,15 @@ report the damage instead, and work when every file has other columns.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from loanloom.functions.fragments import quoted
+
 _FIELD = '"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
 _SOUND_LINE = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 
 
 def split_lines(column: str) -> Column:
     """The non-empty lines of a file, split at LF or CRLF, without a leading byte order mark."""
-    return F.array_remove(F.split(column, "\\A\ufeff|\r?\n"), "")
+    return F.array_remove(F.split(quoted(column), "\\A\ufeff|\r?\n"), "")
 
 
 def split_fields(column: str) -> Column:
@@ -21,7 +23,7 @@ def split_fields(column: str) -> Column:
 
     A field is free of double quotes, or wholly enclosed in them with inner ones doubled.
     """
-    line = F.col(column)
+    line = F.col(quoted(column))
     as_written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
     fields = F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_SOUND_LINE), as_written)
     return F.transform(fields, _unquoted)

@@ -4,6 +4,8 @@ Rules that apply to every column of a wide table are written as SQL text. One ex
 one call into the JVM instead of one per operator, which keeps planning time flat as tables widen.
 """
 
+from collections.abc import Callable
+
 
 def quoted(name: str) -> str:
     """A column name as an identifier, whatever dots, spaces or backticks it holds."""
@@ -35,5 +37,14 @@ def replaced(text: str, pattern: str, replacement: str = "") -> str:
     return f"regexp_replace({text}, {literal(pattern)}, {literal(replacement)})"
 
 
+def out_of_line(text: str, rule: Callable[[str], str]) -> str:
+    """`rule(text)`, for a long rule that few values need.
+
+    Inside a lambda the rule stays out of the generated code. Inlined for every column of a wide table,
+    it makes a method too large for the JVM to compile, which slows down all rows.
+    """
+    return f"transform(array({text}), _text -> {rule('_text')})[0]"
+
+
 def _anchored(pattern: str) -> str:
     return literal(rf"\A(?:{pattern})\z")

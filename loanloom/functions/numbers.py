@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loanloom.functions.fragments import as_text, if_matching, matches, quoted, replaced
+from loanloom.functions.fragments import as_text, if_matching, matches, out_of_line, quoted, replaced
 from loanloom.functions.text import cleaned_fragment
 
 DECIMAL_TEXT = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
@@ -15,6 +15,7 @@ _DECORATION = "[$%, ]"
 _PLAIN_NUMBER = r"-?\d{1,18}+\.?+\d{0,18}+"
 
 _INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
+NUMBER_TYPES = (*_INTEGER_TYPES, "float", "double", "decimal")
 
 
 def parse_double(column: str) -> Column:
@@ -23,7 +24,7 @@ def parse_double(column: str) -> Column:
     There is no scaling, locale or range check: `12%` is 12, `1,5` is 15 and `(100)` is null.
     """
     text = as_text(column)
-    return F.expr(_floating(text, _undecorated(text), "double"))
+    return F.expr(_floating(text, out_of_line(text, _undecorated), "double"))
 
 
 def parse_int(column: str) -> Column:

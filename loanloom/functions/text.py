@@ -6,7 +6,7 @@ Repeats in the patterns are possessive, so very long runs neither backtrack nor
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loanloom.functions.fragments import as_text, matches, replaced
+from loanloom.functions.fragments import as_text, matches, out_of_line, replaced
 
 # Text that stands for a space: two kinds of mojibake and the no-break space.
 SPACE_LOOKALIKES = ("Ã‚", "Ã¯Â»Â¿", "\u00a0")
@@ -44,7 +44,8 @@ def clean(column: str) -> Column:
     Each step runs once, so cleaning twice can differ: `a_p_p` gives `a_p`, which gives `a`.
     """
     text = as_text(column)
-    return F.expr(f"nullif(if({matches(text, _ALREADY_CLEAN)}, {text}, {cleaned_fragment(text)}), '')")
+    cleaned = f"if({matches(text, _ALREADY_CLEAN)}, {text}, {out_of_line(text, cleaned_fragment)})"
+    return F.expr(f"nullif({cleaned}, '')")
 
 
 def cleaned_fragment(text: str) -> str:

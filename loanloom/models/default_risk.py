@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Mapping
 from datetime import date
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,13 +12,12 @@ from pyspark.sql.types import NumericType
 from loanloom.feeds import ENTITY_KEY
 from loanloom.functions.fragments import quoted
 from loanloom.models.evaluation import score_quality
-from loanloom.models.risk_model import Penalty, RiskModel, train, train_variants
-from loanloom.models.terms import Features
+from loanloom.models.risk_model import Penalty, RiskModel, chance, fit_weights, train
+from loanloom.models.terms import Features, learn_terms, term_values
 from loanloom.months import DEFAULT_MONTHS, Months
 from loanloom.operators.columns import columns_of_type
-from loanloom.operators.reshape import stack_columns, union_all
 from loanloom.plans.layers import open_layers
-from loanloom.runtime import lasting_folder, run_together
+from loanloom.runtime import lasting_folder, materialize, run_together, small_table
 
 log = logging.getLogger(__name__)
 
@@ -62,6 +62,14 @@ def default_risk_scores(
     return scores
 
 
+def score_with_saved_model(
+    spark: SparkSession, folder: str, model_dir: str, months: Months = DEFAULT_MONTHS
+) -> DataFrame:
+    """The chance of default of every feature store row of `months`, by a model saved earlier."""
+    score = RiskModel.load(spark, model_dir).score()
+    return open_layers(spark, folder, months).gold().select(*ENTITY_KEY, "label", score.alias("score"))
+
+
 def default_score_reasons(
     spark: SparkSession,
     folder: str,
@@ -109,35 +117,36 @@ def default_model_backtest(
 def backtest(gold: DataFrame, candidates: Mapping[str, Penalty] = CANDIDATES, warm_up: int = 3) -> DataFrame:
     """Choose among `candidates` by retraining month after month and judging each on the month that follows.
 
-    Every labelled month after the first `warm_up` is scored by models that saw only the months before it.
-    Returns one row per `model` and judged month with its quality there, the model's `overall_log_loss`
-    over all judged rows, and `chosen` for the model where that is lowest.
+    The terms are learnt once, from the first `warm_up` labelled months. Every later month is scored by
+    weights fitted to all months before it. Returns one row per `model` and judged month with its quality
+    there, the model's `overall_log_loss` over all judged rows, and `chosen` where that is lowest.
     """
-    labelled = gold.where("label IN (0, 1)")
-    sizes = dict(labelled.groupBy("snapshot_date").count().collect())
-    features, month = default_features(gold), F.col("snapshot_date")
-
-    def judged(test_month: date) -> DataFrame:
-        models = train_variants(labelled.where(month < test_month), "label", features, list(candidates.values()))
-        training_rows = sum(size for earlier, size in sizes.items() if earlier < test_month)
-        return labelled.where(month == test_month).select(
-            month,
-            "label",
-            F.lit(training_rows).cast("bigint").alias("training_rows"),
-            *(model.score().alias(name) for name, model in zip(candidates, models, strict=True)),
-        )
-
+    spark, labelled, month = gold.sparkSession, gold.where("label IN (0, 1)"), F.col("snapshot_date")
+    sizes = dict(labelled.groupBy(month).count().collect())
     # A short history still judges its last month, and an empty one gives an empty result.
-    test_months = sorted(sizes)[warm_up:] or [max(sizes, default=date.min)]
-    scored = union_all(run_together(gold.sparkSession, judged, test_months))
-    fold = ["snapshot_date", "training_rows"]
-    scores = stack_columns(scored, list(candidates), keep=[*fold, "label"], label="model", value="score")
+    test_months = sorted(sizes)[warm_up:] or [max(sizes, default=date.max)]
+    rows_before = {later: sum(size for each, size in sizes.items() if each < later) for later in test_months}
+
+    first = test_months[0]
+    terms = learn_terms(labelled.where(month < first), default_features(gold), rows_before[first])
+    examples = materialize(labelled.selectExpr("snapshot_date", "label", f"{term_values(terms)} AS terms"))
+
+    def fitted(name: str, test_month: date) -> tuple:
+        training, row_count = examples.where(month < test_month), rows_before[test_month]
+        return name, test_month, row_count, *fit_weights(training, len(terms), row_count, candidates[name])
+
+    fits = small_table(
+        spark,
+        run_together(spark, lambda fold: fitted(*fold), product(candidates, test_months)),
+        "model string, snapshot_date date, training_rows bigint, intercept double, weights array<double>",
+    )
+    scores = examples.join(F.broadcast(fits), "snapshot_date").withColumn("score", chance("terms", "weights", "intercept"))
 
-    # From here on there is one row per candidate and month.
+    # The windows below hold one row per candidate and month.
     per_model = Window.partitionBy("model")
     overall = F.sum(F.expr("judged_rows * log_loss")).over(per_model) / F.sum("judged_rows").over(per_model)
     return (
-        score_quality(scores, "label", by=["model", *fold])
+        score_quality(scores, "label", by=["model", "snapshot_date", "training_rows"])
         .withColumn("overall_log_loss", overall)
         .withColumn("chosen", F.dense_rank().over(Window.orderBy("overall_log_loss", "model")) == 1)
     )

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.functions.fragments import as_text, literal
-from loanloom.models.terms import Features, Term, learn_terms
+from loanloom.models.terms import Features, Term, learn_terms, term_values
+from loanloom.runtime import materialize
 from loanloom.sources.files import Folder
 
 MODEL_FILE = "model.json"
@@ -30,10 +31,13 @@ class Penalty:
         lasso_share: The part of it that is L1 and can drop a term altogether; the rest is L2.
     """
 
-    strength: float = 100.0
+    strength: float
     lasso_share: float = 0.0
 
 
+DEFAULT_PENALTY = Penalty(100)
+
+
 @dataclass(frozen=True)
 class RiskModel:
     """Log odds as `intercept` plus each term times its weight."""
@@ -44,13 +48,13 @@ class RiskModel:
 
     def score(self) -> Column:
         """The estimated chance, never null."""
-        weighted = ", ".join(f"{weight!r}D * ({term.expression})" for term, weight in self._weighted_terms())
-        return F.expr(f"1 / (1 + exp(-reduce(array({weighted}), {self.intercept!r}D, (sum, part) -> sum + part)))")
+        weights = f"array({', '.join(f'{weight!r}D' for weight in self.weights)})"
+        return chance(term_values(self.terms), weights, f"{self.intercept!r}D")
 
     def effects(self) -> Column:
         """An array with each feature's `contribution` to the log odds, its name and its `feature_value`."""
         parts = defaultdict(list)
-        for term, weight in self._weighted_terms():
+        for term, weight in zip(self.terms, self.weights, strict=True):
             parts[term.feature].append(f"{weight!r}D * ({term.expression})")
         entries = (
             f"struct({' + '.join(sums)} AS contribution, {literal(name)} AS feature, {as_text(name)} AS feature_value)"
@@ -73,30 +77,30 @@ class RiskModel:
         saved = json.loads(text)
         return cls(saved["intercept"], [Term(**term) for term in saved["terms"]], saved["weights"])
 
-    def _weighted_terms(self) -> list[tuple[Term, float]]:
-        return list(zip(self.terms, self.weights, strict=True))
 
-
-def train(rows: DataFrame, target: str, features: Features, penalty: Penalty | None = None) -> RiskModel:
+def train(rows: DataFrame, target: str, features: Features, penalty: Penalty = DEFAULT_PENALTY) -> RiskModel:
     """Fit a model to those of `rows` whose `target` is 0 or 1. `rows` should be cheap to read repeatedly."""
-    return train_variants(rows, target, features, [penalty or Penalty()])[0]
-
-
-def train_variants(rows: DataFrame, target: str, features: Features, penalties: Sequence[Penalty]) -> list[RiskModel]:
-    """As `train`, once per penalty. The terms are learnt only once."""
-    training = rows.where(F.col(target).isin(0, 1))
+    training = rows.where(f"{target} IN (0, 1)")
     row_count = training.count()
     terms = learn_terms(training, features, row_count)
+    examples = materialize(training.selectExpr(f"{target} AS label", f"{term_values(terms)} AS terms"))
+    intercept, weights = fit_weights(examples, len(terms), row_count, penalty)
+    return RiskModel(intercept, terms, weights)
 
-    observed = training.selectExpr(f"double({target})", f"array({', '.join(term.expression for term in terms)})")
-    # One typical customer with each outcome keeps the odds finite when an outcome was never seen.
-    prior = rows.sparkSession.sql(f"SELECT explode(array(0D, 1D)), array_repeat(0D, {len(terms)})")
-    examples = observed.union(prior).toDF("label", "terms").withColumn("features", array_to_vector(F.col("terms")))
-
-    def fit(penalty: Penalty) -> RiskModel:
-        weight = penalty.strength / (row_count + 2)
-        solver = LogisticRegression(regParam=weight, elasticNetParam=penalty.lasso_share, tol=1e-5)
-        fitted = solver.fit(examples)
-        return RiskModel(fitted.intercept, terms, fitted.coefficients.toArray().tolist())
 
-    return [fit(penalty) for penalty in penalties]
+def fit_weights(examples: DataFrame, width: int, row_count: int, penalty: Penalty) -> tuple[float, list[float]]:
+    """The intercept and weights for `row_count` examples, each a `label` and an array of `width` `terms`."""
+    # One typical customer with each outcome keeps the odds finite when an outcome was never seen.
+    prior = examples.sparkSession.sql(f"SELECT explode(array(0, 1)), array_repeat(0D, {width})")
+    vectors = examples.select("label", "terms").union(prior).withColumn("features", array_to_vector(F.col("terms")))
+    solver = LogisticRegression(
+        family="binomial", regParam=penalty.strength / (row_count + 2), elasticNetParam=penalty.lasso_share, tol=1e-3
+    )
+    fitted = solver.fit(vectors)
+    return fitted.intercept, fitted.coefficients.toArray().tolist()
+
+
+def chance(terms: str, weights: str, intercept: str) -> Column:
+    """The logistic function of a weighted sum. The arguments are SQL for two arrays and a number."""
+    parts = f"zip_with({terms}, {weights}, (term, weight) -> term * weight)"
+    return F.expr(f"1 / (1 + exp(-reduce({parts}, {intercept}, (sum, part) -> sum + part)))")

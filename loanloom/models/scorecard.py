@@ -11,6 +11,7 @@ from loanloom.functions.fragments import quoted
 from loanloom.months import DEFAULT_MONTHS, Months
 from loanloom.operators.reshape import measure_columns
 from loanloom.plans.layers import open_layers
+from loanloom.runtime import small_table
 
 TERMS = (
     "click_sum",
@@ -51,7 +52,7 @@ def fit_scorecard(gold: DataFrame, terms: Sequence[str] = TERMS, ridge: float =
     if moments["label"].std_value:
         standardised = F.array(*(F.expr(_standardised(moments[term])) for term in terms))
         # MLlib halves its penalty.
-        solver = LogisticRegression(regParam=2 * ridge, standardization=False, tol=1e-9, maxIter=500)
+        solver = LogisticRegression(regParam=2 * ridge, standardization=False, tol=1e-6, maxIter=500)
         fitted = solver.fit(rows.select("label", array_to_vector(standardised).alias("features")))
         intercept, coefficients = fitted.intercept, fitted.coefficients.toArray().tolist()
 
@@ -60,7 +61,7 @@ def fit_scorecard(gold: DataFrame, terms: Sequence[str] = TERMS, ridge: float =
         for term, coefficient in zip(terms, coefficients, strict=True)
     ]
     schema = "term string, mean_value double, std_value double, coefficient double"
-    return gold.sparkSession.createDataFrame([*table, ("intercept", None, None, intercept)], schema)
+    return small_table(gold.sparkSession, [*table, ("intercept", None, None, intercept)], schema)
 
 
 def _standardised(moments: Row) -> str:

@@ -26,7 +26,7 @@ class Features:
 
     Attributes:
         numbers: Numeric columns.
-        categories: Text columns; case is ignored.
+        categories: Text columns.
         long_tailed: Those of `numbers` that count on a logarithmic scale, such as money.
     """
 
@@ -50,12 +50,17 @@ def learn_terms(training: DataFrame, features: Features, row_count: int) -> list
     if features.categories:
         common = _category_counts(training, features.categories).where(F.col("count") >= MIN_CATEGORY_SHARE * row_count)
         terms += [
-            Term(name, f"coalesce(double(lower({quoted(name)}) = {literal(category)}) - {count / row_count!r}D, 0D)")
+            Term(name, f"coalesce(double({quoted(name)} = {literal(category)}) - {count / row_count!r}D, 0D)")
             for name, category, count in sorted(common.collect())
         ]
     return terms
 
 
+def term_values(terms: Sequence[Term]) -> str:
+    """SQL for the array of a row's term values."""
+    return f"array({', '.join(term.expression for term in terms)})"
+
+
 def _spreads(rows: DataFrame, numbers: Sequence[str]) -> DataFrame:
     """`low`, `typical` and `high` per feature, to within two percent of the true quantiles.
 
@@ -80,7 +85,7 @@ def _spreads(rows: DataFrame, numbers: Sequence[str]) -> DataFrame:
 
 def _category_counts(rows: DataFrame, categories: Sequence[str]) -> DataFrame:
     values = stack_columns(rows, categories, label="feature").where("value IS NOT NULL")
-    return values.groupBy("feature", F.lower("value")).count()
+    return values.groupBy("feature", "value").count()
 
 
 def _number_term(name: str, spread: Row | None, long_tailed: bool) -> str:

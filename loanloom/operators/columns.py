@@ -5,12 +5,12 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, NumericType, StringType
+from pyspark.sql.types import DataType
 
 from loanloom.feeds import DATE_HEADERS, ID_HEADERS
 from loanloom.functions.dates import parse_iso_date
 from loanloom.functions.fragments import quoted
-from loanloom.functions.numbers import parse_amount
+from loanloom.functions.numbers import NUMBER_TYPES, parse_amount
 
 
 def columns_of_type(rows: DataFrame, *types: type[DataType]) -> list[str]:
@@ -36,16 +36,17 @@ def rename_keys(rows: DataFrame, id_headers: Sequence[str] = ID_HEADERS) -> Data
 
 
 def cast_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Convert the listed columns that are present and pass the others through. Bad values become null."""
-    present = {field.name.lower(): field for field in rows.schema}
-    targets = DataType.fromDDL(f"struct<{schema_ddl(types)}>")
-    return rows.withColumns(
-        {
-            target.name: _converted(field.name, field.dataType, target.dataType)
-            for target in targets
-            if (field := present.get(target.name.lower())) and field.dataType != target.dataType
-        }
-    )
+    """Convert the listed columns that are present and pass the others through. Bad values become null.
+
+    Types are spelled as in `DataFrame.dtypes`.
+    """
+    present = {name.lower(): source for name, source in rows.dtypes}
+    changes = {
+        name: _converted(name, source, target)
+        for name, target in types.items()
+        if (source := present.get(name.lower(), target)) != target
+    }
+    return rows.withColumns(changes) if changes else rows
 
 
 def schema_ddl(types: Mapping[str, str]) -> str:
@@ -71,9 +72,9 @@ def _standardize(names: list[str], standard: str, spellings: Sequence[str]) -> l
     return renamed
 
 
-def _converted(name: str, source: DataType, target: DataType) -> Column:
-    if isinstance(source, StringType) and isinstance(target, NumericType):
-        return parse_amount(name, target.simpleString())
-    if isinstance(source, StringType) and isinstance(target, DateType):
+def _converted(name: str, source: str, target: str) -> Column:
+    if source == "string" and target.partition("(")[0] in NUMBER_TYPES:
+        return parse_amount(name, target)
+    if source == "string" and target == "date":
         return parse_iso_date(name)
-    return F.expr(f"try_cast({quoted(name)} AS {target.simpleString()})")
+    return F.expr(f"try_cast({quoted(name)} AS {target})")

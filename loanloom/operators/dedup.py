@@ -11,19 +11,33 @@ from pyspark.sql import functions as F
 
 from loanloom.functions.fragments import quoted
 
+KEY_HASH = "_key_hash"
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str] | None = None) -> DataFrame:
+
+def with_key_hash(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add `KEY_HASH`, unless it is there, to go before the keys in a window or join.
+
+    Spark sorts fast as long as the first eight bytes of the first key differ, and ids tend to share
+    those. The keys themselves follow the hash, so a collision changes nothing.
+    """
+    return rows if KEY_HASH in rows.columns else rows.selectExpr("*", f"xxhash64({_listed(keys)}) AS {KEY_HASH}")
+
+
+def first_per_key(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str] | None = None, keep_hash: bool = False
+) -> DataFrame:
     """Keep each key's first row by `order_by`, which defaults to all other columns in table order.
 
     Spark applies the rank limit before the shuffle as well as after it, so a key that holds much of
-    the table sends one row per input task.
+    the table sends one row per input task. With `keep_hash`, a join on `KEY_HASH` and the keys can follow
+    without another shuffle.
     """
     if order_by is None:
         order_by = [name for name in rows.columns if name not in keys]
-    partition = ", ".join(map(quoted, keys))
     order = ", ".join(f"{quoted(name)} NULLS LAST" for name in order_by or keys)
-    place = F.expr(f"row_number() OVER (PARTITION BY {partition} ORDER BY {order})")
-    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
+    place = f"row_number() OVER (PARTITION BY {KEY_HASH}, {_listed(keys)} ORDER BY {order}) AS _place"
+    firsts = with_key_hash(rows, keys).selectExpr("*", place).where("_place = 1")
+    return firsts.drop("_place") if keep_hash else firsts.drop("_place", KEY_HASH)
 
 
 def sortable_row(columns: Sequence[str]) -> Column:
@@ -33,3 +47,7 @@ def sortable_row(columns: Sequence[str]) -> Column:
     """
     fields = (f"{quoted(name)} IS NULL AS _null_{index}, {quoted(name)}" for index, name in enumerate(columns))
     return F.expr(f"struct({', '.join(fields)})")
+
+
+def _listed(columns: Sequence[str]) -> str:
+    return ", ".join(map(quoted, columns))

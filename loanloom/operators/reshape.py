@@ -3,12 +3,21 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.fragments import literal, quoted
 
 
+def evaluated_once(expression: Column) -> Column:
+    """`expression`, for a costly column that is filtered on afterwards.
+
+    Spark would push the filter below the projection and compute the value in both. It can't push one
+    through a generator, and this one yields exactly one row.
+    """
+    return F.explode(F.array(expression))
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables, matched by column name. A column that a table lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)

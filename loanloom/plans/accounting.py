@@ -16,7 +16,11 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class JobReport:
-    """The outcome of building one table."""
+    """The outcome of building one table.
+
+    Rows are counted as they pass, so a stage that Spark repeats after losing an executor can raise
+    silver's `rows_loaded`. The accounts that the layer backfills return are recounted from storage.
+    """
 
     table: str
     rows_loaded: Mapping[str, int]

@@ -11,7 +11,7 @@ from loanloom.functions.dates import parse_feed_date
 from loanloom.functions.fragments import quoted
 from loanloom.months import DEFAULT_MONTHS, Months, in_months
 from loanloom.operators.columns import columns_of_type, rename_keys
-from loanloom.operators.reshape import stack_tables
+from loanloom.operators.reshape import evaluated_once, stack_tables
 from loanloom.plans.accounting import JobReport, count_rows, table_months
 from loanloom.runtime import run_together
 from loanloom.sources.inputs import Inputs
@@ -20,7 +20,7 @@ from loanloom.sources.mart import Mart
 
 def with_feed_date(rows: DataFrame) -> DataFrame:
     """Replace the `snapshot_date` text by the date it spells, or null."""
-    return rows.withColumn("snapshot_date", parse_feed_date("snapshot_date"))
+    return rows.withColumn("snapshot_date", evaluated_once(parse_feed_date("snapshot_date")))
 
 
 def to_bronze(rows: DataFrame, feed: Feed, months: Months = DEFAULT_MONTHS) -> DataFrame:

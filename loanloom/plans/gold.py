@@ -11,13 +11,15 @@ from loanloom.feeds import CLICK_PREFIX, CLICKSTREAM, ENTITY_KEY, FEATURE_FEEDS,
 from loanloom.functions.fragments import quoted
 from loanloom.months import DEFAULT_MONTHS, Months, calendar, in_months
 from loanloom.operators.columns import cast_columns, columns_matching, rename_keys
-from loanloom.operators.dedup import first_per_key
+from loanloom.operators.dedup import KEY_HASH, first_per_key, with_key_hash
 from loanloom.operators.reshape import stack_tables
 from loanloom.plans.accounting import JobReport, count_rows
 from loanloom.sources.mart import Mart
 
 LABEL_FIELDS = ("label", "label_def")
 
+_JOIN_KEY = [KEY_HASH, *ENTITY_KEY]
+
 
 def conform_labels(labels: DataFrame, keep: Sequence[str] = LABEL_FIELDS) -> DataFrame:
     """The typed key of each supplied label and the `keep` columns. Label ids are not cleaned."""
@@ -31,8 +33,11 @@ def labels_in(labels: DataFrame, months: Months, keep: Sequence[str] = LABEL_FIE
 
 
 def label_spine(labels: DataFrame, months: Months = DEFAULT_MONTHS) -> DataFrame:
-    """One label per key dated on `months`: the smallest label, then the smallest definition."""
-    return first_per_key(labels_in(labels, months), ENTITY_KEY)
+    """One label per key dated on `months`: the smallest label, then the smallest definition.
+
+    The result is meant for `join_features` and still has its key hash.
+    """
+    return first_per_key(labels_in(labels, months), ENTITY_KEY, keep_hash=True)
 
 
 def click_columns(rows: DataFrame) -> list[str]:
@@ -57,7 +62,7 @@ def with_income_per_click(rows: DataFrame) -> DataFrame:
 
 def reject_shared_columns(tables: Iterable[DataFrame]) -> None:
     """Raise if two tables have a non-key column of the same name, which Parquet could not store."""
-    names = Counter(name.lower() for rows in tables for name in rows.columns if name not in ENTITY_KEY)
+    names = Counter(name.lower() for rows in tables for name in rows.columns if name not in _JOIN_KEY)
     if shared := [name for name, uses in names.items() if uses > 1]:
         raise ValueError(f"More than one table has the columns {', '.join(shared)}; rename them first.")
 
@@ -68,7 +73,8 @@ def join_features(spine: DataFrame, features: Sequence[DataFrame]) -> DataFrame:
     All sides have one row per key, so no key is hot and the joins share one partitioning.
     """
     reject_shared_columns([spine, *features])
-    return reduce(lambda joined, rows: joined.join(rows, list(ENTITY_KEY), "left"), features, spine)
+    sides = (with_key_hash(rows, ENTITY_KEY) for rows in (spine, *features))
+    return reduce(lambda joined, rows: joined.join(rows, _JOIN_KEY, "left"), sides).drop(KEY_HASH)
 
 
 def attach_features(spine: DataFrame, silver: Mapping[Feed, DataFrame]) -> DataFrame:

@@ -1,17 +1,17 @@
 """One way for reports to get at the mart's tables, whether or not they have been stored."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.feeds import FEATURE_FEEDS, FEEDS, GOLD_TABLE, Feed
+from loanloom.feeds import ENTITY_KEY, FEATURE_FEEDS, FEEDS, GOLD_TABLE, LOANS, Feed
 from loanloom.months import DEFAULT_MONTHS, Months
+from loanloom.operators.dedup import KEY_HASH
 from loanloom.plans.bronze import to_bronze
 from loanloom.plans.gold import attach_features, label_spine
-from loanloom.plans.silver import to_silver
-from loanloom.runtime import materialize
+from loanloom.plans.silver import clean_features, to_silver_features, to_silver_loans
+from loanloom.runtime import materialize, run_together
 from loanloom.sources.inputs import Deliveries, Inputs
 from loanloom.sources.mart import Mart
 
@@ -19,6 +19,10 @@ from loanloom.sources.mart import Mart
 class Layers(ABC):
     """The bronze, silver and gold rows of a set of months."""
 
+    def __init__(self, spark: SparkSession, months: Months):
+        self.spark = spark
+        self.months = months
+
     @abstractmethod
     def bronze(self, feed: Feed) -> DataFrame:
         """The feed's snapshots as sent."""
@@ -27,6 +31,14 @@ class Layers(ABC):
     def silver(self, feed: Feed) -> DataFrame:
         """The feed's typed snapshots."""
 
+    @abstractmethod
+    def silver_keys(self, feed: Feed) -> DataFrame:
+        """The keys of a silver feature table, possibly repeated. No other column is read."""
+
+    @abstractmethod
+    def features(self, feeds: Sequence[Feed] = FEATURE_FEEDS) -> dict[Feed, DataFrame]:
+        """Silver feature tables for `attach_features`."""
+
     @abstractmethod
     def gold(self, feeds: Sequence[Feed] = FEATURE_FEEDS) -> DataFrame:
         """The feature store, with at least the labels and the columns that come from `feeds`."""
@@ -35,23 +47,31 @@ class Layers(ABC):
     def reusable(self, rows: DataFrame) -> DataFrame:
         """A projection of one of these tables, in a form that is cheap to read several times."""
 
-    def bronze_tables(self) -> dict[str, DataFrame]:
-        return {feed.bronze_table: self.bronze(feed) for feed in FEEDS}
+    def per_feed(self, plan: Callable[[Feed], DataFrame], feeds: Sequence[Feed] = FEEDS) -> dict[Feed, DataFrame]:
+        """`plan` for every feed. Planning lists files and reads a schema, so the feeds do it side by side."""
+        return dict(zip(feeds, run_together(self.spark, plan, feeds), strict=True))
+
+    def bronze_tables(self, feeds: Sequence[Feed] = FEEDS) -> dict[str, DataFrame]:
+        return {feed.bronze_table: rows for feed, rows in self.per_feed(self.bronze, feeds).items()}
+
+    def silver_tables(self, feeds: Sequence[Feed] = FEEDS) -> dict[str, DataFrame]:
+        return {feed.silver_table: rows for feed, rows in self.per_feed(self.silver, feeds).items()}
 
     def refined_tables(self) -> dict[str, DataFrame]:
         """The silver tables and gold, by name."""
-        return {feed.silver_table: self.silver(feed) for feed in FEEDS} | {GOLD_TABLE: self.gold()}
+        return self.silver_tables() | {GOLD_TABLE: self.gold()}
 
     def tables(self) -> dict[str, DataFrame]:
+        """All nine tables, by name."""
         return self.bronze_tables() | self.refined_tables()
 
 
-@dataclass
 class StoredLayers(Layers):
     """The tables of a built mart."""
 
-    mart: Mart
-    months: Months = DEFAULT_MONTHS
+    def __init__(self, mart: Mart, months: Months = DEFAULT_MONTHS):
+        super().__init__(mart.spark, months)
+        self.mart = mart
 
     def bronze(self, feed: Feed) -> DataFrame:
         return self.mart.table(feed.bronze_table).read(self.months)
@@ -59,6 +79,12 @@ class StoredLayers(Layers):
     def silver(self, feed: Feed) -> DataFrame:
         return self.mart.table(feed.silver_table).read(self.months)
 
+    def silver_keys(self, feed: Feed) -> DataFrame:
+        return self.silver(feed).select(*ENTITY_KEY)
+
+    def features(self, feeds: Sequence[Feed] = FEATURE_FEEDS) -> dict[Feed, DataFrame]:
+        return self.per_feed(self.silver, feeds)
+
     def gold(self, feeds: Sequence[Feed] = FEATURE_FEEDS) -> DataFrame:
         return self.mart.table(GOLD_TABLE).read(self.months, missing_ok=True)
 
@@ -66,29 +92,47 @@ class StoredLayers(Layers):
         return rows
 
 
-@dataclass
 class DerivedLayers(Layers):
     """The same tables as lazy plans over the raw inputs. Spark computes only what a report uses."""
 
-    inputs: Inputs
-    months: Months = DEFAULT_MONTHS
-    _silver: dict[Feed, DataFrame] = field(default_factory=dict, init=False, repr=False)
+    def __init__(self, inputs: Inputs, months: Months = DEFAULT_MONTHS):
+        super().__init__(inputs.spark, months)
+        self.inputs = inputs
+        self._bronze: dict[Feed, DataFrame] = {}
+        self._features: dict[Feed, DataFrame] = {}
 
     def bronze(self, feed: Feed) -> DataFrame:
-        return to_bronze(self.inputs.feed(feed), feed, self.months)
+        if feed not in self._bronze:
+            self._bronze[feed] = to_bronze(self.inputs.feed(feed), feed, self.months)
+        return self._bronze[feed]
 
     def silver(self, feed: Feed) -> DataFrame:
-        if feed not in self._silver:
-            self._silver[feed] = to_silver(self.bronze(feed), feed)
-        return self._silver[feed]
+        if feed.name == LOANS.name:
+            return to_silver_loans(self.bronze(feed))
+        return self._hashed_features(feed).drop(KEY_HASH)
+
+    def silver_keys(self, feed: Feed) -> DataFrame:
+        return clean_features(self.bronze(feed).select(*ENTITY_KEY), feed)
+
+    def features(self, feeds: Sequence[Feed] = FEATURE_FEEDS) -> dict[Feed, DataFrame]:
+        return self.per_feed(self._hashed_features, feeds)
 
     def gold(self, feeds: Sequence[Feed] = FEATURE_FEEDS) -> DataFrame:
-        spine = label_spine(self.inputs.labels(), self.months)
-        return attach_features(spine, {feed: self.silver(feed) for feed in feeds})
+        return attach_features(label_spine(self.inputs.labels(), self.months), self.features(feeds))
 
     def reusable(self, rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
+    def refined_tables(self) -> dict[str, DataFrame]:
+        # The feature tables are used on their own and again in gold. Storing them beats cleaning twice.
+        self._features = self.per_feed(lambda feed: materialize(self._hashed_features(feed)), FEATURE_FEEDS)
+        return super().refined_tables()
+
+    def _hashed_features(self, feed: Feed) -> DataFrame:
+        if feed not in self._features:
+            self._features[feed] = to_silver_features(self.bronze(feed), feed, keep_hash=True)
+        return self._features[feed]
+
 
 def open_layers(spark: SparkSession, folder: str, months: Months = DEFAULT_MONTHS) -> Layers:
     """The layers of `folder`, which is either a built mart or a folder of deliveries."""

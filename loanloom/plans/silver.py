@@ -2,7 +2,8 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from loanloom.feeds import ENTITY_KEY, FEEDS, ID_HEADERS, LOANS, Feed
@@ -73,17 +74,20 @@ def clean_features(rows: DataFrame, feed: Feed, number_columns: Sequence[str] |
     return cast_columns(cleaned, dict.fromkeys(numbers, "double"))
 
 
-def to_silver_features(rows: DataFrame, feed: Feed, number_columns: Sequence[str] | None = None) -> DataFrame:
+def to_silver_features(
+    rows: DataFrame, feed: Feed, number_columns: Sequence[str] | None = None, keep_hash: bool = False
+) -> DataFrame:
     """Clean feature rows and keep one per key. Cleaning comes first, as it can make two ids equal."""
-    return first_per_key(clean_features(rows, feed, number_columns), ENTITY_KEY)
+    return first_per_key(clean_features(rows, feed, number_columns), ENTITY_KEY, keep_hash=keep_hash)
 
 
 def refine_feed(feed: Feed, mart: Mart, months: Months = DEFAULT_MONTHS) -> JobReport:
     """Replace `months` of the feed's silver table from the same months of its stored bronze table."""
-    bronze = mart.table(feed.bronze_table).read(months)
-    rows = to_silver(bronze, feed)
+    read = Observation()
+    rows = to_silver(mart.table(feed.bronze_table).read(months).observe(read, F.count("*").alias("rows")), feed)
     saved = mart.table(feed.silver_table).replace(rows, months)
-    loaded = bronze.count()
+    # Only empty input saves nothing, and Spark drops the count along with an empty stage.
+    loaded = read.get["rows"] if saved else 0
     return JobReport(
         table=feed.silver_table,
         rows_loaded={feed.bronze_table: loaded},

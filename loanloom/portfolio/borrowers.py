@@ -7,7 +7,7 @@ part of all loans is one row a month like everyone else.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loanloom.feeds import ATTRIBUTES, ENTITY_KEY, FEATURE_FEEDS, FINANCIALS, LOANS
+from loanloom.feeds import ATTRIBUTES, ENTITY_KEY, FINANCIALS, LOANS
 from loanloom.functions.numbers import total
 from loanloom.months import DEFAULT_MONTHS, Months
 from loanloom.operators.joins import join_as_of
@@ -32,7 +32,7 @@ def borrower_monthly_view(spark: SparkSession, folder: str, months: Months = DEF
     """Every borrower's monthly exposure, labelled or not, beside the main features of the same month."""
     layers = open_layers(spark, folder, months)
     borrowers = exposure(to_panel(layers.silver(LOANS))).where("Customer_ID IS NOT NULL")
-    return attach_features(borrowers, {feed: layers.silver(feed) for feed in FEATURE_FEEDS}).selectExpr(
+    return attach_features(borrowers, layers.features()).selectExpr(
         *borrowers.columns,
         "bureau_score",
         "annual_income",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from loanloom.feeds import ATTRIBUTES, FEATURE_FEEDS, FEEDS, FINANCIALS, LOANS, Feed
+from loanloom.feeds import ATTRIBUTES, FEATURE_FEEDS, FINANCIALS, LOANS, Feed
 from loanloom.functions.fragments import literal, quoted
 from loanloom.functions.numbers import parse_double, parse_int
 from loanloom.functions.text import clean, strip_garbage, tidy_underscores
@@ -62,9 +62,10 @@ def parse_numbers(
 def cleaning_loss(spark: SparkSession, folder: str, months: Months = DEFAULT_MONTHS) -> DataFrame:
     """Per bronze text column, the values that silver silently turns into null, and the commonest of them."""
     layers = open_layers(spark, folder, months)
-    outcomes = stack_tables({feed.bronze_table: _value_outcomes(layers.bronze(feed), feed) for feed in FEEDS})
+    outcomes = layers.per_feed(lambda feed: _value_outcomes(layers.bronze(feed), feed))
     return (
-        outcomes.groupBy("table_name", "column_name", "lost_value")
+        stack_tables({feed.bronze_table: rows for feed, rows in outcomes.items()})
+        .groupBy("table_name", "column_name", "lost_value")
         .agg(F.count_if("is_filled").alias("rows"))
         .groupBy("table_name", "column_name")
         .agg(
@@ -77,8 +78,8 @@ def cleaning_loss(spark: SparkSession, folder: str, months: Months = DEFAULT_MON
 
 def customer_id_merges(spark: SparkSession, folder: str, months: Months = DEFAULT_MONTHS) -> DataFrame:
     """The ids in the feature tables that cleaning merges from two or more raw spellings."""
-    layers = open_layers(spark, folder, months)
-    raw_ids = union_all(layers.bronze(feed).selectExpr("Customer_ID AS spelling") for feed in FEATURE_FEEDS)
+    tables = open_layers(spark, folder, months).bronze_tables(FEATURE_FEEDS)
+    raw_ids = union_all(rows.selectExpr("Customer_ID AS spelling") for rows in tables.values())
     return (
         raw_ids.groupBy("spelling")
         .count()

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loanloom.feeds import ENTITY_KEY, FEEDS, LABEL_STORE
+from loanloom.feeds import ENTITY_KEY, FEEDS, LABEL_STORE, Feed
 from loanloom.functions.dates import parse_feed_date, parse_year_first_date
 from loanloom.months import DEFAULT_MONTHS, Months, in_months
-from loanloom.operators.reshape import stack_tables
+from loanloom.operators.reshape import stack_tables, union_all
 from loanloom.plans.bronze import with_feed_date
 from loanloom.plans.gold import conform_labels
+from loanloom.runtime import run_together
 from loanloom.sources.inputs import Deliveries
 
 # A row delivered more than this many days after its date is late.
@@ -17,8 +18,11 @@ GRACE_DAYS = 3
 
 def feed_keys(deliveries: Deliveries) -> DataFrame:
     """`source_table`, id, date text and `received_at` of every row of the four feeds."""
-    keys = {feed.source_table: deliveries.stamped(feed).select(*ENTITY_KEY, "received_at") for feed in FEEDS}
-    return stack_tables(keys, "source_table")
+
+    def keys(feed: Feed) -> DataFrame:
+        return deliveries.stamped(feed).selectExpr(f"'{feed.source_table}' AS source_table", *ENTITY_KEY, "received_at")
+
+    return union_all(run_together(deliveries.spark, keys, FEEDS))
 
 
 def label_keys(deliveries: Deliveries) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loanloom.feeds import ENTITY_KEY, FEATURE_FEEDS
 from loanloom.functions.fragments import literal, quoted
 from loanloom.months import DEFAULT_MONTHS, Months
+from loanloom.operators.dedup import KEY_HASH, with_key_hash
 from loanloom.operators.profiling import count_duplicate_keys
 from loanloom.operators.reshape import stack_tables
 from loanloom.plans.layers import open_layers
@@ -40,9 +41,8 @@ def duplicate_key_profile(spark: SparkSession, folder: str, months: Months = DEF
 def conflicting_duplicates(spark: SparkSession, folder: str, months: Months = DEFAULT_MONTHS) -> DataFrame:
     """The feature keys whose rows still differ after cleaning, so that deduplication discards values."""
     layers = open_layers(spark, folder, months)
-    return stack_tables(
-        {feed.silver_table: find_conflicts(clean_features(layers.bronze(feed), feed)) for feed in FEATURE_FEEDS}
-    )
+    conflicts = layers.per_feed(lambda feed: find_conflicts(clean_features(layers.bronze(feed), feed)), FEATURE_FEEDS)
+    return stack_tables({feed.silver_table: rows for feed, rows in conflicts.items()})
 
 
 def find_conflicts(rows: DataFrame, keys: Sequence[str] = ENTITY_KEY) -> DataFrame:
@@ -59,8 +59,8 @@ def find_conflicts(rows: DataFrame, keys: Sequence[str] = ENTITY_KEY) -> DataFra
 
     names = ", ".join(name_if_differing(name) for name in rows.columns if name not in keys)
     return (
-        _versions(rows)
-        .groupBy(*keys)
+        with_key_hash(_versions(rows), keys)
+        .groupBy(KEY_HASH, *keys)
         .agg(
             F.sum("_copies").alias("row_count"),
             F.count("*").alias("versions"),
@@ -68,6 +68,7 @@ def find_conflicts(rows: DataFrame, keys: Sequence[str] = ENTITY_KEY) -> DataFra
         )
         .where("versions > 1")
         .withColumn("differing_columns", F.array_compact("differing_columns"))
+        .drop(KEY_HASH)
     )
 
 

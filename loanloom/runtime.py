@@ -5,8 +5,10 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from loanloom.sources.files import Folder
 
@@ -18,8 +20,9 @@ MAX_CONCURRENT_JOBS = 8
 
 # Settings that make the jobs faster. Results don't depend on them.
 TUNING = {
-    # The JVM doesn't compile larger methods, and cleaning a wide table generates them.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Let jobs and streams of one application share their generated code, and keep more of it.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every Column costs several calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -57,6 +60,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A few rows as a DataFrame. Passed as Arrow data, they need no Python workers to be read."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records), fields)
+
+
 def run_together(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit `job` for every item at once, so that one job's last tasks don't idle the cluster.
 

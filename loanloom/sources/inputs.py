@@ -14,6 +14,8 @@ from loanloom.operators.columns import rename_keys, schema_ddl
 class Inputs(Protocol):
     """What a build reads."""
 
+    spark: SparkSession
+
     def feed(self, feed: Feed) -> DataFrame:
         """The feed's rows with their headers and values as sent."""
 

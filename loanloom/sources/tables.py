@@ -17,6 +17,7 @@ Partition = date | int | str
 Resolver = Callable[[DataFrame], DataFrame]
 
 _SCHEMA_FILE = "_schema.json"
+_EVOLVED_FILE = "_schema_evolved"
 _PENDING_FILE = "_pending_upsert"
 _BUCKETS_FILE = "_buckets"
 _STREAM_LOG = "_spark_metadata"
@@ -97,7 +98,6 @@ class PartitionedTable:
                 self._folder.write_text(_PENDING_FILE, f"{staging}/merged")
                 self._publish(staged)
             else:
-                self._record_schema(arriving)
                 self._write(arriving)
 
     def appender(self, stream: DataFrame) -> DataStreamWriter:
@@ -113,10 +113,11 @@ class PartitionedTable:
         missing = [str(partition) for partition in partitions if partition not in stored]
         if missing and not missing_ok:
             raise NotBuiltError(f"{self.path} has not been built for {', '.join(missing)}.")
-        if not stored:
-            return self.spark.read.schema(schema).parquet()
+        reader = self.spark.read.option("basePath", self.path)
         paths = [f"{self.path}/{self._folder_name(partition)}" for partition in stored]
-        return self.spark.read.options(basePath=self.path, mergeSchema=True).parquet(*paths)
+        if paths and self._folder.holds(_EVOLVED_FILE):
+            return reader.parquet(*paths, mergeSchema=True)
+        return reader.schema(schema).parquet(*paths)
 
     def _stored_among(self, partitions: Sequence[Partition]) -> list[Partition]:
         return [each for each in dict.fromkeys(partitions) if self._folder.holds(self._folder_name(each))]
@@ -131,9 +132,13 @@ class PartitionedTable:
         return StructType.fromJson(json.loads(recorded))
 
     def _record_schema(self, rows: DataFrame) -> None:
-        schema = rows.schema.toNullable().json()
-        if schema != self._folder.read_text(_SCHEMA_FILE):
-            self._folder.write_text(_SCHEMA_FILE, schema)
+        schema, recorded = rows.schema.toNullable().json(), self._folder.read_text(_SCHEMA_FILE)
+        if schema == recorded:
+            return
+        if recorded:
+            # Partitions may now differ, so readers have to ask the files themselves.
+            self._folder.write_text(_EVOLVED_FILE, "")
+        self._folder.write_text(_SCHEMA_FILE, schema)
 
     def _prepare_write(self) -> None:
         if self._folder.holds(_STREAM_LOG):
@@ -142,9 +147,9 @@ class PartitionedTable:
             self._publish(self.spark.read.parquet(interrupted))
 
     def _write(self, rows: DataFrame) -> None:
+        self._record_schema(rows)
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode="overwrite", partitionBy=self.partition_column)
-        self._record_schema(rows)
 
     def _stage(self, rows: DataFrame, path: str) -> DataFrame:
         rows.write.parquet(path)

@@ -23,12 +23,11 @@ def start_bronze_ingest(
     streams: DeliveryStreams, mart: Mart, months: Months = DEFAULT_MONTHS, feeds: Sequence[Feed] = FEEDS
 ) -> list[StreamingQuery]:
     """Append each feed's rows of `months` to its bronze table, and all others to its side table."""
-    queries = []
+    sinks = {}
     for feed in feeds:
-        kept = mart.table(feed.bronze_table).appender(to_bronze(streams.feed(feed), feed, months))
-        others = side_table(mart, feed).appender(set_aside(streams.stamped(feed), months))
-        queries += [streams.start(kept, mart, feed.bronze_table), streams.start(others, mart, f"aside_{feed.name}")]
-    return queries
+        sinks[feed.bronze_table] = mart.table(feed.bronze_table).appender(to_bronze(streams.feed(feed), feed, months))
+        sinks[f"aside_{feed.name}"] = side_table(mart, feed).appender(set_aside(streams.stamped(feed), months))
+    return [streams.start(sink, mart, name) for name, sink in sinks.items()]
 
 
 def start_silver_loans(streams: DeliveryStreams, mart: Mart, months: Months = DEFAULT_MONTHS) -> list[StreamingQuery]:

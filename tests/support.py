@@ -1,5 +1,6 @@
 """Helpers for building small inputs and comparing results."""
 
+import csv
 import math
 import os
 from collections.abc import Iterable, Mapping, Sequence
@@ -7,11 +8,12 @@ from datetime import date, datetime
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from loanloom.feeds import BRANCH_FILES
+from loanloom.feeds import BRANCH_FILES, Feed
 from loanloom.streaming.runner import DECLARED_COLUMNS
 
 TABLE_COLUMNS = {**DECLARED_COLUMNS, BRANCH_FILES: {"file_id": "bigint", "feed": "string", "csv_text": "string"}}
@@ -37,6 +39,15 @@ def deliver(folder: Path, part: str = "all", **tables: Sequence[Mapping]) -> str
     return str(folder)
 
 
+def write_csv(path: Path, feed: Feed, rows: Sequence[Mapping]) -> str:
+    """Write a feed's rows as one CSV file with a header."""
+    with path.open("w", newline="", encoding="utf-8") as file:
+        writer = csv.DictWriter(file, list(feed.columns), extrasaction="ignore", lineterminator="\n")
+        writer.writeheader()
+        writer.writerows(rows)
+    return str(path)
+
+
 def run_sql(statement: str, folder: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives for a statement over a folder of deliveries."""
     with duckdb.connect() as connection:
@@ -47,6 +58,11 @@ def run_sql(statement: str, folder: str) -> tuple[list[str], list[tuple]]:
         return result.columns, result.fetchall()
 
 
+def sql_frame(statement: str, folder: str) -> pd.DataFrame:
+    columns, rows = run_sql(statement, folder)
+    return pd.DataFrame(rows, columns=columns)
+
+
 def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
     columns, rows = run_sql(statement, folder)
     assert result.columns == columns
