@@ -15,6 +15,7 @@ from loanloom.functions.fragments import literal, matches
 from loanloom.functions.numbers import parse_double
 from loanloom.functions.text import clean
 from loanloom.months import DEFAULT_MONTHS, Months, in_months
+from loanloom.operators.reshape import evaluated_once
 from loanloom.plans.bronze import with_feed_date
 
 
@@ -24,10 +25,9 @@ def with_layout(files: DataFrame) -> DataFrame:
     `id_position` and `date_position` count from 1 and are null if the key is missing. `layout` holds
     the `header`, standard `column_name` and `role` of every column.
     """
-    positions = {
-        "id_position": F.expr(_by_feed(lambda feed: _position("Customer_ID", feed.id_headers))),
-        "date_position": F.expr(_position("snapshot_date", DATE_HEADERS)),
-    }
+    id_position = _by_feed(lambda feed: _position("Customer_ID", feed.id_headers))
+    date_position = _position("snapshot_date", DATE_HEADERS)
+    positions = F.expr(f"struct({id_position} AS id_position, {date_position} AS date_position)")
     layout = F.expr(f"""
         transform(headers, (header, index) -> struct(
             index + 1 AS position,
@@ -40,8 +40,12 @@ def with_layout(files: DataFrame) -> DataFrame:
                  WHEN {_by_feed(lambda feed: matches("header", feed.number_headers))} THEN 'number'
                  ELSE 'other'
             END AS role))""")
-    known = files.where(F.col("feed").isin([feed.name for feed in FEATURE_FEEDS]))
-    return known.withColumns(positions).withColumn("layout", layout)
+    return (
+        files.where(F.col("feed").isin([feed.name for feed in FEATURE_FEEDS]))
+        .withColumn("positions", evaluated_once(positions))
+        .select(*files.columns, "positions.*")
+        .withColumn("layout", layout)
+    )
 
 
 def conform_headers(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,14 +61,15 @@ def clean_any_schema(spark: SparkSession, folder: str, months: Months = DEFAULT_
     files = (
         with_layout(read_files(spark, folder))
         .where("id_position IS NOT NULL AND date_position IS NOT NULL")
-        .selectExpr("file_id", "id_position", "date_position", "filter(layout, it -> it.role != 'key') AS layout", "lines")
+        .select("file_id", "id_position", "date_position", "layout", "lines")
     )
     keys = {"Customer_ID": _field("id_position"), "snapshot_date": _field("date_position")}
     keyed = split_records(files).withColumns(keys)
     kept = with_feed_date(keyed).where(in_months(months)).withColumn("Customer_ID", clean("Customer_ID"))
     is_number = F.col("role") == "number"
     return (
-        kept.selectExpr("*", "inline(layout)")
+        kept.selectExpr("*", "inline_outer(layout)")
+        .where("role != 'key'")
         .withColumn("value", _field("position"))
         .select(
             "file_id",

@@ -8,6 +8,8 @@ from loanloom.functions.csv_text import split_fields, split_lines
 from loanloom.operators.reshape import evaluated_once
 from loanloom.sources.inputs import Deliveries
 
+CHUNK_LINES = 1_000
+
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
     """The branch files in a folder of deliveries, opened by `open_files`."""
@@ -25,19 +27,20 @@ def open_files(files: DataFrame) -> DataFrame:
     )
 
 
-def split_records(files: DataFrame) -> DataFrame:
+def split_records(files: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
     """One row per line of the opened files, with `record_no` and its `fields`, null if badly quoted.
 
-    The lines are rebalanced before they are parsed, so one huge file doesn't hold up a single task.
+    The lines are rebalanced in chunks before they are parsed, so one huge file doesn't hold up a single
+    task, and a file's other columns are shuffled once per chunk rather than per line.
     """
-    # A plain explode would make Spark split every file again, just to check that it has lines.
+    starts = f"sequence(1, greatest(size(lines), 1), {chunk_lines})"
+    chunks = f"transform({starts}, first -> (first, slice(lines, first, {chunk_lines})))"
     return (
-        files.select("*", F.posexplode_outer("lines").alias("index", "line"))
-        .where("line IS NOT NULL")
-        .drop("lines")
+        files.selectExpr("* EXCEPT (lines)", f"inline({chunks}) AS (first_no, chunk)")
         .hint("rebalance")
-        .withColumns({"record_no": F.col("index") + 1, "fields": split_fields("line")})
-        .drop("index", "line")
+        .selectExpr("*", "posexplode(chunk) AS (index, line)")
+        .withColumns({"record_no": F.expr("first_no + index"), "fields": split_fields("line")})
+        .drop("first_no", "chunk", "index", "line")
     )
 
 

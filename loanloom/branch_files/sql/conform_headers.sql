@@ -13,7 +13,8 @@ WITH ranked AS (
 ), chosen AS (
     SELECT *,
            id_rank IS NOT NULL AND row_number() OVER (PARTITION BY file_id ORDER BY id_rank, position) = 1 AS is_id,
-           date_rank IS NOT NULL AND row_number() OVER (PARTITION BY file_id ORDER BY date_rank, position) = 1 AS is_date
+           date_rank IS NOT NULL AND row_number() OVER (PARTITION BY file_id ORDER BY date_rank, position) = 1
+               AS is_date
     FROM ranked
 )
 SELECT file_id, position, header,

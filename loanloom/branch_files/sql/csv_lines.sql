@@ -1,8 +1,8 @@
 -- The non-empty lines of every file, numbered from 0, with their fields unless badly quoted.
 WITH files AS (
     SELECT file_id, feed,
-           list_filter(regexp_split_to_array(regexp_replace(csv_text, '^\x{FEFF}', ''), '\r?\n'), lambda line: line <> '')
-               AS lines
+           list_filter(regexp_split_to_array(regexp_replace(csv_text, '^\x{FEFF}', ''), '\r?\n'),
+               lambda line: line <> '') AS lines
     FROM feed_files
 ), numbered AS (
     SELECT file_id, feed, unnest(lines) AS line, (generate_subscripts(lines, 1) - 1)::INTEGER AS record_no FROM files

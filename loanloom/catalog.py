@@ -2,7 +2,7 @@
 
 from loanloom.branch_files import column_types, conforming, records
 from loanloom.customers import history, linking, profiles, segments
-from loanloom.features import coverage, distributions, labels
+from loanloom.features import coverage, distributions, labels, point_in_time
 from loanloom.models import default_risk, early_warning, scorecard
 from loanloom.plans import builds, quarantine, rehearsals
 from loanloom.portfolio import borrowers, loan_histories, panel, stages
@@ -33,6 +33,9 @@ LAYER_REPORTS = (
     distributions.label_rate_by_decile,
     distributions.feature_correlations,
     distributions.feature_drift,
+    distributions.information_value,
+    labels.arrears_labels,
+    point_in_time.point_in_time_features,
     panel.loan_month_panel,
     loan_histories.loan_panel_gaps,
     loan_histories.loan_ledger_breaks,

@@ -81,8 +81,9 @@ def _quality(spark: SparkSession, options: Namespace) -> DataFrame:
 def _report(spark: SparkSession, options: Namespace) -> DataFrame:
     report = REPORTS[options.name]
     offered = {name: getattr(options, name) for name in ("months", "mart_dir", "model_dir", "trained_through")}
-    accepted = inspect.signature(report).parameters
-    return report(spark, options.folder, **{name: value for name, value in offered.items() if value and name in accepted})
+    offered["batches"] = [options.months]
+    accepted = {name: offered[name] for name in inspect.signature(report).parameters if offered.get(name)}
+    return report(spark, options.folder, **accepted)
 
 
 def _score(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -98,7 +99,7 @@ def _inputs(spark: SparkSession, options: Namespace) -> Inputs:
     if options.deliveries:
         return Deliveries(spark, options.deliveries)
     locations = {feed.name: getattr(options, feed.name) for feed in FEEDS}
-    return CsvFeeds(spark, locations, options.labels, options.infer_types, not options.single_line, options.escape)
+    return CsvFeeds(spark, locations, options.labels, options.infer_types, options.single_line, options.escape)
 
 
 def _parser() -> ArgumentParser:
@@ -123,7 +124,7 @@ def _parser() -> ArgumentParser:
         build.add_argument(f"--{feed.name}", help="CSV file, folder or glob")
     build.add_argument("--labels", help="Parquet file, folder or glob of the label store")
     build.add_argument("--infer-types", action="store_true", help="infer CSV types instead of using declared ones")
-    build.add_argument("--single-line", action="store_true", help="no CSV field has a line break, so files can be split")
+    build.add_argument("--single-line", nargs="+", default=(), metavar="FEED", help="CSV feeds that may be split")
     build.add_argument("--escape", default='"', help="character before a quote inside a quoted CSV field")
 
     update = command("refresh", _refresh, "Rebuild the months that new deliveries touch, and list the changes.")

@@ -54,7 +54,7 @@ def _links(details: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     holders = stack_columns(details, columns, keep=["Customer_ID"]).where("value RLIKE '[0-9]'")
     shard = Window.partitionBy("column_name", "value", F.pmod(F.hash("Customer_ID"), F.lit(SALTS)))
-    led = holders.withColumn("leader", F.min("Customer_ID").over(shard))
-    is_leader = F.col("Customer_ID") == F.col("leader")
-    smallest = F.min("leader").over(Window.partitionBy("column_name", "value"))
-    return led.where(~is_leader).select("Customer_ID", "leader").union(led.where(is_leader).select("leader", smallest))
+    # Null for the leaders, who therefore share a window, while every other holder is alone in theirs.
+    follower = F.nullif("Customer_ID", "leader")
+    linked_to = F.min("leader").over(Window.partitionBy("column_name", "value", follower))
+    return holders.withColumn("leader", F.min("Customer_ID").over(shard)).select("Customer_ID", linked_to)

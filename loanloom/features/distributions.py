@@ -60,6 +60,26 @@ def label_rate_by_decile(spark: SparkSession, folder: str, months: Months = DEFA
     )
 
 
+def information_value(spark: SparkSession, folder: str, months: Months = DEFAULT_MONTHS) -> DataFrame:
+    """How well each numeric feature's deciles separate defaults from the rest, to shortlist scorecard terms.
+
+    By convention a feature below 0.02 is of no use and one above 0.3 is strong. Every decile gets half a
+    row extra of each label, so that one with a single label doesn't make the value infinite.
+    """
+    feature = Window.partitionBy("feature")
+    bad, good = F.expr("positives + 0.5D"), F.expr("row_count - positives + 0.5D")
+    return (
+        label_rate_by_decile(spark, folder, months)
+        .withColumns({"bad_share": bad / F.sum(bad).over(feature), "good_share": good / F.sum(good).over(feature)})
+        .groupBy("feature")
+        .agg(
+            F.count("*").alias("bins"),
+            F.expr("sum(if(decile = 0, row_count, 0)) / sum(row_count) AS null_share"),
+            F.expr("sum((bad_share - good_share) * ln(bad_share / good_share)) AS information_value"),
+        )
+    )
+
+
 def feature_correlations(spark: SparkSession, folder: str, months: Months = DEFAULT_MONTHS) -> DataFrame:
     """The correlation of every pair of numeric feature store columns, the label included."""
     gold = open_layers(spark, folder, months).gold()
@@ -85,8 +105,9 @@ def feature_drift(spark: SparkSession, folder: str, months: Months = DEFAULT_MON
         .groupBy("feature", "snapshot_date")
         .agg(F.count("*").alias("row_count"), F.expr(f"array({', '.join(shares)}) AS shares"))
     )
+    timeline = Window.partitionBy("feature").orderBy("snapshot_date")
     return (
-        histograms.withColumn("baseline", F.first("shares").over(Window.partitionBy("feature").orderBy("snapshot_date")))
+        histograms.withColumn("baseline", F.first("shares").over(timeline))
         .where(~is_baseline)
         .withColumn("terms", F.expr("zip_with(shares, baseline, (p, q) -> (p - q) * ln(p / q))"))
         .selectExpr("feature", "snapshot_date", "row_count", "reduce(terms, 0D, (sum, term) -> sum + term) AS psi")

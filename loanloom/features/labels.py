@@ -9,7 +9,7 @@ from loanloom.months import DEFAULT_MONTHS, Months
 from loanloom.operators.profiling import count_labels
 from loanloom.plans.gold import labels_in
 from loanloom.plans.layers import open_layers
-from loanloom.portfolio.panel import to_panel
+from loanloom.portfolio.panel import loan_month_panel, to_panel
 from loanloom.sources.inputs import Deliveries
 
 
@@ -57,3 +57,20 @@ def label_vs_arrears(spark: SparkSession, folder: str, months: Months = DEFAULT_
         .agg(F.count("*").alias("row_count"))
         .withColumn("share", F.col("row_count") / label_rows)
     )
+
+
+def arrears_labels(
+    spark: SparkSession, folder: str, months: Months = DEFAULT_MONTHS, days_past_due: int = 30, months_on_book: int = 6
+) -> DataFrame:
+    """A label store made from the loan feed, for when no outside labels are to be had. `build_gold` takes it.
+
+    Each loan is reviewed at `months_on_book` and labelled 1 if it is then `days_past_due` or more behind.
+    The label is null where its arrears can't be dated.
+    """
+    reviews = loan_month_panel(spark, folder, months).where(F.col("mob") == months_on_book)
+    return reviews.select(
+        *ENTITY_KEY,
+        (F.col("dpd") >= days_past_due).cast("int").alias("label"),
+        F.lit(f"{days_past_due}dpd_{months_on_book}mob").alias("label_def"),
+        "loan_id",
+    )

@@ -140,9 +140,9 @@ def backtest(gold: DataFrame, candidates: Mapping[str, Penalty] = CANDIDATES, wa
         run_together(spark, lambda fold: fitted(*fold), product(candidates, test_months)),
         "model string, snapshot_date date, training_rows bigint, intercept double, weights array<double>",
     )
-    scores = examples.join(F.broadcast(fits), "snapshot_date").withColumn("score", chance("terms", "weights", "intercept"))
-
-    # The windows below hold one row per candidate and month.
+    # The fits, and the windows below, hold one row per candidate and month.
+    judged = examples.join(F.broadcast(fits), "snapshot_date")
+    scores = judged.withColumn("score", chance("terms", "weights", "intercept"))
     per_model = Window.partitionBy("model")
     overall = F.sum(F.expr("judged_rows * log_loss")).over(per_model) / F.sum("judged_rows").over(per_model)
     return (
@@ -156,7 +156,8 @@ def _model_inputs(spark: SparkSession, folder: str, months: Months) -> DataFrame
     layers = open_layers(spark, folder, months)
     gold = layers.gold()
     features = default_features(gold)
-    return layers.reusable(gold.selectExpr(*ENTITY_KEY, "label", *map(quoted, [*features.numbers, *features.categories])))
+    columns = [*ENTITY_KEY, "label", *features.numbers, *features.categories]
+    return layers.reusable(gold.selectExpr(*map(quoted, columns)))
 
 
 def _train_and_split(gold: DataFrame, trained_through: date) -> tuple[RiskModel, DataFrame]:

@@ -46,7 +46,9 @@ class Term:
 def learn_terms(training: DataFrame, features: Features, row_count: int) -> list[Term]:
     """One term per number and one per common category. Only a few statistics per feature are collected."""
     spreads = {row.feature: row for row in _spreads(training, features.numbers).collect()}
-    terms = [Term(name, _number_term(name, spreads.get(name), name in features.long_tailed)) for name in features.numbers]
+    terms = [
+        Term(name, _number_term(name, spreads.get(name), name in features.long_tailed)) for name in features.numbers
+    ]
     if features.categories:
         common = _category_counts(training, features.categories).where(F.col("count") >= MIN_CATEGORY_SHARE * row_count)
         terms += [

@@ -11,7 +11,7 @@ from loanloom.operators.reshape import union_all
 
 # A key is hot from this many rows on. Only the largest are spread; each of the others then holds
 # less than a thousandth of the rows and is joined in the ordinary way.
-HOT_KEY_ROWS = 500_000
+HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 1_000
 SALTS = 256
 

@@ -47,7 +47,8 @@ def exact_cut_points(values: DataFrame, group: str, parts: int) -> DataFrame:
     The k-th cut is the value at rank ceiling(k * n / parts), for k from 1 to `parts` - 1.
     """
     counts = values.where("value IS NOT NULL").groupBy(group, "value").agg(F.count("*").alias("row_count"))
-    cuts = (f"min(value) FILTER (WHERE (rows_below + row_count) * {parts} >= {k} * group_rows)" for k in range(1, parts))
+    reached = (f"(rows_below + row_count) * {parts} >= {k} * group_rows" for k in range(1, parts))
+    cuts = (f"min(value) FILTER (WHERE {condition})" for condition in reached)
     return with_ranks(counts, group).groupBy(group).agg(F.expr(f"array({', '.join(cuts)}) AS cuts"))
 
 

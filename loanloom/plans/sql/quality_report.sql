@@ -1,7 +1,8 @@
 -- The first snapshot followed through the three layers.
 WITH keys AS (
     SELECT table_name, count(keys.table_name) AS row_count,
-           count(keys.table_name) - count(DISTINCT [Customer_ID]) FILTER (keys.table_name IS NOT NULL) AS duplicate_keys,
+           count(keys.table_name) - count(DISTINCT [Customer_ID]) FILTER (keys.table_name IS NOT NULL)
+               AS duplicate_keys,
            any_value(width) AS column_count
     FROM (VALUES ('bronze_loans', 11), ('silver_loans', 15), ('gold_feature_store', 45)) AS listed(table_name, width)
     LEFT JOIN (FROM {{ ref(mart_keys) }} WHERE snapshot_date = DATE '2023-01-01') AS keys USING (table_name)

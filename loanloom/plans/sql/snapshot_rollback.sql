@@ -7,6 +7,7 @@ FROM (
            count(received_at) FILTER (snapshot_date < DATE '2023-11-01' OR received_at < TIMESTAMP '2023-11-20')
                AS rows_after
     FROM {{ ref(default_months) }}
-    LEFT JOIN (SELECT {{ feed_date(snapshot_date) }} AS snapshot_date, received_at FROM loan_daily) USING (snapshot_date)
+    LEFT JOIN (SELECT {{ feed_date(snapshot_date) }} AS snapshot_date, received_at FROM loan_daily)
+        USING (snapshot_date)
     GROUP BY snapshot_date
 )

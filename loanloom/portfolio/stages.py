@@ -93,7 +93,8 @@ def arrears_forecast(
     chain = totals.selectExpr(
         "states",
         "transform(states, origin -> coalesce(loans[origin || '>opening'], 0)) AS opening",
-        "transform(states, origin -> transform(states, target -> coalesce(loans[origin || '>' || target], 0))) AS moves",
+        """transform(states, origin -> transform(states, target ->
+               coalesce(loans[origin || '>' || target], 0))) AS moves""",
         "transform(moves, counts -> reduce(counts, 0D, (sum, count) -> sum + count)) AS observed",
         """transform(moves, (counts, i) -> transform(counts, (count, j) ->
                if(observed[i] > 0, count / observed[i], double(i = j)))) AS chances""",

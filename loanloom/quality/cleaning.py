@@ -15,6 +15,7 @@ from loanloom.operators.columns import columns_of_type
 from loanloom.operators.reshape import stack_columns, stack_tables, union_all
 from loanloom.plans.layers import open_layers
 from loanloom.plans.silver import clean_features, to_silver_loans
+from loanloom.runtime import small_table
 from loanloom.sources.inputs import Deliveries
 
 TEXT_COLUMNS = ("customer_id", "full_name", "national_ref", "contact_ref", "occupation", "remarks")
@@ -66,7 +67,7 @@ def cleaning_loss(spark: SparkSession, folder: str, months: Months = DEFAULT_MON
     return (
         stack_tables({feed.bronze_table: rows for feed, rows in outcomes.items()})
         .groupBy("table_name", "column_name", "lost_value")
-        .agg(F.count_if("is_filled").alias("rows"))
+        .agg(F.sum("rows").alias("rows"))
         .groupBy("table_name", "column_name")
         .agg(
             F.sum("rows").alias("filled"),
@@ -96,16 +97,19 @@ def customer_id_merges(spark: SparkSession, folder: str, months: Months = DEFAUL
 
 
 def _value_outcomes(bronze: DataFrame, feed: Feed) -> DataFrame:
-    """One row per bronze row and text column, with the text as `lost_value` if silver nulls it."""
+    """Counts of each text column's non-null `rows`, by the `lost_value` if silver turns it into null."""
     texts = columns_of_type(bronze, StringType)
+    columns = list(enumerate(map(quoted, texts)))
     # The silver rules pass a struct through, which keeps each raw value beside its result.
     with_raw = bronze.withColumn("_raw", F.struct(*map(quoted, texts)))
     typed = to_silver_loans(with_raw) if feed.name == LOANS.name else clean_features(with_raw, feed)
-    entries = ", ".join(
-        f"{literal(name)}, _raw.{column} IS NOT NULL, if({column} IS NULL, _raw.{column}, NULL)"
-        for name, column in zip(texts, map(quoted, texts), strict=True)
-    )
-    outcomes = typed.selectExpr(f"stack({len(texts)}, {entries}) AS (column_name, is_filled, lost_value)")
+
+    # Most rows lose nothing and fall into one group, so few are left to be turned into a row per column.
+    losses = (F.expr(f"if({column} IS NULL, _raw.{column}, NULL) AS lost_{at}") for at, column in columns)
+    counts = typed.groupBy(*losses).agg(*(F.expr(f"count(_raw.{column}) AS rows_{at}") for at, column in columns))
+    entries = ", ".join(f"{literal(name)}, lost_{at}, rows_{at}" for at, name in enumerate(texts))
+    outcomes = counts.selectExpr(f"stack({len(texts)}, {entries}) AS (column_name, lost_value, rows)")
+
     # An empty table still lists its columns.
-    columns = bronze.sparkSession.sql(f"SELECT explode(array({', '.join(map(literal, texts))})) AS column_name")
-    return union_all([outcomes, columns])
+    listed = small_table(bronze.sparkSession, [(name, 0) for name in texts], "column_name string, rows bigint")
+    return union_all([outcomes, listed])

@@ -9,10 +9,12 @@ from loanloom.feeds import ENTITY_KEY, FEATURE_FEEDS
 from loanloom.functions.fragments import literal, quoted
 from loanloom.months import DEFAULT_MONTHS, Months
 from loanloom.operators.dedup import KEY_HASH, with_key_hash
+from loanloom.operators.joins import hottest, salted_lookup
 from loanloom.operators.profiling import count_duplicate_keys
 from loanloom.operators.reshape import stack_tables
 from loanloom.plans.layers import open_layers
 from loanloom.plans.silver import clean_features
+from loanloom.runtime import materialize
 
 
 def duplicate_key_count(spark: SparkSession, folder: str, months: Months = DEFAULT_MONTHS) -> DataFrame:
@@ -59,8 +61,8 @@ def find_conflicts(rows: DataFrame, keys: Sequence[str] = ENTITY_KEY) -> DataFra
 
     names = ", ".join(name_if_differing(name) for name in rows.columns if name not in keys)
     return (
-        with_key_hash(_versions(rows), keys)
-        .groupBy(KEY_HASH, *keys)
+        _versions(_of_repeated_keys(rows, keys))
+        .groupBy(*keys)
         .agg(
             F.sum("_copies").alias("row_count"),
             F.count("*").alias("versions"),
@@ -68,9 +70,17 @@ def find_conflicts(rows: DataFrame, keys: Sequence[str] = ENTITY_KEY) -> DataFra
         )
         .where("versions > 1")
         .withColumn("differing_columns", F.array_compact("differing_columns"))
-        .drop(KEY_HASH)
     )
 
 
+def _of_repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The few rows whose key's hash occurs more than once. Finding them reads only the key columns."""
+    hashed = with_key_hash(rows, keys)
+    repeated = materialize(hashed.groupBy(KEY_HASH).count().where("count > 1"))
+    marks = repeated.selectExpr(KEY_HASH, "true AS _repeated")
+    marked = salted_lookup(hashed, marks, [KEY_HASH], hottest(repeated, KEY_HASH), spread_by="*")
+    return marked.where("_repeated").drop(KEY_HASH, "_repeated")
+
+
 def _versions(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*map(quoted, rows.columns)).agg(F.count("*").alias("_copies"))

@@ -10,7 +10,8 @@ WITH cells AS (
     UNPIVOT INCLUDE NULLS (raw FOR column_name IN (COLUMNS(* EXCLUDE (dependant_count, snapshot_date))))
     UNION ALL
     SELECT 'bronze_financials', column_name, raw FROM {{ ref(bronze_financials) }}
-    UNPIVOT INCLUDE NULLS (raw FOR column_name IN (COLUMNS(* EXCLUDE (late_payment_count, bank_accounts, snapshot_date))))
+    UNPIVOT INCLUDE NULLS (raw FOR column_name IN (
+        COLUMNS(* EXCLUDE (late_payment_count, bank_accounts, snapshot_date))))
 ), judged AS (
     SELECT table_name, column_name, raw, copies,
            raw IS NOT NULL AND CASE

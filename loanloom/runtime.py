@@ -1,7 +1,7 @@
 """What the jobs need from a Spark session: shared storage, lineage cuts and concurrent submission."""
 
 import tempfile
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -53,18 +53,21 @@ def lasting_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and keep them in the shared folder, where they outlive any executor."""
+    """Compute `rows` once and keep them in the shared folder, where they outlive any executor.
+
+    Unlike a checkpoint, a Parquet copy lets later steps read single columns and tells Spark its true size.
+    """
     spark = rows.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    return rows.checkpoint()
+    path = f"{scratch_folder(spark, 'rows')}/data"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
-def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+def small_table(spark: SparkSession, rows: Collection[tuple], schema: str) -> DataFrame:
     """A few rows as a DataFrame. Passed as Arrow data, they need no Python workers to be read."""
     fields = StructType.fromDDL(schema)
-    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records), fields)
+    columns = {name: [row[position] for row in rows] for position, name in enumerate(fields.names)}
+    return spark.createDataFrame(pa.table(columns), fields)
 
 
 def run_together(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -1,6 +1,6 @@
 """The two forms in which feeds and labels reach the mart: CSV files, or a folder of Parquet deliveries."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, replace
 from datetime import datetime
 from typing import Protocol
@@ -32,8 +32,8 @@ class CsvFeeds:
         label_store: File, folder or glob of the labels. Only gold needs it.
         infer_types: Infer column types at the cost of a second pass, instead of using the declared
             ones. The keys stay text either way, so an id keeps its leading zeros.
-        multi_line: Allow line breaks in quoted fields. Each file is then read by a single task, so
-            turn it off for feeds that come as a few huge files.
+        single_line: Names of the feeds that never have a line break inside a field. Only their files
+            can be split over several tasks, so list any feed that comes as a few huge files.
         escape: The character that precedes a quote inside a quoted field.
     """
 
@@ -41,7 +41,7 @@ class CsvFeeds:
     locations: Mapping[str, str]
     label_store: str | None = None
     infer_types: bool = False
-    multi_line: bool = True
+    single_line: Collection[str] = ()
     escape: str = '"'
 
     def feed(self, feed: Feed) -> DataFrame:
@@ -50,7 +50,7 @@ class CsvFeeds:
         A file whose header differs from the others fails the read rather than shifting its values.
         """
         path = self.locations[feed.name]
-        options = {"header": True, "multiLine": self.multi_line, "escape": self.escape}
+        options = {"header": True, "multiLine": feed.name not in self.single_line, "escape": self.escape}
         found = self.spark.read.csv(path, inferSchema=self.infer_types, **options)
         types = self._column_types(found, feed) or feed.columns
         # Spark invents the name of a blank header, which no file would then agree with.

@@ -18,7 +18,8 @@ Resolver = Callable[[DataFrame], DataFrame]
 
 _SCHEMA_FILE = "_schema.json"
 _EVOLVED_FILE = "_schema_evolved"
-_PENDING_FILE = "_pending_upsert"
+# Present once a table takes upserts. Names the staged copy while one is being swapped in.
+_UPSERT_FILE = "_upsert"
 _BUCKETS_FILE = "_buckets"
 _STREAM_LOG = "_spark_metadata"
 
@@ -45,7 +46,8 @@ class PartitionedTable:
         """The rows of the given partitions. The files of the others aren't even listed.
 
         A partition that was never written raises `NotBuiltError` unless `missing_ok`, so that a job
-        can't mistake "not built yet" for "empty" and clear its own output.
+        can't mistake "not built yet" for "empty" and clear its own output. In a table fed by a stream
+        or by upserts, such a partition just hasn't had a row yet.
         """
         schema = self._schema()
         if self._folder.holds(_STREAM_LOG):
@@ -95,10 +97,10 @@ class PartitionedTable:
             if contested:
                 merged = _merged(self.read(contested), arriving, keys, resolve)
                 staged = self._stage(merged, f"{staging}/merged")
-                self._folder.write_text(_PENDING_FILE, f"{staging}/merged")
+                self._folder.write_text(_UPSERT_FILE, f"{staging}/merged")
                 self._publish(staged)
             else:
-                self._write(arriving)
+                self._publish(arriving)
 
     def appender(self, stream: DataFrame) -> DataStreamWriter:
         """An exactly-once sink that appends `stream` to this table, which the stream then owns."""
@@ -111,7 +113,7 @@ class PartitionedTable:
     def _read_folders(self, partitions: Sequence[Partition], missing_ok: bool, schema: StructType) -> DataFrame:
         stored = self._stored_among(partitions)
         missing = [str(partition) for partition in partitions if partition not in stored]
-        if missing and not missing_ok:
+        if missing and not missing_ok and not self._folder.holds(_UPSERT_FILE):
             raise NotBuiltError(f"{self.path} has not been built for {', '.join(missing)}.")
         reader = self.spark.read.option("basePath", self.path)
         paths = [f"{self.path}/{self._folder_name(partition)}" for partition in stored]
@@ -143,7 +145,7 @@ class PartitionedTable:
     def _prepare_write(self) -> None:
         if self._folder.holds(_STREAM_LOG):
             raise ValueError(f"{self.path} belongs to a stream, whose log a batch write would invalidate.")
-        if interrupted := self._folder.read_text(_PENDING_FILE):
+        if interrupted := self._folder.read_text(_UPSERT_FILE):
             self._publish(self.spark.read.parquet(interrupted))
 
     def _write(self, rows: DataFrame) -> None:
@@ -157,7 +159,7 @@ class PartitionedTable:
 
     def _publish(self, staged: DataFrame) -> None:
         self._write(staged)
-        self._folder.write_text(_PENDING_FILE, "")
+        self._folder.write_text(_UPSERT_FILE, "")
 
 
 class KeyedTable:

@@ -55,7 +55,7 @@ AWKWARD_ROWS = {
         *(_loan("dated", text) for text in DATES),
         *(_loan(f"id{at}", month(1), customer_id=each, overdue_amt="70") for at, each in enumerate(IDS)),
         *(_loan(f"amount{at}", month(2), loan_amt=text, due_amt=text) for at, text in enumerate(AMOUNTS)),
-        *(_loan(f"start{at}", month(3), loan_start_date=text, installment_num=1) for at, text in enumerate(START_DATES)),
+        *(_loan(f"day{at}", month(3), loan_start_date=text, installment_num=1) for at, text in enumerate(START_DATES)),
         *(
             _loan(f"missed{at}", month(3), due_amt=due, overdue_amt=overdue)
             for at, (due, overdue) in enumerate(DUE_AND_OVERDUE)

@@ -1,6 +1,6 @@
 """Estimates and segments stay within their stated bounds of exact answers."""
 
-import bisect
+from bisect import bisect_left, bisect_right
 
 import numpy as np
 import pytest
@@ -40,7 +40,7 @@ def test_amount_quantiles(spark, delivered):
     assert sorted(row[:4] for row in estimates) == sorted((*key, level) for key in exact for level in PERCENTILES)
     for row in estimates:
         values = exact[row[:3]]
-        ranks = range(bisect.bisect_left(values, row.approx_value) + 1, bisect.bisect_right(values, row.approx_value) + 1)
+        ranks = range(bisect_left(values, row.approx_value) + 1, bisect_right(values, row.approx_value) + 1)
         assert row.value_count == len(values)
         assert any(abs(rank - row.percentile * len(values) / 100) <= len(values) / 100 + 1 for rank in ranks)
 

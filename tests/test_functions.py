@@ -54,7 +54,8 @@ EXAMPLES = {
         "2023.01.05": date(2023, 1, 5),
         "01/02/2023": date(2023, 1, 2),
         "2/29/2024": date(2024, 2, 29),
-        **dict.fromkeys(["13/01/2023", "2023/01.05", "2023-02-30", "1/1/23", "0000-01-01", "2023-01-01 00:00", "", None]),
+        **dict.fromkeys(["13/01/2023", "2023/01.05", "2023-02-30", "1/1/23", "0000-01-01", "2023-01-01 00:00"]),
+        **dict.fromkeys(["", None]),
     },
     parse_year_first_date: {
         "2023/1/5": date(2023, 1, 5),
@@ -123,7 +124,7 @@ def test_sound_lines_split_as_in_the_csv_module(spark):
 @settings(max_examples=5, deadline=None, database=None)
 @given(st.lists(st.dates(), min_size=30, max_size=60))
 def test_every_spelling_of_a_date_reads_the_same(spark, days):
-    layouts = ["{0.year:04}-{0.month}-{0.day}", "{0.year:04}-{0.month:02}-{0.day:02}", "{0.month}-{0.day:02}-{0.year:04}"]
+    layouts = ["{0.year:04}-{0.month}-{0.day}", "{0}", "{0.month}-{0.day:02}-{0.year:04}"]
     spelled = {layout.format(day).replace("-", mark): day for day, layout, mark in product(days, layouts, "-/.")}
     assert applied(spark, parse_feed_date, spelled) == spelled
 

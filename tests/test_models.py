@@ -129,7 +129,8 @@ def test_reasons_are_the_features_that_raise_the_score_most(spark):
 
 def test_reasons_explain_the_published_scores(spark, tmp_path, built):
     scores = default_risk.default_risk_scores(spark, built.root, model_dir=str(tmp_path)).drop("label")
-    assert_same_rows(default_risk.default_score_reasons(spark, built.root).select(*ENTITY_KEY, "score").distinct(), scores)
+    reasons = default_risk.default_score_reasons(spark, built.root)
+    assert_same_rows(reasons.select(*ENTITY_KEY, "score").distinct(), scores)
 
 
 def test_backtest_trains_on_the_past_and_chooses_the_lowest_loss(spark):

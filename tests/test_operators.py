@@ -72,7 +72,8 @@ def test_cut_points_are_exact_across_slices(spread_out):
 def test_as_of_join_takes_the_latest_row_even_if_it_holds_null(spark):
     keys = "Customer_ID string, snapshot_date date"
     asked = small_table(spark, [("a", month(number)) for number in (1, 2, 3, 5)] + [(None, month(3))], keys)
-    jobs = small_table(spark, [("a", month(2), "cook"), ("a", month(4), None), (None, month(1), "x")], f"{keys}, job string")
+    history = [("a", month(2), "cook"), ("a", month(4), None), (None, month(1), "pilot")]
+    jobs = small_table(spark, history, f"{keys}, job string")
     assert_same_rows(
         join_as_of(asked, [jobs]).selectExpr("Customer_ID", "month(snapshot_date)", "job"),
         [("a", 1, None), ("a", 2, "cook"), ("a", 3, "cook"), ("a", 5, None), (None, 3, None)],

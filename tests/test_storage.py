@@ -39,11 +39,11 @@ def test_csv_feeds_lose_nothing(spark, tmp_path, delivered, delivered_rows, feed
 
 
 @pytest.mark.parametrize(("infer_types", "extra"), [(False, "2.5"), (True, 2.5)])
-@pytest.mark.parametrize("multi_line", [True, False])
-def test_csv_columns_are_typed_by_header(spark, tmp_path, infer_types, extra, multi_line):
+@pytest.mark.parametrize("single_line", [[], ["clickstream"]])
+def test_csv_columns_are_typed_by_header(spark, tmp_path, infer_types, extra, single_line):
     path = tmp_path / "feed.csv"
     path.write_bytes("\ufefffe_2,fe_99,Snapshot_Date,CUSTOMER__ID\r\n4,2.5,2023-1-1,007\r\n".encode())
-    feeds = CsvFeeds(spark, {"clickstream": str(path)}, infer_types=infer_types, multi_line=multi_line)
+    feeds = CsvFeeds(spark, {"clickstream": str(path)}, infer_types=infer_types, single_line=single_line)
     row = to_bronze(feeds.feed(CLICKSTREAM), CLICKSTREAM).first()
     assert row.asDict() == {"fe_2": 4, "fe_99": extra, "snapshot_date": month(1), "Customer_ID": "007"}
 
@@ -129,7 +129,8 @@ def test_keyed_table_keeps_the_buckets_it_was_created_with(spark, tmp_path):
 
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings: dict) -> SimpleNamespace:
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert shared_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
