@@ -4,14 +4,14 @@ from loanloom.branch_files import column_types, conforming, records
 from loanloom.customers import history, linking, profiles, segments
 from loanloom.features import coverage, distributions, labels, point_in_time
 from loanloom.models import default_risk, early_warning, scorecard
-from loanloom.plans import builds, quarantine, rehearsals
+from loanloom.plans import quarantine, rehearsals, variants
 from loanloom.portfolio import borrowers, loan_histories, panel, stages
 from loanloom.quality import cleaning, deliveries, duplicates, tables
 from loanloom.streaming import features, ingest, monitors
 
 # Reports on the layers. They take a built mart, or derive the layers from a folder of deliveries.
 LAYER_REPORTS = (
-    builds.silver_loans_decimal,
+    variants.silver_loans_decimal,
     tables.table_shape,
     tables.row_count_audit,
     tables.null_profile,
@@ -69,7 +69,7 @@ DELIVERY_REPORTS = (
     cleaning.parse_numbers,
     labels.conflicting_labels,
     quarantine.rejected_rows,
-    builds.silver_standalone,
+    variants.silver_standalone,
     rehearsals.snapshot_rerun,
     rehearsals.late_rows_refresh,
     rehearsals.snapshot_rollback,

@@ -19,7 +19,7 @@ def point_in_time_features(spark: SparkSession, folder: str, months: Months = DE
     layers = open_layers(spark, folder, months)
 
     def history(feed: Feed) -> DataFrame:
-        rows = with_click_sum(layers.silver(feed)) if feed is CLICKSTREAM else layers.silver(feed)
+        rows = with_click_sum(layers.silver(feed)) if feed.name == CLICKSTREAM.name else layers.silver(feed)
         return rows.selectExpr("*", f"snapshot_date AS {feed.name}_date")
 
     labels = layers.gold(feeds=()).select(*ENTITY_KEY, *LABEL_FIELDS)

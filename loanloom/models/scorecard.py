@@ -1,5 +1,6 @@
 """A small logistic model whose coefficients can be read and compared."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
@@ -65,6 +66,6 @@ def fit_scorecard(gold: DataFrame, terms: Sequence[str] = TERMS, ridge: float =
 
 
 def _standardised(moments: Row) -> str:
-    if not moments.std_value:
+    if not moments.std_value or not math.isfinite(moments.std_value):
         return "0D"
     return f"coalesce(({quoted(moments.column_name)} - {moments.mean_value!r}D) / {moments.std_value!r}D, 0D)"

@@ -71,7 +71,7 @@ def _spreads(rows: DataFrame, numbers: Sequence[str]) -> DataFrame:
     doubles = rows.selectExpr(*(f"double({quoted(name)}) AS {quoted(name)}" for name in numbers))
     bins = (
         stack_columns(doubles, numbers, label="feature")
-        .where("value IS NOT NULL")
+        .where("abs(value) < double('Infinity')")
         .groupBy("feature", F.expr("floor(50 * signum(value) * log1p(1000 * abs(value)))").alias("bin"))
         .agg(F.count("*").alias("rows"), F.min("value").alias("value"))
     )

@@ -20,6 +20,8 @@ from loanloom.functions.fragments import quoted
 
 Batches = Iterator[pa.RecordBatch]
 
+MAX_PASSES = 200
+
 
 @dataclass(frozen=True)
 class Clusters:
@@ -56,7 +58,7 @@ def fit_clusters(
     """
     points = rows.selectExpr(*map(quoted, columns))
     seeds, centres = None, start
-    while True:
+    for _ in range(MAX_PASSES):
         clusters = _summarize(points, centres, seeds)
         moved_share = sum(each.moved for each in clusters) / sum(each.size for each in clusters)
         if seeds is not None and moved_share <= tolerance:
@@ -69,7 +71,10 @@ def fit_clusters(
         if len(clusters) < count and can_split:
             seeds, centres = None, np.vstack([means, outlier])
         else:
-            seeds, centres = centres if len(clusters) == len(centres) else None, means
+            # When a cluster has emptied the others are renumbered, so the next pass can't count moves.
+            seeds = centres if len(clusters) == len(centres) else None
+            centres = means
+    raise RuntimeError(f"The clusters have not settled after {MAX_PASSES} passes.")
 
 
 def _summarize(points: DataFrame, centres: np.ndarray, seeds: np.ndarray | None) -> list[Row]:

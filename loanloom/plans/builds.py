@@ -3,28 +3,19 @@
 Without `mart_dir` the tables go to a scratch mart that lasts as long as the Spark application.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from loanloom.feeds import ATTRIBUTES, CLICKSTREAM, ENTITY_KEY, FEATURE_FEEDS, FINANCIALS, LOANS, Feed
-from loanloom.functions.delinquency import installments_missed
-from loanloom.functions.numbers import parse_amount
+from loanloom.feeds import ATTRIBUTES, CLICKSTREAM, FEATURE_FEEDS, FINANCIALS, LOANS, Feed
 from loanloom.months import DEFAULT_MONTHS, Months
 from loanloom.plans.backfill import backfill, build_layers
 from loanloom.plans.bronze import build_bronze
 from loanloom.plans.gold import backfill_gold
-from loanloom.plans.layers import StoredLayers, open_layers
+from loanloom.plans.layers import StoredLayers
 from loanloom.plans.refresh import reload_feed
-from loanloom.plans.silver import (
-    DECIMAL_LOAN_TYPES,
-    LOAN_AMOUNTS,
-    backfill_silver,
-    to_silver_features,
-    to_silver_loans,
-)
+from loanloom.plans.silver import backfill_silver
 from loanloom.quality.report import snapshot_quality
 from loanloom.runtime import run_together
 from loanloom.sources.inputs import Deliveries
@@ -101,35 +92,6 @@ def quality_report(
     return snapshot_quality(mart, snapshot)
 
 
-def silver_standalone(spark: SparkSession, folder: str, feed: Feed = FINANCIALS) -> DataFrame:
-    """The silver rules applied straight to a delivered feature table, without storing anything.
-
-    No row is dropped for its date; dates that aren't year first become null.
-    """
-    return to_silver_features(Deliveries(spark, folder).feed(feed), feed)
-
-
-def silver_loans_decimal(
-    spark: SparkSession,
-    folder: str,
-    months: Months = DEFAULT_MONTHS,
-    types: Mapping[str, str] = DECIMAL_LOAN_TYPES,
-) -> DataFrame:
-    """Delinquency on exact amounts, unstored. `float_differs` marks rows that 32-bit floats miscount."""
-    as_floats = {"float_overdue": parse_amount("overdue_amt"), "float_due": parse_amount("due_amt")}
-    loans = to_silver_loans(open_layers(spark, folder, months).bronze(LOANS).withColumns(as_floats), types)
-    float_differs = installments_missed("float_overdue", "float_due") != F.col("installments_missed")
-    return loans.select(
-        "loan_id",
-        *ENTITY_KEY,
-        *LOAN_AMOUNTS,
-        "installments_missed",
-        "first_missed_date",
-        "dpd",
-        float_differs.alias("float_differs"),
-    )
-
-
 def _through_silver(
     spark: SparkSession, folder: str, feeds: Sequence[Feed], months: Months, mart_dir: str | None
 ) -> StoredLayers:

@@ -97,7 +97,7 @@ def approx_amount_quantiles(
     )
 
 
-def sketch_quantiles(rows: DataFrame, percentiles: Sequence[int] = PERCENTILES, accuracy: int = 1000) -> DataFrame:
+def sketch_quantiles(rows: DataFrame, percentiles: Sequence[int] = PERCENTILES, accuracy: int = 500) -> DataFrame:
     """Per floating-point column, month and percentile, a value whose rank is within n / `accuracy` of it."""
     fractions = ", ".join(f"{percentile / 100}D" for percentile in percentiles)
     measures = {

@@ -1,6 +1,7 @@
 """Partitioned Parquet tables whose partitions are replaced one by one."""
 
 import json
+import posixpath
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -97,7 +98,7 @@ class PartitionedTable:
             if contested:
                 merged = _merged(self.read(contested), arriving, keys, resolve)
                 staged = self._stage(merged, f"{staging}/merged")
-                self._folder.write_text(_UPSERT_FILE, f"{staging}/merged")
+                self._folder.write_text(_UPSERT_FILE, f"{posixpath.basename(staging)}/merged")
                 self._publish(staged)
             else:
                 self._publish(arriving)
@@ -106,6 +107,7 @@ class PartitionedTable:
         """An exactly-once sink that appends `stream` to this table, which the stream then owns."""
         if self._folder.holds(_SCHEMA_FILE) and not self._folder.holds(_STREAM_LOG):
             raise ValueError(f"{self.path} was written in batch; a stream's log would hide those rows.")
+        # Claimed now, so that a stream that fails to start doesn't leave what looks like a batch table.
         self._folder.write_text(f"{_STREAM_LOG}/_claimed", "")
         self._record_schema(stream)
         return stream.writeStream.format("parquet").partitionBy(self.partition_column).option("path", self.path)
@@ -146,7 +148,7 @@ class PartitionedTable:
         if self._folder.holds(_STREAM_LOG):
             raise ValueError(f"{self.path} belongs to a stream, whose log a batch write would invalidate.")
         if interrupted := self._folder.read_text(_UPSERT_FILE):
-            self._publish(self.spark.read.parquet(interrupted))
+            self._publish(self.spark.read.parquet(f"{self.path}/{interrupted}"))
 
     def _write(self, rows: DataFrame) -> None:
         self._record_schema(rows)
@@ -188,7 +190,9 @@ class KeyedTable:
             self._table.upsert(self._bucketed(rows), [self.key])
 
     def _bucketed(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("key_bucket", F.pmod(F.hash(self.key), F.lit(self._buckets)))
+        bucketed = rows.withColumn("key_bucket", F.pmod(F.hash(self.key), F.lit(self._buckets)))
+        # Otherwise every task would write a file to every bucket.
+        return bucketed.hint("rebalance", "key_bucket")
 
 
 def _merged(stored: DataFrame, arriving: DataFrame, keys: Sequence[str], resolve: Resolver | None) -> DataFrame:

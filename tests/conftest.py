@@ -18,6 +18,7 @@ def spark() -> Iterator[SparkSession]:
     settings = {
         **TUNING,
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.ui.retainedExecutions": "10",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -4,6 +4,7 @@ from datetime import datetime
 
 import pytest
 
+from loanloom.features.labels import arrears_labels
 from loanloom.feeds import ATTRIBUTES, CLICKSTREAM, FINANCIALS, GOLD_TABLE, LOANS
 from loanloom.plans.backfill import BackfillError, backfill, build_layers
 from loanloom.plans.bronze import ingest_feed
@@ -83,6 +84,19 @@ def test_gold_leaves_a_month_alone_once_its_labels_are_gone(tiny, mart):
     assert february and february.items() <= data_files(mart.root).items()
 
 
+def test_gold_takes_labels_made_from_the_loans(spark, tmp_path, tiny, mart):
+    loan = {"customer_id": "a_", "installment_num": 6, "due_amt": "100"}
+    loans = [
+        loan | {"loan_id": "behind", "snapshot_date": "2023-01-01", "overdue_amt": "100"},
+        loan | {"loan_id": "paid up", "snapshot_date": "2023-02-01", "overdue_amt": "0"},
+    ]
+    deliver(tmp_path / "inbox", "loans", loan_daily=loans)
+    build_layers(tiny, mart, TWO_MONTHS)
+    build_gold(arrears_labels(spark, mart.root, TWO_MONTHS), mart, TWO_MONTHS)
+    gold = StoredLayers(mart).gold().select("snapshot_date", "label", "label_def", "age")
+    assert_same_rows(gold, [(month(1), 1, "30dpd_6mob", 40.0), (month(2), 0, "30dpd_6mob", 40.0)])
+
+
 def test_refresh_rewrites_only_what_the_arrivals_touch(tmp_path, tiny, mart):
     build_layers(tiny, mart, TWO_MONTHS)
     before, moment = data_files(mart.root), datetime(2023, 3, 1)

@@ -144,6 +144,15 @@ def test_backtest_trains_on_the_past_and_chooses_the_lowest_loss(spark):
     assert set(results.model[results.chosen]) == {results.model[results.overall_log_loss.idxmin()]}
 
 
+def test_absurdly_large_numbers_do_not_break_the_models(spark):
+    rows = spark.range(60).selectExpr(
+        "int(id % 2) AS label", "if(id = 0, 1e200D, id) AS huge", "if(id < 9, double('Infinity'), id) AS overflowed"
+    )
+    columns = ["huge", "overflowed"]
+    assert all(math.isfinite(row.coefficient) for row in fit_scorecard(rows, columns).collect())
+    assert all(0 < score < 1 for (score,) in rows.select(train(rows, "label", Features(columns)).score()).collect())
+
+
 def test_score_quality(spark):
     rows = small_table(spark, [(1, 0.9), (1, 0.5), (0, 0.5), (0, 0.2), (None, 0.7)], "label int, score double")
     log_loss = -math.log(0.9 * 0.5 * 0.5 * 0.8) / 4
