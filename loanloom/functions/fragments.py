@@ -38,12 +38,12 @@ def replaced(text: str, pattern: str, replacement: str = "") -> str:
 
 
 def out_of_line(text: str, rule: Callable[[str], str]) -> str:
-    """`rule(text)`, for a long rule that few values need.
+    """`rule(text)`, or null if that is empty, for a long rule that few values need.
 
     Inside a lambda the rule stays out of the generated code. Inlined for every column of a wide table,
     it makes a method too large for the JVM to compile, which slows down all rows.
     """
-    return f"transform(array({text}), _text -> {rule('_text')})[0]"
+    return f"get(array_remove(transform(array({text}), _text -> {rule('_text')}), ''), 0)"
 
 
 def _anchored(pattern: str) -> str:

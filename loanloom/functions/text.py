@@ -44,8 +44,7 @@ def clean(column: str) -> Column:
     Each step runs once, so cleaning twice can differ: `a_p_p` gives `a_p`, which gives `a`.
     """
     text = as_text(column)
-    cleaned = f"if({matches(text, _ALREADY_CLEAN)}, {text}, {out_of_line(text, cleaned_fragment)})"
-    return F.expr(f"nullif({cleaned}, '')")
+    return F.expr(f"if({matches(text, _ALREADY_CLEAN)}, {text}, {out_of_line(text, cleaned_fragment)})")
 
 
 def cleaned_fragment(text: str) -> str:

@@ -22,9 +22,11 @@ def smallest_connected(links: DataFrame, hot_degree: int = HOT_KEY_ROWS) -> Data
     edges = materialize(ends.selectExpr("greatest(one, other) AS high", "least(one, other) AS low").distinct())
     while True:
         degrees = _degrees(edges)
-        if degrees.where("smaller_neighbours > 0 AND count > 1").isEmpty():
+        # The graph is a set of stars once every node with a smaller neighbour has no other.
+        unsettled, largest = degrees.selectExpr("bool_or(smaller_neighbours > 0 AND count > 1)", "max(count)").first()
+        if not unsettled:
             return edges.selectExpr("high AS node", "low AS root")
-        hot = hottest(degrees, "node", hot_degree)
+        hot = hottest(degrees, "node", hot_degree) if largest >= hot_degree else []
         edges = materialize(_small_star(_large_star(edges, hot), hot))
 
 

@@ -100,18 +100,18 @@ def approx_hot_customers(spark: SparkSession, folder: str, min_percent: int = 1)
     just those, so the ids are never shuffled.
     """
     deliveries = Deliveries(spark, folder)
-    tables = {feed.source_table: deliveries.stamped(feed) for feed in FEEDS}
-    tables[LABEL_STORE] = conform_labels(deliveries.labels())
-    ids = {name: rows.select("Customer_ID") for name, rows in tables.items()}
-
-    summaries = {name: rows.dropna().freqItems(["Customer_ID"], min_percent / 200) for name, rows in ids.items()}
+    ids = feed_keys(deliveries).drop("snapshot_date").unionByName(label_keys(deliveries).drop("snapshot_date"))
+    known = ids.where("Customer_ID IS NOT NULL")
+    summaries = {
+        name: known.where(F.col("source_table") == name).freqItems(["Customer_ID"], min_percent / 200)
+        for name in (*(feed.source_table for feed in FEEDS), LABEL_STORE)
+    }
     # Each summary holds at most 200 / min_percent ids.
     candidates = stack_tables(summaries, "source_table").select(
         "source_table", F.explode("Customer_ID_freqItems").alias("Customer_ID"), F.lit(True).alias("candidate")
     )
     return (
-        stack_tables(ids, "source_table")
-        .join(F.broadcast(candidates), ["source_table", "Customer_ID"], "left")
+        ids.join(F.broadcast(candidates), ["source_table", "Customer_ID"], "left")
         .groupBy("source_table", F.expr("if(candidate, Customer_ID, NULL)").alias("Customer_ID"))
         .agg(F.count("*").alias("approx_rows"))
         .withColumn("total_rows", F.sum("approx_rows").over(Window.partitionBy("source_table")))

@@ -16,6 +16,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 MAX_CONCURRENT_JOBS = 8
 
 # Settings that make the jobs faster. Results don't depend on them.
@@ -35,7 +36,7 @@ def shared_folder(spark: SparkSession) -> str:
     """
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not folder:
-        if spark.sparkContext.master.split("[")[0] != "local":
+        if not _is_local(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="loanloom-")
         spark.conf.set(SHARED_FOLDER_SETTING, folder)
@@ -70,6 +71,15 @@ def small_table(spark: SparkSession, rows: Collection[tuple], schema: str) -> Da
     return spark.createDataFrame(pa.table(columns), fields)
 
 
+def lasting_partitions(spark: SparkSession) -> int:
+    """How many parts to give stream state or a bucketed table, which keep their number for life.
+
+    Spark can't coalesce these as it does shuffles, so a local session gets no more than it has cores.
+    """
+    configured = int(spark.conf.get(PARTITIONS_SETTING))
+    return min(configured, spark.sparkContext.defaultParallelism) if _is_local(spark) else configured
+
+
 def run_together(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit `job` for every item at once, so that one job's last tasks don't idle the cluster.
 
@@ -79,3 +89,7 @@ def run_together(spark: SparkSession, job: Callable[[Item], Result], items: Iter
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in futures]
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"

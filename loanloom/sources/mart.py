@@ -2,7 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-from loanloom.runtime import scratch_folder
+from loanloom.runtime import lasting_partitions, scratch_folder
 from loanloom.sources.files import Folder
 from loanloom.sources.tables import KeyedTable, PartitionedTable
 
@@ -24,8 +24,8 @@ class Mart:
         return PartitionedTable(self.spark, self._path(name), partition_column)
 
     def keyed_table(self, name: str, key: str) -> KeyedTable:
-        """A table with one row per `key`. A new one gets one bucket per core of the cluster."""
-        return KeyedTable(self.spark, self._path(name), key, self.spark.sparkContext.defaultParallelism)
+        """A table with one row per `key`."""
+        return KeyedTable(self.spark, self._path(name), key, lasting_partitions(self.spark))
 
     def exists(self) -> bool:
         """Whether any layer has been stored under the root."""

@@ -11,7 +11,7 @@ from loanloom.plans.bronze import to_bronze, with_feed_date
 from loanloom.plans.silver import to_silver_loans
 from loanloom.quality.deliveries import GRACE_DAYS, feed_keys
 from loanloom.sources.mart import Mart
-from loanloom.streaming.runner import DeliveryStreams, large_state
+from loanloom.streaming.runner import DeliveryStreams, large_state, small_state
 
 HEALTH_TABLE = "monitors_feed_health"
 WATCHLIST_TABLE = "monitors_arrears_watchlist"
@@ -36,7 +36,8 @@ def start_feed_health(streams: DeliveryStreams, mart: Mart) -> list[StreamingQue
         table.overwrite(counts.repartition("source_table"))
 
     writer = daily_health(feed_keys(streams)).writeStream.outputMode("complete").foreachBatch(save)
-    return [streams.start(writer, mart, HEALTH_TABLE)]
+    with small_state(mart.spark):
+        return [streams.start(writer, mart, HEALTH_TABLE)]
 
 
 def stored_feed_health(mart: Mart) -> DataFrame:

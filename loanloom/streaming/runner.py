@@ -1,11 +1,11 @@
 """Reading deliveries as streams, and starting and awaiting the queries that consume them.
 
 No stream here has a watermark, because no row is ever too late for its month. State is bounded by
-the keys of the requested months instead.
+the keys of the requested months, or by the days of delivery, instead.
 """
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from loanloom.feeds import FEEDS, LABEL_COLUMNS, LABEL_STORE
 from loanloom.operators.columns import schema_ddl
+from loanloom.runtime import PARTITIONS_SETTING, lasting_partitions
 from loanloom.sources.inputs import Deliveries
 from loanloom.sources.mart import Mart
 
@@ -25,6 +26,7 @@ LARGE_STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+SMALL_STATE_PARTITIONS = 4
 
 
 @dataclass(frozen=True)
@@ -52,17 +54,15 @@ class DeliveryStreams(Deliveries):
         return reader.parquet(path)
 
 
-@contextmanager
-def large_state(spark: SparkSession) -> Iterator[None]:
+def large_state(spark: SparkSession) -> AbstractContextManager[None]:
     """Have the queries started in this block keep their state on disk, unless the session says otherwise."""
-    unset = {name: value for name, value in LARGE_STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
-    for name, value in unset.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    settings = {name: spark.conf.get(name, None) or value for name, value in LARGE_STATE_SETTINGS.items()}
+    return _settings(spark, settings | {PARTITIONS_SETTING: str(lasting_partitions(spark))})
+
+
+def small_state(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have the queries started in this block keep their few groups in few stores, each saved every batch."""
+    return _settings(spark, {PARTITIONS_SETTING: str(SMALL_STATE_PARTITIONS)})
 
 
 def wait_for(queries: Sequence[StreamingQuery]) -> None:
@@ -74,3 +74,19 @@ def wait_for(queries: Sequence[StreamingQuery]) -> None:
     finally:
         for query in running:
             query.stop()
+
+
+@contextmanager
+def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    # A query copies the session's settings when it starts, so they can be put back straight away.
+    previous = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in previous.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -78,6 +78,14 @@ def test_arrears_watchlist(replay, mart, built):
     assert_same_rows(watchlist.where("loan_id = 'story'"), [("story", month(1), month(12), 6, 153, month(12), True)])
 
 
+def test_large_state_is_on_disk_and_the_session_is_left_as_it_was(spark, delivered, mart):
+    before = spark.conf.getAll
+    (query,) = monitors.start_arrears_watchlist(DeliveryStreams(spark, delivered), mart)
+    wait_for([query])
+    assert any("rocksdb" in metric for metric in query.lastProgress.stateOperators[0].customMetrics)
+    assert spark.conf.getAll == before
+
+
 def test_features_wait_for_their_label(spark, tmp_path, mart):
     def arrive(part: str, **tables) -> list:
         folder = deliver(tmp_path / "inbox", part, **tables)
