@@ -5,7 +5,7 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.months import Months, calendar
@@ -16,11 +16,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class JobReport:
-    """The outcome of building one table.
-
-    Rows are counted as they pass, so a stage that Spark repeats after losing an executor can raise
-    silver's `rows_loaded`. The accounts that the layer backfills return are recounted from storage.
-    """
+    """The outcome of building one table."""
 
     table: str
     rows_loaded: Mapping[str, int]
@@ -44,6 +40,31 @@ class JobReport:
         return self
 
 
+class RowCounter:
+    """Counts a job's input as it passes, so that reporting it costs no scan of its own.
+
+    Run the job on `rows`, then ask for the `total`.
+    """
+
+    def __init__(self, source: DataFrame):
+        self._source, self._seen = source, Observation()
+        # The low 33 bits of these ids number the rows within a task.
+        task_start = "if(_row_id % shiftleft(1L, 33) = 0, _row_id, NULL)"
+        repeated = F.expr(f"count({task_start}) > size(collect_set({task_start})) AS repeated")
+        numbered = source.withColumn("_row_id", F.monotonically_increasing_id())
+        self.rows = numbered.observe(self._seen, F.count("*").alias("rows"), repeated).drop("_row_id")
+
+    def total(self, rows_saved: int) -> int:
+        """The exact count. It takes another scan only where the passing count is unusable.
+
+        That is when tasks were run again after an executor was lost, or when the job saved nothing, as
+        Spark discards the count along with an empty stage.
+        """
+        if rows_saved and not self._seen.get["repeated"]:
+            return self._seen.get["rows"]
+        return self._source.count()
+
+
 def table_months(spark: SparkSession, tables: Iterable[str], months: Months) -> DataFrame:
     """One row per `table_name` and `snapshot_date`."""
     return calendar(spark, months).select(F.explode(F.lit(list(tables))).alias("table_name"), "snapshot_date")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -12,7 +12,7 @@ from loanloom.functions.fragments import quoted
 from loanloom.months import DEFAULT_MONTHS, Months, in_months
 from loanloom.operators.columns import columns_of_type, rename_keys
 from loanloom.operators.reshape import evaluated_once, stack_tables
-from loanloom.plans.accounting import JobReport, count_rows, table_months
+from loanloom.plans.accounting import JobReport, RowCounter, count_rows, table_months
 from loanloom.runtime import run_together
 from loanloom.sources.inputs import Inputs
 from loanloom.sources.mart import Mart
@@ -35,13 +35,17 @@ def to_bronze(rows: DataFrame, feed: Feed, months: Months = DEFAULT_MONTHS) -> D
 
 
 def ingest_feed(inputs: Inputs, feed: Feed, mart: Mart, months: Months = DEFAULT_MONTHS) -> JobReport:
-    """Replace `months` of the feed's bronze table, in one pass over the feed and without a shuffle."""
-    loaded = Observation()
-    rows = to_bronze(inputs.feed(feed).observe(loaded, F.count("*").alias("rows")), feed, months)
+    """Replace `months` of the feed's bronze table, in one pass over the feed."""
+    loaded = RowCounter(inputs.feed(feed))
+    rows = to_bronze(loaded.rows, feed, months)
+    if len(months) > 1:
+        # Late rows would make every task write a tiny file to every month. Unlike a repartition, a
+        # rebalance splits a large month over as many tasks as its size calls for.
+        rows = rows.hint("rebalance", "snapshot_date")
     saved = mart.table(feed.bronze_table).replace(rows, months)
     return JobReport(
         table=feed.bronze_table,
-        rows_loaded={feed.source_table: loaded.get["rows"] if months else 0},
+        rows_loaded={feed.source_table: loaded.total(saved)},
         rows_saved=saved,
         columns_saved=len(rows.columns),
         months_built=tuple(months),

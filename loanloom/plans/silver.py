@@ -2,8 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType
 
 from loanloom.feeds import ENTITY_KEY, FEEDS, ID_HEADERS, LOANS, Feed
@@ -15,7 +14,7 @@ from loanloom.months import DEFAULT_MONTHS, Months
 from loanloom.operators.columns import cast_columns, columns_matching, columns_of_type, rename_keys
 from loanloom.operators.dedup import first_per_key
 from loanloom.operators.reshape import stack_tables
-from loanloom.plans.accounting import JobReport, count_rows, table_months
+from loanloom.plans.accounting import JobReport, RowCounter, count_rows, table_months
 from loanloom.runtime import run_together
 from loanloom.sources.mart import Mart
 
@@ -83,11 +82,10 @@ def to_silver_features(
 
 def refine_feed(feed: Feed, mart: Mart, months: Months = DEFAULT_MONTHS) -> JobReport:
     """Replace `months` of the feed's silver table from the same months of its stored bronze table."""
-    read = Observation()
-    rows = to_silver(mart.table(feed.bronze_table).read(months).observe(read, F.count("*").alias("rows")), feed)
+    bronze = RowCounter(mart.table(feed.bronze_table).read(months))
+    rows = to_silver(bronze.rows, feed)
     saved = mart.table(feed.silver_table).replace(rows, months)
-    # Only empty input saves nothing, and Spark drops the count along with an empty stage.
-    loaded = read.get["rows"] if saved else 0
+    loaded = bronze.total(saved)
     return JobReport(
         table=feed.silver_table,
         rows_loaded={feed.bronze_table: loaded},
