@@ -82,28 +82,33 @@ def arrears_forecast(
     No new loans enter, and a state that no loan was seen to leave keeps its loans. The book is reduced
     to one row with the 7 x 7 moves and the opening counts, and the chain runs on that.
     """
-    is_last = F.col("snapshot_date") == max(months)
-    totals = (
-        stage_moves(loan_month_panel(spark, folder, months))
-        .groupBy("from_stage", F.when(is_last, "opening").otherwise(F.col("to_stage")).alias("to_stage"))
-        .agg(total("loans").alias("loans"))
-        .selectExpr("map_from_entries(collect_list((from_stage || '>' || to_stage, loans))) AS loans")
-        .withColumn("states", F.lit(list(STATES)))
-    )
-    chain = totals.selectExpr(
-        "states",
-        "transform(states, origin -> coalesce(loans[origin || '>opening'], 0)) AS opening",
-        """transform(states, origin -> transform(states, target ->
-               coalesce(loans[origin || '>' || target], 0))) AS moves""",
-        "transform(moves, counts -> reduce(counts, 0D, (sum, count) -> sum + count)) AS observed",
-        """transform(moves, (counts, i) -> transform(counts, (count, j) ->
-               if(observed[i] > 0, count / observed[i], double(i = j)))) AS chances""",
-    )
-    next_book = """
-        transform(states, (state, j) ->
-            reduce(zip_with(book, chances, (loans, chance) -> loans * chance[j]), 0D, (sum, flow) -> sum + flow))"""
+    moves = stage_moves(loan_month_panel(spark, folder, months))
+    chain = _markov_chain(moves.withColumn("is_last", F.col("snapshot_date") == max(months)))
+
+    inflow = _array_sum("zip_with(book, chances, (loans, chance) -> loans * chance[target])")
+    next_book = f"transform(book, (_, target) -> {inflow})"
     return (
         chain.withColumn("months_ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
-        .withColumn("expected", F.expr(f"reduce(sequence(1, months_ahead), opening, (book, step) -> {next_book})"))
+        .withColumn("expected", F.expr(f"reduce(sequence(1, months_ahead), opening, (book, _) -> {next_book})"))
+        .withColumn("states", F.lit(list(STATES)))
         .selectExpr("months_ahead", "inline(arrays_zip(states, expected)) AS (stage, expected_loans)")
     )
+
+
+def _markov_chain(moves: DataFrame) -> DataFrame:
+    """One row with the `opening` loans per state and the matrix of `chances`, in the order of `STATES`."""
+
+    def loans_per_state(condition: str, column: str) -> str:
+        sums = (f"coalesce(sum(loans) FILTER (WHERE {condition} AND {column} = '{state}'), 0D)" for state in STATES)
+        return f"array({', '.join(sums)})"
+
+    observed = ", ".join(loans_per_state(f"NOT is_last AND from_stage = '{state}'", "to_stage") for state in STATES)
+    chance = f"coalesce(try_divide(moved, {_array_sum('leaving')}), double(origin = target))"
+    chances = f"transform(observed, (leaving, origin) -> transform(leaving, (moved, target) -> {chance}))"
+    opening = loans_per_state("is_last", "from_stage")
+    counts = moves.selectExpr(f"{opening} AS opening", f"array({observed}) AS observed")
+    return counts.selectExpr("opening", f"{chances} AS chances")
+
+
+def _array_sum(values: str) -> str:
+    return f"reduce({values}, 0D, (sum, value) -> sum + value)"

@@ -34,13 +34,13 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a local session may leave it unset; it then gets a temporary folder.
     """
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not folder:
-        if not _is_local(spark):
-            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="loanloom-")
-        spark.conf.set(SHARED_FOLDER_SETTING, folder)
-    return folder.rstrip("/")
+    context = spark.sparkContext
+    if folder := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
+        return folder.rstrip("/")
+    if not _is_local(spark):
+        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="loanloom-"))
+    return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

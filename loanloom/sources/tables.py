@@ -64,7 +64,7 @@ class PartitionedTable:
     def replace(self, rows: DataFrame, partitions: Sequence[Partition]) -> int:
         """Make the given partitions hold exactly `rows`, emptying those that get none.
 
-        Returns the number of rows saved.
+        `rows` must all belong to those partitions. Returns the number of rows saved.
         """
         saved, written = self.overwrite(rows)
         no_rows = rows.drop(self.partition_column).limit(0)
