@@ -1,6 +1,8 @@
 """Building, restarting and refreshing the mart."""
 
+from collections import Counter
 from datetime import datetime
+from types import SimpleNamespace
 
 import pytest
 
@@ -112,6 +114,21 @@ def test_refresh_rewrites_only_what_the_arrivals_touch(tmp_path, tiny, mart):
     assert rewritten == {f"{table}/snapshot_date=2023-02-01" for table in tables}
 
 
+def test_bronze_merges_small_months_and_splits_a_large_one(spark, mart):
+    mostly_may = "concat('2023-', if(id % 20 = 0, 1, 5), '-1') AS snapshot_date"
+    loans = spark.range(0, 20_000, 1, 8).selectExpr("md5(string(id)) AS customer_id", mostly_may)
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "200k")
+    try:
+        report = ingest_feed(SimpleNamespace(feed=lambda _: loans), LOANS, mart, [month(1), month(5)])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+
+    files = Counter(path.parent.name for path in data_files(mart.root))
+    assert report.rows_saved == 20_000
+    assert files["snapshot_date=2023-01-01"] == 1
+    assert files["snapshot_date=2023-05-01"] >= 3
+
+
 def test_silver_refuses_a_month_that_bronze_has_not_built(tiny, mart):
     ingest_feed(tiny, LOANS, mart, [month(1)])
     with pytest.raises(NotBuiltError):
