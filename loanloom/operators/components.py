@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.operators.joins import HOT_KEY_ROWS, hottest, salted_lookup
-from loanloom.runtime import materialize
+from loanloom.runtime import LatestCopy
 
 
 def smallest_connected(links: DataFrame, hot_degree: int = HOT_KEY_ROWS) -> DataFrame:
@@ -19,7 +19,8 @@ def smallest_connected(links: DataFrame, hot_degree: int = HOT_KEY_ROWS) -> Data
     nodes with `hot_degree` neighbours or more are spread over many tasks.
     """
     ends = links.toDF("one", "other").where("one != other")
-    edges = materialize(ends.selectExpr("greatest(one, other) AS high", "least(one, other) AS low").distinct())
+    stored = LatestCopy(links.sparkSession)
+    edges = stored.replace(ends.selectExpr("greatest(one, other) AS high", "least(one, other) AS low").distinct())
     while True:
         degrees = _degrees(edges)
         # The graph is a set of stars once every node with a smaller neighbour has no other.
@@ -27,7 +28,7 @@ def smallest_connected(links: DataFrame, hot_degree: int = HOT_KEY_ROWS) -> Data
         if not unsettled:
             return edges.selectExpr("high AS node", "low AS root")
         hot = hottest(degrees, "node", hot_degree) if largest >= hot_degree else []
-        edges = materialize(_small_star(_large_star(edges, hot), hot))
+        edges = stored.replace(_small_star(_large_star(edges, hot), hot))
 
 
 def _degrees(edges: DataFrame) -> DataFrame:

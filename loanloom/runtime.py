@@ -1,8 +1,8 @@
 """What the jobs need from a Spark session: shared storage, lineage cuts and concurrent submission."""
 
-import tempfile
 from collections.abc import Callable, Collection, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack
 from typing import TypeVar
 
 import pyarrow as pa
@@ -16,6 +16,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+WAREHOUSE_SETTING = "spark.sql.warehouse.dir"
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 MAX_CONCURRENT_JOBS = 8
 
@@ -30,17 +31,9 @@ TUNING = {
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
-
-    Only a local session may leave it unset; it then gets a temporary folder.
-    """
-    context = spark.sparkContext
-    if folder := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
-        return folder.rstrip("/")
-    if not _is_local(spark):
-        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="loanloom-"))
-    return context.getCheckpointDir()
+    """The folder that every executor can reach: `spark.checkpoint.dir`, or else a subfolder of the warehouse."""
+    named = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    return (named or f"{spark.conf.get(WAREHOUSE_SETTING).rstrip('/')}/loanloom-shared").rstrip("/")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -58,10 +51,21 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, a Parquet copy lets later steps read single columns and tells Spark its true size.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'rows')}/data"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, scratch_folder(rows.sparkSession, "rows"))
+
+
+class LatestCopy:
+    """`materialize` for the passes of a loop: each copy is removed once the next has been written."""
+
+    def __init__(self, spark: SparkSession):
+        self._folder = Folder(spark, scratch_folder(spark, "passes"))
+        self._held = ExitStack()
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        previous = self._held.pop_all()
+        stored = _stored(rows, self._held.enter_context(self._folder.staging_subfolder("pass")))
+        previous.close()
+        return stored
 
 
 def small_table(spark: SparkSession, rows: Collection[tuple], schema: str) -> DataFrame:
@@ -91,5 +95,10 @@ def run_together(spark: SparkSession, job: Callable[[Item], Result], items: Iter
     return [future.result() for future in futures]
 
 
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/data")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/data")
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.split("[")[0] == "local"

@@ -11,6 +11,7 @@ import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from loanloom.feeds import BRANCH_FILES, Feed
@@ -21,6 +22,8 @@ ARROW_TYPES = {"string": pa.string(), "int": pa.int32(), "bigint": pa.int64(), "
 
 
 def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
