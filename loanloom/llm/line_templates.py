@@ -107,7 +107,7 @@ def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
         constant = F.array_contains("constants", F.when(place < tree.depth, 0).otherwise(field))
         return F.when(constant & (F.col("verbatim") | ~word.rlike(VALUE_MARKS)), word).otherwise(WILDCARD)
 
-    return lines.select(F.array_join(F.transform("words", shown), " ").alias("template"), "n_documents")
+    return lines.select(F.array_join(F.transform("words", shown), " ").alias("template"), "n_documents").distinct()
 
 
 def _masked_hashes(words: Words) -> np.ndarray:

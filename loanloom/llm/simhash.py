@@ -9,6 +9,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanloom.functions.fragments import quoted
 from loanloom.llm.arrays import as_lists, positions, row_numbers, row_starts
 from loanloom.llm.documents import IDENTITY, identity, with_findings
 from loanloom.llm.gray_index import PAGE_SIZE, near_links
@@ -89,8 +90,7 @@ def drop_near_duplicates(docs: DataFrame, simhash: SimHash = SimHash()) -> DataF
     single = found.where(F.col(name).isNull()).drop(name)
     if verdicts.where("stays").isEmpty():
         return single
-    row = F.struct(*(found[index] for index in range(len(docs.columns))))
-    place = F.row_number().over(Window.partitionBy(name).orderBy(F.to_json(row)))
+    place = F.row_number().over(Window.partitionBy(name).orderBy(F.to_json(F.struct(*map(quoted, docs.columns)))))
     numbered = found.where(F.col(name).stays).withColumn(name, place)
     return single.union(numbered.where(F.col(name) == 1).drop(name))
 

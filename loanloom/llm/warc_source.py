@@ -18,7 +18,7 @@ from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession, datasource
+from pyspark.sql import Column, DataFrame, SparkSession, datasource
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -214,18 +214,24 @@ def read_warc(
     spark: SparkSession,
     path: str,
     columns: Sequence[str] | None = None,
+    where: Column | str = "true",
     headers: Mapping[str, str] | None = None,
     **options: object,
 ) -> DataFrame:
     """The records of a file, or of all archives under a folder except those hidden by a leading `_` or `.`.
 
-    `headers` maps further columns to their headers. Filters on header columns are pushed down. Spark doesn't tell a
-    Python source which columns a query needs, so name them in `columns`; without the block's two, no block is
-    decoded. A folder without archives gives no rows, and a damaged file fails the job with its name.
+    The parts of `where` that test header columns are pushed down, and `headers` maps further columns to their
+    headers. Spark doesn't tell a Python source which columns a query needs, so name them in `columns`; without the
+    block's two, no block is decoded. A folder without archives gives no rows, and a damaged file fails the job.
+
+    Spark 4.1 remembers only the latest filters pushed into a loaded Python source, and applies them to every use of
+    it. With `spark.read.format("warc")`, load anew for each filter. The result here is safe to filter and reuse.
     """
     register(spark)
     reader = spark.read.format("warc").options(**options, **_header_options(headers))
-    return (reader if columns is None else reader.schema(_schema(columns))).load(path)
+    records = (reader if columns is None else reader.schema(_schema(columns))).load(path)
+    # No later filter can pass a nondeterministic one, though this one keeps every row.
+    return records.where(where).where("spark_partition_id() >= 0")
 
 
 def write_warc(records: DataFrame, path: str, headers: Mapping[str, str] | None = None, **options: object) -> None:

@@ -68,8 +68,9 @@ def archive_inventory(spark: SparkSession, path: str) -> DataFrame:
     task_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
 
     def records(record_type: str, *columns: str) -> DataFrame:
-        rows = read_warc(spark, path, ["page_id", "record_type", *columns], _PAGE_HEADER, partitionBytes=task_bytes)
-        return rows.where(F.col("record_type") == record_type).withColumn("page_id", F.col("page_id").try_cast("long"))
+        needed, of_type = ["page_id", "record_type", *columns], F.col("record_type") == record_type
+        rows = read_warc(spark, path, needed, of_type, _PAGE_HEADER, partitionBytes=task_bytes)
+        return rows.withColumn("page_id", F.col("page_id").try_cast("long"))
 
     measures = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha1("payload")}
     responses = materialize(records("response", "record_id", "payload").withColumns(measures).drop("payload"))
