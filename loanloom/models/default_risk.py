@@ -3,7 +3,6 @@
 import logging
 from collections.abc import Mapping
 from datetime import date
-from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,10 +11,11 @@ from pyspark.sql.types import NumericType
 from loanloom.feeds import ENTITY_KEY
 from loanloom.functions.fragments import quoted
 from loanloom.models.evaluation import score_quality
-from loanloom.models.risk_model import Penalty, RiskModel, chance, fit_weights, train
-from loanloom.models.terms import Features, learn_terms, term_values
+from loanloom.models.risk_model import RiskModel, Settings, train, train_each
+from loanloom.models.terms import Features, Shape
 from loanloom.months import DEFAULT_MONTHS, Months
 from loanloom.operators.columns import columns_of_type
+from loanloom.operators.reshape import union_all
 from loanloom.plans.layers import open_layers
 from loanloom.runtime import lasting_folder, materialize, run_together, small_table
 
@@ -26,10 +26,11 @@ TRAINED_THROUGH = date(2023, 9, 1)
 CATEGORIES = ("occupation", "credit_mix", "payment_behaviour")
 MONEY = ("annual_income", "monthly_expense", "savings_balance", "credit_limit", "income_per_click")
 
+# The models that the backtest compares. The first is what the scoring jobs train unless told otherwise.
 CANDIDATES = {
-    "light_ridge": Penalty(10),
-    "ridge": Penalty(300),
-    "lasso": Penalty(15, lasso_share=1.0),
+    "ridge": Settings(),
+    "lasso": Settings(penalty=15, lasso_share=1.0),
+    "banded_scorecard": Settings(penalty=300, shape=Shape(bands=4)),
 }
 
 
@@ -45,6 +46,7 @@ def default_risk_scores(
     months: Months = DEFAULT_MONTHS,
     trained_through: date = TRAINED_THROUGH,
     model_dir: str | None = None,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Train on the months up to `trained_through` and give every later row its chance of default.
 
@@ -52,7 +54,7 @@ def default_risk_scores(
     `model_dir` it goes to a new folder in the cluster's shared folder, which is logged.
     """
     gold = _model_inputs(spark, folder, months)
-    model, later = _train_and_split(gold, trained_through)
+    model, later = _train_through(gold, trained_through, settings), gold.where(F.col("snapshot_date") > trained_through)
     scores = later.select(*ENTITY_KEY, "label", model.score().alias("score"))
 
     model_dir = model_dir or lasting_folder(spark, "default-model")
@@ -76,10 +78,19 @@ def default_score_reasons(
     months: Months = DEFAULT_MONTHS,
     trained_through: date = TRAINED_THROUGH,
     reasons: int = 3,
+    model_dir: str | None = None,
+    settings: Settings = Settings(),
 ) -> DataFrame:
-    """`explain_scores` for the rows that `default_risk_scores` scores, with the same model."""
-    model, later = _train_and_split(_model_inputs(spark, folder, months), trained_through)
-    return explain_scores(later, model, reasons)
+    """`explain_scores` for the rows after `trained_through`.
+
+    The model is the one saved in `model_dir`. Without that it is trained as `default_risk_scores` would train it.
+    """
+    if model_dir:
+        gold, model = open_layers(spark, folder, months).gold(), RiskModel.load(spark, model_dir)
+    else:
+        gold = _model_inputs(spark, folder, months)
+        model = _train_through(gold, trained_through, settings)
+    return explain_scores(gold.where(F.col("snapshot_date") > trained_through), model, reasons)
 
 
 def explain_scores(gold: DataFrame, model: RiskModel, reasons: int = 3) -> DataFrame:
@@ -107,42 +118,35 @@ def default_model_backtest(
     spark: SparkSession,
     folder: str,
     months: Months = DEFAULT_MONTHS,
-    candidates: Mapping[str, Penalty] = CANDIDATES,
+    candidates: Mapping[str, Settings] = CANDIDATES,
     warm_up: int = 3,
 ) -> DataFrame:
-    """`backtest` on the feature store."""
+    """`backtest` on the feature store. Pass the chosen one of `candidates` to `default_risk_scores` as `settings`."""
     return backtest(_model_inputs(spark, folder, months), candidates, warm_up)
 
 
-def backtest(gold: DataFrame, candidates: Mapping[str, Penalty] = CANDIDATES, warm_up: int = 3) -> DataFrame:
+def backtest(gold: DataFrame, candidates: Mapping[str, Settings] = CANDIDATES, warm_up: int = 3) -> DataFrame:
     """Choose among `candidates` by retraining month after month and judging each on the month that follows.
 
-    The terms are learnt once, from the first `warm_up` labelled months. Every later month is scored by
-    weights fitted to all months before it. Returns one row per `model` and judged month with its quality
-    there, the model's `overall_log_loss` over all judged rows, and `chosen` where that is lowest.
+    Every labelled month after the first `warm_up` is scored by a model trained from scratch on all months before
+    it, so a shorter history gives no rows. Returns one row per `model` and judged month with its quality there,
+    the model's `overall_log_loss` over all judged rows, and `chosen` where that is lowest.
     """
+    if warm_up < 1:
+        raise ValueError("A model needs at least one month to learn from.")
     spark, labelled, month = gold.sparkSession, gold.where("label IN (0, 1)"), F.col("snapshot_date")
     sizes = dict(labelled.groupBy(month).count().collect())
-    # A short history still judges its last month, and an empty one gives an empty result.
-    test_months = sorted(sizes)[warm_up:] or [max(sizes, default=date.max)]
-    rows_before = {later: sum(size for each, size in sizes.items() if each < later) for later in test_months}
-
-    first = test_months[0]
-    terms = learn_terms(labelled.where(month < first), default_features(gold), rows_before[first])
-    examples = materialize(labelled.selectExpr("snapshot_date", "label", f"{term_values(terms)} AS terms"))
-
-    def fitted(name: str, test_month: date) -> tuple:
-        training, row_count = examples.where(month < test_month), rows_before[test_month]
-        return name, test_month, row_count, *fit_weights(training, len(terms), row_count, candidates[name])
-
-    fits = small_table(
-        spark,
-        run_together(spark, lambda fold: fitted(*fold), product(candidates, test_months)),
-        "model string, snapshot_date date, training_rows bigint, intercept double, weights array<double>",
-    )
-    # The fits, and the windows below, hold one row per candidate and month.
-    judged = examples.join(F.broadcast(fits), "snapshot_date")
-    scores = judged.withColumn("score", chance("terms", "weights", "intercept"))
+
+    def fold(judged: date) -> DataFrame:
+        models = train_each(labelled.where(month < judged), "label", default_features(gold), candidates.values())
+        training_rows = F.lit(sum(size for each, size in sizes.items() if each < judged)).cast("bigint")
+        scores = F.map_from_arrays(F.lit(list(candidates)), F.array(*(model.score() for model in models)))
+        columns = F.explode(scores).alias("model", "score"), training_rows.alias("training_rows")
+        return materialize(labelled.where(month == judged).select(month, "label", *columns))
+
+    no_scores = small_table(spark, [], "snapshot_date date, label int, model string, score double, training_rows long")
+    scores = union_all([no_scores, *run_together(spark, fold, sorted(sizes)[warm_up:])])
+    # These windows see one row per candidate and month.
     per_model = Window.partitionBy("model")
     overall = F.sum(F.expr("judged_rows * log_loss")).over(per_model) / F.sum("judged_rows").over(per_model)
     return (
@@ -160,6 +164,5 @@ def _model_inputs(spark: SparkSession, folder: str, months: Months) -> DataFrame
     return layers.reusable(gold.selectExpr(*map(quoted, columns)))
 
 
-def _train_and_split(gold: DataFrame, trained_through: date) -> tuple[RiskModel, DataFrame]:
-    is_later = F.col("snapshot_date") > trained_through
-    return train(gold.where(~is_later), "label", default_features(gold)), gold.where(is_later)
+def _train_through(gold: DataFrame, last_month: date, settings: Settings) -> RiskModel:
+    return train(gold.where(F.col("snapshot_date") <= last_month), "label", default_features(gold), settings)

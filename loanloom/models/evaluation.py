@@ -2,23 +2,22 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SCORE_BINS = 100_000
+from loanloom.operators.ranks import with_ranks
 
 
 def score_quality(scored: DataFrame, target: str, by: Sequence[str] = ()) -> DataFrame:
     """Ranking power and calibration of `score`, per group, over the rows whose `target` is 0 or 1.
 
-    Returns `judged_rows`, `positive_rate`, `mean_score`, `auc`, `log_loss` and `brier`. Scores are first
-    counted in narrow bins, so the area under the ROC curve needs no sort of the rows; scores in one bin
-    count as ties.
+    Returns `judged_rows`, `positive_rate`, `mean_score`, `auc`, `log_loss` and `brier`. The area under
+    the ROC curve is exact, with ties counting half, and no task sorts a whole group for it.
     """
-    bins = (
+    values = (
         scored.withColumn("outcome", F.col(target))
         .where("outcome IN (0, 1)")
-        .groupBy(*by, F.floor(F.col("score") * SCORE_BINS).alias("bin"))
+        .groupBy(F.struct(F.lit(0), *by).alias("judged"), F.col("score").alias("value"))
         .agg(
             F.count("*").alias("rows"),
             F.expr("double(sum(outcome)) AS positives"),
@@ -28,10 +27,10 @@ def score_quality(scored: DataFrame, target: str, by: Sequence[str] = ()) -> Dat
             F.expr("sum(pow(score - outcome, 2)) AS squared_errors"),
         )
     )
-    negatives_beaten = F.sum("negatives").over(Window.partitionBy(*by).orderBy("bin")) - F.col("negatives") / 2
     return (
-        bins.withColumn("negatives_beaten", negatives_beaten)
-        .groupBy(*by)
+        with_ranks(values, "judged", weight="negatives")
+        .withColumn("negatives_beaten", F.expr("rows_below + negatives / 2"))
+        .groupBy(*(F.col("judged")[name].alias(name) for name in by))
         .agg(
             F.expr("coalesce(sum(rows), 0) AS judged_rows"),
             F.expr("sum(positives) / sum(rows) AS positive_rate"),

@@ -6,7 +6,7 @@ explaining are plain column expressions, and the saved form is a file that a cre
 
 import json
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import LogisticRegression
@@ -15,27 +15,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.functions.fragments import as_text, literal
-from loanloom.models.terms import Features, Term, learn_terms, term_values
-from loanloom.runtime import materialize
+from loanloom.models.terms import Features, Profile, Shape, Term, profile_features
 from loanloom.sources.files import Folder
 
 MODEL_FILE = "model.json"
 
 
 @dataclass(frozen=True)
-class Penalty:
-    """How far the weights of the standardised terms are pulled toward zero.
+class Settings:
+    """The kind of model, and how far its weights are pulled toward zero.
 
     Attributes:
-        strength: Weight of the penalty against the summed log loss, so it fades as the data grows.
+        penalty: Weight of the penalty against the summed log loss, so it fades as the data grows.
         lasso_share: The part of it that is L1 and can drop a term altogether; the rest is L2.
+        shape: How numbers act on the log odds.
     """
 
-    strength: float
+    penalty: float = 100
     lasso_share: float = 0.0
-
-
-DEFAULT_PENALTY = Penalty(100)
+    shape: Shape = Shape()
 
 
 @dataclass(frozen=True)
@@ -49,7 +47,8 @@ class RiskModel:
     def score(self) -> Column:
         """The estimated chance, never null."""
         weights = f"array({', '.join(f'{weight!r}D' for weight in self.weights)})"
-        return chance(term_values(self.terms), weights, f"{self.intercept!r}D")
+        parts = f"zip_with({_term_values(self.terms)}, {weights}, (term, weight) -> term * weight)"
+        return F.expr(f"1 / (1 + exp(-reduce({parts}, {self.intercept!r}D, (sum, part) -> sum + part)))")
 
     def effects(self) -> Column:
         """An array with each feature's `contribution` to the log odds, its name and its `feature_value`."""
@@ -78,29 +77,33 @@ class RiskModel:
         return cls(saved["intercept"], [Term(**term) for term in saved["terms"]], saved["weights"])
 
 
-def train(rows: DataFrame, target: str, features: Features, penalty: Penalty = DEFAULT_PENALTY) -> RiskModel:
-    """Fit a model to those of `rows` whose `target` is 0 or 1. `rows` should be cheap to read repeatedly."""
+def train(rows: DataFrame, target: str, features: Features, settings: Settings = Settings()) -> RiskModel:
+    """Fit a model to those of `rows` whose `target` is 0 or 1. `rows` should be cheap to read twice."""
+    return train_each(rows, target, features, [settings])[0]
+
+
+def train_each(rows: DataFrame, target: str, features: Features, candidates: Iterable[Settings]) -> list[RiskModel]:
+    """`train` for several settings, which share one profile of the rows."""
     training = rows.where(f"{target} IN (0, 1)")
-    row_count = training.count()
-    terms = learn_terms(training, features, row_count)
-    examples = materialize(training.selectExpr(f"{target} AS label", f"{term_values(terms)} AS terms"))
-    intercept, weights = fit_weights(examples, len(terms), row_count, penalty)
-    return RiskModel(intercept, terms, weights)
+    profile = profile_features(training, features)
+    return [_fit(training, target, profile, settings) for settings in candidates]
 
 
-def fit_weights(examples: DataFrame, width: int, row_count: int, penalty: Penalty) -> tuple[float, list[float]]:
-    """The intercept and weights for `row_count` examples, each a `label` and an array of `width` `terms`."""
+def _fit(training: DataFrame, target: str, profile: Profile, settings: Settings) -> RiskModel:
+    terms = profile.terms(settings.shape)
+    examples = training.selectExpr(f"{target} AS label", f"{_term_values(terms)} AS terms")
     # One typical customer with each outcome keeps the odds finite when an outcome was never seen.
-    prior = examples.sparkSession.sql(f"SELECT explode(array(0, 1)), array_repeat(0D, {width})")
-    vectors = examples.select("label", "terms").union(prior).withColumn("features", array_to_vector(F.col("terms")))
+    prior = training.sparkSession.sql(f"SELECT explode(array(0, 1)), array_repeat(0D, {len(terms)})")
     solver = LogisticRegression(
-        family="binomial", regParam=penalty.strength / (row_count + 2), elasticNetParam=penalty.lasso_share, tol=1e-3
+        family="binomial",
+        regParam=settings.penalty / (profile.row_count + 2),
+        elasticNetParam=settings.lasso_share,
+        standardization=False,
+        tol=1e-3,
     )
-    fitted = solver.fit(vectors)
-    return fitted.intercept, fitted.coefficients.toArray().tolist()
+    fitted = solver.fit(examples.union(prior).withColumn("features", array_to_vector(F.col("terms"))))
+    return RiskModel(fitted.intercept, terms, fitted.coefficients.toArray().tolist())
 
 
-def chance(terms: str, weights: str, intercept: str) -> Column:
-    """The logistic function of a weighted sum. The arguments are SQL for two arrays and a number."""
-    parts = f"zip_with({terms}, {weights}, (term, weight) -> term * weight)"
-    return F.expr(f"1 / (1 + exp(-reduce({parts}, {intercept}, (sum, part) -> sum + part)))")
+def _term_values(terms: Sequence[Term]) -> str:
+    return f"array({', '.join(term.expression for term in terms)})"

@@ -1,23 +1,25 @@
-"""Turning raw features into the terms of a linear model, using statistics of the training rows only.
+"""Turning raw features into the terms of an additive model, using statistics of the training rows only.
 
-Every term is 0 for a typical customer and for a missing value. A coefficient times its term is then the
-feature's effect on the log odds, compared with such a customer.
+Every term is about 0 for a typical customer, and 0 for a missing value. A coefficient times its term is then the
+feature's effect on the log odds, compared with such a customer. Terms have comparable sizes, so one penalty suits all.
 """
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, Window
+import numpy as np
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanloom.functions.fragments import literal, quoted
-from loanloom.operators.reshape import stack_columns
 
-# Numbers are clipped at this share of each tail, since silver keeps placeholders like -999.
-TAIL_SHARE = 0.02
+# A yes-or-no term is scaled as if an eighth of the rows said yes. Scaling a rare one by its own spread would
+# spare it the penalty that its few rows call for.
+INDICATOR_SCALE = 3
 
-# A category gets a term only from this share of the rows on, which bounds their number.
-MIN_CATEGORY_SHARE = 0.02
+# The name under which the rows themselves are counted.
+_ROWS = ""
 
 
 @dataclass(frozen=True)
@@ -28,11 +30,29 @@ class Features:
         numbers: Numeric columns.
         categories: Text columns.
         long_tailed: Those of `numbers` that count on a logarithmic scale, such as money.
+        named_categories: This many of a column's commonest categories get a term each.
+        hashed_categories: All its other categories are hashed into this many further terms.
     """
 
     numbers: Sequence[str]
     categories: Sequence[str] = ()
     long_tailed: Sequence[str] = ()
+    named_categories: int = 20
+    hashed_categories: int = 8
+
+
+@dataclass(frozen=True)
+class Shape:
+    """How a number acts on the log odds.
+
+    Attributes:
+        tail_share: It acts along a line, clipped at this share of each tail since silver keeps placeholders like
+            -999. If that would hide all values on one side of the median, they get a term of their own.
+        bands: If above 1, it acts in steps between this many quantile bands instead, as on a points scorecard.
+    """
+
+    tail_share: float = 0.02
+    bands: int = 1
 
 
 @dataclass(frozen=True)
@@ -43,60 +63,114 @@ class Term:
     expression: str
 
 
-def learn_terms(training: DataFrame, features: Features, row_count: int) -> list[Term]:
-    """One term per number and one per common category. Only a few statistics per feature are collected."""
-    spreads = {row.feature: row for row in _spreads(training, features.numbers).collect()}
-    terms = [
-        Term(name, _number_term(name, spreads.get(name), name in features.long_tailed)) for name in features.numbers
-    ]
-    if features.categories:
-        common = _category_counts(training, features.categories).where(F.col("count") >= MIN_CATEGORY_SHARE * row_count)
-        terms += [
-            Term(name, f"coalesce(double({quoted(name)} = {literal(category)}) - {count / row_count!r}D, 0D)")
-            for name, category, count in sorted(common.collect())
-        ]
-    return terms
+@dataclass
+class Bin:
+    """The `rows` with a number from `low` to `high`, with one `category`, or with any other that hashes to `bin`."""
+
+    bin: int
+    rows: int
+    low: float | None = None
+    high: float | None = None
+    category: str | None = None
+
+
+@dataclass(frozen=True)
+class Profile:
+    """What `profile_features` found: the number of training rows, and each feature's bins in order."""
+
+    features: Features
+    row_count: int
+    bins: Mapping[str, list[Bin]]
+
+    def terms(self, shape: Shape = Shape()) -> list[Term]:
+        expressions = {name: self._number_terms(name, shape) for name in self.features.numbers}
+        expressions |= {name: self._category_terms(name) for name in self.features.categories}
+        return [Term(name, each) for name, found in expressions.items() for each in found or ["0D"]]
+
+    def _number_terms(self, name: str, shape: Shape) -> list[str]:
+        if not self.bins[name]:
+            return []
+        rows, lows, highs = np.array([(each.rows, each.low, each.high) for each in self.bins[name]]).T
+        reached, value = np.cumsum(rows) / rows.sum(), f"double({quoted(name)})"
+
+        def above(place: int) -> str:
+            return _indicator(f"{value} > {_double(highs[place])}", 1 - reached[place])
+
+        if shape.bands > 1:
+            cuts = np.unique(np.searchsorted(reached, np.arange(1, shape.bands) / shape.bands))
+            return [above(place) for place in np.unique(np.minimum(cuts, len(rows) - 2)) if place >= 0]
+        first, middle, last = np.searchsorted(reached, [shape.tail_share, 0.5, 1 - shape.tail_share])
+        hidden = [middle - 1] * int(0 < first == middle) + [middle] * int(middle == last < len(rows) - 1)
+        edges = np.clip(np.append(lows, highs), lows[first], highs[last])
+        line = _line(value, lows[middle], edges, np.tile(rows, 2), name in self.features.long_tailed)
+        return [line, *map(above, hidden)]
 
+    def _category_terms(self, name: str) -> list[str]:
+        named = [literal(each.category) for each in self.bins[name] if each.category is not None]
+        bucket = f"pmod(hash({quoted(name)}), {self.features.hashed_categories})"
+        unnamed = f"{quoted(name)} NOT IN ({', '.join(named)})" if named else f"{quoted(name)} = {quoted(name)}"
 
-def term_values(terms: Sequence[Term]) -> str:
-    """SQL for the array of a row's term values."""
-    return f"array({', '.join(term.expression for term in terms)})"
+        def condition(category: str | None, number: int) -> str:
+            if category is None:
+                return f"int({unnamed}) * int({bucket} = {number})"
+            return f"{quoted(name)} = {literal(category)}"
 
+        return [_indicator(condition(each.category, each.bin), each.rows / self.row_count) for each in self.bins[name]]
 
-def _spreads(rows: DataFrame, numbers: Sequence[str]) -> DataFrame:
-    """`low`, `typical` and `high` per feature, to within two percent of the true quantiles.
 
-    Logarithmic bins are bounded in number and, unlike a sketch, don't depend on the order of the rows.
+def profile_features(training: DataFrame, features: Features) -> Profile:
+    """Count all rows into bins in one scan. The bins are bounded in number and don't depend on the order of the rows.
+
+    Numbers fall into logarithmic bins two percent wide, and categories into named and hashed ones.
     """
-    doubles = rows.selectExpr(*(f"double({quoted(name)}) AS {quoted(name)}" for name in numbers))
-    bins = (
-        stack_columns(doubles, numbers, label="feature")
-        .where("abs(value) < double('Infinity')")
-        .groupBy("feature", F.expr("floor(50 * signum(value) * log1p(1000 * abs(value)))").alias("bin"))
-        .agg(F.count("*").alias("rows"), F.min("value").alias("value"))
-    )
-    feature = Window.partitionBy("feature")
-    share = F.sum("rows").over(feature.orderBy("bin")) / F.sum("rows").over(feature)
-    levels = {"low": TAIL_SHARE, "typical": 0.5, "high": 1 - TAIL_SHARE}
-    return (
-        bins.withColumn("share", share)
-        .groupBy("feature")
-        .agg(*(F.expr(f"min(value) FILTER (WHERE share >= {level}) AS {name}") for name, level in levels.items()))
+    cells = [
+        f"{literal(_ROWS)}, 0D, string(NULL)",
+        *(f"{literal(name)}, double({quoted(name)}), NULL" for name in features.numbers),
+        *(f"{literal(name)}, NULL, {quoted(name)}" for name in features.categories),
+    ]
+    counts = (
+        training.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (feature, value, category)")
+        .where("abs(value) < double('Infinity') OR category IS NOT NULL")
+        .groupBy("feature", "category", F.expr("floor(50 * signum(value) * log1p(1000 * abs(value))) AS bin"))
+        .agg(F.count("*").alias("rows"), F.min("value").alias("low"), F.max("value").alias("high"))
     )
+    # The rank limit applies before the shuffle too, so no task sees all categories of a column.
+    place = F.row_number().over(Window.partitionBy("feature").orderBy(F.desc("rows"), "category"))
+    bucket = F.when(F.col("category").isNotNull(), F.pmod(F.hash("category"), F.lit(features.hashed_categories)))
+    counts = counts.withColumn("bin", F.coalesce("bin", bucket))
+    named = counts.withColumn("place", place).where(F.col("place") <= features.named_categories).drop("place")
+    totals = F.sum("rows").alias("rows"), F.min("low").alias("low"), F.max("high").alias("high")
+    binned = counts.groupBy("feature", "bin").agg(*totals)
+    found = named.unionByName(binned.withColumn("whole", F.lit(True)), allowMissingColumns=True).collect()
+
+    whole = {(row.feature, row.bin): Bin(row.bin, row.rows, row.low, row.high) for row in found if row.whole}
+    bins = defaultdict(list)
+    for row in sorted(row for row in found if row.category is not None):
+        whole[row.feature, row.bin].rows -= row.rows
+        bins[row.feature].append(Bin(row.bin, row.rows, category=row.category))
+    for (feature, _), rest in sorted(whole.items()):
+        bins[feature] += [rest] * (rest.rows > 0)
+    return Profile(features, sum(each.rows for each in bins[_ROWS]), bins)
+
+
+def _line(value: str, typical: float, edges: np.ndarray, weights: np.ndarray, long_tailed: bool) -> str:
+    """The value's distance from `typical` once clipped to `edges`, in units of their weighted spread."""
+    clipped = f"least(greatest(coalesce({value}, {_double(typical)}), {_double(edges.min())}), {_double(edges.max())})"
+    if long_tailed:
+        # asinh acts as a logarithm well beyond the unit, but also takes zero and negative amounts.
+        unit = max(abs(typical), 1.0) / 5
+        clipped = f"asinh({clipped} / {_double(unit)})"
+        edges, typical = np.asinh(edges / unit), np.asinh(typical / unit)
+    reach = np.abs(edges - typical).max()
+    if not reach:
+        return "0D"
+    spread = reach * np.sqrt(np.cov((edges - typical) / reach, aweights=weights, ddof=0))
+    return f"({clipped} - {_double(typical)}) / {_double(spread)}"
 
 
-def _category_counts(rows: DataFrame, categories: Sequence[str]) -> DataFrame:
-    values = stack_columns(rows, categories, label="feature").where("value IS NOT NULL")
-    return values.groupBy("feature", "value").count()
+def _indicator(condition: str, share: float) -> str:
+    return f"coalesce({INDICATOR_SCALE} * (double({condition}) - {_double(share)}), 0D)"
 
 
-def _number_term(name: str, spread: Row | None, long_tailed: bool) -> str:
-    if spread is None:
-        return "0D"
-    low, typical, high = (f"{value!r}D" for value in (spread.low, spread.typical, spread.high))
-    clipped = f"least(greatest(coalesce(double({quoted(name)}), {typical}), {low}), {high})"
-    if not long_tailed:
-        return f"{clipped} - {typical}"
-    # asinh acts as a logarithm well beyond the unit, but also takes zero and negative amounts.
-    unit = f"{max(abs(spread.typical), 1.0) / 5!r}D"
-    return f"asinh({clipped} / {unit}) - asinh({typical} / {unit})"
+def _double(value: float) -> str:
+    return f"{float(value)!r}D"

@@ -133,6 +133,41 @@ def test_reasons_explain_the_published_scores(spark, tmp_path, built):
     assert_same_rows(reasons.select(*ENTITY_KEY, "score").distinct(), scores)
 
 
+def test_a_candidate_can_be_saved_and_then_explained(spark, tmp_path, built):
+    banded = default_risk.CANDIDATES["banded_scorecard"]
+    scores = default_risk.default_risk_scores(spark, built.root, model_dir=str(tmp_path), settings=banded)
+    reasons = default_risk.default_score_reasons(spark, built.root, model_dir=str(tmp_path))
+    assert_same_rows(reasons.select(*ENTITY_KEY, "score").distinct(), scores.drop("label"))
+
+
+@pytest.mark.parametrize("name", default_risk.CANDIDATES)
+def test_rare_flags_and_categories_move_the_score(spark, name):
+    rows = spark.range(10_000).selectExpr(
+        "int(id % 100 < 3) AS label",
+        "int(id % 100 = 0) AS flag",
+        "CASE id % 100 WHEN 1 THEN 'named' WHEN 2 THEN 'unnamed' ELSE 'usual' END AS job",
+    )
+    model = train(rows, "label", Features(["flag"], ["job"], named_categories=2), default_risk.CANDIDATES[name])
+    *rare, usual = (score for (score,) in rows.select(model.score()).take(4))
+    assert min(rare) > 3 * usual
+
+
+def test_each_backtest_fold_is_a_model_trained_on_its_earlier_months(spark):
+    gold = spark.range(900).selectExpr(
+        "make_date(2023, 1 + id DIV 300, 1) AS snapshot_date",
+        "int(id % 7 < 2) AS label",
+        "double(id % 7 + id DIV 100) AS debt",
+        "if(id >= 300 AND id % 7 = 0, 'new', 'old') AS occupation",
+    )
+    folds = default_risk.backtest(gold, {"ridge": default_risk.CANDIDATES["ridge"]}, warm_up=1).collect()
+    assert len(folds) == 2
+    for fold in folds:
+        model = train(gold.where(gold.snapshot_date < fold.snapshot_date), "label", default_risk.default_features(gold))
+        scored = gold.where(gold.snapshot_date == fold.snapshot_date).withColumn("score", model.score())
+        assert fold.log_loss == pytest.approx(score_quality(scored, "label").first().log_loss)
+    assert default_risk.backtest(gold, warm_up=3).collect() == []
+
+
 def test_backtest_trains_on_the_past_and_chooses_the_lowest_loss(spark):
     results = default_risk.default_model_backtest(spark, sample_folder("sf0.01"), warm_up=8).toPandas()
     assert set(results.model) == set(default_risk.CANDIDATES)
@@ -157,3 +192,8 @@ def test_score_quality(spark):
     rows = small_table(spark, [(1, 0.9), (1, 0.5), (0, 0.5), (0, 0.2), (None, 0.7)], "label int, score double")
     log_loss = -math.log(0.9 * 0.5 * 0.5 * 0.8) / 4
     assert_same_rows(score_quality(rows, "label"), [(4, 0.5, 0.525, 0.875, log_loss, 0.1375)])
+
+
+def test_the_area_under_the_curve_tells_close_scores_apart(spread_out):
+    rows = spread_out.range(1000).selectExpr("int(id >= 500) AS label", "0.5D + id * 1e-12 AS score")
+    assert score_quality(rows, "label").first().auc == 1
