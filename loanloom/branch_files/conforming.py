@@ -63,14 +63,14 @@ def clean_any_schema(spark: SparkSession, folder: str, months: Months = DEFAULT_
         .where("id_position IS NOT NULL AND date_position IS NOT NULL")
         .select("file_id", "id_position", "date_position", "layout", "lines")
     )
-    keys = {"Customer_ID": _field("id_position"), "snapshot_date": _field("date_position")}
+    keys = {"Customer_ID": field_at("id_position"), "snapshot_date": field_at("date_position")}
     keyed = split_records(files).withColumns(keys)
     kept = with_feed_date(keyed).where(in_months(months)).withColumn("Customer_ID", clean("Customer_ID"))
     is_number = F.col("role") == "number"
     return (
         kept.selectExpr("*", "inline_outer(layout)")
         .where("role != 'key'")
-        .withColumn("value", _field("position"))
+        .withColumn("value", field_at("position"))
         .select(
             "file_id",
             "record_no",
@@ -83,7 +83,8 @@ def clean_any_schema(spark: SparkSession, folder: str, months: Months = DEFAULT_
     )
 
 
-def _field(position: str) -> Column:
+def field_at(position: str) -> Column:
+    """The one of a record's `fields` at the place in column `position`; null if the record is too short."""
     return F.try_element_at("fields", F.col(position))
 
 

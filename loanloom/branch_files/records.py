@@ -17,18 +17,22 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def open_files(files: DataFrame) -> DataFrame:
-    """One row per file with a sound header: `file_id`, `feed`, its `headers` and its later `lines`."""
+    """`split_header` for the files that have a sound one."""
+    return split_header(files).where("headers IS NOT NULL")
+
+
+def split_header(files: DataFrame) -> DataFrame:
+    """One row per file: `file_id`, `feed`, its `headers`, null if missing or badly quoted, and its later `lines`."""
     return (
         files.withColumn("lines", split_lines("csv_text"))
         .withColumn("header_line", F.get("lines", 0))
         .withColumn("headers", evaluated_once(split_fields("header_line")))
-        .where("headers IS NOT NULL")
         .selectExpr("file_id", "feed", "headers", "slice(lines, 2, size(lines)) AS lines")
     )
 
 
 def split_records(files: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
-    """One row per line of the opened files, with `record_no` and its `fields`, null if badly quoted.
+    """One row per `line` of the opened files, with `record_no` and its `fields`, null if badly quoted.
 
     The lines are rebalanced in chunks before they are parsed, so one huge file doesn't hold up a single
     task, and a file's other columns are shuffled once per chunk rather than per line.
@@ -40,7 +44,7 @@ def split_records(files: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame
         .hint("rebalance")
         .selectExpr("*", "posexplode(chunk) AS (index, line)")
         .withColumns({"record_no": F.expr("first_no + index"), "fields": split_fields("line")})
-        .drop("first_no", "chunk", "index", "line")
+        .drop("first_no", "chunk", "index")
     )
 
 

@@ -2,7 +2,7 @@
 
 from loanloom.branch_files import column_types, conforming, records
 from loanloom.customers import history, linking, profiles, segments
-from loanloom.features import coverage, distributions, labels, point_in_time
+from loanloom.features import behaviour, coverage, distributions, labels, point_in_time
 from loanloom.models import default_risk, early_warning, scorecard
 from loanloom.plans import quarantine, rehearsals, variants
 from loanloom.portfolio import borrowers, loan_histories, panel, stages
@@ -36,6 +36,7 @@ LAYER_REPORTS = (
     distributions.information_value,
     labels.arrears_labels,
     point_in_time.point_in_time_features,
+    behaviour.borrower_behaviour_features,
     panel.loan_month_panel,
     loan_histories.loan_panel_gaps,
     loan_histories.loan_ledger_breaks,

@@ -8,9 +8,10 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanloom.branch_files.snapshots import backfill_branch_files
 from loanloom.catalog import REPORTS, STREAMS
 from loanloom.feeds import FEEDS
-from loanloom.models.default_risk import score_with_saved_model
+from loanloom.models.default_risk import CANDIDATES, score_with_saved_model
 from loanloom.months import DEFAULT_MONTHS, month_starts
 from loanloom.plans.backfill import backfill
 from loanloom.plans.bronze import backfill_bronze
@@ -70,6 +71,10 @@ def _backfill(spark: SparkSession, options: Namespace) -> DataFrame:
     return backfill(inputs, mart, options.months, options.run_id)
 
 
+def _branch_files(spark: SparkSession, options: Namespace) -> DataFrame:
+    return backfill_branch_files(spark, options.inbox, options.months, options.mart)
+
+
 def _refresh(spark: SparkSession, options: Namespace) -> DataFrame:
     return refresh(Deliveries(spark, options.deliveries), Mart(spark, options.mart), options.since, options.months)
 
@@ -81,7 +86,7 @@ def _quality(spark: SparkSession, options: Namespace) -> DataFrame:
 def _report(spark: SparkSession, options: Namespace) -> DataFrame:
     report = REPORTS[options.name]
     offered = {name: getattr(options, name) for name in ("months", "mart_dir", "model_dir", "trained_through")}
-    offered["batches"] = [options.months]
+    offered |= {"batches": [options.months], "settings": CANDIDATES.get(options.model)}
     accepted = {name: offered[name] for name in inspect.signature(report).parameters if offered.get(name)}
     return report(spark, options.folder, **accepted)
 
@@ -99,7 +104,8 @@ def _inputs(spark: SparkSession, options: Namespace) -> Inputs:
     if options.deliveries:
         return Deliveries(spark, options.deliveries)
     locations = {feed.name: getattr(options, feed.name) for feed in FEEDS}
-    return CsvFeeds(spark, locations, options.labels, options.infer_types, options.single_line, options.escape)
+    reading = options.infer_types, options.multi_line, options.escape, options.keep_malformed
+    return CsvFeeds(spark, locations, options.labels, *reading)
 
 
 def _parser() -> ArgumentParser:
@@ -124,9 +130,14 @@ def _parser() -> ArgumentParser:
         build.add_argument(f"--{feed.name}", help="CSV file, folder or glob")
     build.add_argument("--labels", help="Parquet file, folder or glob of the label store")
     build.add_argument("--infer-types", action="store_true", help="infer CSV types instead of using declared ones")
-    build.add_argument("--single-line", nargs="+", default=(), metavar="FEED", help="CSV feeds that may be split")
+    build.add_argument("--multi-line", nargs="*", metavar="FEED", help="CSV feeds with line breaks in fields")
+    build.add_argument("--keep-malformed", action="store_true", help="pad or cut CSV records instead of failing")
     build.add_argument("--escape", default='"', help="character before a quote inside a quoted CSV field")
 
+    branches = command("branch-files", _branch_files, "Build bronze and silver from the branches' own CSV files.")
+    branches.add_argument("mart")
+    branches.add_argument("--inbox", required=True, help="folder of <feed>/<delivery number>.csv")
+
     update = command("refresh", _refresh, "Rebuild the months that new deliveries touch, and list the changes.")
     update.add_argument("mart")
     update.add_argument("--deliveries", required=True)
@@ -140,7 +151,8 @@ def _parser() -> ArgumentParser:
     report.add_argument("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
     report.add_argument("folder", help="a built mart or a folder of deliveries")
     report.add_argument("--mart-dir", help="mart in which to keep the tables that the report stores")
-    report.add_argument("--model-dir", help="folder in which to save a trained model")
+    report.add_argument("--model-dir", help="folder in which to save a trained model, or of the model to explain")
+    report.add_argument("--model", choices=CANDIDATES, help="the model to train, such as the backtest's choice")
     report.add_argument("--trained-through", type=date.fromisoformat, help="last month that a model learns from")
 
     score = command("score", _score, "Score feature store months with a saved default model.")

@@ -29,13 +29,17 @@ DEFAULT_BATCHES = (
 )
 
 
+def profile_table(mart: Mart) -> KeyedTable:
+    return mart.keyed_table(PROFILE_TABLE, "Customer_ID", resolve=_latest_sides)
+
+
 def merge_profiles(profiles: KeyedTable, attributes: DataFrame, financials: DataFrame) -> None:
-    """Merge silver snapshots into the table, inserting new customers and updating known ones.
+    """Merge silver snapshots into the `profile_table`, inserting new customers and updating known ones.
 
     Each side of a profile is replaced only by a later snapshot, so batches may come in any order or twice.
     """
     sides = [_as_side(attributes, ATTRIBUTES), _as_side(financials, FINANCIALS)]
-    profiles.upsert(union_all(sides).where("Customer_ID IS NOT NULL"), resolve=_latest_sides)
+    profiles.upsert(union_all(sides).where("Customer_ID IS NOT NULL"))
 
 
 def customer_profile_merge(
@@ -51,7 +55,7 @@ def customer_profile_merge(
         return layers.reusable(layers.silver(feed).select(*ENTITY_KEY, *PROFILE_COLUMNS[feed]))
 
     attributes, financials = run_together(spark, snapshots, [ATTRIBUTES, FINANCIALS])
-    profiles = Mart(spark, mart_dir).keyed_table(PROFILE_TABLE, "Customer_ID")
+    profiles = profile_table(Mart(spark, mart_dir))
     for batch in batches:
         merge_profiles(profiles, attributes.where(in_months(batch)), financials.where(in_months(batch)))
     return profiles.read()

@@ -14,12 +14,14 @@ def point_in_time_features(spark: SparkSession, folder: str, months: Months = DE
 
     Gold takes only the label's own month, so a snapshot that was never sent leaves all its labels without
     features. `clickstream_date`, `attributes_date` and `financials_date` say how old each part is here.
-    `folder` is a built mart or a folder of deliveries.
+    `months` chooses only the labels: features come from every earlier snapshot in `folder`, which is a built
+    mart or a folder of deliveries.
     """
     layers = open_layers(spark, folder, months)
 
     def history(feed: Feed) -> DataFrame:
-        rows = with_click_sum(layers.silver(feed)) if feed.name == CLICKSTREAM.name else layers.silver(feed)
+        rows = layers.silver_history(feed)
+        rows = with_click_sum(rows) if feed.name == CLICKSTREAM.name else rows
         return rows.selectExpr("*", f"snapshot_date AS {feed.name}_date")
 
     labels = layers.gold(feeds=()).select(*ENTITY_KEY, *LABEL_FIELDS)

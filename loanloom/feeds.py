@@ -30,6 +30,7 @@ class Feed:
         columns: Headers as usually sent, with their types. A feed may carry further columns.
         id_headers: Spellings accepted for `Customer_ID`, best first.
         number_headers: Rule for the columns that silver parses as numbers, if the feed has one.
+        multi_line: Whether its fields may hold line breaks, which keeps its CSV files from being split.
     """
 
     name: str
@@ -37,6 +38,7 @@ class Feed:
     columns: Mapping[str, str]
     id_headers: tuple[str, ...] = ID_HEADERS
     number_headers: str | None = None
+    multi_line: bool = False
 
     @property
     def bronze_table(self) -> str:
@@ -94,6 +96,7 @@ ATTRIBUTES = Feed(
         "remarks": "string",
     },
     number_headers=f"(?is:.*(?:{ATTRIBUTE_NUMBER_ENDINGS}))",
+    multi_line=True,
 )
 
 FINANCIALS = Feed(
@@ -130,5 +133,7 @@ LABEL_COLUMNS = {
     "loan_id": "string",
 }
 
+DECLARED_COLUMNS = {feed.source_table: feed.columns for feed in FEEDS} | {LABEL_STORE: LABEL_COLUMNS}
+
 BRANCH_FILES = "feed_files"
 GOLD_TABLE = "gold_feature_store"

@@ -23,8 +23,12 @@ def parse_double(column: str) -> Column:
 
     There is no scaling, locale or range check: `12%` is 12, `1,5` is 15 and `(100)` is null.
     """
-    text = as_text(column)
-    return F.expr(_floating(text, out_of_line(text, _undecorated), "double"))
+    return F.expr(double_fragment(as_text(column)))
+
+
+def double_fragment(text: str) -> str:
+    """`parse_double` as SQL text, for values that are not columns."""
+    return _floating(text, out_of_line(text, _undecorated), "double")
 
 
 def parse_int(column: str) -> Column:

@@ -24,6 +24,19 @@ def in_months(months: Months, column: str = "snapshot_date") -> Column:
     return F.expr(f"{column} IN ({_date_literals(months)})") if months else F.lit(False)
 
 
+def in_months_through(months: Months) -> Column:
+    """Whether `snapshot_date` is the first of any month up to the last of `months`, however long before."""
+    return F.expr(f"day(snapshot_date) = 1 AND snapshot_date <= DATE '{max(months)}'") if months else F.lit(False)
+
+
+def by_month(rows: DataFrame) -> DataFrame:
+    """Gather each month before a write, where every task would otherwise write a small file to every month.
+
+    Unlike a repartition, a rebalance splits a large month over as many tasks as its size calls for.
+    """
+    return rows.hint("rebalance", "snapshot_date")
+
+
 def calendar(spark: SparkSession, months: Months) -> DataFrame:
     """`months` as a one-column table, for reports that must also list months without rows."""
     days = f"cast(array({_date_literals(months)}) AS array<date>)"

@@ -30,11 +30,15 @@ def rename_keys(rows: DataFrame, id_headers: Sequence[str] = ID_HEADERS) -> Data
     first. Spark ignores case in names, so a loser that differs from the standard name only in case
     gets its position appended. A key that the table lacks is skipped.
     """
-    names = _standardize(rows.columns, "Customer_ID", id_headers)
-    names = _standardize(names, "snapshot_date", DATE_HEADERS)
+    names = standard_names(rows.columns, id_headers)
     return rows if names == rows.columns else rows.toDF(*names)
 
 
+def standard_names(names: list[str], id_headers: Sequence[str] = ID_HEADERS) -> list[str]:
+    """The names that `rename_keys` gives to these columns."""
+    return _standardize(_standardize(names, "Customer_ID", id_headers), "snapshot_date", DATE_HEADERS)
+
+
 def cast_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Convert the listed columns that are present and pass the others through. Bad values become null.
 

@@ -1,12 +1,15 @@
 """Turning many tables or many columns into rows, so that one aggregate covers them all."""
 
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-from loanloom.functions.fragments import literal, quoted
+from loanloom.functions.fragments import as_text, literal, quoted
 
 
 def evaluated_once(expression: Column) -> Column:
@@ -23,6 +26,18 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 
+def union_widened(tables: Sequence[DataFrame]) -> DataFrame:
+    """`union_all` for tables that may type a column differently. Numbers are widened, and other clashes become text."""
+    types = defaultdict(set)
+    for field in chain.from_iterable(rows.schema for rows in tables):
+        types[field.name.lower()].add(NumericType if isinstance(field.dataType, NumericType) else field.dataType)
+
+    def widened(name: str) -> str:
+        return f"{as_text(name)} AS {quoted(name)}" if len(types[name.lower()]) > 1 else quoted(name)
+
+    return union_all(rows.selectExpr(*map(widened, rows.columns)) for rows in tables)
+
+
 def stack_tables(tables: Mapping[str, DataFrame], label: str = "table_name") -> DataFrame:
     """All rows of all tables, led by a column `label` that names the table each came from."""
     return union_all(rows.selectExpr(f"{literal(name)} AS {label}", "*") for name, rows in tables.items())

@@ -3,10 +3,12 @@
 Each package keeps these statements in its `sql` folder, and the tests compare the jobs with them. A file
 can use another as a table, `{{ ref(silver_loans) }}`, or as an expression of `$value`, as in
 `{{ cleaned_text(customer_id) }}`. `{{ subquery(silver_loans) }}` repeats a whole statement in place, so
-that it reads whatever the delivered tables' names mean there.
+that it reads whatever the delivered tables' names mean there. `{{ all_years(silver_loans) }}` does the same,
+for the snapshots of every year instead of the default months.
 """
 
 import re
+from copy import copy
 from pathlib import Path
 
 _PLACEHOLDER = re.compile(r"\{\{ (\w+)\((.*?)\) \}\}")
@@ -42,6 +44,10 @@ class SqlCatalog:
                 return self._define(argument, tables)
             if name == "subquery":
                 return f"({self.statement(argument)})"
+            if name == "all_years":
+                widened = copy(self)
+                widened._files = self._files | {"is_snapshot": self._files["is_month_start"]}
+                return f"({widened.statement(argument)})"
             return self._expand(self._text(name).replace("$value", argument), tables)
 
         return _PLACEHOLDER.sub(fill, text)

@@ -55,17 +55,19 @@ def build_layers(
     """Replace `months` in the bronze and silver tables of `feeds`, then in gold.
 
     Every job replaces whole months, so a stopped run can simply be started again. With the same
-    `run_id` and months it also skips the tables that it had finished, and reports only the rest.
+    `run_id`, inputs and months it also skips the tables that it had finished, and reports only the rest.
     """
     layers: list[Mapping[str, Callable[[], JobReport]]] = [
         {feed.bronze_table: partial(ingest_feed, inputs, feed, mart, months) for feed in feeds},
         {feed.silver_table: partial(refine_feed, feed, mart, months) for feed in feeds},
         {GOLD_TABLE: lambda: build_gold(inputs.labels(), mart, months)},
     ]
-    run = _Run(mart, months, run_id)
+    run = _Run(inputs, mart, months, run_id)
     reports = []
     for jobs in layers:
         pending = [(table, job) for table, job in jobs.items() if not run.has_finished(table)]
+        if skipped := [table for table in jobs if table not in dict(pending)]:
+            log.info("Skipping %s, which run %s has already built.", ", ".join(skipped), run_id)
         reports += run_together(mart.spark, lambda step: run.build(*step), pending)
     return reports
 
@@ -90,12 +92,12 @@ def inventory(mart: Mart, labels: DataFrame, months: Months = DEFAULT_MONTHS) ->
 class _Run:
     """Runs table jobs. A run with an id notes each table only after it has been stored completely."""
 
-    def __init__(self, mart: Mart, months: Months, run_id: str | None):
+    def __init__(self, inputs: Inputs, mart: Mart, months: Months, run_id: str | None):
         self._progress = mart.run_progress(run_id) if run_id else None
-        self._scope = " ".join(map(str, sorted(months)))
+        self._scope = " ".join(map(str, [inputs, *sorted(months)]))
 
     def has_finished(self, table: str) -> bool:
-        return bool(self._progress and self._scope and self._progress.read_text(table) == self._scope)
+        return bool(self._progress and self._progress.read_text(table) == self._scope)
 
     def build(self, table: str, job: Callable[[], JobReport]) -> JobReport:
         try:

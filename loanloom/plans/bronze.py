@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from loanloom.feeds import FEEDS, Feed
 from loanloom.functions.dates import parse_feed_date
 from loanloom.functions.fragments import quoted
-from loanloom.months import DEFAULT_MONTHS, Months, in_months
+from loanloom.months import DEFAULT_MONTHS, Months, by_month, in_months
 from loanloom.operators.columns import columns_of_type, rename_keys
 from loanloom.operators.reshape import evaluated_once, stack_tables
 from loanloom.plans.accounting import JobReport, RowCounter, count_rows, table_months
@@ -29,20 +29,21 @@ def to_bronze(rows: DataFrame, feed: Feed, months: Months = DEFAULT_MONTHS) -> D
     The keys get their standard names and empty text becomes null, as it does in any CSV file.
     Repeated rows, repeated keys and null ids all stay.
     """
-    kept = with_feed_date(rename_keys(rows, feed.id_headers)).where(in_months(months))
+    return bronze_where(rows, feed, in_months(months))
+
+
+def bronze_where(rows: DataFrame, feed: Feed, dated: Column) -> DataFrame:
+    """`to_bronze` for the rows whose parsed date meets a condition."""
+    kept = with_feed_date(rename_keys(rows, feed.id_headers)).where(dated)
     texts = columns_of_type(kept, StringType)
     return kept.withColumns({name: F.expr(f"if({quoted(name)} = '', NULL, {quoted(name)})") for name in texts})
 
 
 def ingest_feed(inputs: Inputs, feed: Feed, mart: Mart, months: Months = DEFAULT_MONTHS) -> JobReport:
-    """Replace `months` of the feed's bronze table, in one pass over the feed."""
+    """Replace `months` of the feed's bronze table, with one write whatever their number."""
     loaded = RowCounter(inputs.feed(feed))
     rows = to_bronze(loaded.rows, feed, months)
-    if len(months) > 1:
-        # Late rows would make every task write a tiny file to every month. Unlike a repartition, a
-        # rebalance splits a large month over as many tasks as its size calls for.
-        rows = rows.hint("rebalance", "snapshot_date")
-    saved = mart.table(feed.bronze_table).replace(rows, months)
+    saved = mart.table(feed.bronze_table).replace(by_month(rows), months)
     return JobReport(
         table=feed.bronze_table,
         rows_loaded={feed.source_table: loaded.total(saved)},

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loanloom.feeds import CLICK_PREFIX, CLICKSTREAM, ENTITY_KEY, FEATURE_FEEDS, GOLD_TABLE, LABEL_STORE, Feed
 from loanloom.functions.fragments import quoted
-from loanloom.months import DEFAULT_MONTHS, Months, calendar, in_months
+from loanloom.months import DEFAULT_MONTHS, Months, by_month, calendar, in_months
 from loanloom.operators.columns import cast_columns, columns_matching, rename_keys
 from loanloom.operators.dedup import KEY_HASH, first_per_key, with_key_hash
 from loanloom.operators.reshape import stack_tables
@@ -90,7 +90,9 @@ def build_gold(labels: DataFrame, mart: Mart, months: Months = DEFAULT_MONTHS) -
     """
     silver = {feed: mart.table(feed.silver_table).read(months) for feed in FEATURE_FEEDS}
     rows = attach_features(label_spine(labels, months), silver)
-    saved, built = mart.table(GOLD_TABLE).overwrite(rows)
+    saved, built = mart.table(GOLD_TABLE).overwrite(by_month(rows))
+    skipped = tuple(month for month in months if month not in built)
+    mart.table(GOLD_TABLE).mark_skipped(skipped)
 
     read = {feed.silver_table: table for feed, table in silver.items()}
     read[LABEL_STORE] = labels_in(labels, months)
@@ -102,7 +104,7 @@ def build_gold(labels: DataFrame, mart: Mart, months: Months = DEFAULT_MONTHS) -
         rows_saved=saved,
         columns_saved=len(rows.columns),
         months_built=tuple(month for month in months if month in built),
-        months_skipped=tuple(month for month in months if month not in built),
+        months_skipped=skipped,
         duplicates_removed=loaded[LABEL_STORE] - saved,
     ).logged()
 

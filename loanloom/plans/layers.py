@@ -2,15 +2,19 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import NumericType
 
 from loanloom.feeds import ENTITY_KEY, FEATURE_FEEDS, FEEDS, GOLD_TABLE, LOANS, Feed
-from loanloom.months import DEFAULT_MONTHS, Months
-from loanloom.operators.dedup import KEY_HASH
-from loanloom.plans.bronze import to_bronze
-from loanloom.plans.gold import attach_features, label_spine
-from loanloom.plans.silver import clean_features, to_silver_features, to_silver_loans
+from loanloom.functions.fragments import quoted
+from loanloom.months import DEFAULT_MONTHS, Months, in_months_through
+from loanloom.operators.columns import columns_of_type
+from loanloom.operators.dedup import KEY_HASH, first_per_key
+from loanloom.plans.bronze import bronze_where, to_bronze
+from loanloom.plans.gold import attach_features, label_spine, labels_in
+from loanloom.plans.silver import clean_features, to_silver, to_silver_features, to_silver_loans
 from loanloom.runtime import materialize, run_together
 from loanloom.sources.inputs import Deliveries, Inputs
 from loanloom.sources.mart import Mart
@@ -31,6 +35,10 @@ class Layers(ABC):
     def silver(self, feed: Feed) -> DataFrame:
         """The feed's typed snapshots."""
 
+    @abstractmethod
+    def silver_history(self, feed: Feed) -> DataFrame:
+        """The feed's typed snapshots up to the last month, including all before the first."""
+
     @abstractmethod
     def silver_keys(self, feed: Feed) -> DataFrame:
         """The keys of a silver feature table, possibly repeated. No other column is read."""
@@ -63,7 +71,15 @@ class Layers(ABC):
 
     def tables(self) -> dict[str, DataFrame]:
         """All nine tables, by name."""
-        return self.bronze_tables() | self.refined_tables()
+        return self.bronze_tables() | self.silver_tables() | {GOLD_TABLE: self.gold()}
+
+    def row_dates(self) -> dict[str, DataFrame]:
+        """The `snapshot_date` of every row of the nine tables, for counting. Only key columns are read."""
+        return {name: rows.select("snapshot_date") for name, rows in self.tables().items()}
+
+    def leading_numbers(self, count: int | None) -> dict[str, DataFrame]:
+        """`refined_tables`, of which only the first `count` numeric columns may be used, or all if it is None."""
+        return self.refined_tables()
 
 
 class StoredLayers(Layers):
@@ -79,6 +95,11 @@ class StoredLayers(Layers):
     def silver(self, feed: Feed) -> DataFrame:
         return self.mart.table(feed.silver_table).read(self.months)
 
+    def silver_history(self, feed: Feed) -> DataFrame:
+        table, last = self.mart.table(feed.silver_table), max(self.months, default=date.min)
+        earlier = (month for month in map(date.fromisoformat, table.partitions()) if month < last)
+        return table.read([*earlier, *self.months])
+
     def silver_keys(self, feed: Feed) -> DataFrame:
         return self.silver(feed).select(*ENTITY_KEY)
 
@@ -86,7 +107,7 @@ class StoredLayers(Layers):
         return self.per_feed(self.silver, feeds)
 
     def gold(self, feeds: Sequence[Feed] = FEATURE_FEEDS) -> DataFrame:
-        return self.mart.table(GOLD_TABLE).read(self.months, missing_ok=True)
+        return self.mart.table(GOLD_TABLE).read(self.months)
 
     def reusable(self, rows: DataFrame) -> DataFrame:
         return rows
@@ -111,6 +132,9 @@ class DerivedLayers(Layers):
             return to_silver_loans(self.bronze(feed))
         return self._hashed_features(feed).drop(KEY_HASH)
 
+    def silver_history(self, feed: Feed) -> DataFrame:
+        return to_silver(bronze_where(self.inputs.feed(feed), feed, in_months_through(self.months)), feed)
+
     def silver_keys(self, feed: Feed) -> DataFrame:
         return clean_features(self.bronze(feed).select(*ENTITY_KEY), feed)
 
@@ -128,6 +152,25 @@ class DerivedLayers(Layers):
         self._features = self.per_feed(lambda feed: materialize(self._hashed_features(feed)), FEATURE_FEEDS)
         return super().refined_tables()
 
+    def row_dates(self) -> dict[str, DataFrame]:
+        tables = self.bronze_tables() | {LOANS.silver_table: self.bronze(LOANS)}
+        tables |= {feed.silver_table: self.silver_keys(feed).distinct() for feed in FEATURE_FEEDS}
+        tables[GOLD_TABLE] = labels_in(self.inputs.labels(), self.months, keep=()).distinct()
+        return {name: rows.select("snapshot_date") for name, rows in tables.items()}
+
+    def leading_numbers(self, count: int | None) -> dict[str, DataFrame]:
+        def numbers_of(feed: Feed) -> DataFrame:
+            cleaned = clean_features(self.bronze(feed), feed)
+            numbers = columns_of_type(cleaned, NumericType)[:count]
+            # The columns after the last of these break only ties that none of them shows.
+            deciding = cleaned.columns[: max(map(cleaned.columns.index, numbers), default=0) + 1]
+            kept = first_per_key(cleaned, ENTITY_KEY, order_by=deciding)
+            return materialize(kept.select(*ENTITY_KEY, *map(quoted, numbers)))
+
+        features = self.per_feed(numbers_of, FEATURE_FEEDS)
+        silver = {feed.silver_table: rows for feed, rows in {LOANS: self.silver(LOANS), **features}.items()}
+        return silver | {GOLD_TABLE: attach_features(label_spine(self.inputs.labels(), self.months), features)}
+
     def _hashed_features(self, feed: Feed) -> DataFrame:
         if feed not in self._features:
             self._features[feed] = to_silver_features(self.bronze(feed), feed, keep_hash=True)

@@ -6,7 +6,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.feeds import ENTITY_KEY, FEEDS, LABEL_STORE, LOANS, Feed
+from loanloom.feeds import ENTITY_KEY, FEEDS, GOLD_TABLE, LABEL_STORE, LOANS, Feed
 from loanloom.functions.fragments import quoted
 from loanloom.months import DEFAULT_MONTHS, Months
 from loanloom.operators.reshape import stack_tables
@@ -14,7 +14,6 @@ from loanloom.plans.accounting import JobReport
 from loanloom.plans.backfill import build_layers
 from loanloom.plans.bronze import ingest_feed, to_bronze
 from loanloom.plans.gold import build_gold, labels_in
-from loanloom.plans.layers import StoredLayers
 from loanloom.plans.silver import refine_feed
 from loanloom.runtime import materialize, run_together
 from loanloom.sources.inputs import Deliveries, Inputs
@@ -59,12 +58,12 @@ def refresh(
     stale_feeds = [feed for feed in feeds if feed.source_table in touched]
     stale_gold = sorted({month for name, dates in touched.items() if name != LOANS.source_table for month in dates})
 
-    layers = StoredLayers(mart, stale_gold)
-    before = materialize(layers.gold())
+    gold = mart.table(GOLD_TABLE)
+    before = materialize(gold.read(stale_gold, missing_ok=True))
     run_together(mart.spark, lambda feed: reload_feed(deliveries, feed, mart, touched[feed.source_table]), stale_feeds)
     if stale_gold:
         build_gold(deliveries.labels(), mart, stale_gold)
-    return feature_changes(before, layers.gold())
+    return feature_changes(before, gold.read(stale_gold))
 
 
 def feature_changes(old: DataFrame, new: DataFrame, tracked: Sequence[str] = TRACKED_COLUMNS) -> DataFrame:

@@ -10,7 +10,7 @@ from loanloom.functions import delinquency
 from loanloom.functions.dates import parse_year_first_date
 from loanloom.functions.numbers import parse_double
 from loanloom.functions.text import clean
-from loanloom.months import DEFAULT_MONTHS, Months
+from loanloom.months import DEFAULT_MONTHS, Months, by_month
 from loanloom.operators.columns import cast_columns, columns_matching, columns_of_type, rename_keys
 from loanloom.operators.dedup import first_per_key
 from loanloom.operators.reshape import stack_tables
@@ -84,7 +84,8 @@ def refine_feed(feed: Feed, mart: Mart, months: Months = DEFAULT_MONTHS) -> JobR
     """Replace `months` of the feed's silver table from the same months of its stored bronze table."""
     bronze = RowCounter(mart.table(feed.bronze_table).read(months))
     rows = to_silver(bronze.rows, feed)
-    saved = mart.table(feed.silver_table).replace(rows, months)
+    # Loans aren't shuffled, so they still lie by month as they do in bronze.
+    saved = mart.table(feed.silver_table).replace(rows if feed.name == LOANS.name else by_month(rows), months)
     loaded = bronze.total(saved)
     return JobReport(
         table=feed.silver_table,

@@ -41,8 +41,7 @@ def snapshot_quality(mart: Mart, snapshot: date) -> DataFrame:
 
     def measured(table: str) -> DataFrame:
         try:
-            # Gold has no folder for a month that it skipped.
-            rows = mart.table(table).read([snapshot], missing_ok=table == GOLD_TABLE)
+            rows = mart.table(table).read([snapshot])
             parts = [table_metrics(rows, DERIVED_COLUMNS[table])]
             if table == GOLD_TABLE:
                 parts.append(feature_store_metrics(rows))

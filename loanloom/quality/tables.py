@@ -21,15 +21,16 @@ PERCENTILES = (1, 25, 50, 75, 99)
 
 def table_shape(spark: SparkSession, folder: str, months: Months = DEFAULT_MONTHS) -> DataFrame:
     """The number of rows and columns of each of the nine tables."""
-    tables = open_layers(spark, folder, months).tables()
-    return stack_tables({name: measure_shape(rows) for name, rows in tables.items()})
+    layers = open_layers(spark, folder, months)
+    widths = {name: F.lit(len(rows.columns)) for name, rows in layers.tables().items()}
+    dates = layers.row_dates()
+    return stack_tables({name: measure_shape(dates[name]).withColumn("column_count", widths[name]) for name in dates})
 
 
 def row_count_audit(spark: SparkSession, folder: str, months: Months = DEFAULT_MONTHS) -> DataFrame:
     """Rows per table and month, to follow how many each layer passes on."""
-    tables = open_layers(spark, folder, months).tables()
-    dates = stack_tables({name: rows.select("snapshot_date") for name, rows in tables.items()})
-    return count_rows(table_months(spark, tables, months), {"row_count": dates})
+    dates = open_layers(spark, folder, months).row_dates()
+    return count_rows(table_months(spark, dates, months), {"row_count": stack_tables(dates)})
 
 
 def null_profile(spark: SparkSession, folder: str, months: Months = DEFAULT_MONTHS) -> DataFrame:
@@ -42,7 +43,7 @@ def numeric_summary(
     spark: SparkSession, folder: str, months: Months = DEFAULT_MONTHS, first_columns: int | None = 5
 ) -> DataFrame:
     """Count, mean, minimum and maximum of the leading numeric columns of the silver and gold tables."""
-    tables = open_layers(spark, folder, months).refined_tables()
+    tables = open_layers(spark, folder, months).leading_numbers(first_columns)
     return stack_tables({name: summarize_numbers(rows, first_columns) for name, rows in tables.items()})
 
 

@@ -76,7 +76,7 @@ def small_table(spark: SparkSession, rows: Collection[tuple], schema: str) -> Da
 
 
 def lasting_partitions(spark: SparkSession) -> int:
-    """How many parts to give stream state or a bucketed table, which keep their number for life.
+    """How many parts to give stream state, which keeps their number for life.
 
     Spark can't coalesce these as it does shuffles, so a local session gets no more than it has cores.
     """

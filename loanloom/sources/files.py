@@ -18,6 +18,17 @@ class Folder:
     def holds(self, name: str) -> bool:
         return self._storage.exists(self._child(name))
 
+    def names(self) -> list[str]:
+        """The files and folders directly inside."""
+        if not self.holds("."):
+            return []
+        return [entry.getPath().getName() for entry in self._storage.listStatus(self._child("."))]
+
+    def move(self, name: str, new_name: str) -> None:
+        """Rename a file or folder to a place that is still free. Both names are relative to this folder."""
+        if not self._storage.rename(self._child(name), self._child(new_name)):
+            raise OSError(f"Could not move {name} to {new_name} in {self.path}.")
+
     def read_text(self, name: str) -> str:
         """The content of a small file; empty if there is no such file."""
         if not self.holds(name):

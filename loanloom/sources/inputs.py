@@ -1,18 +1,23 @@
 """The two forms in which feeds and labels reach the mart: CSV files, or a folder of Parquet deliveries."""
 
-from collections.abc import Collection, Mapping
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 from typing import Protocol
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.feeds import ENTITY_KEY, LABEL_STORE, Feed
-from loanloom.operators.columns import rename_keys, schema_ddl
+from loanloom.feeds import DECLARED_COLUMNS, ENTITY_KEY, LABEL_STORE, Feed
+from loanloom.operators.columns import rename_keys, standard_names
+from loanloom.sources.csv_files import CsvFiles
+
+# Spark's error for a folder that has no data files directly inside.
+NO_FILES = "UNABLE_TO_INFER_SCHEMA"
 
 
 class Inputs(Protocol):
-    """What a build reads."""
+    """What a build reads. Its text form must say where from, so that a restarted run can tell its own inputs."""
 
     spark: SparkSession
 
@@ -29,47 +34,49 @@ class CsvFeeds:
 
     Attributes:
         locations: File, folder or glob for each feed name.
-        label_store: File, folder or glob of the labels. Only gold needs it.
-        infer_types: Infer column types at the cost of a second pass, instead of using the declared
+        label_store: File, folder or glob of the labels, or a folder of monthly datasets. Only gold needs it.
+        infer_types: Infer column types at the cost of another pass, instead of using the declared
             ones. The keys stay text either way, so an id keeps its leading zeros.
-        single_line: Names of the feeds that never have a line break inside a field. Only their files
-            can be split over several tasks, so list any feed that comes as a few huge files.
+        multi_line: Names of the feeds that may have a line break inside a field, by default those declared so.
+            Each of their files is read by one task, while all other files are split.
         escape: The character that precedes a quote inside a quoted field.
+        keep_malformed: Pad or cut records of the wrong width and log their number, instead of failing.
     """
 
-    spark: SparkSession
+    spark: SparkSession = field(repr=False)
     locations: Mapping[str, str]
     label_store: str | None = None
     infer_types: bool = False
-    single_line: Collection[str] = ()
+    multi_line: Sequence[str] | None = None
     escape: str = '"'
+    keep_malformed: bool = False
 
     def feed(self, feed: Feed) -> DataFrame:
-        """Columns are typed by header, not by position; undeclared ones are text.
+        """Columns are typed by header, not by position. Undeclared ones are text, and so are those with dirty numbers.
 
-        A file whose header differs from the others fails the read rather than shifting its values.
+        A malformed record, or a file whose header differs from the others, fails the read.
         """
-        path = self.locations[feed.name]
-        options = {"header": True, "multiLine": feed.name not in self.single_line, "escape": self.escape}
-        found = self.spark.read.csv(path, inferSchema=self.infer_types, **options)
-        types = self._column_types(found, feed) or feed.columns
-        # Spark invents the name of a blank header, which no file would then agree with.
-        has_blank_header = any(name == f"_c{position}" for position, name in enumerate(types))
-        return self.spark.read.csv(path, schema=schema_ddl(types), enforceSchema=has_blank_header, **options)
+        multi_line = feed.multi_line if self.multi_line is None else feed.name in self.multi_line
+        files = CsvFiles(self.spark, self.locations[feed.name], multi_line, self.escape, self.keep_malformed)
+        return files.read(self._column_types(files.column_types(self.infer_types), feed) or feed.columns)
 
     def labels(self) -> DataFrame:
         if self.label_store is None:
             raise ValueError("The gold layer needs a label store.")
-        return self.spark.read.parquet(self.label_store)
-
-    def _column_types(self, found: DataFrame, feed: Feed) -> dict[str, str]:
+        try:
+            return self.spark.read.parquet(self.label_store)
+        except AnalysisException as error:
+            if error.getCondition() != NO_FILES:
+                raise
+            return self.spark.read.parquet(self.label_store, recursiveFileLookup=True)
+
+    def _column_types(self, found: Mapping[str, str], feed: Feed) -> dict[str, str]:
         if not self.infer_types:
             declared = {name.lower(): column_type for name, column_type in feed.columns.items()}
-            return {name: declared.get(name.lower(), "string") for name in found.columns}
-        standard_names = rename_keys(found, feed.id_headers).columns
+            return {name: declared.get(name.lower(), "string") for name in found}
         return {
-            name: "string" if standard in ENTITY_KEY else inferred
-            for (name, inferred), standard in zip(found.dtypes, standard_names, strict=True)
+            name: "string" if standard in ENTITY_KEY else found[name]
+            for name, standard in zip(found, standard_names(list(found), feed.id_headers), strict=True)
         }
 
 
@@ -77,7 +84,7 @@ class CsvFeeds:
 class Deliveries:
     """A folder with `<source table>.parquet` for every input, each row stamped with `received_at`."""
 
-    spark: SparkSession
+    spark: SparkSession = field(repr=False)
     folder: str
     since: datetime | None = None
     before: datetime | None = None
@@ -90,9 +97,9 @@ class Deliveries:
         """Only what has been delivered from `moment` on."""
         return replace(self, since=moment)
 
-    def table(self, name: str) -> DataFrame:
-        """One input with its `received_at` column."""
-        rows = self._read(name, f"{self.folder}/{name}.parquet")
+    def table(self, name: str, declared: Mapping[str, str] | None = None) -> DataFrame:
+        """One input with its `received_at` column. Only a stream needs its `declared` columns."""
+        rows = self._read(f"{self.folder}/{name}.parquet", declared or DECLARED_COLUMNS.get(name, {}))
         if self.since:
             rows = rows.where(f"received_at >= TIMESTAMP_NTZ '{self.since.isoformat()}'")
         if self.before:
@@ -101,13 +108,13 @@ class Deliveries:
 
     def stamped(self, feed: Feed) -> DataFrame:
         """A feed with `received_at` and standard key names. All values are as sent."""
-        return rename_keys(self.table(feed.source_table), feed.id_headers)
+        return rename_keys(self.table(feed.source_table, feed.columns), feed.id_headers)
 
     def feed(self, feed: Feed) -> DataFrame:
-        return self.table(feed.source_table).drop("received_at")
+        return self.table(feed.source_table, feed.columns).drop("received_at")
 
     def labels(self) -> DataFrame:
         return self.table(LABEL_STORE).drop("received_at")
 
-    def _read(self, name: str, path: str) -> DataFrame:
+    def _read(self, path: str, declared: Mapping[str, str]) -> DataFrame:
         return self.spark.read.parquet(path)

@@ -2,9 +2,9 @@
 
 from pyspark.sql import SparkSession
 
-from loanloom.runtime import lasting_partitions, scratch_folder
+from loanloom.runtime import scratch_folder
 from loanloom.sources.files import Folder
-from loanloom.sources.tables import KeyedTable, PartitionedTable
+from loanloom.sources.tables import KeyedTable, PartitionedTable, Resolver
 
 LAYERS = ("bronze", "silver", "gold")
 
@@ -23,9 +23,9 @@ class Mart:
     def table(self, name: str, partition_column: str = "snapshot_date") -> PartitionedTable:
         return PartitionedTable(self.spark, self._path(name), partition_column)
 
-    def keyed_table(self, name: str, key: str) -> KeyedTable:
+    def keyed_table(self, name: str, key: str, resolve: Resolver | None = None) -> KeyedTable:
         """A table with one row per `key`."""
-        return KeyedTable(self.spark, self._path(name), key, lasting_partitions(self.spark))
+        return KeyedTable(self.spark, self._path(name), key, resolve)
 
     def exists(self) -> bool:
         """Whether any layer has been stored under the root."""

@@ -1,17 +1,19 @@
-"""Partitioned Parquet tables whose partitions are replaced one by one."""
+"""Partitioned Parquet tables whose partitions are replaced one by one, and keyed tables that take small changes."""
 
 import json
 import posixpath
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from loanloom.functions.fragments import quoted
-from loanloom.operators.reshape import union_all
+from loanloom.operators.dedup import first_per_key
+from loanloom.operators.reshape import union_all, union_widened
+from loanloom.runtime import run_together
 from loanloom.sources.files import Folder
 
 Partition = date | int | str
@@ -19,9 +21,10 @@ Resolver = Callable[[DataFrame], DataFrame]
 
 _SCHEMA_FILE = "_schema.json"
 _EVOLVED_FILE = "_schema_evolved"
-# Present once a table takes upserts. Names the staged copy while one is being swapped in.
+_SKIPPED_FOLDER = "_skipped"
+# Present once a table takes upserts. Names the staging folder while its rows are being swapped in.
 _UPSERT_FILE = "_upsert"
-_BUCKETS_FILE = "_buckets"
+_COMPACTED_FILE = "_compacted"
 _STREAM_LOG = "_spark_metadata"
 
 
@@ -46,10 +49,12 @@ class PartitionedTable:
     def read(self, partitions: Sequence[Partition], missing_ok: bool = False) -> DataFrame:
         """The rows of the given partitions. The files of the others aren't even listed.
 
-        A partition that was never written raises `NotBuiltError` unless `missing_ok`, so that a job
-        can't mistake "not built yet" for "empty" and clear its own output. In a table fed by a stream
-        or by upserts, such a partition just hasn't had a row yet.
+        A partition that was neither written nor skipped raises `NotBuiltError` unless `missing_ok`, so that a job
+        can't mistake "not built yet" for "empty" and clear its own output. In a table fed by a stream or by upserts,
+        such a partition just hasn't had a row yet. A column whose type differs between partitions is widened.
         """
+        if self._folder.read_text(_UPSERT_FILE):
+            raise NotBuiltError(f"{self.path} is halfway through an upsert, which its next write completes.")
         schema = self._schema()
         if self._folder.holds(_STREAM_LOG):
             # Only a read of the root consults the log that tells finished files from abandoned ones.
@@ -61,47 +66,59 @@ class PartitionedTable:
         ordered = sorted(rows.columns, key=lambda name: places.get(name, len(places)))
         return rows.selectExpr(*map(quoted, ordered))
 
+    def partitions(self) -> list[str]:
+        """The values of all stored partitions, as text."""
+        prefix = self._folder_name("")
+        return sorted(name.removeprefix(prefix) for name in self._folder.names() if name.startswith(prefix))
+
     def replace(self, rows: DataFrame, partitions: Sequence[Partition]) -> int:
         """Make the given partitions hold exactly `rows`, emptying those that get none.
 
         `rows` must all belong to those partitions. Returns the number of rows saved.
         """
         saved, written = self.overwrite(rows)
-        no_rows = rows.drop(self.partition_column).limit(0)
-        for partition in partitions:
-            if partition not in written:
-                no_rows.write.parquet(f"{self.path}/{self._folder_name(partition)}", mode="overwrite")
+        self._empty([partition for partition in partitions if partition not in written])
         return saved
 
     def overwrite(self, rows: DataFrame) -> tuple[int, set[Partition]]:
         """Replace just the partitions that occur in `rows`. Returns the row count and those partitions."""
         self._prepare_write()
+        self._announce_schema(rows)
         tally = Observation()
-        partitions = F.collect_set(self.partition_column).alias("partitions")
-        self._write(rows.observe(tally, F.count("*").alias("rows"), partitions))
-        return tally.get["rows"], set(tally.get["partitions"])
+        counted = rows.observe(tally, F.count("*").alias("rows"), F.collect_set(self.partition_column).alias("written"))
+        writer = counted.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, mode="overwrite", partitionBy=self.partition_column)
+        self._record_schema(rows)
+        return tally.get["rows"], set(tally.get["written"])
+
+    def mark_skipped(self, partitions: Iterable[Partition]) -> None:
+        """Note that a finished job had nothing for these partitions. They read as what they hold, if anything."""
+        for partition in partitions:
+            self._folder.write_text(f"{_SKIPPED_FOLDER}/{partition}", "")
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], resolve: Resolver | None = None) -> None:
-        """Merge `rows` in by key, rewriting only the partitions that they fall in.
+        """Merge `rows` in by key, writing each partition that they fall in once.
 
         A key must determine its partition. Without `resolve`, `rows` has one row per key and it
         replaces the stored one. Otherwise `resolve` reduces a key's stored and arriving rows to one.
 
-        The merged partitions are staged before any stored file is replaced. If the application dies
-        while they are swapped in, the next write completes the swap from that copy.
+        The merged partitions are staged, and their files then renamed into place. If the application
+        dies in between, the next write completes the swap.
         """
         self._prepare_write()
         with self._folder.staging_subfolder("_staged") as staging:
-            arriving = self._stage(resolve(rows) if resolve else rows, f"{staging}/arriving")
+            rows = resolve(rows) if resolve else rows
+            rows.write.parquet(f"{staging}/arriving")
+            arriving = self.spark.read.schema(rows.schema).parquet(f"{staging}/arriving")
             touched = [row[0] for row in arriving.select(self.partition_column).distinct().collect()]
             contested = self._stored_among(touched)
-            if contested:
-                merged = _merged(self.read(contested), arriving, keys, resolve)
-                staged = self._stage(merged, f"{staging}/merged")
-                self._folder.write_text(_UPSERT_FILE, f"{posixpath.basename(staging)}/merged")
-                self._publish(staged)
-            else:
-                self._publish(arriving)
+            merged = _merged(self.read(contested), arriving, keys, resolve) if contested else arriving
+            clustered = merged.hint("rebalance", self.partition_column)
+            clustered.write.parquet(f"{staging}/merged", partitionBy=self.partition_column)
+            self._announce_schema(merged)
+            self._folder.write_text(_UPSERT_FILE, posixpath.basename(staging))
+            self._record_schema(merged)
+            self._swap_in(posixpath.basename(staging))
 
     def appender(self, stream: DataFrame) -> DataStreamWriter:
         """An exactly-once sink that appends `stream` to this table, which the stream then owns."""
@@ -114,14 +131,17 @@ class PartitionedTable:
 
     def _read_folders(self, partitions: Sequence[Partition], missing_ok: bool, schema: StructType) -> DataFrame:
         stored = self._stored_among(partitions)
-        missing = [str(partition) for partition in partitions if partition not in stored]
+        absent = (str(partition) for partition in partitions if partition not in stored)
+        missing = [partition for partition in absent if not self._folder.holds(f"{_SKIPPED_FOLDER}/{partition}")]
         if missing and not missing_ok and not self._folder.holds(_UPSERT_FILE):
             raise NotBuiltError(f"{self.path} has not been built for {', '.join(missing)}.")
-        reader = self.spark.read.option("basePath", self.path)
         paths = [f"{self.path}/{self._folder_name(partition)}" for partition in stored]
         if paths and self._folder.holds(_EVOLVED_FILE):
-            return reader.parquet(*paths, mergeSchema=True)
-        return reader.schema(schema).parquet(*paths)
+            return union_widened(run_together(self.spark, lambda path: self._reader().parquet(path), paths))
+        return self._reader().schema(schema).parquet(*paths)
+
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.option("basePath", self.path)
 
     def _stored_among(self, partitions: Sequence[Partition]) -> list[Partition]:
         return [each for each in dict.fromkeys(partitions) if self._folder.holds(self._folder_name(each))]
@@ -135,64 +155,83 @@ class PartitionedTable:
             raise NotBuiltError(f"{self.path} has not been built.")
         return StructType.fromJson(json.loads(recorded))
 
-    def _record_schema(self, rows: DataFrame) -> None:
-        schema, recorded = rows.schema.toNullable().json(), self._folder.read_text(_SCHEMA_FILE)
-        if schema == recorded:
-            return
-        if recorded:
-            # Partitions may now differ, so readers have to ask the files themselves.
+    def _announce_schema(self, rows: DataFrame) -> None:
+        if self._folder.read_text(_SCHEMA_FILE) not in ("", rows.schema.toNullable().json()):
+            # Partitions may differ from now on, so readers have to ask the files themselves.
             self._folder.write_text(_EVOLVED_FILE, "")
-        self._folder.write_text(_SCHEMA_FILE, schema)
+
+    def _record_schema(self, rows: DataFrame) -> None:
+        if (schema := rows.schema.toNullable().json()) != self._folder.read_text(_SCHEMA_FILE):
+            self._folder.write_text(_SCHEMA_FILE, schema)
 
     def _prepare_write(self) -> None:
         if self._folder.holds(_STREAM_LOG):
             raise ValueError(f"{self.path} belongs to a stream, whose log a batch write would invalidate.")
         if interrupted := self._folder.read_text(_UPSERT_FILE):
-            self._publish(self.spark.read.parquet(f"{self.path}/{interrupted}"))
-
-    def _write(self, rows: DataFrame) -> None:
-        self._record_schema(rows)
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite", partitionBy=self.partition_column)
-
-    def _stage(self, rows: DataFrame, path: str) -> DataFrame:
-        rows.write.parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
-
-    def _publish(self, staged: DataFrame) -> None:
-        self._write(staged)
+            self._swap_in(interrupted)
+
+    def _empty(self, partitions: Sequence[Partition]) -> None:
+        def overwrite_with_no_rows(partition: Partition) -> None:
+            no_rows = self.spark.read.schema(self._schema()).parquet().drop(self.partition_column)
+            no_rows.write.parquet(f"{self.path}/{self._folder_name(partition)}", mode="overwrite")
+
+        run_together(self.spark, overwrite_with_no_rows, partitions)
+
+    def _swap_in(self, staging: str) -> None:
+        """Replace partitions by the staged ones. Every step can be repeated after a crash."""
+        staged = PartitionedTable(self.spark, f"{self.path}/{staging}/merged", self.partition_column).partitions()
+        if not self._folder.holds(f"{staging}/emptied"):
+            self._empty(self._stored_among(staged))
+            self._folder.write_text(f"{staging}/emptied", "")
+        for folder in map(self._folder_name, staged):
+            source = f"{staging}/merged/{folder}"
+            if not self._folder.holds(folder):
+                self._folder.move(source, folder)
+            for file in Folder(self.spark, f"{self.path}/{source}").names():
+                self._folder.move(f"{source}/{file}", f"{folder}/{file}")
         self._folder.write_text(_UPSERT_FILE, "")
 
 
 class KeyedTable:
-    """One row per key, for tables that have no month. It is partitioned by a hash of the key.
+    """One row per key, for tables that have no month.
 
-    An upsert rewrites only the buckets that its keys fall in. `buckets` applies when the table is
-    created; after that the table keeps its number, as another would strand the stored keys.
+    An upsert only appends its rows as a new batch, so its cost follows the batch and not the table. A read reduces
+    each key's rows to one with `resolve`, which must not mind repeats; by default the latest batch wins. Once there
+    are `max_batches`, they are compacted into one.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str, buckets: int):
-        self.key = key
-        self._table = PartitionedTable(spark, path, "key_bucket")
+    def __init__(
+        self, spark: SparkSession, path: str, key: str, resolve: Resolver | None = None, max_batches: int = 32
+    ):
+        self._key, self._resolve, self._max_batches = key, resolve, max_batches
+        self._table = PartitionedTable(spark, path, "change_batch")
         self._folder = Folder(spark, path)
-        self._buckets = int(self._folder.read_text(_BUCKETS_FILE) or buckets)
 
     def read(self) -> DataFrame:
-        return self._table.read(range(self._buckets), missing_ok=True).drop("key_bucket")
-
-    def upsert(self, rows: DataFrame, resolve: Resolver | None = None) -> None:
-        """Merge `rows` in by key, as `PartitionedTable.upsert` does."""
-        if not self._folder.read_text(_BUCKETS_FILE):
-            self._folder.write_text(_BUCKETS_FILE, str(self._buckets))
-        if resolve:
-            self._table.upsert(rows, [self.key], lambda versions: self._bucketed(resolve(versions)))
-        else:
-            self._table.upsert(self._bucketed(rows), [self.key])
-
-    def _bucketed(self, rows: DataFrame) -> DataFrame:
-        bucketed = rows.withColumn("key_bucket", F.pmod(F.hash(self.key), F.lit(self._buckets)))
-        # Otherwise every task would write a file to every bucket.
-        return bucketed.hint("rebalance", "key_bucket")
+        versions = self._table.read(self._batches())
+        if self._resolve:
+            return self._resolve(versions.drop("change_batch"))
+        latest_first = versions.withColumn("change_batch", -F.col("change_batch"))
+        return first_per_key(latest_first, [self._key], ["change_batch"]).drop("change_batch")
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Add `rows`, which have one row per key unless the table has a `resolve`."""
+        self._table.overwrite(self._as_next_batch(self._resolve(rows) if self._resolve else rows))
+        if len(self._batches()) >= self._max_batches:
+            self.compact()
+
+    def compact(self) -> None:
+        """Store the current rows as one batch and empty the others. Stopping halfway changes no result."""
+        batches = self._batches()
+        self._table.replace(self._as_next_batch(self.read()), batches)
+        self._folder.write_text(_COMPACTED_FILE, str(max(batches, default=-1)))
+
+    def _batches(self) -> list[int]:
+        compacted = int(self._folder.read_text(_COMPACTED_FILE) or -1)
+        return [batch for batch in map(int, self._table.partitions()) if batch > compacted]
+
+    def _as_next_batch(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("change_batch", F.lit(max(map(int, self._table.partitions()), default=-1) + 1))
 
 
 def _merged(stored: DataFrame, arriving: DataFrame, keys: Sequence[str], resolve: Resolver | None) -> DataFrame:

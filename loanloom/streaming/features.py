@@ -5,6 +5,8 @@ after a failure therefore changes nothing. A batch rewrites the months that it t
 are meant for triggers of hours rather than seconds.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -34,15 +36,19 @@ def start_silver_features(
     return [streams.start(_cleaned(streams, feed, months).writeStream.foreachBatch(merge), mart, feed.silver_table)]
 
 
-def start_feature_store(streams: DeliveryStreams, mart: Mart, months: Months = DEFAULT_MONTHS) -> list[StreamingQuery]:
+def start_feature_store(
+    streams: DeliveryStreams, mart: Mart, months: Months = DEFAULT_MONTHS, feeds: Sequence[Feed] = FEATURE_FEEDS
+) -> list[StreamingQuery]:
     """Keep the gold table current as labels and features arrive on separate streams, in any order."""
     table = mart.table(GOLD_TABLE)
-    changes = current_features(streams, months).writeStream.outputMode("update")
+    changes = current_features(streams, months, feeds).writeStream.outputMode("update")
     with large_state(mart.spark):
         return [streams.start(changes.foreachBatch(lambda rows, _: table.upsert(rows, ENTITY_KEY)), mart, GOLD_TABLE)]
 
 
-def current_features(inputs: Inputs, months: Months = DEFAULT_MONTHS) -> DataFrame:
+def current_features(
+    inputs: Inputs, months: Months = DEFAULT_MONTHS, feeds: Sequence[Feed] = FEATURE_FEEDS
+) -> DataFrame:
     """The feature store as one aggregate instead of three joins, which streams can't update.
 
     Each key holds the best row so far of each of the four inputs. Features that come before their
@@ -50,7 +56,7 @@ def current_features(inputs: Inputs, months: Months = DEFAULT_MONTHS) -> DataFra
     """
     sides = {"labels": labels_in(inputs.labels(), months)}
     # Grouping would bring null ids together, but they must match nothing.
-    sides |= {feed.name: _cleaned(inputs, feed, months).where("Customer_ID IS NOT NULL") for feed in FEATURE_FEEDS}
+    sides |= {feed.name: _cleaned(inputs, feed, months).where("Customer_ID IS NOT NULL") for feed in feeds}
     reject_shared_columns(sides.values())
     columns = {side: [name for name in rows.columns if name not in ENTITY_KEY] for side, rows in sides.items()}
 

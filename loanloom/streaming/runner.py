@@ -8,17 +8,15 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from loanloom.feeds import FEEDS, LABEL_COLUMNS, LABEL_STORE
 from loanloom.operators.columns import schema_ddl
 from loanloom.runtime import PARTITIONS_SETTING, lasting_partitions
-from loanloom.sources.inputs import Deliveries
+from loanloom.sources.inputs import NO_FILES, Deliveries
 from loanloom.sources.mart import Mart
 
-DECLARED_COLUMNS = {feed.source_table: feed.columns for feed in FEEDS} | {LABEL_STORE: LABEL_COLUMNS}
-
 # State with a row per customer or loan outgrows the executors' heaps, and should be saved as changes.
 LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -31,7 +29,9 @@ SMALL_STATE_PARTITIONS = 4
 
 @dataclass(frozen=True)
 class DeliveryStreams(Deliveries):
-    """Deliveries as streams with declared schemas. Each input is a folder that new files are added to.
+    """Deliveries as streams. Each input is a folder that new files are added to.
+
+    A stream reads the columns that its `Feed` declares, and any others that a batch job would find when it starts.
 
     Attributes:
         files_per_batch: The most files of one input that a batch takes; by default all that are new.
@@ -47,12 +47,23 @@ class DeliveryStreams(Deliveries):
         writer = writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)
         return writer.start(queryName=f"{name} in {mart.root}", checkpointLocation=mart.stream_progress(name))
 
-    def _read(self, name: str, path: str) -> DataFrame:
-        reader = self.spark.readStream.schema(schema_ddl({**DECLARED_COLUMNS[name], "received_at": "timestamp_ntz"}))
+    def _read(self, path: str, declared: Mapping[str, str]) -> DataFrame:
+        columns = {**declared, "received_at": "timestamp_ntz"}
+        known = {name.lower() for name in columns}
+        columns |= {name: kind for name, kind in self._delivered_columns(path) if name.lower() not in known}
+        reader = self.spark.readStream.schema(schema_ddl(columns))
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(path)
 
+    def _delivered_columns(self, path: str) -> list[tuple[str, str]]:
+        try:
+            return self.spark.read.parquet(path).dtypes
+        except AnalysisException as error:
+            if error.getCondition() != NO_FILES:
+                raise
+            return []
+
 
 def large_state(spark: SparkSession) -> AbstractContextManager[None]:
     """Have the queries started in this block keep their state on disk, unless the session says otherwise."""

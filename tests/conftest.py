@@ -5,7 +5,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
-from loanloom.plans.backfill import backfill
+from loanloom.months import month_starts
+from loanloom.plans.backfill import backfill, build_layers
 from loanloom.runtime import TUNING
 from loanloom.sources.inputs import Deliveries
 from loanloom.sources.mart import Mart
@@ -63,8 +64,9 @@ def delivered(tmp_path_factory: pytest.TempPathFactory, delivered_rows: dict[str
 
 @pytest.fixture(scope="session")
 def built(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory, delivered: str) -> Mart:
-    """A whole mart built from `delivered`. Tests must not change it."""
+    """A whole mart built from `delivered`, with the snapshots before the default months. Tests must not change it."""
     mart = Mart(spark, str(tmp_path_factory.mktemp("mart")))
+    build_layers(Deliveries(spark, delivered), mart, month_starts("2022-11-01", "2022-12-01"))
     backfill(Deliveries(spark, delivered), mart)
     return mart
 

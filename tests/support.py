@@ -14,8 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
-from loanloom.feeds import BRANCH_FILES, Feed
-from loanloom.streaming.runner import DECLARED_COLUMNS
+from loanloom.feeds import BRANCH_FILES, DECLARED_COLUMNS, Feed
 
 TABLE_COLUMNS = {**DECLARED_COLUMNS, BRANCH_FILES: {"file_id": "bigint", "feed": "string", "csv_text": "string"}}
 ARROW_TYPES = {"string": pa.string(), "int": pa.int32(), "bigint": pa.int64(), "date": pa.date32()}

@@ -95,7 +95,7 @@ def test_gold_takes_labels_made_from_the_loans(spark, tmp_path, tiny, mart):
     deliver(tmp_path / "inbox", "loans", loan_daily=loans)
     build_layers(tiny, mart, TWO_MONTHS)
     build_gold(arrears_labels(spark, mart.root, TWO_MONTHS), mart, TWO_MONTHS)
-    gold = StoredLayers(mart).gold().select("snapshot_date", "label", "label_def", "age")
+    gold = StoredLayers(mart, TWO_MONTHS).gold().select("snapshot_date", "label", "label_def", "age")
     assert_same_rows(gold, [(month(1), 1, "30dpd_6mob", 40.0), (month(2), 0, "30dpd_6mob", 40.0)])
 
 
@@ -129,6 +129,28 @@ def test_bronze_merges_small_months_and_splits_a_large_one(spark, mart):
     assert files["snapshot_date=2023-05-01"] >= 3
 
 
+def test_shuffled_tables_are_written_as_one_file_per_small_month(spread_out, delivered, mart):
+    build_layers(Deliveries(spread_out, delivered), mart, TWO_MONTHS, [CLICKSTREAM, ATTRIBUTES, FINANCIALS])
+    for layer, tables in {"silver": 3, "gold": 1}.items():
+        assert len(data_files(f"{mart.root}/{layer}")) == tables * len(TWO_MONTHS)
+
+
+def test_gold_reads_a_skipped_month_as_empty_but_refuses_an_unbuilt_one(tiny, mart):
+    build_layers(tiny, mart, [month(2), month(3)])
+    assert StoredLayers(mart, [month(3)]).gold().isEmpty()
+    with pytest.raises(NotBuiltError, match="2023-01-01"):
+        StoredLayers(mart, TWO_MONTHS).gold()
+    assert {row.metric for row in snapshot_quality(mart, month(1)).collect()} == {"unreadable"}
+
+
+def test_a_finished_run_is_skipped_only_for_the_same_inputs(tiny, mart, caplog):
+    build_layers(tiny, mart, [month(1)], run_id="daily")
+    with caplog.at_level("INFO", "loanloom"):
+        assert build_layers(Deliveries(tiny.spark, tiny.folder), mart, [month(1)], run_id="daily") == []
+    assert f"Skipping {GOLD_TABLE}" in caplog.text
+    assert len(build_layers(tiny.received_before(datetime(2024, 1, 1)), mart, [month(1)], run_id="daily")) == 9
+
+
 def test_silver_refuses_a_month_that_bronze_has_not_built(tiny, mart):
     ingest_feed(tiny, LOANS, mart, [month(1)])
     with pytest.raises(NotBuiltError):

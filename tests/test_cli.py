@@ -17,7 +17,8 @@ def command(spark, *arguments) -> None:
 
 def test_layer_by_layer_from_csv_then_a_report(spark, tmp_path, delivered, delivered_rows, mart, built, capsys):
     files = {feed.name: write_csv(tmp_path / feed.name, feed, delivered_rows[feed.source_table]) for feed in FEEDS}
-    command(spark, "backfill", mart.root, "--layer=bronze", *(f"--{name}={path}" for name, path in files.items()))
+    locations = (f"--{name}={path}" for name, path in files.items())
+    command(spark, "backfill", mart.root, "--layer=bronze", *locations, "--multi-line", *files)
     command(spark, "backfill", mart.root, "--layer=silver")
     command(spark, "backfill", mart.root, "--layer=gold", f"--labels={delivered}/label_store.parquet")
     assert_same_rows(StoredLayers(mart, SPRING).gold(), StoredLayers(built, SPRING).gold())

@@ -10,6 +10,7 @@ from loanloom.plans.layers import open_layers
 from loanloom.portfolio.borrowers import top_overdue_customers
 from loanloom.portfolio.panel import loan_month_panel
 from loanloom.quality.cleaning import customer_id_merges
+from loanloom.quality.tables import numeric_summary, row_count_audit, table_shape
 from loanloom.sources.inputs import Deliveries
 from tests.support import physical_plan
 
@@ -46,6 +47,21 @@ def test_reports_on_ids_read_no_other_stored_column(spark, built):
     assert schemas == ["struct<Customer_ID:string>"] * 3
 
 
+@pytest.mark.parametrize("report", [table_shape, row_count_audit])
+def test_row_counts_read_only_keys_and_store_nothing(spark, delivered, monkeypatch, report):
+    monkeypatch.delattr("loanloom.plans.layers.materialize")
+    read = ",".join(re.findall(r"ReadSchema: struct<(\S*)>", physical_plan(report(spark, delivered))))
+    assert set(re.findall(r"(\w+):", read)) == {"customer_id", "customerid", "snapshot_date"}
+
+
+def test_the_numeric_summary_stores_no_free_text(spark, delivered, monkeypatch):
+    stored = []
+    monkeypatch.setattr("loanloom.plans.layers.materialize", lambda rows: stored.append(rows) or rows)
+    numeric_summary(spark, delivered)
+    assert {name for rows in stored for name, kind in rows.dtypes if kind == "string"} == {"Customer_ID"}
+    assert not any("remarks" in physical_plan(rows) or len(rows.columns) > 7 for rows in stored)
+
+
 def test_delivery_cut_offs_reach_the_scan(spark, delivered):
     recent = Deliveries(spark, delivered).received_since(datetime(2023, 6, 1)).feed(LOANS)
     assert "GreaterThanOrEqual(received_at" in physical_plan(recent)

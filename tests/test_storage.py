@@ -1,19 +1,15 @@
-"""Reading CSV feeds, and replacing and merging the partitions of stored tables."""
+"""Replacing and merging the partitions of stored tables, and the shared folder."""
 
-import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 
-from loanloom.feeds import CLICKSTREAM, FEEDS
-from loanloom.plain_sql import SqlCatalog
-from loanloom.plans.bronze import to_bronze
-from loanloom.runtime import shared_folder, small_table
-from loanloom.sources.inputs import CsvFeeds
+from loanloom.runtime import LatestCopy, shared_folder, small_table
+from loanloom.sources.files import Folder
 from loanloom.sources.tables import KeyedTable, NotBuiltError, PartitionedTable
-from tests.support import assert_matches_sql, assert_same_rows, data_files, month, write_csv
+from tests.support import assert_same_rows, data_files, month
 
 QUARTER = [month(1), month(2), month(3)]
 KEY = ["id", "snapshot_date"]
@@ -31,35 +27,6 @@ def rows_of(spark, *rows):
     return small_table(spark, rows, "id string, snapshot_date date, value int")
 
 
-@pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
-def test_csv_feeds_lose_nothing(spark, tmp_path, delivered, delivered_rows, feed):
-    path = write_csv(tmp_path / "feed.csv", feed, delivered_rows[feed.source_table])
-    bronze = to_bronze(CsvFeeds(spark, {feed.name: path}).feed(feed), feed)
-    assert_matches_sql(bronze, SqlCatalog().statement(feed.bronze_table), delivered)
-
-
-@pytest.mark.parametrize(("infer_types", "extra"), [(False, "2.5"), (True, 2.5)])
-@pytest.mark.parametrize("single_line", [[], ["clickstream"]])
-def test_csv_columns_are_typed_by_header(spark, tmp_path, infer_types, extra, single_line):
-    path = tmp_path / "feed.csv"
-    path.write_bytes("\ufefffe_2,fe_99,Snapshot_Date,CUSTOMER__ID\r\n4,2.5,2023-1-1,007\r\n".encode())
-    feeds = CsvFeeds(spark, {"clickstream": str(path)}, infer_types=infer_types, single_line=single_line)
-    row = to_bronze(feeds.feed(CLICKSTREAM), CLICKSTREAM).first()
-    assert row.asDict() == {"fe_2": 4, "fe_99": extra, "snapshot_date": month(1), "Customer_ID": "007"}
-
-
-def test_csv_with_an_unnamed_column(spark, tmp_path):
-    (tmp_path / "feed.csv").write_text(",customerid,snapshot_date\n0,a,2023-01-01\n")
-    assert CsvFeeds(spark, {"clickstream": str(tmp_path)}).feed(CLICKSTREAM).collect() == [("0", "a", "2023-01-01")]
-
-
-def test_csv_files_with_different_headers_are_refused(spark, tmp_path):
-    (tmp_path / "one.csv").write_text("customerid,snapshot_date\na,2023-01-01\n")
-    (tmp_path / "two.csv").write_text("snapshot_date,customerid\n2023-01-01,b\n")
-    with pytest.raises(Exception, match="header does not conform"):
-        CsvFeeds(spark, {"clickstream": str(tmp_path)}).feed(CLICKSTREAM).collect()
-
-
 def test_replace_clears_requested_months_and_spares_the_others(spark, table):
     january = data_files(f"{table.path}/snapshot_date=2023-01-01")
     assert table.replace(rows_of(spark, ("b", month(2), 2)), QUARTER[1:]) == 1
@@ -90,6 +57,12 @@ def test_a_failed_write_changes_nothing(spark, table):
     assert before.items() <= data_files(table.path).items()
     assert table.read(QUARTER).count() == 3
 
+    never_written = PartitionedTable(spark, f"{table.path}-new")
+    with pytest.raises(PySparkException, match="bad row"):
+        never_written.overwrite(doomed)
+    with pytest.raises(NotBuiltError):
+        never_written.read(QUARTER, missing_ok=True)
+
 
 def test_months_may_differ_in_their_columns(spark, table):
     table.replace(rows_of(spark, ("b", month(2), 2)).withColumnRenamed("value", "other"), [month(2)])
@@ -108,30 +81,56 @@ def test_upsert_replaces_by_key_and_rewrites_only_touched_months(spark, table):
     assert not list(Path(table.path).glob("_staged*"))
 
 
-def test_upsert_recovers_from_a_crash_in_the_middle_of_its_swap(spark, table, monkeypatch):
-    def crash_after_removing_the_month(_self, _rows):
-        shutil.rmtree(f"{table.path}/snapshot_date=2023-02-01")
-        raise OSError("crash")
+@pytest.mark.parametrize("crashing_move", [0, 1])
+def test_upsert_writes_a_month_once_and_recovers_from_a_crash_in_its_swap(spark, table, monkeypatch, crashing_move):
+    move, moves_left = Folder.move, iter(range(crashing_move))
+
+    def move_or_crash(folder, *names):
+        if next(moves_left, None) is None:
+            raise OSError("crash")
+        move(folder, *names)
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="crash"):
-        patch.setattr(PartitionedTable, "_write", crash_after_removing_the_month)
-        table.upsert(rows_of(spark, ("b", month(2), 2)), KEY)
-    table.upsert(rows_of(spark, ("b", month(2), 2)), KEY)
-    assert_same_rows(table.read([month(2)]), [("a", month(2), 1), ("b", month(2), 2)])
+        patch.setattr(Folder, "move", move_or_crash)
+        table.upsert(rows_of(spark, ("b", month(2), 2), ("b", month(4), 3)), KEY)
+    with pytest.raises(NotBuiltError, match="halfway"):
+        table.read([month(2)])
+
+    written = {path.name for path in data_files(table.path) if path.parent.name != "arriving"}
+    table.upsert(rows_of(spark), KEY)
+    recovered = table.read([month(2), month(4)])
+    assert_same_rows(recovered, [("a", month(2), 1), ("b", month(2), 2), ("b", month(4), 3)])
+    assert {Path(row[0]).name for row in recovered.selectExpr("input_file_name()").collect()} <= written
 
 
-def test_keyed_table_keeps_the_buckets_it_was_created_with(spark, tmp_path):
-    KeyedTable(spark, str(tmp_path), "id", buckets=3).upsert(spark.range(20).selectExpr("id", "0 AS value"))
-    reopened = KeyedTable(spark, str(tmp_path), "id", buckets=2)
-    reopened.upsert(spark.range(10, 30).selectExpr("id", "1 AS value"))
-    assert_same_rows(reopened.read(), [(key, int(key >= 10)) for key in range(30)])
+def test_keyed_table_leaves_its_files_alone_until_it_compacts(spark, tmp_path):
+    def upsert(start: int, stop: int, value: int) -> KeyedTable:
+        keyed = KeyedTable(spark, str(tmp_path), "id", max_batches=3)
+        keyed.upsert(spark.range(start, stop).selectExpr("id", f"{value} AS value"))
+        return keyed
 
+    upsert(0, 2000, 5)
+    before = data_files(tmp_path)
+    assert_same_rows(upsert(1900, 2100, 1).read().groupBy("value").count(), [(5, 1900), (1, 200)])
+    assert before.items() <= data_files(tmp_path).items()
 
-def test_a_cluster_must_name_its_shared_folder():
+    upsert(0, 100, 7)
+    assert spark.read.parquet(str(tmp_path)).count() == 2100
+    assert_same_rows(upsert(0, 10, 1).read().groupBy("value").count(), [(5, 1800), (1, 210), (7, 90)])
+
+
+def test_the_shared_folder_is_the_setting_or_lies_in_the_warehouse():
     def cluster(settings: dict) -> SimpleNamespace:
-        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-        return SimpleNamespace(conf=settings, sparkContext=context)
+        context = SimpleNamespace(getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf={"spark.sql.warehouse.dir": "hdfs:///tables", **settings}, sparkContext=context)
 
     assert shared_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(cluster({}))
+    assert shared_folder(cluster({})) == "hdfs:///tables/loanloom-shared"
+
+
+def test_a_loop_keeps_only_its_latest_copy(spark):
+    stored = LatestCopy(spark)
+    first = stored.replace(spark.range(3))
+    (file, *_) = first.inputFiles()
+    assert_same_rows(stored.replace(first.selectExpr("id + 1 AS id")), [(1,), (2,), (3,)])
+    assert not Path(file.removeprefix("file:")).exists()

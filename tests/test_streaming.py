@@ -1,18 +1,21 @@
 """Streams end with the batch result, whatever the order of arrival, the batches and the restarts."""
 
 import random
+from datetime import datetime
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from loanloom.feeds import CLICKSTREAM, ENTITY_KEY, FEEDS, LOANS
 from loanloom.plans.bronze import ingest_feed
-from loanloom.plans.layers import StoredLayers
+from loanloom.plans.layers import StoredLayers, open_layers
 from loanloom.quality.deliveries import feed_keys
 from loanloom.sources.inputs import Deliveries
 from loanloom.streaming import features, ingest, monitors
 from loanloom.streaming.runner import DeliveryStreams, wait_for
-from tests.support import assert_same_rows, deliver, month
+from tests.support import ARROW_TYPES, assert_same_rows, deliver, month
 
 
 @pytest.fixture
@@ -97,6 +100,17 @@ def test_features_wait_for_their_label(spark, tmp_path, mart):
     assert arrive("late", label_store=[label]) == [("a", month(1), 1, 30.0)]
 
 
+def test_an_undeclared_measure_gives_the_same_gold_as_in_batch(spark, tmp_path, mart):
+    folder = deliver(tmp_path / "inbox", label_store=[{"customer_id": "a", "snapshot_date": month(1), "label": 1}])
+    measures = {name: pa.array([1]).cast(ARROW_TYPES[kind]) for name, kind in CLICKSTREAM.columns.items()}
+    keys = {"customerid": ["a"], "snapshot_date": ["2023-01-01"], "received_at": [datetime(2023, 1, 2)]}
+    pq.write_table(pa.table(measures | keys | {"fe_21": ["5_"]}), f"{folder}/feature_clickstream.parquet/all.parquet")
+
+    wait_for(features.start_feature_store(DeliveryStreams(spark, folder), mart))
+    assert StoredLayers(mart).gold().first().click_sum == 25
+    assert_same_rows(StoredLayers(mart).gold(), open_layers(spark, folder).gold())
+
+
 def test_batch_jobs_and_appending_streams_do_not_share_a_table(spark, delivered, mart):
     batch, streams = Deliveries(spark, delivered), DeliveryStreams(spark, delivered)
     wait_for(ingest.start_bronze_ingest(streams, mart, [month(1)], [LOANS]))
