@@ -20,12 +20,13 @@ def doc_id() -> Column:
     return F.col("doc_id").cast("long")
 
 
-def doc_key() -> Column:
-    return F.xxhash64(doc_id(), F.col("text").cast("string"))
+def doc_key(*also: str) -> Column:
+    """A hash of the id, the text and any further columns that a finding depends on."""
+    return F.xxhash64(doc_id(), F.col("text").cast("string"), F.isnull("text"), *also)
 
 
-def identity() -> list[Column]:
-    return [doc_id().alias("doc_id"), doc_key().alias("doc_key")]
+def identity(*also: str) -> list[Column]:
+    return [doc_id().alias("doc_id"), doc_key(*also).alias("doc_key")]
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
@@ -42,15 +43,15 @@ def with_fields(rows: DataFrame, value: Column, fields: Callable[[Column], Mappi
     return rows.withColumn(name, value).withColumns(dict(fields(F.col(name)))).drop(name)
 
 
-def with_findings(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, str]:
+def with_findings(docs: DataFrame, findings: DataFrame, *also: str) -> tuple[DataFrame, str]:
     """`docs` with a struct column that holds its row of `findings` or null, and the name of that column.
 
-    `findings` has at most one row per `IDENTITY`. It is stored first, so Spark knows its size and leaves the
-    texts where they are whenever it is under the session's broadcast threshold.
+    `findings` has at most one row per `identity(*also)`. It is stored first, so Spark knows its size and leaves
+    the texts where they are whenever it is under the session's broadcast threshold.
     """
     name = unused_name(docs, "finding")
     packed = materialize(findings).select(F.struct("*").alias(name))
-    same = (doc_key() == F.col(name).doc_key) & doc_id().eqNullSafe(F.col(name).doc_id)
+    same = (doc_key(*also) == F.col(name).doc_key) & doc_id().eqNullSafe(F.col(name).doc_id)
     return docs.join(packed, same, "left"), name
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from loanloom.llm.arrays import as_lists, as_structs, positions, row_sums
 from loanloom.llm.documents import IDENTITY, identity, join_counted, with_findings, without_lines
 from loanloom.llm.texts import per_text, split_lines, split_words
+from loanloom.operators.reshape import union_all
 from loanloom.runtime import materialize
 
 # What normalising removes from a lower-cased line: ASCII white space, punctuation and digits.
@@ -48,32 +49,29 @@ def strip_frequent_lines(docs: DataFrame, host: str, limits: LineLimits = LineLi
     Blank lines stay. Null hosts are one host. Rows of a host with the same id, or none, and the same text are one
     document.
     """
-    host_key = F.xxhash64(host)
     hashed = per_text(_hash_lines, "n_words long, lines array<struct<number int, hash long, words long>>")
-    texts = docs.select(*identity(), host_key.alias("host"), hashed.alias("hashed"))
+    texts = docs.select(*identity(host), F.xxhash64(host).alias("host"), hashed.alias("hashed"))
     texts = materialize(texts.select(*IDENTITY, "host", "hashed.*"))
 
-    document = [*IDENTITY, "host"]
-    removals = _frequent_lines(texts, limits).selectExpr(*document, "number", "words AS removed")
-    per_host = (
-        removals.unionByName(texts.select(*document, "n_words"), allowMissingColumns=True)
+    removals = _frequent_lines(texts, limits).select(*IDENTITY, "number", "words")
+    cuts = (
+        union_all([removals, texts.select(*IDENTITY, "n_words")])
         .distinct()
-        .groupBy(*document)
-        .agg(F.collect_list("number").alias("numbers"), F.max("n_words").alias("words"), F.sum("removed").alias("lost"))
-        .withColumn("cut", F.expr("struct(numbers, words, coalesce(lost, 0) AS removed)"))
+        .groupBy(*IDENTITY)
+        .agg(
+            F.collect_list("number").alias("numbers"),
+            F.max("n_words").alias("words"),
+            F.expr("max(n_words) - coalesce(sum(words), 0) AS words_left"),
+        )
     )
-    cuts = per_host.groupBy(*IDENTITY).agg(F.expr("map_from_entries(collect_list(struct(host, cut))) AS by_host"))
-
-    found, name = with_findings(docs, cuts)
+    found, name = with_findings(docs, cuts, host)
     cut = F.col(name)
-    left = cut.words - cut.removed
     verdict = {
         "n_lines_removed": F.size(cut.numbers).cast("long"),
-        "n_words_left": left,
-        "depleted": (left < limits.min_words) | (left < limits.min_share_left * cut.words),
+        "n_words_left": cut.words_left,
+        "depleted": (cut.words_left < limits.min_words) | (cut.words_left < limits.min_share_left * cut.words),
     }
-    found = found.withColumn(name, cut.by_host[host_key])
-    return without_lines(found, F.when(cut.removed > 0, cut.numbers)).withColumns(verdict).drop(name)
+    return without_lines(found, F.when(cut.words_left < cut.words, cut.numbers)).withColumns(verdict).drop(name)
 
 
 def _hash_lines(texts: pa.Array) -> dict:
