@@ -61,13 +61,13 @@ def identify_languages(pages: DataFrame, profiles: LanguageProfiles, beliefs: Be
     """For every row of `page_id`, `url` and `html`: the `language` and its posterior probability, `confidence`.
 
     The evidence follows: `host`, `declared_language`, `text_language` from the text alone, and `host_language`
-    from the prior alone. Pages are read whole. Evidence that a page lacks, through a null or empty column or a
-    declared language without a profile, is left out; with none, it gets the commonest language. Ties go to the
-    alphabetically first. Repeated rows each vote and are each returned, and other columns are ignored. Without any
-    profile, the languages and confidence are null.
+    from the prior alone. Pages are read whole. A null or empty page has only its prior, and a declared language
+    without a profile is no evidence. Pages whose address names no host count as one host. Ties go to the
+    alphabetically first language. Repeated rows each vote and are each returned, and other columns are ignored.
+    Without any profile, the languages and confidence are null.
     """
-    html = F.make_valid_utf8("html")
-    described = ["page_id", host_of(F.col("url")).alias("host"), declared_language(html).alias("declared_language")]
+    html, host = F.make_valid_utf8("html"), F.coalesce(host_of(F.col("url")), F.lit(""))
+    described = ["page_id", host.alias("host"), declared_language(html).alias("declared_language")]
     names = F.lit(profiles.languages).cast("array<string>")
     if profiles.languages:
         logs = profiles.log_likelihoods(pages.sparkSession, visible_text(html))
@@ -85,7 +85,7 @@ def identify_languages(pages: DataFrame, profiles: LanguageProfiles, beliefs: Be
         "page_id",
         likeliest("posterior").alias("language"),
         F.array_max("posterior").alias("confidence"),
-        "host",
+        F.nullif("host", F.lit("")).alias("host"),
         "declared_language",
         likeliest("vote").alias("text_language"),
         likeliest("prior").alias("host_language"),
@@ -115,7 +115,7 @@ def _fuse(evidence: DataFrame, languages: list[str], beliefs: Beliefs) -> DataFr
     logs = F.zip_with(F.zip_with("text_logs", declared_logs, lambda a, b: a + b), "prior", lambda a, b: a + F.log(b))
     weighed = (
         join_counted(evidence, _hosts(evidence, languages, overall, beliefs), "host", spread_by="row")
-        .withColumn("prior", F.coalesce(host_prior, F.lit(overall)))
+        .withColumn("prior", host_prior)
         .withColumn("logs", logs)
     )
     return _with_softmax(weighed, "logs", "posterior")
@@ -128,7 +128,7 @@ def _hosts(evidence: DataFrame, languages: list[str], overall: np.ndarray, belie
         totals = _summed(votes, len(languages)).alias(f"{level}_votes"), F.count("*").alias("count")
         return rows.groupBy(level).agg(*totals)
 
-    hosts = materialize(rolled_up(evidence, "host", "vote").withColumn("site", site_of(F.col("host"))).dropna())
+    hosts = materialize(rolled_up(evidence, "host", "vote").withColumn("site", site_of(F.col("host"))))
     sites = rolled_up(hosts, "site", "host_votes").withColumn("suffix", suffix_of(F.col("site")))
     suffixes = rolled_up(sites, "suffix", "site_votes")
 
