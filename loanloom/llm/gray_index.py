@@ -7,8 +7,8 @@ differences on the way down and abandons a whole group as soon as they exceed th
 
 To spread the index over a cluster, fingerprints are filed under several keys, each a choice of bit blocks, such
 that two near fingerprints agree on at least one key. The sorted entries are cut into pages of bounded size,
-however many share a key. Pages are the top level of the index: Spark prunes pairs of pages by their patterns,
-and a task descends into one page at a time.
+however many share a key. Spark descends the levels above the pages with joins, and a task descends those within
+a page.
 """
 
 from collections.abc import Iterator
@@ -17,7 +17,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanloom.llm.arrays import as_lists
@@ -29,7 +29,8 @@ PAGE_SIZE = 4096
 MAX_FRONTIER = 1 << 16
 
 _PAGE_SCHEMA = (
-    "key_mask long, first_key long, last_key long, mask long, pattern long, fingerprints array<long>, nodes array<long>"
+    "key_mask long, first_key long, last_key long, in_all long, in_any long,"
+    " fingerprints array<long>, nodes array<long>"
 )
 
 
@@ -72,13 +73,7 @@ def near_links(entries: DataFrame, max_distance: int, page_size: int = PAGE_SIZE
     forest of its near pairs, so a crowd of near copies never gives a link for every pair.
     """
     pages = materialize(_pages(entries, key_masks(entries.count(), max_distance, page_size), page_size))
-    one, other = pages.alias("one"), pages.alias("other")
-    # In sorted order, two pages can share only the key that ends the first and begins the second.
-    may_hold_links = F.expr(
-        "one.key_mask = other.key_mask AND one.last_key = other.first_key AND one.page < other.page"
-        f" AND bit_count((one.pattern ^ other.pattern) & one.mask & other.mask) <= {max_distance}"
-    )
-    page_pairs = one.join(other, may_hold_links).selectExpr("one.page AS asking", "other.page")
+    page_pairs = _page_pairs(pages, max_distance)
     as_queries = ["fingerprints AS queries", "nodes AS query_nodes"]
     searched = ["key_mask", "fingerprints", "nodes"]
     across = page_pairs.join(pages.selectExpr("page AS asking", *as_queries), "asking").join(pages, "page")
@@ -117,19 +112,47 @@ def _pages(entries: DataFrame, masks: list[int], page_size: int) -> DataFrame:
     )
 
 
+def _page_pairs(pages: DataFrame, max_distance: int) -> DataFrame:
+    """The pairs of pages, `asking` and `page`, that share a key and that their patterns don't rule out.
+
+    In sorted order a page can share only its first and last key. The pages of each key get a tree of their own,
+    and a pair of groups is opened only if the bits fixed in both leave room for a link.
+    """
+    place = F.row_number().over(Window.partitionBy("bucket").orderBy("page")) - 1
+    ends = pages.withColumn("key", F.explode(F.array_distinct(F.array("first_key", "last_key"))))
+    leaves = ends.select(F.xxhash64("key_mask", "key").alias("bucket"), "page", "in_all", "in_any")
+    leaves = leaves.withColumn("place", place)
+    widest = leaves.agg(F.max("place")).first()[0] or 0
+    spans = [1]
+    while spans[0] * FANOUT <= widest:
+        spans.insert(0, spans[0] * FANOUT)
+
+    pairs = leaves.where("place = 1").selectExpr("bucket", "0 AS one", "0 AS other")
+    for span in spans:
+        fixed = F.expr("struct(bit_and(in_all) AS ones, ~bit_or(in_any) AS zeros, min(page) AS page) AS fixed")
+        groups = leaves.groupBy("bucket", F.expr(f"place DIV {span} AS number")).agg(fixed)
+        for side in ("one", "other"):
+            children = groups.selectExpr("bucket", f"number DIV {FANOUT} AS {side}", "struct(number, fixed.*) AS child")
+            pairs = pairs.join(children, ["bucket", side]).withColumn(side, F.col("child")).drop("child")
+        differing = F.expr("bit_count(one.ones & other.zeros | one.zeros & other.ones)")
+        pairs = pairs.where(F.expr("one.number <= other.number") & (differing <= max_distance)).selectExpr(
+            "bucket", "one.page AS asking", "other.page", "one.number AS one", "other.number AS other"
+        )
+    return pairs.where("one < other").select("asking", "page")
+
+
 def _cut_pages(batches: Iterator[pa.RecordBatch], page_size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         key_mask, key, fingerprint = (batch[name].to_numpy() for name in ("key_mask", "key", "fingerprint"))
         starts = np.union1d(np.arange(0, len(batch), page_size), np.flatnonzero(key_mask[1:] != key_mask[:-1]) + 1)
         sizes = np.diff(starts, append=len(batch))
-        in_all, in_any = np.bitwise_and.reduceat(fingerprint, starts), np.bitwise_or.reduceat(fingerprint, starts)
         yield pa.record_batch(
             {
                 "key_mask": key_mask[starts],
                 "first_key": key[starts],
                 "last_key": key[starts + sizes - 1],
-                "mask": in_all | ~in_any,
-                "pattern": in_all,
+                "in_all": np.bitwise_and.reduceat(fingerprint, starts),
+                "in_any": np.bitwise_or.reduceat(fingerprint, starts),
                 "fingerprints": as_lists(fingerprint, sizes),
                 "nodes": as_lists(batch["node"], sizes),
             }

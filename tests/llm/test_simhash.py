@@ -81,7 +81,7 @@ def test_near_fingerprints_share_a_key_at_any_size(entries, keys):
 def test_links_across_small_pages_give_the_true_components(spread_out):
     values = dict(enumerate(crowded_fingerprints()))
     signed = [(value - (value >> 63 << 64), node) for node, value in values.items()]
-    links = near_links(small_table(spread_out, signed, "fingerprint long, node long"), 4, page_size=32).collect()
+    links = near_links(small_table(spread_out, signed, "fingerprint long, node long"), 4, page_size=16).collect()
     assert smallest_reachable(list(values), links) == components(values)
 
 
