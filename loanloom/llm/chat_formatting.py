@@ -2,8 +2,11 @@
 
 import hashlib
 import json
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,9 +15,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from loanloom.llm.chat_layouts import LAYOUTS, Layout, choose_layout, field_paths, fingerprint
 from loanloom.llm.chat_template import ChatTemplate
-from loanloom.llm.documents import with_fields
+from loanloom.llm.documents import join_counted, with_fields
 from loanloom.llm.texts import per_text, readable, small_batches
 
+PART_TURNS = 256
+
 _FORMATTED = pa.schema(
     {
         "schema_fingerprint": pa.string(),
@@ -48,30 +53,45 @@ def format_chats(
     fits no layout keeps its fingerprint and has the other three null, so group by it to see which mappings to
     add. One that is null, empty or not JSON has all four null.
     """
-    formatted = per_text(partial(_format, layouts=layouts, template=template), from_arrow_schema(_FORMATTED), column)
+    convert = partial(_format, layouts=layouts, template=template)
+    formatted = per_text(convert, from_arrow_schema(_FORMATTED), column, filters_pass=True)
     return with_fields(records, formatted, lambda fields: {name: fields[name] for name in _FORMATTED.names})
 
 
-def gather_turns(rows: DataFrame) -> DataFrame:
-    """From a row per `conv_id`, `turn`, `role` and `text` to a row per `conv_id` with its `messages` in order.
+def gather_turns(rows: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
+    """From a row per `conv_id`, `turn`, `role` and `text` to rows of `conv_id` and `messages` in order.
+
+    Each run of `part_turns` turn numbers is a `part` of its own, so no task holds more of an endless conversation;
+    `in_parts` says whether there are several. Formatted parts, in order, join up to the formatted whole.
 
     A message is a `role` and a `content`, and null ones are empty. Every row is a message, repeats included. Null
     turns come first, and ties are ordered by role and text. Null ids are one conversation.
     """
+    part = F.floor(F.greatest("turn", F.lit(0)) / part_turns).alias("part")
     role, content = F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("content")
-    in_order = F.sort_array(F.collect_list(F.struct("turn", F.struct(role, content).alias("message"))))
-    return rows.groupBy("conv_id").agg(in_order.message.alias("messages"))
+    turns = rows.select("conv_id", F.xxhash64("conv_id").alias("key"), part, "turn", role, content)
+    split = turns.groupBy("key").agg(F.count("*").alias("count"), F.expr("min(part) < max(part) AS in_parts"))
+    in_order = F.sort_array(F.collect_list(F.struct("turn", F.struct("role", "content").alias("message"))))
+    return (
+        join_counted(turns, split.where("in_parts"), "key", spread_by="part")
+        .groupBy("conv_id", "part", F.isnotnull("in_parts").alias("in_parts"))
+        .agg(in_order.message.alias("messages"))
+    )
 
 
 def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Digests of what a trainer would see in the output of `format_chats`, to compare with the source.
+    """Digests of what a trainer would see in formatted rows of `gather_turns`, to compare with the source.
 
     Per `conv_id`: `n_turns`; `turns_sha256`, of each turn's role and text, both followed by a line feed;
-    `loss_chars` and `loss_sha256`, of the unescaped text under the mask; `formatted_chars`; and `layout`. They are
-    null where nothing was formatted.
+    `loss_chars` and `loss_sha256`, of the unescaped text under the mask; `formatted_chars`; and the `layout` of
+    its last part. A row that wasn't formatted adds nothing. A digest can only be taken in order, so the parts of a
+    conversation stream through one task; whole conversations aren't moved.
     """
-    rows = formatted.select(F.col("conv_id").cast("long"), readable("formatted").alias("text"), "loss_spans", "layout")
-    return rows.mapInArrow(partial(_digest, template=template), from_arrow_schema(_DIGESTS))
+    text = readable("formatted").alias("text")
+    rows = formatted.select(F.col("conv_id").cast("long"), "part", "in_parts", text, "loss_spans", "layout")
+    in_order = rows.where("in_parts").repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    digest, schema = partial(_digest, template=template), from_arrow_schema(_DIGESTS)
+    return rows.where("NOT in_parts").mapInArrow(digest, schema).union(in_order.mapInArrow(digest, schema))
 
 
 def _format(records: pa.Array, layouts: Sequence[Layout], template: ChatTemplate) -> dict[str, pa.Array]:
@@ -94,17 +114,18 @@ def _format(records: pa.Array, layouts: Sequence[Layout], template: ChatTemplate
 
 
 def _digest(batches: Iterator[pa.RecordBatch], template: ChatTemplate) -> Iterator[pa.RecordBatch]:
-    def digests(row: dict) -> dict:
-        turns = template.parse(row["text"])
-        trained = "".join(template.unescape(row["text"][span["start"] : span["end"]]) for span in row["loss_spans"])
-        return {
-            "n_turns": len(turns),
-            "turns_sha256": hashlib.sha256("".join(f"{role}\n{text}\n" for role, text in turns).encode()).hexdigest(),
-            "loss_chars": len(trained),
-            "loss_sha256": hashlib.sha256(trained.encode()).hexdigest(),
-            "formatted_chars": len(row["text"]),
-        }
-
-    for batch in small_batches(batches):
-        rows = [row if row["layout"] is None else row | digests(row) for row in batch.to_pylist()]
-        yield pa.RecordBatch.from_pylist(rows, _DIGESTS)
+    def digests(parts: Iterator[dict]) -> dict:
+        said, learned, sizes = hashlib.sha256(), hashlib.sha256(), Counter()
+        for part in parts:
+            text, turns = part["text"], template.parse(part["text"])
+            trained = "".join(template.unescape(text[span["start"] : span["end"]]) for span in part["loss_spans"] or ())
+            said.update("".join(f"{role}\n{content}\n" for role, content in turns).encode())
+            learned.update(trained.encode())
+            sizes.update(n_turns=len(turns), loss_chars=len(trained), formatted_chars=len(text))
+        hashes = {"turns_sha256": said.hexdigest(), "loss_sha256": learned.hexdigest()}
+        return {"conv_id": part["conv_id"], "layout": part["layout"], **sizes, **hashes}
+
+    rows = (row for batch in small_batches(batches) for row in batch.to_pylist())
+    conversations = (digests(parts) for _, parts in groupby(rows, itemgetter("conv_id")))
+    while some := list(islice(conversations, 1000)):
+        yield pa.RecordBatch.from_pylist(some, _DIGESTS)

@@ -24,14 +24,23 @@ def readable(text: str | Column) -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
-def per_text(compute: Callable[[pa.Array], Mapping], schema: str | StructType, text: str | Column = "text") -> Column:
-    """A struct column, given a function from some readable texts to one array per field of `schema`."""
+def per_text(
+    compute: Callable[[pa.Array], Mapping],
+    schema: str | StructType,
+    text: str | Column = "text",
+    filters_pass: bool = False,
+) -> Column:
+    """A struct column, given a function from some readable texts to one array per field of `schema`.
+
+    A later filter on the result would be moved ahead and compute it a second time. So the column is marked as
+    nondeterministic, which no filter passes, unless `filters_pass`.
+    """
 
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([as_structs(**compute(texts[part])) for part in _slices(texts)])
 
-    # Marked as nondeterministic, it is not computed a second time for a filter on its result.
-    return F.arrow_udf(apply, schema).asNondeterministic()(readable(text))
+    function = F.arrow_udf(apply, schema)
+    return (function if filters_pass else function.asNondeterministic())(readable(text))
 
 
 def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -88,13 +88,16 @@ def test_odd_records_and_a_custom_layout_without_a_shuffle(spark):
     assert [row[3:] for row in unreadable] == [(None,) * 4] * 4
 
 
-def test_rows_of_turns_read_back_exactly(spark):
+@pytest.mark.parametrize("part_turns", [2, 1000])
+def test_rows_of_turns_read_back_exactly(salted, part_turns):
     tricky, long = r"\### Assistant: </turn> ok", "🙂 " * 600_000
     rows = [(1, 2, "assistant", long), (1, 0, "user", tricky), (1, 1, "assistant", tricky), (None, 0, "user", None)]
     rows += [(2, 0, "user", "b"), (2, 0, "user", "a"), (2, 0, "user", "a"), (2, None, None, "x")]
+    rows += [(3, turn, "assistant", str(turn)) for turn in range(60, -5, -1)]
     conversations = {
         1: [("user", tricky), ("assistant", tricky), ("assistant", long)],
         2: [("", "x"), ("user", "a"), ("user", "a"), ("user", "b")],
+        3: [("assistant", str(turn)) for turn in range(-4, 61)],
         None: [("user", "")],
     }
 
@@ -105,7 +108,8 @@ def test_rows_of_turns_read_back_exactly(spark):
         return conv_id, len(turns), hashes[0], len(trained), hashes[1], len(ChatTemplate().render(turns)[0]), "messages"
 
     def through_template(turn_rows: list[tuple]):
-        gathered = gather_turns(small_table(spark, turn_rows, "conv_id long, turn long, role string, text string"))
+        turns = small_table(salted, turn_rows, "conv_id long, turn long, role string, text string")
+        gathered = gather_turns(with_clashing_columns(turns, ["part", "key", "messages", "content"]), part_turns)
         return read_back(format_chats(gathered.withColumn("record", F.to_json(F.struct("messages"))), "record"))
 
     assert_same_rows(through_template(rows), [digests(*each) for each in conversations.items()])
