@@ -49,21 +49,23 @@ def with_findings(docs: DataFrame, findings: DataFrame, *also: str) -> tuple[Dat
     `findings` has at most one row per `identity(*also)`. It is stored first, so Spark knows its size and leaves
     the texts where they are whenever it is under the session's broadcast threshold.
     """
-    name = unused_name(docs, "finding")
+    name, key = unused_name(docs, "finding"), unused_name(docs, "doc_key")
     packed = materialize(findings).select(F.struct("*").alias(name))
-    same = (doc_key(*also) == F.col(name).doc_key) & doc_id().eqNullSafe(F.col(name).doc_id)
-    return docs.join(packed, same, "left"), name
+    same = (F.col(key) == F.col(name).doc_key) & doc_id().eqNullSafe(F.col(name).doc_id)
+    # With the hash as a column, the join carries no text unless a later step needs it.
+    return docs.withColumn(key, doc_key(*also)).join(packed, same, "left").drop(key), name
 
 
 def without_lines(docs: DataFrame, line_numbers: Column) -> DataFrame:
     """Remove from `text` the lines with the given numbers, from 0. A null array removes none."""
 
-    def shortened(lines: Column) -> dict[str, Column]:
+    def shortened(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), line_numbers)
-        joined = F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
-        return {"text": F.when(line_numbers.isNull(), F.col("text")).otherwise(joined)}
+        return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
 
-    return with_fields(docs, F.when(line_numbers.isNotNull(), F.split("text", "\n")), shortened)
+    # As a lambda's argument the text is split once. Written inside the inner lambda, it would be split per line.
+    rewritten = F.transform(F.array(F.split("text", "\n")), shortened)[0]
+    return docs.withColumn("text", F.when(line_numbers.isNull(), F.col("text")).otherwise(rewritten))
 
 
 def join_counted(rows: DataFrame, totals: DataFrame, key: str, spread_by: str) -> DataFrame:

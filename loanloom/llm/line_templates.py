@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from loanloom.llm.arrays import as_lists, as_structs, combine_hashes, positions, row_starts, row_sums
 from loanloom.llm.documents import IDENTITY, identity, join_counted, with_findings, without_lines
 from loanloom.llm.texts import WORD, Words, hash_strings, per_text, split_lines
+from loanloom.operators.reshape import evaluated_once
 from loanloom.runtime import materialize
 
 WILDCARD = "<*>"
@@ -100,7 +101,7 @@ def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
     lines = found.select(F.split("text", "\n").alias("all_lines"), F.col(name).lines.alias("chosen"))
     lines = lines.select("all_lines", F.inline("chosen"))
     lines = lines.withColumn("words", F.regexp_extract_all(F.expr("all_lines[number]"), F.lit(WORD), 0))
-    lines = lines.withColumn("verbatim", F.forall("words", lambda word: word.rlike(VALUE_MARKS)))
+    lines = lines.withColumn("verbatim", evaluated_once(F.forall("words", lambda word: word.rlike(VALUE_MARKS))))
 
     def shown(word: Column, place: Column) -> Column:
         field = F.floor((place - tree.depth) * F.col("n_fields") / (F.size("words") - tree.depth)) + 1

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from loanloom.llm.documents import doc_key, join_counted, unused_name
 from loanloom.llm.texts import WORD
+from loanloom.operators.reshape import evaluated_once
 from loanloom.runtime import materialize
 
 
@@ -66,8 +67,7 @@ def mix(docs: DataFrame, mixture: Mixture, tokens: Column | None = None) -> Data
     )
     name = unused_name(docs, "reading")
     rows = taken.select("row.*", F.struct("epoch", _draw(mixture, "epoch").alias("draw")).alias(name))
-    # As a generator, the count is not pushed below the join as a filter and so computed a second time.
-    counted = rows.withColumn("n_tokens", F.explode(F.array(_token_count(tokens)))).where("n_tokens > 0")
+    counted = rows.withColumn("n_tokens", evaluated_once(_token_count(tokens))).where("n_tokens > 0")
     return counted.withColumns({"epoch": F.col(name).epoch, "draw": F.col(name).draw}).drop(name)
 
 

@@ -20,7 +20,7 @@ def keep_well_graded(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
     Every row is graded on its own whole text, and a null text like an empty one.
     """
-    return _beside_row(docs, lambda texts: with_corpus_grades(texts, folder).where("selected"))
+    return _in_own_columns(docs, lambda texts: with_corpus_grades(texts, folder).where("selected"))
 
 
 def drop_template_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -32,13 +32,12 @@ def drop_template_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
     def shorten(texts: DataFrame) -> DataFrame:
         untouched = F.col("n_lines_dropped") == 0
-        row = F.col("row").withField("text", F.col("text"))
-        if "n_chars" in docs.columns:
-            row = row.withField("n_chars", F.when(untouched, F.col("row.n_chars")).otherwise(F.length("text")))
-        shortened = drop_recurring_lines(texts, keep_first=True)
-        return shortened.where(untouched | F.col("text").rlike(WORD)).withColumn("row", row)
+        kept = drop_recurring_lines(texts, keep_first=True).where(untouched | F.col("text").rlike(WORD))
+        if "n_chars" not in docs.columns:
+            return kept
+        return kept.withColumn("n_chars", F.when(untouched, F.col("n_chars")).otherwise(F.length("text")))
 
-    return _beside_row(docs, shorten)
+    return _in_own_columns(docs, shorten)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -59,6 +58,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return mix_to_targets(docs)
 
 
-def _beside_row(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Run `step` on `doc_id` and `text` with the whole `row` packed beside them, where no new column can clash."""
-    return step(docs.select("doc_id", "text", F.struct("*").alias("row"))).select("row.*")
+def _in_own_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Run `step` and return the columns of `docs`. Those that it doesn't use are renamed meanwhile, so none clashes."""
+    names = [name if name in ("doc_id", "text", "n_chars") else f"other_{at}" for at, name in enumerate(docs.columns)]
+    return step(docs.toDF(*names)).select(names).toDF(*docs.columns)

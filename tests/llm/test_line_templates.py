@@ -80,5 +80,12 @@ def test_matches_brute_force_with_a_hot_leaf_and_odd_rows(salted):
     assert_same_rows(drop_recurring_lines(docs, tree), [(*row[:2], *extra, row[2]) for row in expected])
 
 
+def test_a_document_of_very_many_lines_can_be_filtered_afterwards(spark):
+    rows, _ = boilerplate_corpus()
+    padding = "\n" * 300_000 + "end"
+    cleaned = drop_recurring_lines(documents(spark, [*rows, (9, rows[0][1] + padding)]))
+    assert [row.n_lines_dropped for row in cleaned.where(cleaned.text.endswith(padding)).collect()] == [2]
+
+
 def test_no_documents(spark):
     assert drop_recurring_lines(documents(spark, [])).collect() == []
