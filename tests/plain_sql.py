@@ -11,14 +11,16 @@ import re
 from copy import copy
 from pathlib import Path
 
+import loanloom
+
 _PLACEHOLDER = re.compile(r"\{\{ (\w+)\((.*?)\) \}\}")
 
 
 class SqlCatalog:
-    """The statements in this package and in any further folders, by file name."""
+    """The statements in the library and in any further folders, by file name."""
 
     def __init__(self, *folders: Path):
-        roots = (Path(__file__).parent, *folders)
+        roots = (Path(loanloom.__file__).parent, *folders)
         self._files = {path.stem: path for root in roots for path in root.rglob("*.sql")}
 
     def __contains__(self, name: str) -> bool:

@@ -4,11 +4,11 @@ import pytest
 
 from loanloom.branch_files.snapshots import QUARANTINE_REASONS, backfill_branch_files, quarantine_table
 from loanloom.feeds import ATTRIBUTES, CLICKSTREAM, FEEDS, LOANS
-from loanloom.plain_sql import SqlCatalog
 from loanloom.plans.bronze import ingest_feed, to_bronze
 from loanloom.plans.silver import refine_feed
 from loanloom.sources.csv_files import MalformedCsvError
 from loanloom.sources.inputs import CsvFeeds
+from tests.plain_sql import SqlCatalog
 from tests.support import assert_matches_sql, assert_same_rows, month, write_csv
 
 

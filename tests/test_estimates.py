@@ -6,10 +6,10 @@ import numpy as np
 import pytest
 
 from loanloom.customers.segments import clickstream_segments, segment_activity
-from loanloom.plain_sql import SqlCatalog
 from loanloom.quality.deliveries import approx_hot_customers
 from loanloom.quality.tables import PERCENTILES, approx_amount_quantiles, approx_customer_counts
 from loanloom.runtime import small_table
+from tests.plain_sql import SqlCatalog
 from tests.support import assert_same_rows, deliver, month, sample_folder, sql_frame
 
 SQL = SqlCatalog()

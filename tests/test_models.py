@@ -16,8 +16,8 @@ from loanloom.models.risk_model import RiskModel, train
 from loanloom.models.scorecard import TERMS, default_scorecard_fit, fit_scorecard
 from loanloom.models.terms import Features, Term
 from loanloom.months import month_starts
-from loanloom.plain_sql import SqlCatalog
 from loanloom.runtime import small_table
+from tests.plain_sql import SqlCatalog
 from tests.support import assert_same_rows, deliver, month, sample_folder, sql_frame
 
 SQL = SqlCatalog()
