@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanloom.llm.arrays import as_lists, combine_hashes, distinct, positions, row_numbers, row_starts, row_sums
@@ -26,14 +26,16 @@ class Training:
     """How the grader is fitted.
 
     Attributes:
-        max_examples: At most this many ratings are used, chosen by a hash. Their feature numbers are collected, at
-            four bytes each and at most `dimensions` per rating.
+        max_examples: Ratings are sampled in the order of a hash, up to this number,
+        max_text_bytes: or until their texts reach this size. The sample's feature numbers are collected; they take
+            about as much room as the texts.
         dimensions: The number of hashed weights.
         penalty: The weight of the L1 penalty against the summed log-likelihood.
         iterations: Passes over the examples.
     """
 
     max_examples: int = 10_000
+    max_text_bytes: int = 64 << 20
     dimensions: int = 1 << 20
     penalty: float = 0.1
     iterations: int = 60
@@ -46,12 +48,15 @@ def fit_grader(docs: DataFrame, ratings: DataFrame, training: Training = Trainin
     different grades for one document all count.
     """
     grades = ratings.select(doc_id().alias("doc_id"), F.col("grade").cast("double")).dropna().distinct()
+    order = F.xxhash64("doc_key", "grade")
     sample = (
-        docs.select(*identity())
-        .distinct()
+        docs.select(*identity(), F.coalesce(F.octet_length("text"), F.lit(0)).alias("bytes"))
         .join(grades, "doc_id")
-        .orderBy(F.xxhash64("doc_key", "grade"))
+        .distinct()
+        .orderBy(order)
         .limit(training.max_examples)
+        .withColumn("bytes_before", F.sum("bytes").over(Window.orderBy(order)) - F.col("bytes"))
+        .where(F.col("bytes_before") < training.max_text_bytes)
         .groupBy("doc_id", "doc_key")
         .agg(F.collect_list("grade").alias("grades"))
     )

@@ -8,6 +8,7 @@ Files are opened through PyArrow's file systems, so executors must be able to re
 
 import io
 import operator
+import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator, Mapping, Sequence
@@ -262,7 +263,8 @@ def _schema(columns: Iterable[str]) -> str:
 
 
 def _absolute(path: str) -> str:
-    return path if urlsplit(path).scheme else str(Path(path).absolute())
+    """The location as PyArrow spells it, which for S3 is not as Hadoop does."""
+    return re.sub(r"\As3a:", "s3:", path) if urlsplit(path).scheme else str(Path(path).absolute())
 
 
 def _archives(path: str) -> list[fs.FileInfo]:

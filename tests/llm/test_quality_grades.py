@@ -81,6 +81,12 @@ def test_odd_rows_and_ratings(spark):
     assert not by_id[200].selected and by_id[201].selected
 
 
+@pytest.mark.parametrize(("bound", "examples"), [({"max_examples": 7}, 7), ({"max_text_bytes": 45}, 5)])
+def test_the_sample_is_bounded(spark, bound, examples):
+    docs = spark.range(100).selectExpr("id AS doc_id", "'ten bytes.' AS text", "id AS grade")
+    assert len(fit_grader(docs, docs, Training(**bound)).grades) == examples
+
+
 @pytest.mark.parametrize(("grades", "expected"), [([], (None, None, True)), ([(1, 0)], (0.0, 0.0, False))])
 def test_too_few_ratings_to_tell_grades_apart(spark, grades, expected):
     docs = documents(spark, [(1, "some text")])
