@@ -1,8 +1,10 @@
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from loanloom.months import month_starts
@@ -13,6 +15,8 @@ from loanloom.sources.mart import Mart
 from tests.awkward_rows import AWKWARD_ROWS
 from tests.support import TABLE_COLUMNS, deliver, sample_folder
 
+_STARTED: dict[Callable, dict[str, Future]] = {}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -49,6 +53,25 @@ def spread_out(spark: SparkSession) -> Iterator[SparkSession]:
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def side_by_side(spark: SparkSession, request: pytest.FixtureRequest) -> Callable:
+    """Gives `job(name)` for the test's `name`. The first case runs the jobs of all selected cases, several at a time.
+
+    Small Spark jobs spend their time planning on one core, so this is several times faster than one by one.
+    """
+
+    def result(job: Callable[[str], object]) -> object:
+        if request.function not in _STARTED:
+            cases = (item for item in request.session.items if item.function is request.function)
+            names = [case.callspec.params["name"] for case in cases]
+            with ThreadPoolExecutor(4) as pool:
+                futures = [pool.submit(inheritable_thread_target(spark)(job), name) for name in names]
+            _STARTED[request.function] = dict(zip(names, futures, strict=True))
+        return _STARTED[request.function][request.node.callspec.params["name"]].result()
+
+    return result
+
+
 @pytest.fixture(scope="session")
 def delivered_rows() -> dict[str, list[dict]]:
     """The smallest sample of every input, with the awkward rows added."""

@@ -62,6 +62,11 @@ def test_a_stray_quote_fails_the_read(feeds, feed, line):
         feeds(with_stray_quote(line)).feed(feed)
 
 
+def test_two_stray_quotes_do_not_pass_for_one_long_field(feeds):
+    with pytest.raises(Exception, match="Unescaped quote"):
+        feeds(with_stray_quote('c,2023-01-01,"z\nd,2023-01-01,v\ne,2023-01-01,"w')).feed(ATTRIBUTES)
+
+
 def test_a_stray_quote_can_be_kept_to_its_own_row(feeds, caplog):
     assert len(feeds(with_stray_quote('"c,2023-01-01,z'), keep_malformed=True).feed(LOANS).collect()) == 1000
     assert "1 malformed records" in caplog.text

@@ -26,5 +26,6 @@ FIXED_ROWS = {
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_no_rows_delivered(spark, tmp_path, name):
-    assert len(JOBS[name](spark, deliver(tmp_path)).collect()) == FIXED_ROWS.get(name, 0)
+def test_no_rows_delivered(spark, tmp_path, side_by_side, name):
+    folder = deliver(tmp_path)
+    assert len(side_by_side(lambda name: JOBS[name](spark, folder).collect())) == FIXED_ROWS.get(name, 0)

@@ -284,10 +284,13 @@ def story_mart(spark, tmp_path_factory, story) -> str:
 
 
 @pytest.mark.parametrize("name", EXPECTED)
-def test_report(spark, story, story_mart, name):
-    report, (condition, expected) = REPORTS[name], EXPECTED[name]
-    rows = report(spark, story_mart if report in LAYER_REPORTS else story).where(condition).collect()
-    assert_same_rows(as_floats(rows), as_floats(expected))
+def test_report(spark, story, story_mart, side_by_side, name):
+    def compare(name: str) -> None:
+        report, (condition, expected) = REPORTS[name], EXPECTED[name]
+        rows = report(spark, story_mart if report in LAYER_REPORTS else story).where(condition).collect()
+        assert_same_rows(as_floats(rows), as_floats(expected))
+
+    side_by_side(compare)
 
 
 def test_feed_health(spark, story):
