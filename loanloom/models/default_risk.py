@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Mapping
+from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -59,7 +60,8 @@ def default_risk_scores(
 
     model_dir = model_dir or lasting_folder(spark, "default-model")
     quality = score_quality(scores, "label").first().asDict()
-    model.save(spark, model_dir, notes={"trained_through": str(trained_through), "quality": quality})
+    notes = {"trained_through": str(trained_through), "settings": asdict(settings), "quality": quality}
+    model.save(spark, model_dir, notes)
     log.info("Saved the default model to %s. On the scored months: %s", model_dir, quality)
     return scores
 

@@ -9,10 +9,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from loanloom.functions.fragments import literal, quoted
+from loanloom.operators.reshape import union_all
 
 # A yes-or-no term is scaled as if an eighth of the rows said yes. Scaling a rare one by its own spread would
 # spare it the penalty that its few rows call for.
@@ -100,15 +101,18 @@ class Profile:
             cuts = np.unique(np.searchsorted(reached, np.arange(1, shape.bands) / shape.bands))
             return [above(place) for place in np.unique(np.minimum(cuts, len(rows) - 2)) if place >= 0]
         first, middle, last = np.searchsorted(reached, [shape.tail_share, 0.5, 1 - shape.tail_share])
-        hidden = [middle - 1] * int(0 < first == middle) + [middle] * int(middle == last < len(rows) - 1)
         edges = np.clip(np.append(lows, highs), lows[first], highs[last])
-        line = _line(value, lows[middle], edges, np.tile(rows, 2), name in self.features.long_tailed)
-        return [line, *map(above, hidden)]
+        terms = [_line(value, lows[middle], edges, np.tile(rows, 2), name in self.features.long_tailed)]
+        if 0 < first == middle:
+            terms.append(above(middle - 1))
+        if middle == last < len(rows) - 1:
+            terms.append(above(middle))
+        return terms
 
     def _category_terms(self, name: str) -> list[str]:
         named = [literal(each.category) for each in self.bins[name] if each.category is not None]
         bucket = f"pmod(hash({quoted(name)}), {self.features.hashed_categories})"
-        unnamed = f"{quoted(name)} NOT IN ({', '.join(named)})" if named else f"{quoted(name)} = {quoted(name)}"
+        unnamed = f"NOT array_contains(array({', '.join(named)}), {quoted(name)})"
 
         def condition(category: str | None, number: int) -> str:
             if category is None:
@@ -141,16 +145,21 @@ def profile_features(training: DataFrame, features: Features) -> Profile:
     named = counts.withColumn("place", place).where(F.col("place") <= features.named_categories).drop("place")
     totals = F.sum("rows").alias("rows"), F.min("low").alias("low"), F.max("high").alias("high")
     binned = counts.groupBy("feature", "bin").agg(*totals)
-    found = named.unionByName(binned.withColumn("whole", F.lit(True)), allowMissingColumns=True).collect()
+    bins = _bins_by_feature(union_all([named.where("category IS NOT NULL"), binned]).collect())
+    return Profile(features, sum(each.rows for each in bins[_ROWS]), bins)
+
 
-    whole = {(row.feature, row.bin): Bin(row.bin, row.rows, row.low, row.high) for row in found if row.whole}
+def _bins_by_feature(found: Sequence[Row]) -> dict[str, list[Bin]]:
+    """Each feature's named categories, followed by its bins without the rows of those."""
+    whole = {(row.feature, row.bin): Bin(row.bin, row.rows, row.low, row.high) for row in found if row.category is None}
     bins = defaultdict(list)
     for row in sorted(row for row in found if row.category is not None):
         whole[row.feature, row.bin].rows -= row.rows
         bins[row.feature].append(Bin(row.bin, row.rows, category=row.category))
     for (feature, _), rest in sorted(whole.items()):
-        bins[feature] += [rest] * (rest.rows > 0)
-    return Profile(features, sum(each.rows for each in bins[_ROWS]), bins)
+        if rest.rows:
+            bins[feature].append(rest)
+    return bins
 
 
 def _line(value: str, typical: float, edges: np.ndarray, weights: np.ndarray, long_tailed: bool) -> str:

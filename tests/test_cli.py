@@ -35,6 +35,13 @@ def test_stream_catches_up_and_stops(spark, delivered, mart, built):
     assert_same_rows(StoredLayers(mart).silver(LOANS), StoredLayers(built, SPRING).silver(LOANS))
 
 
+def test_branch_files(spark, tmp_path, mart, capsys):
+    (tmp_path / "attributes").mkdir()
+    (tmp_path / "attributes" / "1.csv").write_text("customerId,date,age\na,3/1/2023,23_\n")
+    command(spark, "branch-files", mart.root, "--inbox", tmp_path)
+    assert "[23.0]" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("arguments", ["backfill mart --loans x", "quality mart --start 2024-01-01"])
 def test_incomplete_commands_are_refused(arguments):
     with pytest.raises(SystemExit):
