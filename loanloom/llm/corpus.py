@@ -4,7 +4,9 @@ The folder holds Parquet tables: `documents` (doc_id, text, lang, source, n_char
 `benchmark` (item_id, text) and `pages` (page_id, url, html).
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.llm.decontamination import with_contamination
@@ -27,9 +29,7 @@ MIN_CLEAN_PROBABILITY = 0.75
 
 # The target mixture. Sources that no domain lists are `web`, and siblings without a weight weigh 1.
 DOMAINS = {"reference": ("src1", "src2", "src3"), "news": ("src4", "src5", "src6", "src7")}
-DOMAIN_WEIGHTS = {"web": 5, "reference": 3, "news": 2}
-LANGUAGE_WEIGHTS = {"en": 3}
-MAX_EPOCHS = 3
+TARGETS = Mixture(weights={"domain": {"web": 5, "reference": 3, "news": 2}, "lang": {"en": 3}}, max_epochs=3)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -102,11 +102,9 @@ def with_corpus_grades(docs: DataFrame, folder: str) -> DataFrame:
     return with_grades(docs, fit_grader(table(spark, folder, "documents"), ratings), CLEAN, MIN_CLEAN_PROBABILITY)
 
 
-def mix_to_targets(docs: DataFrame) -> DataFrame:
-    """As many tokens as `docs` has, in the target mixture, with each row's `domain`."""
-    weights = {"domain": DOMAIN_WEIGHTS, "lang": LANGUAGE_WEIGHTS}
-    return mix(docs.withColumn("domain", _domain(F.col("source"))), Mixture(weights=weights, max_epochs=MAX_EPOCHS))
-
-
-def _domain(source: Column) -> Column:
-    return F.coalesce(*(F.when(source.isin(*sources), name) for name, sources in DOMAINS.items()), F.lit("web"))
+def mix_to_targets(
+    docs: DataFrame, domains: Mapping[str, Sequence[str]] = DOMAINS, targets: Mixture = TARGETS
+) -> DataFrame:
+    """`mix` with each row's `domain` set from its source."""
+    listed = (F.when(F.col("source").isin(*sources), name) for name, sources in domains.items())
+    return mix(docs.withColumn("domain", F.coalesce(*listed, F.lit("web"))), targets)

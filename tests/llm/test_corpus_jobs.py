@@ -1,12 +1,18 @@
 """The jobs on the sample corpus, and properties of their plans that matter only at scale."""
 
 import re
+import subprocess
+import sys
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from loanloom.llm import corpus, stages
+from loanloom.llm.line_templates import TemplateTree
+from loanloom.llm.simhash import SimHash
+from loanloom.llm.warc_source import WarcSource
 from tests.support import sample_folder
 
 
@@ -45,4 +51,10 @@ def test_the_mixture_meets_its_domain_weights_without_moving_a_text(spark):
     assert shuffled_texts(mixed) == 0
     tokens = dict(mixed.groupBy("domain").sum("n_tokens").collect())
     shares = {domain: 10 * count / sum(tokens.values()) for domain, count in tokens.items()}
-    assert shares == pytest.approx(corpus.DOMAIN_WEIGHTS, abs=0.1)
+    assert shares == pytest.approx(corpus.TARGETS.weights["domain"], abs=0.1)
+
+
+def test_executors_need_not_have_the_package():
+    task_code = cloudpickle.dumps([SimHash().fingerprints, TemplateTree().parse, WarcSource])
+    load = "import pickle, sys; pickle.load(sys.stdin.buffer); assert 'loanloom' not in sys.modules"
+    subprocess.run([sys.executable, "-c", load], input=task_code, check=True, timeout=120)
