@@ -9,11 +9,14 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from loanloom.operators.columns import columns_of_type
 from loanloom.operators.joins import hottest, salted_lookup
 from loanloom.runtime import materialize
 
 IDENTITY = ("doc_id", "doc_key")
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def doc_id() -> Column:
@@ -46,11 +49,14 @@ def with_fields(rows: DataFrame, value: Column, fields: Callable[[Column], Mappi
 def with_findings(docs: DataFrame, findings: DataFrame, *also: str) -> tuple[DataFrame, str]:
     """`docs` with a struct column that holds its row of `findings` or null, and the name of that column.
 
-    `findings` has at most one row per `identity(*also)`. It is stored first, so Spark knows its size and leaves
-    the texts where they are whenever it is under the session's broadcast threshold.
+    `findings` has at most one row per `identity(*also)`, made of numbers or lists of them. Without lists, and up to
+    `MAX_BROADCAST_ROWS`, their size is bounded: they are broadcast and the texts stay where they are. Otherwise the
+    texts are shuffled once and streamed past them, without being sorted.
     """
     name, key = unused_name(docs, "finding"), unused_name(docs, "doc_key")
-    packed = materialize(findings).select(F.struct("*").alias(name))
+    stored = materialize(findings)
+    is_small = not columns_of_type(stored, ArrayType) and stored.count() <= MAX_BROADCAST_ROWS
+    packed = stored.select(F.struct("*").alias(name)).hint("broadcast" if is_small else "shuffle_hash")
     same = (F.col(key) == F.col(name).doc_key) & doc_id().eqNullSafe(F.col(name).doc_id)
     # With the hash as a column, the join carries no text unless a later step needs it.
     return docs.withColumn(key, doc_key(*also)).join(packed, same, "left").drop(key), name

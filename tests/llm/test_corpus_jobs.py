@@ -36,12 +36,18 @@ def test_dropping_lines_shuffles_the_text_once_at_most(spread_out):
     assert shuffled_texts(stages.drop_template_lines(spread_out, docs, folder)) == 1
 
 
-def test_exactly_the_documents_that_hold_an_item_are_contaminated(spread_out):
+@pytest.mark.parametrize("stage", [stages.keep_one_of_each_group, stages.drop_benchmark_quotes])
+def test_dropping_few_documents_moves_no_text(spread_out, stage):
+    folder = sample_folder("sf0.001")
+    assert shuffled_texts(stage(spread_out, corpus.table(spread_out, folder, "documents"), folder)) == 0
+
+
+def test_exactly_the_documents_that_hold_an_item_are_contaminated(salted):
     folder = sample_folder("sf0.01")
     items = [text.upper() for text in pq.read_table(f"{folder}/benchmark.parquet")["text"].to_pylist()]
     docs = pq.read_table(f"{folder}/documents.parquet").to_pylist()
     expected = {doc["doc_id"]: any(item in doc["text"].upper() for item in items) for doc in docs}
-    report = corpus.contamination(spread_out, folder)
+    report = corpus.contamination(salted, folder)
     assert shuffled_texts(report) == 0
     assert {row.doc_id: row.contaminated for row in report.collect()} == expected
 

@@ -99,10 +99,10 @@ def test_quotations_are_found_with_their_place(spark, block_chars):
     assert_same_rows(matches, expected)
 
 
-def test_only_the_quoting_rows_go(spread_out):
+def test_only_the_quoting_rows_go(salted):
     item, extra = prose(random.Random(3), 20), ["finding", "item_id", "doc_key", "edits"]
     rows = [*odd_documents(), (-7, item), (None, item), (8, item), (8, item)]
-    docs, items = with_clashing_columns(documents(spread_out, rows), extra), benchmark(spread_out, [(1, item)])
+    docs, items = with_clashing_columns(documents(salted, rows), extra), benchmark(salted, [(1, item)])
     assert_same_rows(drop_contaminated(docs, items), [(*row, *extra) for row in odd_documents()])
     marked = with_contamination(docs, items).select("doc_id", "contaminated", "n_items", "edits")
     assert_same_rows(marked, [(row[0], *((True, 1, 0) if row[1] == item else (False, 0, None))) for row in rows])
