@@ -126,9 +126,12 @@ def _recurring_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     # A leaf or field that is too rare to recur can't be part of a template that does.
     crowded = materialize(_with_support(lines, "leaf", tree.min_documents).drop("support"))
     templated = materialize(_templates(crowded, tree))
-    templates = templated.groupBy("template").agg(
-        F.count("*").alias("count"),
-        F.count_distinct("doc_key").alias("n_documents"),
+    per_document = templated.groupBy("template", *IDENTITY).agg(
+        F.count("*").alias("count"), F.min("number").alias("number")
+    )
+    templates = per_document.groupBy("template").agg(
+        F.sum("count").alias("count"),
+        F.count("*").alias("n_documents"),
         F.min(F.struct(*IDENTITY, "number")).alias("example"),
     )
     recurring = templates.where(F.col("n_documents") >= tree.min_documents)
