@@ -1,5 +1,6 @@
 """A quality classifier that learns graded ratings from hashed text features and selects by tail probability."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -10,7 +11,16 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanloom.llm.arrays import as_lists, combine_hashes, distinct, positions, row_numbers, row_starts, row_sums
+from loanloom.llm.arrays import (
+    as_lists,
+    combine_hashes,
+    distinct,
+    matrix_rows,
+    positions,
+    row_numbers,
+    row_starts,
+    row_sums,
+)
 from loanloom.llm.documents import doc_id, identity, with_fields
 from loanloom.llm.ordinal_regression import OrdinalModel, fit_ordinal
 from loanloom.llm.texts import Words, byte_lengths, hash_strings, per_text, utf8_bytes
@@ -20,6 +30,8 @@ PUNCTUATION = ".,;:!?\"'()"
 STEM_BYTES = (4, 6)
 REPETITION_STEPS = 10
 
+_MODEL_SCHEMA = "grades array<double>, thresholds array<double>, weights array<float>"
+
 
 @dataclass(frozen=True)
 class Training:
@@ -27,8 +39,8 @@ class Training:
 
     Attributes:
         max_examples: Ratings are sampled in the order of a hash, up to this number,
-        max_text_bytes: or until their texts reach this size. The sample's feature numbers are collected; they take
-            about as much room as the texts.
+        max_text_bytes: or until their texts reach this size. One task fits the model to the sample's feature
+            numbers, which take about as much room as the texts.
         dimensions: The number of hashed weights.
         penalty: The weight of the L1 penalty against the summed log-likelihood.
         iterations: Passes over the examples.
@@ -62,19 +74,16 @@ def fit_grader(docs: DataFrame, ratings: DataFrame, training: Training = Trainin
     )
     rated = docs.select(*identity(), "text").join(F.broadcast(sample), ["doc_id", "doc_key"])
     hashed = per_text(partial(_feature_lists, dimensions=training.dimensions), "numbers array<int>")
-    examples = (
+    fitted = (
         rated.select("doc_key", "grades", hashed.numbers.alias("features"))
         .distinct()
         .select("doc_key", F.explode("grades").alias("grade"), "features")
+        .repartition(1)
+        .sortWithinPartitions("doc_key", "grade")
+        .mapInArrow(partial(_fit, training=training), _MODEL_SCHEMA)
         .toArrow()
-        .sort_by([("doc_key", "ascending"), ("grade", "ascending")])
     )
-    if not len(examples):
-        return None
-    features = examples["features"].combine_chunks()
-    counts = features.value_lengths().to_numpy().astype(np.int64)
-    settings = training.dimensions, training.penalty, training.iterations
-    return fit_ordinal(features.flatten().to_numpy(), counts, examples["grade"].to_numpy(), *settings)
+    return OrdinalModel(*(column[0].values.to_numpy() for column in fitted.columns)) if len(fitted) else None
 
 
 def with_grades(
@@ -124,6 +133,16 @@ def text_features(texts: pa.Array, dimensions: int) -> tuple[np.ndarray, np.ndar
     return (pairs % dimensions).astype(np.int32), np.bincount(pairs // dimensions, minlength=len(texts))
 
 
+def _fit(batches: Iterator[pa.RecordBatch], training: Training) -> Iterator[pa.RecordBatch]:
+    if batches := list(batches):
+        examples = pa.Table.from_batches(batches)
+        features = pc.list_flatten(examples["features"]).to_numpy()
+        counts = pc.list_value_length(examples["features"]).to_numpy().astype(np.int64)
+        settings = training.dimensions, training.penalty, training.iterations
+        model = fit_ordinal(features, counts, examples["grade"].to_numpy(), *settings)
+        yield pa.record_batch({name: matrix_rows(values[None]) for name, values in vars(model).items()})
+
+
 def _feature_lists(texts: pa.Array, dimensions: int) -> dict[str, pa.Array]:
     return {"numbers": as_lists(*text_features(texts, dimensions))}
 
