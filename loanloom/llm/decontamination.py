@@ -34,7 +34,8 @@ class Matching:
         passage_chars: An item is cut into even passages of at least this length, with further ones across the
             cuts. So a copy of the whole item within the rate is always found, and so is a long enough excerpt.
         min_chars: Shorter items match ordinary prose, and are not looked for.
-        q: Characters per q-gram; it must be below 1 / `error_rate`.
+        q: Characters per q-gram; it must be below 1 / `error_rate`. A large benchmark is searched much faster
+            with a lower rate and longer q-grams, such as 0.05 and 14.
         block_chars: Passages are indexed and broadcast about this many characters at a time, at up to 70 bytes
             each. Every block is one scan of the documents. Results don't depend on it.
     """

@@ -8,15 +8,16 @@ Rasmussen et al., "Efficient q-Gram Filters for Finding All Epsilon-Matches over
 Texts and passages are flat arrays of code points here, with the length of each.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
-from loanloom.llm.arrays import bounded_runs, positions, row_numbers, row_starts
+from loanloom.llm.arrays import bounded_runs, distinct, positions, row_numbers, row_starts
 
 # How many shared q-grams, and how many cells of alignment rows, are held at a time.
-MAX_HITS = 1 << 20
-MAX_CELLS = 1 << 16
+MAX_HITS = 1 << 18
+MAX_CELLS = 1 << 17
 
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _NO_CHARACTER = np.uint32(0xFFFFFFFF)
@@ -78,58 +79,60 @@ class PassageIndex:
         """
         margin = int(self.lengths.max()) + 3 * self._stride
         starts = row_starts(lengths)
-        bins, counts = self._count_shared_grams(_gram_hashes(characters, self.q), starts, margin)
-        counts[:-1] += np.where(np.diff(bins) == 1, counts[1:], 0)
-        passage = bins >> _BIN_BITS
-        enough = counts >= (self.lengths + 1 - self.q * (self.budgets + 1))[passage]
-        moved = (bins[enough] & ((1 << _BIN_BITS) - 1)) * self._stride
+        needed = self.lengths + 1 - self.q * (self.budgets + 1)
+        bands = [np.zeros(0, np.int64)]
+        for bins, counts in self._count_shared_grams(_gram_hashes(characters, self.q), starts, margin):
+            counts[:-1] += np.where(np.diff(bins) == 1, counts[1:], 0)
+            bands.append(bins[counts >= needed[bins >> _BIN_BITS]])
+        passage, first_bin = np.divmod(distinct(np.concatenate(bands)), 1 << _BIN_BITS)
+        moved = first_bin * self._stride
         text = np.searchsorted(starts + margin * np.arange(len(starts)), moved, "right") - 1
-        return text, passage[enough], moved - margin * (text + 1)
+        return text, passage, moved - margin * (text + 1)
 
     @property
     def _stride(self) -> int:
         return int(self.budgets.max()) + 1
 
-    def _count_shared_grams(self, hashes: np.ndarray, text_starts: np.ndarray, margin: int) -> tuple[np.ndarray, ...]:
+    def _count_shared_grams(self, hashes: np.ndarray, text_starts: np.ndarray, margin: int) -> Iterator[tuple]:
+        """Sorted bins and their counts, for stretches of the texts that overlap by more than any match is long."""
         places = np.flatnonzero(self.occupied.take(_leading_bits(hashes, len(self.occupied))))
         hashes = hashes[places]
         slots = _leading_bits(hashes, len(self.slot_starts) - 1)
         firsts = self.slot_starts.take(slots)
         sizes = self.slot_starts.take(slots + 1) - firsts
         places += margin * (1 + row_numbers(np.diff(np.searchsorted(places, text_starts), append=len(places))))
-        tallies = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
-        for part in bounded_runs(sizes, MAX_HITS):
+        for run in bounded_runs(sizes, MAX_HITS):
+            part = slice(run.start, np.searchsorted(places, places[run.stop - 1] + margin))
             probe = row_numbers(sizes[part])
             entry = (firsts[part] - row_starts(sizes[part]))[probe] + np.arange(len(probe))
             diagonals = places[part][probe] - self.offsets[entry]
             bins = self.passages[entry].astype(np.int64) << _BIN_BITS | diagonals // self._stride
-            tallies.append(np.unique(bins[self.hashes[entry] == hashes[part][probe]], return_counts=True))
-        if len(tallies) <= 2:
-            return tallies[-1]
-        bins, counts = map(np.concatenate, zip(*tallies, strict=True))
-        merged, place = np.unique(bins, return_inverse=True)
-        return merged, np.bincount(place, counts).astype(np.int64)
+            yield np.unique(bins[self.hashes[entry] == hashes[part][probe]], return_counts=True)
 
     def _align(self, characters: np.ndarray, bounds: np.ndarray, passage: np.ndarray, diagonal: np.ndarray) -> tuple:
         """The fewest edits that turn each passage into a stretch of its text near the band, and that stretch.
 
         An alignment strays at most a budget from its shared q-grams, so the band is widened by a stride each way.
-        A cell holds its edits times the width, plus the diagonal on which its alignment began.
+        A cell holds its edits times the width, plus the diagonal on which its alignment began. A candidate is
+        given up, with some number of edits above its budget, as soon as all its cells are above it.
         """
-        width, lengths = 4 * self._stride, self.lengths[passage]
-        origin = diagonal - self._stride
+        width, lengths, origin = 4 * self._stride, self.lengths[passage], diagonal - self._stride
+        firsts, too_costly = row_starts(self.lengths)[passage], (self.budgets[passage] + 1) * width
         places = origin[:, None] + np.arange(lengths.max() + width)
         inside = (places >= bounds[:, :1]) & (places < bounds[:, 1:])
         window = np.where(inside, characters.take(places, mode="clip"), _NO_CHARACTER)
-        wanted = self.characters.take(row_starts(self.lengths)[passage, None] + np.arange(lengths.max()), mode="clip")
-        insertions = np.arange(width) * width
-        row = np.tile(np.arange(width), (len(passage), 1))
-        last_rows = np.zeros_like(row)
+
+        insertions = np.arange(width, dtype=np.int32) * width
+        last_rows = np.zeros((len(passage), width), np.int32)
+        alive, row = np.arange(len(passage)), last_rows + np.arange(width, dtype=np.int32)
         for place in range(lengths.max()):
-            step = row + width * (window[:, place : place + width] != wanted[:, place, None])
+            wanted = self.characters[firsts[alive] + place, None]
+            step = row + np.int32(width) * (window[alive, place : place + width] != wanted)
             np.minimum(step[:, :-1], row[:, 1:] + width, out=step[:, :-1])
             row = np.minimum.accumulate(step - insertions, axis=1) + insertions
-            last_rows[lengths == place + 1] = row[lengths == place + 1]
+            ended = (lengths[alive] == place + 1) | (row.min(axis=1) >= too_costly[alive])
+            last_rows[alive[ended]] = row[ended]
+            alive, row = alive[~ended], row[~ended]
         edits, began = np.divmod(last_rows.min(axis=1), width)
         spans = np.stack([origin + began, origin + last_rows.argmin(axis=1) + lengths], axis=1)
         return edits, spans.clip(bounds[:, :1], bounds[:, 1:])
