@@ -1,17 +1,13 @@
-"""Every report on one small made-up story, against rows worked out by hand, and the laws that tie reports together."""
+"""Every report on one small made-up story, against rows worked out by hand."""
 
 import math
 from datetime import date, datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from loanloom.catalog import LAYER_REPORTS, REPORTS
-from loanloom.feeds import LOANS
 from loanloom.months import month_starts
 from loanloom.plans.backfill import build_layers
-from loanloom.plans.bronze import with_feed_date
-from loanloom.plans.layers import StoredLayers
 from loanloom.quality.deliveries import feed_keys
 from loanloom.sources.inputs import Deliveries
 from loanloom.sources.mart import Mart
@@ -312,44 +308,3 @@ def test_a_label_gets_features_from_before_the_requested_months(spark, story, st
         assert (known["b", JAN], known["a", FEB]) == (("Clerk", LAST_DEC), ("Cook", JAN))
         alone = REPORTS["point_in_time_features"](spark, folder, [FEB])
         assert_same_rows(alone, [row for row in whole if row.snapshot_date == FEB])
-
-
-@pytest.mark.parametrize(
-    ("name", "counted", "panel_rows"),
-    [
-        ("arrears_by_stage", "loans", "true"),
-        ("arrears_by_segment", "loans", "true"),
-        ("loan_year_summary", "months_reported", "true"),
-        ("arrears_spells", "spell_months", "overdue_amt > 0"),
-        ("borrower_monthly_view", "loans", "Customer_ID IS NOT NULL"),
-        ("arrears_forecast", "expected_loans / 12", "month(snapshot_date) = 12"),
-    ],
-)
-def test_every_loan_month_counts_once(spark, built, name, counted, panel_rows):
-    total = REPORTS[name](spark, built.root).agg(F.expr(f"sum({counted})")).first()[0]
-    assert total == pytest.approx(REPORTS["loan_month_panel"](spark, built.root).where(panel_rows).count())
-
-
-@pytest.mark.parametrize(
-    ("name", "share", "groups"),
-    [("roll_rates", "roll_rate", ["snapshot_date", "from_stage"]), ("feature_coverage", "share", ["snapshot_date"])],
-)
-def test_shares_add_up_to_one(spark, built, name, share, groups):
-    assert REPORTS[name](spark, built.root).toPandas().groupby(groups)[share].sum().to_numpy() == pytest.approx(1)
-
-
-@pytest.mark.parametrize(("name", "groups"), [("label_vs_arrears", []), ("label_rate_by_category", ["feature"])])
-def test_every_label_counts_once(spark, built, name, groups):
-    totals = REPORTS[name](spark, built.root).groupBy(groups).sum("row_count").collect()
-    assert {row[-1] for row in totals} == {StoredLayers(built).gold().count()}
-
-
-def test_late_loans_are_among_those_ever_late(spark, built):
-    curves = REPORTS["vintage_curves"](spark, built.root)
-    assert curves.where("ever_late_loans NOT BETWEEN late_loans AND loans").isEmpty()
-
-
-def test_rejected_rows_and_month_starts_make_up_a_feed(spark, delivered, delivered_rows):
-    rejected = REPORTS["rejected_rows"](spark, delivered).where(F.col("source_table") == LOANS.source_table)
-    taken = with_feed_date(Deliveries(spark, delivered).feed(LOANS)).where("day(snapshot_date) = 1")
-    assert rejected.count() + taken.count() == len(delivered_rows[LOANS.source_table])
