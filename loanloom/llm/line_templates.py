@@ -36,19 +36,25 @@ class TemplateTree:
         similarity: The least share of a line's leading words and fields that its template keeps.
         max_fields: Each further word is a field. A line with more of them is cut into this many even runs.
         min_documents: A template recurs once this many documents have it.
+        passage_words: A line with more words is a passage. It doesn't repeat by chance, so its template recurs from
+            two documents on. With None, no line is a passage.
     """
 
     depth: int = 2
     similarity: float = 0.6
     max_fields: int = 12
     min_documents: int = 5
+    passage_words: int | None = 50
 
     def __post_init__(self) -> None:
         if self.depth < 1 or self.max_fields < 1 or self.min_documents < 2 or not 0 < self.similarity <= 1:
             raise ValueError(f"Settings out of range: {self}")
 
     def parse(self, texts: pa.Array) -> dict[str, pa.Array]:
-        """Each text's lines that have a word: their number, the hash of their path, and those of their fields."""
+        """Each text's lines that have a word: their number, their path's and fields' hashes, and their quorum.
+
+        The quorum is the number of documents from which the line's template recurs. All lines of a leaf share it.
+        """
         lines, lines_per_text = split_lines(texts)
         words = Words.of(lines)
         worded = words.counts > 0
@@ -62,10 +68,12 @@ class TemplateTree:
         offsets = np.where(piece < 0, 0, self.depth - (-piece * further[line] // np.maximum(fields[line], 1)))
         placed = combine_hashes(_masked_hashes(words), positions(lengths))
         pieces = np.add.reduceat(placed, row_starts(lengths)[line] + offsets)
+        longest_plain_line = np.inf if self.passage_words is None else self.passage_words
         parsed = as_structs(
             number=positions(lines_per_text)[worded].astype(np.int32),
             leaf=combine_hashes(lengths, pieces[piece < 0]).view(np.int64),
             fields=as_lists(pieces[piece >= 0].astype(np.int32), fields),
+            quorum=np.where(lengths > longest_plain_line, 2, self.min_documents).astype(np.int32),
         )
         return {"lines": as_lists(parsed, row_sums(worded, lines_per_text))}
 
@@ -74,15 +82,15 @@ def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), k
     """Remove from `text` every line whose template recurs across documents, and count them in `n_lines_dropped`.
 
     With `keep_first`, a template's lines stay in the document with the smallest id, null first, so the content of
-    a much-copied document survives once.
+    a much-copied document survives once. A passage that fewer than `tree.min_documents` share is content rather
+    than boilerplate, and always stays there.
 
     Every row is returned, and other columns pass through; one named `n_lines_dropped` is replaced. Null and empty
     texts and blank lines stay as they are, and long texts and lines are parsed whole. A line made of values alone
     is compared as written. Rows with the same id, or none, and the same text are one document.
     """
-    lines = _recurring_lines(docs, tree)
-    if keep_first:
-        lines = lines.where("doc_key != example.doc_key")
+    stays_once = F.lit(keep_first) | (F.col("n_documents") < tree.min_documents)
+    lines = _recurring_lines(docs, tree).where(~(stays_once & F.expr("doc_key = example.doc_key")))
     found, name = with_findings(docs, lines.groupBy(*IDENTITY).agg(F.collect_set("number").alias("numbers")))
     numbers = F.col(name).numbers
     dropped = F.coalesce(F.array_size(numbers), F.lit(0)).cast("long")
@@ -119,47 +127,48 @@ def _masked_hashes(words: Words) -> np.ndarray:
 
 def _recurring_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     """The lines whose template recurs, each with the template's `n_documents` and its first line, `example`."""
-    parsed = per_text(tree.parse, "lines array<struct<number int, leaf long, fields array<int>>>")
+    parsed = per_text(tree.parse, "lines array<struct<number int, leaf long, fields array<int>, quorum int>>")
     lines = docs.select(*identity(), parsed.alias("parsed")).select(*IDENTITY, F.inline("parsed.lines"))
     lines = materialize(lines.withColumn("line", F.monotonically_increasing_id()))
 
     # A leaf or field that is too rare to recur can't be part of a template that does.
-    crowded = materialize(_with_support(lines, "leaf", tree.min_documents).drop("support"))
+    crowded = materialize(_with_support(lines, "leaf").drop("support"))
     templated = materialize(_templates(crowded, tree))
-    per_document = templated.groupBy("template", *IDENTITY).agg(
+    per_document = templated.groupBy("template", "quorum", *IDENTITY).agg(
         F.count("*").alias("count"), F.min("number").alias("number")
     )
-    templates = per_document.groupBy("template").agg(
+    templates = per_document.groupBy("template", "quorum").agg(
         F.sum("count").alias("count"),
         F.count("*").alias("n_documents"),
         F.min(F.struct(*IDENTITY, "number")).alias("example"),
     )
-    recurring = templates.where(F.col("n_documents") >= tree.min_documents)
+    recurring = templates.where("n_documents >= quorum").drop("quorum")
     return join_counted(templated, recurring, "template", spread_by="line").where("n_documents IS NOT NULL")
 
 
 def _templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     """Each line's `template` and the places of its `constants`. Place 0 stands for the leading words."""
-    fields = lines.select("line", "leaf", F.posexplode(F.array_prepend("fields", 0)).alias("place", "value"))
-    fields = fields.select("line", "place", F.xxhash64("leaf", "place", "value").alias("field"))
+    fields = lines.select("line", "leaf", "quorum", F.posexplode(F.array_prepend("fields", 0)).alias("place", "value"))
+    fields = fields.select("line", "place", "quorum", F.xxhash64("leaf", "place", "value").alias("field"))
     ranked = (
-        _with_support(fields, "field", tree.min_documents)
+        _with_support(fields, "field")
         .groupBy("line")
         .agg(F.sort_array(F.collect_list(F.struct("support", "place", "field")), asc=False).alias("ranked"))
     )
     kept_share = F.ceil(F.round(tree.similarity * (F.col("n_fields") + tree.depth), 9))
     least_support = F.get("ranked", F.greatest(kept_share - tree.depth, F.lit(0)).cast("int")).support
+    carried = "line", *IDENTITY, "number", "quorum"
     return (
-        lines.select("line", *IDENTITY, "number", F.size("fields").alias("n_fields"))
+        lines.select(*carried, F.size("fields").alias("n_fields"))
         .join(ranked, "line")
         .withColumn("least_support", least_support)
         .where("least_support IS NOT NULL")
         .withColumn("kept", F.expr("filter(ranked, field -> field.support >= least_support)"))
-        .selectExpr("line", *IDENTITY, "number", "n_fields", "kept.place AS constants", "xxhash64(kept) AS template")
+        .selectExpr(*carried, "n_fields", "kept.place AS constants", "xxhash64(kept) AS template")
     )
 
 
-def _with_support(rows: DataFrame, key: str, least: int) -> DataFrame:
-    """The rows whose `key` occurs `least` times or more, with that number as `support`."""
-    frequent = rows.groupBy(key).count().where(F.col("count") >= least).withColumn("support", F.col("count"))
+def _with_support(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose `key` occurs at least as often as its `quorum`, with that number as `support`."""
+    frequent = rows.groupBy(key, "quorum").count().where("count >= quorum").selectExpr(key, "count", "count AS support")
     return join_counted(rows, frequent, key, spread_by="line").where("support IS NOT NULL")

@@ -3,6 +3,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pytest
+
 from loanloom.llm.line_templates import TemplateTree, drop_recurring_lines, recurring_templates
 from tests.llm.support import documents, odd_documents, prose, with_clashing_columns, words_of
 from tests.support import assert_same_rows
@@ -31,9 +33,14 @@ def brute_force(rows: list[tuple], tree: TemplateTree) -> list[tuple]:
     for row, line in lines:
         holders[template(line)].add(row)
 
+    def recurs(line: str, doc_id: int) -> bool:
+        ids = [holder for holder, _ in holders[template(line)]]
+        is_shared_passage = len(words_of(line)) > tree.passage_words and len(ids) > 1
+        return len(ids) >= tree.min_documents or (is_shared_passage and doc_id != min(ids))
+
     def cleaned(doc_id: int, text: str | None) -> tuple:
         had = (text or "").split("\n")
-        kept = [line for line in had if not words_of(line) or len(holders[template(line)]) < tree.min_documents]
+        kept = [line for line in had if not words_of(line) or not recurs(line, doc_id)]
         return doc_id, text and "\n".join(kept), len(had) - len(kept)
 
     return [cleaned(*row) for row in rows]
@@ -63,8 +70,19 @@ def test_the_first_document_can_keep_its_lines(spark):
     assert_same_rows(drop_recurring_lines(documents(spark, rows), keep_first=True), expected)
 
 
-def test_matches_brute_force_with_a_hot_leaf_and_odd_rows(salted):
-    rng, tree = random.Random(2), TemplateTree(max_fields=5, min_documents=3)
+def test_a_passage_recurs_from_two_documents_on_and_stays_in_the_first(spark):
+    rng = random.Random(3)
+    passage, shorter, own = prose(rng, 51), prose(rng, 50), prose(rng, 80)
+    edited = f"{passage.rpartition(' ')[0]} changed"
+    rows = [(1, f"{passage}\n{shorter}"), (2, f"{shorter}\n{own}\n{own}\n{edited}")]
+    docs = documents(spark, rows)
+    assert_same_rows(drop_recurring_lines(docs), [(*rows[0], 0), (2, f"{shorter}\n{own}\n{own}", 1)])
+    assert_same_rows(drop_recurring_lines(docs, TemplateTree(passage_words=None)), [(*row, 0) for row in rows])
+
+
+@pytest.mark.parametrize("passage_words", [50, 8])
+def test_matches_brute_force_with_a_hot_leaf_and_odd_rows(salted, passage_words):
+    rng, tree = random.Random(2), TemplateTree(max_fields=5, min_documents=3, passage_words=passage_words)
 
     def line() -> str:
         few_words = " ".join(rng.choices(["a", "b", "c", "7", "x@y"], [8, 3, 1, 1, 1], k=rng.randint(0, 11)))
