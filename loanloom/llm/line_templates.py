@@ -78,20 +78,32 @@ class TemplateTree:
         return {"lines": as_lists(parsed, row_sums(worded, lines_per_text))}
 
 
-def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), keep_first: bool = False) -> DataFrame:
+def drop_recurring_lines(
+    docs: DataFrame, tree: TemplateTree = TemplateTree(), keep_first: bool = False, copy_share: float | None = None
+) -> DataFrame:
     """Remove from `text` every line whose template recurs across documents, and count them in `n_lines_dropped`.
 
     With `keep_first`, a template's lines stay in the document with the smallest id, null first, so the content of
     a much-copied document survives once. A passage that fewer than `tree.min_documents` share is content rather
     than boilerplate, and always stays there.
 
+    Give `copy_share` if near copies are to be removed next, since a copy without its passages could no longer be
+    linked. A document then keeps such passages if it is a copy of the one in which most of them stay, that is, if
+    the two have this share of each one's line paths in common.
+
     Every row is returned, and other columns pass through; one named `n_lines_dropped` is replaced. Null and empty
     texts and blank lines stay as they are, and long texts and lines are parsed whole. A line made of values alone
     is compared as written. Rows with the same id, or none, and the same text are one document.
     """
-    stays_once = F.lit(keep_first) | (F.col("n_documents") < tree.min_documents)
-    lines = _recurring_lines(docs, tree).where(~(stays_once & F.expr("doc_key = example.doc_key")))
-    found, name = with_findings(docs, lines.groupBy(*IDENTITY).agg(F.collect_set("number").alias("numbers")))
+    lines, is_content = _parsed_lines(docs, tree), F.col("n_documents") < tree.min_documents
+    stays = (F.lit(keep_first) | is_content) & F.expr("doc_key = example.doc_key")
+    source = F.when(is_content, F.col("example.doc_key")).alias("source")
+    repeats = _recurring_lines(lines, tree).where(~stays).select(*IDENTITY, "number", source)
+    if copy_share is None:
+        cuts = repeats.groupBy(*IDENTITY).agg(F.collect_set("number").alias("numbers"))
+    else:
+        cuts = _cuts_that_spare_copies(repeats, lines, copy_share)
+    found, name = with_findings(docs, cuts)
     numbers = F.col(name).numbers
     dropped = F.coalesce(F.array_size(numbers), F.lit(0)).cast("long")
     return without_lines(found, numbers).withColumn("n_lines_dropped", dropped).drop(name)
@@ -100,7 +112,7 @@ def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), k
 def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
     """What `drop_recurring_lines` removes: each `template`, written with wildcards, and its `n_documents`."""
     examples = (
-        _recurring_lines(docs, tree)
+        _recurring_lines(_parsed_lines(docs, tree), tree)
         .where("doc_key = example.doc_key AND number = example.number")
         .groupBy(*IDENTITY)
         .agg(F.collect_set(F.struct("number", "constants", "n_fields", "n_documents")).alias("lines"))
@@ -125,12 +137,19 @@ def _masked_hashes(words: Words) -> np.ndarray:
     return np.where(is_value & has_literal, np.uint64(0), hash_strings(words.vocabulary)[words.ids])
 
 
-def _recurring_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The lines whose template recurs, each with the template's `n_documents` and its first line, `example`."""
+def _parsed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
+    """A stored row per `line` that has a word, with the number of distinct paths in its document, `n_paths`."""
     parsed = per_text(tree.parse, "lines array<struct<number int, leaf long, fields array<int>, quorum int>>")
-    lines = docs.select(*identity(), parsed.alias("parsed")).select(*IDENTITY, F.inline("parsed.lines"))
-    lines = materialize(lines.withColumn("line", F.monotonically_increasing_id()))
+    return materialize(
+        docs.select(*identity(), parsed.alias("parsed"))
+        .withColumn("n_paths", F.size(F.array_distinct("parsed.lines.leaf")))
+        .select(*IDENTITY, "n_paths", F.inline("parsed.lines"))
+        .withColumn("line", F.monotonically_increasing_id())
+    )
 
+
+def _recurring_lines(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The lines whose template recurs, each with the template's `n_documents` and its first line, `example`."""
     # A leaf or field that is too rare to recur can't be part of a template that does.
     crowded = materialize(_with_support(lines, "leaf").drop("support"))
     templated = materialize(_templates(crowded, tree))
@@ -172,3 +191,26 @@ def _with_support(rows: DataFrame, key: str) -> DataFrame:
     """The rows whose `key` occurs at least as often as its `quorum`, with that number as `support`."""
     frequent = rows.groupBy(key, "quorum").count().where("count >= quorum").selectExpr(key, "count", "count AS support")
     return join_counted(rows, frequent, key, spread_by="line").where("support IS NOT NULL")
+
+
+def _cuts_that_spare_copies(repeats: DataFrame, lines: DataFrame, copy_share: float) -> DataFrame:
+    """Per document, the `numbers` of its `repeats`. Those that name a `source` are left out if it is a copy.
+
+    A document is compared with its commonest source only, so the work follows the lines and not pairs of them.
+    """
+    cuts = materialize(
+        repeats.groupBy(*IDENTITY).agg(
+            F.collect_set("number").alias("numbers"),
+            F.collect_set(F.when(F.isnull("source"), F.col("number"))).alias("boilerplate"),
+            F.mode("source", deterministic=True).alias("source"),
+        )
+    )
+    paths = lines.groupBy("doc_key", "leaf").agg(F.max("n_paths").alias("n_paths"))
+    overlaps = (
+        paths.join(cuts.select("doc_key", "source"), "doc_key")
+        .join(paths.selectExpr("doc_key AS source", "leaf", "n_paths AS source_paths"), ["source", "leaf"])
+        .groupBy("doc_key")
+        .agg(F.expr("count(*) / max(greatest(n_paths, source_paths)) AS overlap"))
+    )
+    numbers = F.when(F.col("overlap") >= copy_share, F.col("boilerplate")).otherwise(F.col("numbers"))
+    return cuts.join(overlaps, "doc_key", "left").select(*IDENTITY, numbers.alias("numbers"))

@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 
 from loanloom.llm.corpus import mix_to_targets, table, with_corpus_grades
 from loanloom.llm.decontamination import drop_contaminated
-from loanloom.llm.line_templates import TemplateTree, drop_recurring_lines
+from loanloom.llm.line_templates import drop_recurring_lines
 from loanloom.llm.simhash import SimHash, drop_near_duplicates
 from loanloom.llm.texts import WORD
 
+# Two documents with this share of their line paths in common are copies, and a matter for the near-duplicate stage.
+COPY_SHARE = 0.7
+
 
 def keep_well_graded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop what the classifier, fitted on the corpus's labels, takes for junk or toxic; nothing if there are none.
@@ -26,15 +29,14 @@ def keep_well_graded(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 def drop_template_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave recurring lines only in the first document that has them, and bring `n_chars` up to date.
 
-    A document that loses all its words goes. Rows that lose nothing, null and empty texts included, are unchanged,
-    and repeated rows fare alike.
+    Small groups of copies keep their passages, so that the next stage can still link them. A document that loses all
+    its words goes. Rows that lose nothing, null and empty texts included, are unchanged, and repeated rows fare alike.
     """
-    # Cutting the passages out of a copy would leave a remnant that the near-duplicate stage can't link any more.
-    tree = TemplateTree(passage_words=None)
 
     def shorten(texts: DataFrame) -> DataFrame:
         untouched = F.col("n_lines_dropped") == 0
-        kept = drop_recurring_lines(texts, tree, keep_first=True).where(untouched | F.col("text").rlike(WORD))
+        shortened = drop_recurring_lines(texts, keep_first=True, copy_share=COPY_SHARE)
+        kept = shortened.where(untouched | F.col("text").rlike(WORD))
         if "n_chars" not in docs.columns:
             return kept
         return kept.withColumn("n_chars", F.when(untouched, F.col("n_chars")).otherwise(F.length("text")))

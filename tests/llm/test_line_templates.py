@@ -80,6 +80,30 @@ def test_a_passage_recurs_from_two_documents_on_and_stays_in_the_first(spark):
     assert_same_rows(drop_recurring_lines(docs, TemplateTree(passage_words=None)), [(*row, 0) for row in rows])
 
 
+def test_copies_can_keep_their_passages_while_other_documents_lose_them(salted):
+    rng = random.Random(4)
+    passage, second, borrowed, footer = prose(rng, 60), prose(rng, 70), prose(rng, 55), prose(rng, 6)
+    short = [prose(rng, 10) for _ in range(16)]
+    original = [passage, second, *short[:7]]
+    lines_and_cuts = {
+        1: (original, []),
+        2: (original, []),
+        3: ([*original[:6], *short[7:10]], []),
+        4: ([*original[:5], *short[10:14]], [passage, second]),
+        5: ([borrowed, *short[14:]], []),
+        6: ([borrowed], [borrowed]),
+    }
+    rows, expected = odd_documents(), [(*row, 0) for row in odd_documents()]
+    for doc_id in (*lines_and_cuts, 3, 4):
+        lines, cuts = lines_and_cuts[doc_id]
+        rows.append((doc_id, "\n".join([*lines, footer])))
+        expected.append((doc_id, "\n".join(line for line in lines if line not in cuts), len(cuts) + 1))
+
+    extra = ["source", "n_paths", "overlap"]
+    cleaned = drop_recurring_lines(with_clashing_columns(documents(salted, rows), extra), copy_share=0.7)
+    assert_same_rows(cleaned, [(*row[:2], *extra, row[2]) for row in expected])
+
+
 @pytest.mark.parametrize("passage_words", [50, 8])
 def test_matches_brute_force_with_a_hot_leaf_and_odd_rows(salted, passage_words):
     rng, tree = random.Random(2), TemplateTree(max_fields=5, min_documents=3, passage_words=passage_words)
@@ -105,5 +129,12 @@ def test_a_document_of_very_many_lines_can_be_filtered_afterwards(spark):
     assert [row.n_lines_dropped for row in cleaned.where(cleaned.text.endswith(padding)).collect()] == [2]
 
 
+def test_copies_of_very_many_lines_are_compared_whole(spark):
+    rng = random.Random(5)
+    text = "\n".join([*(prose(rng, 2) for _ in range(60_000)), prose(rng, 60)])
+    cleaned = drop_recurring_lines(documents(spark, [(1, text), (2, text)]), copy_share=1)
+    assert [row.text == text for row in cleaned.collect()] == [True, True]
+
+
 def test_no_documents(spark):
     assert drop_recurring_lines(documents(spark, [])).collect() == []

@@ -14,7 +14,7 @@ FOOTER = "Copyright 2024 by {} and all rights are reserved"
 
 @pytest.fixture(scope="module")
 def corpus(spark, tmp_path_factory) -> tuple[str, dict[int, str]]:
-    """A corpus folder, and the texts that should come out of it. Documents from 100 on are faulty."""
+    """A corpus folder, and the texts that should come out of it. Documents from 100 on should not."""
     rng, folder = random.Random(1), tmp_path_factory.mktemp("corpus")
     vocabulary, item = prose(rng, 300).split(), prose(rng, 25)
 
@@ -27,6 +27,7 @@ def corpus(spark, tmp_path_factory) -> tuple[str, dict[int, str]]:
     texts |= {number: f"{body()} you blithering nincompoop" for number in range(130, 160)}
     texts |= {160: clean[20], 161: clean[21].upper(), 162: f"{body()} {item.title()}, {body()}"}
     texts |= dict.fromkeys(range(170, 180), clean[22])
+    texts |= {31: f"{clean[31]}\n{clean[30]}"}
     rows = [(number, text, "en", f"src{8 + number % 2}", len(text)) for number, text in texts.items()]
     labels = [(number, int(not 100 <= number < 130), int(number >= 130)) for number in range(160) if number % 4]
     documents(spark, rows, COLUMNS).write.parquet(f"{folder}/documents.parquet")
