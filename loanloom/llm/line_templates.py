@@ -138,14 +138,10 @@ def _masked_hashes(words: Words) -> np.ndarray:
 
 
 def _parsed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    """A stored row per `line` that has a word, with the number of distinct paths in its document, `n_paths`."""
+    """A stored row for every line that has a word, under a unique number, `line`."""
     parsed = per_text(tree.parse, "lines array<struct<number int, leaf long, fields array<int>, quorum int>>")
-    return materialize(
-        docs.select(*identity(), parsed.alias("parsed"))
-        .withColumn("n_paths", F.size(F.array_distinct("parsed.lines.leaf")))
-        .select(*IDENTITY, "n_paths", F.inline("parsed.lines"))
-        .withColumn("line", F.monotonically_increasing_id())
-    )
+    lines = docs.select(*identity(), parsed.alias("parsed")).select(*IDENTITY, F.inline("parsed.lines"))
+    return materialize(lines.withColumn("line", F.monotonically_increasing_id()))
 
 
 def _recurring_lines(lines: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -205,12 +201,19 @@ def _cuts_that_spare_copies(repeats: DataFrame, lines: DataFrame, copy_share: fl
             F.mode("source", deterministic=True).alias("source"),
         )
     )
-    paths = lines.groupBy("doc_key", "leaf").agg(F.max("n_paths").alias("n_paths"))
+    compared = cuts.where("source IS NOT NULL").select("doc_key", "source")
+    paths = lines.groupBy("doc_key").agg(F.collect_set("leaf").alias("paths"))
+    of_sources = paths.withColumnRenamed("doc_key", "source").join(compared.select("source").distinct(), "source")
+    # Paths meet row by row, since a long source's list would be repeated for every document that quotes it.
     overlaps = (
-        paths.join(cuts.select("doc_key", "source"), "doc_key")
-        .join(paths.selectExpr("doc_key AS source", "leaf", "n_paths AS source_paths"), ["source", "leaf"])
+        _one_row_per_path(paths.join(compared, "doc_key"), "n_paths")
+        .join(_one_row_per_path(of_sources, "source_paths"), ["source", "leaf"])
         .groupBy("doc_key")
         .agg(F.expr("count(*) / max(greatest(n_paths, source_paths)) AS overlap"))
     )
     numbers = F.when(F.col("overlap") >= copy_share, F.col("boilerplate")).otherwise(F.col("numbers"))
     return cuts.join(overlaps, "doc_key", "left").select(*IDENTITY, numbers.alias("numbers"))
+
+
+def _one_row_per_path(documents: DataFrame, count_name: str) -> DataFrame:
+    return documents.withColumn(count_name, F.size("paths")).withColumn("leaf", F.explode("paths")).drop("paths")
