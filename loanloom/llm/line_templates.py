@@ -5,6 +5,9 @@ Tree" (2017). Words that look like values are masked, and a line's path is its w
 words. The paper merges the lines of a leaf one by one, in order of arrival. Here the leaf votes instead: a line
 keeps the fields that are commonest at their position in its leaf, and the others become wildcards. That takes
 only counts, so the result doesn't depend on order or partitioning and no leaf has to fit in a task.
+
+Two lines can't outvote the chance agreements of a crowded leaf. So a long line, which recurs from two documents on,
+is compared word by word instead, and shares the template of the earliest line of its leaf that is similar enough.
 """
 
 from dataclasses import dataclass
@@ -15,9 +18,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.llm.arrays import as_lists, as_structs, combine_hashes, positions, row_starts, row_sums
+from loanloom.llm.arrays import as_lists, as_structs, combine_hashes, positions, row_sums
 from loanloom.llm.documents import IDENTITY, identity, join_counted, with_findings, without_lines
+from loanloom.llm.similar_lines import earliest_similar
 from loanloom.llm.texts import WORD, Words, hash_strings, per_text, split_lines
+from loanloom.operators.components import smallest_connected
 from loanloom.operators.reshape import evaluated_once
 from loanloom.runtime import materialize
 
@@ -32,9 +37,8 @@ class TemplateTree:
     """How lines are parsed.
 
     Attributes:
-        depth: The number of leading words on a line's path.
-        similarity: The least share of a line's leading words and fields that its template keeps.
-        max_fields: Each further word is a field. A line with more of them is cut into this many even runs.
+        depth: The number of leading words on a line's path. Each further word is a field.
+        similarity: The least share of a line's words that its template keeps, or that two passages have in common.
         min_documents: A template recurs once this many documents have it.
         passage_words: A line with more words is a passage. It doesn't repeat by chance, so its template recurs from
             two documents on. With None, no line is a passage.
@@ -42,16 +46,15 @@ class TemplateTree:
 
     depth: int = 2
     similarity: float = 0.6
-    max_fields: int = 12
     min_documents: int = 5
     passage_words: int | None = 50
 
     def __post_init__(self) -> None:
-        if self.depth < 1 or self.max_fields < 1 or self.min_documents < 2 or not 0 < self.similarity <= 1:
+        if self.depth < 1 or self.min_documents < 2 or not 0 < self.similarity <= 1:
             raise ValueError(f"Settings out of range: {self}")
 
     def parse(self, texts: pa.Array) -> dict[str, pa.Array]:
-        """Each text's lines that have a word: their number, their path's and fields' hashes, and their quorum.
+        """Each text's lines that have a word: their number, the hashes of path, fields and both, and their quorum.
 
         The quorum is the number of documents from which the line's template recurs. All lines of a leaf share it.
         """
@@ -59,20 +62,16 @@ class TemplateTree:
         words = Words.of(lines)
         worded = words.counts > 0
         lengths = words.counts[worded]
-        further = np.maximum(lengths - self.depth, 0)
-        fields = np.minimum(further, self.max_fields)
-
-        # A line is cut into its leading words, numbered -1 here, and its fields.
-        piece = positions(fields + 1) - 1
-        line = np.repeat(np.arange(len(lengths)), fields + 1)
-        offsets = np.where(piece < 0, 0, self.depth - (-piece * further[line] // np.maximum(fields[line], 1)))
-        placed = combine_hashes(_masked_hashes(words), positions(lengths))
-        pieces = np.add.reduceat(placed, row_starts(lengths)[line] + offsets)
+        hashes, place = _masked_hashes(words), positions(lengths)
+        placed, is_field = combine_hashes(hashes, place), place >= self.depth
+        leading = np.minimum(lengths, self.depth)
         longest_plain_line = np.inf if self.passage_words is None else self.passage_words
         parsed = as_structs(
             number=positions(lines_per_text)[worded].astype(np.int32),
-            leaf=combine_hashes(lengths, pieces[piece < 0]).view(np.int64),
-            fields=as_lists(pieces[piece >= 0].astype(np.int32), fields),
+            leaf=combine_hashes(lengths, row_sums(placed[~is_field], leading, np.uint64)).view(np.int64),
+            fields=as_lists(hashes[is_field].astype(np.int32), lengths - leading),
+            wording=row_sums(placed, lengths, np.uint64).view(np.int64),
+            n_words=lengths.astype(np.int32),
             quorum=np.where(lengths > longest_plain_line, 2, self.min_documents).astype(np.int32),
         )
         return {"lines": as_lists(parsed, row_sums(worded, lines_per_text))}
@@ -111,11 +110,23 @@ def drop_recurring_lines(
 
 def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
     """What `drop_recurring_lines` removes: each `template`, written with wildcards, and its `n_documents`."""
+    parsed = _parsed_lines(docs, tree)
+    recurring = _recurring_lines(parsed, tree)
+    unanimous = (
+        recurring.where("constants IS NULL")
+        .join(parsed.select("line", "fields"), "line")
+        .select("template", F.posexplode(F.array_prepend("fields", 0)).alias("place", "value"))
+        .groupBy("template", "place")
+        .agg(F.expr("min(value) = max(value) AS agreed"))
+        .groupBy("template")
+        .agg(F.collect_list(F.when(F.col("agreed"), F.col("place"))).alias("unanimous"))
+    )
     examples = (
-        _recurring_lines(_parsed_lines(docs, tree), tree)
-        .where("doc_key = example.doc_key AND number = example.number")
+        recurring.where("doc_key = example.doc_key AND number = example.number")
+        .join(unanimous, "template", "left")
+        .withColumn("constants", F.coalesce("constants", "unanimous"))
         .groupBy(*IDENTITY)
-        .agg(F.collect_set(F.struct("number", "constants", "n_fields", "n_documents")).alias("lines"))
+        .agg(F.collect_set(F.struct("number", "constants", "n_documents")).alias("lines"))
     )
     found, name = with_findings(docs, examples)
     lines = found.select(F.split("text", "\n").alias("all_lines"), F.col(name).lines.alias("chosen"))
@@ -124,8 +135,7 @@ def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
     lines = lines.withColumn("verbatim", evaluated_once(F.forall("words", lambda word: word.rlike(VALUE_MARKS))))
 
     def shown(word: Column, place: Column) -> Column:
-        field = F.floor((place - tree.depth) * F.col("n_fields") / (F.size("words") - tree.depth)) + 1
-        constant = F.array_contains("constants", F.when(place < tree.depth, 0).otherwise(field))
+        constant = F.array_contains("constants", F.greatest(place - tree.depth + 1, F.lit(0)))
         return F.when(constant & (F.col("verbatim") | ~word.rlike(VALUE_MARKS)), word).otherwise(WILDCARD)
 
     return lines.select(F.array_join(F.transform("words", shown), " ").alias("template"), "n_documents").distinct()
@@ -139,16 +149,21 @@ def _masked_hashes(words: Words) -> np.ndarray:
 
 def _parsed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     """A stored row for every line that has a word, under a unique number, `line`."""
-    parsed = per_text(tree.parse, "lines array<struct<number int, leaf long, fields array<int>, quorum int>>")
+    line = "number int, leaf long, fields array<int>, wording long, n_words int, quorum int"
+    parsed = per_text(tree.parse, f"lines array<struct<{line}>>")
     lines = docs.select(*identity(), parsed.alias("parsed")).select(*IDENTITY, F.inline("parsed.lines"))
     return materialize(lines.withColumn("line", F.monotonically_increasing_id()))
 
 
 def _recurring_lines(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     """The lines whose template recurs, each with the template's `n_documents` and its first line, `example`."""
+    kept_words = F.ceil(F.round(tree.similarity * F.col("n_words"), 9))
+    lines = lines.withColumn("needed", F.greatest(kept_words - tree.depth, F.lit(0)).cast("int"))
+    is_passage = F.lit(False) if tree.passage_words is None else F.col("n_words") > tree.passage_words
     # A leaf or field that is too rare to recur can't be part of a template that does.
-    crowded = materialize(_with_support(lines, "leaf").drop("support"))
-    templated = materialize(_templates(crowded, tree))
+    crowded = materialize(_with_support(lines.where(~is_passage).drop("wording"), "leaf").drop("support"))
+    voted, matched = _templates(crowded), _passage_templates(lines.where(is_passage))
+    templated = materialize(voted.unionByName(matched, allowMissingColumns=True))
     per_document = templated.groupBy("template", "quorum", *IDENTITY).agg(
         F.count("*").alias("count"), F.min("number").alias("number")
     )
@@ -161,7 +176,16 @@ def _recurring_lines(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     return join_counted(templated, recurring, "template", spread_by="line").where("n_documents IS NOT NULL")
 
 
-def _templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+def _passage_templates(lines: DataFrame) -> DataFrame:
+    """Each line's `template`, which it shares with the earliest similar line."""
+    roots = smallest_connected(earliest_similar(lines)).withColumnRenamed("node", "wording")
+    edited = lines.groupBy("wording").count().join(roots, "wording")
+    return join_counted(lines, edited, "wording", spread_by="line").selectExpr(
+        "line", *IDENTITY, "number", "quorum", "coalesce(root, wording) AS template"
+    )
+
+
+def _templates(lines: DataFrame) -> DataFrame:
     """Each line's `template` and the places of its `constants`. Place 0 stands for the leading words."""
     fields = lines.select("line", "leaf", "quorum", F.posexplode(F.array_prepend("fields", 0)).alias("place", "value"))
     fields = fields.select("line", "place", "quorum", F.xxhash64("leaf", "place", "value").alias("field"))
@@ -170,16 +194,15 @@ def _templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
         .groupBy("line")
         .agg(F.sort_array(F.collect_list(F.struct("support", "place", "field")), asc=False).alias("ranked"))
     )
-    kept_share = F.ceil(F.round(tree.similarity * (F.col("n_fields") + tree.depth), 9))
-    least_support = F.get("ranked", F.greatest(kept_share - tree.depth, F.lit(0)).cast("int")).support
+    least_support = F.get("ranked", F.col("needed")).support
     carried = "line", *IDENTITY, "number", "quorum"
     return (
-        lines.select(*carried, F.size("fields").alias("n_fields"))
+        lines.select(*carried, "needed")
         .join(ranked, "line")
         .withColumn("least_support", least_support)
         .where("least_support IS NOT NULL")
         .withColumn("kept", F.expr("filter(ranked, field -> field.support >= least_support)"))
-        .selectExpr(*carried, "n_fields", "kept.place AS constants", "xxhash64(kept) AS template")
+        .selectExpr(*carried, "kept.place AS constants", "xxhash64(kept) AS template")
     )
 
 

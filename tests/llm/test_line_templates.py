@@ -2,7 +2,9 @@ import math
 import random
 import re
 from collections import Counter, defaultdict
+from collections.abc import Container
 
+import pyarrow as pa
 import pytest
 
 from loanloom.llm.line_templates import TemplateTree, drop_recurring_lines, recurring_templates
@@ -15,17 +17,22 @@ def brute_force(rows: list[tuple], tree: TemplateTree) -> list[tuple]:
         words = words_of(line)
         masked = ["" if re.search("[0-9@]|://", word) else word for word in words]
         words = masked if any(masked) else words
-        further, runs = words[tree.depth :], defaultdict(tuple)
-        for place, word in enumerate(further):
-            runs[1 + place * min(len(further), tree.max_fields) // len(further)] += (word,)
-        return [(len(words), *words[: tree.depth], *run) for run in [(0, ()), *runs.items()]]
+        return [(len(words), *words[: tree.depth], *field) for field in enumerate(["", *words[tree.depth :]])]
 
     lines = [(row, line) for row in rows for line in (row[1] or "").split("\n") if words_of(line)]
     support = Counter(field for _, line in lines for field in fields_of(line))
 
+    def order(row: tuple, line: str) -> tuple:
+        return row[0] is not None, row[0], tree.parse(pa.array([line]))["lines"][0][0]["wording"].as_py()
+
+    in_order = [(line, set(fields_of(line))) for _, line in sorted(lines, key=lambda each: order(*each))]
+
     def template(line: str) -> tuple:
-        fields = fields_of(line)
-        needed = max(math.ceil(round(tree.similarity * (len(fields) - 1 + tree.depth), 9)) - tree.depth, 0)
+        fields, length = fields_of(line), len(words_of(line))
+        needed = max(math.ceil(round(tree.similarity * length, 9)) - tree.depth, 0)
+        if length > tree.passage_words:
+            parent = next(other for other, its in in_order if len(its.intersection(fields)) > needed)
+            return tuple(fields) if parent == line else template(parent)
         least = sorted((support[field] for field in fields), reverse=True)[needed]
         return tuple(field for field in fields if support[field] >= least)
 
@@ -57,6 +64,10 @@ def boilerplate_corpus() -> tuple[list[tuple], list[str]]:
     return list(enumerate(texts)), [f"{body}\n\n{number} 7 {number}" for number, body in enumerate(bodies)]
 
 
+def reworded(rng: random.Random, line: str, places: Container[int]) -> str:
+    return " ".join(prose(rng, 1) if place in places else word for place, word in enumerate(line.split()))
+
+
 def test_templates_generalise_names_and_numbers(spark):
     rows, _ = boilerplate_corpus()
     passage = rows[0][1].split("\n")[3]
@@ -80,6 +91,25 @@ def test_a_passage_recurs_from_two_documents_on_and_stays_in_the_first(spark):
     assert_same_rows(drop_recurring_lines(docs, TemplateTree(passage_words=None)), [(*row, 0) for row in rows])
 
 
+def test_scattered_variable_words_void_only_themselves(spark):
+    rng = random.Random(6)
+    lines, places = [prose(rng, 38), prose(rng, 60)], range(3, 60, 5)
+    rows = [(number, "\n".join(reworded(rng, line, places) for line in lines)) for number in range(5)]
+    shown = [" ".join("<*>" if at in places else word for at, word in enumerate(line.split())) for line in lines]
+    assert_same_rows(recurring_templates(documents(spark, rows)), [(template, 5) for template in shown])
+
+
+@pytest.mark.parametrize("page_lines", [7, 1000])
+def test_passages_of_a_crowded_leaf_match_down_to_the_stated_similarity(spark, monkeypatch, page_lines):
+    monkeypatch.setattr("loanloom.llm.similar_lines.PAGE_LINES", page_lines)
+    rng = random.Random(7)
+    passage, places = prose(rng, 60), range(2, 60)
+    kept = [passage, *(reworded(rng, passage, rng.sample(places, changes)) for changes in [25, *[50] * 25])]
+    cut = [reworded(rng, passage, rng.sample(places, changes)) for changes in (1, 6, 24)]
+    expected = [(at, text, 0) if text in kept else (at, "", 1) for at, text in enumerate(kept + cut)]
+    assert_same_rows(drop_recurring_lines(documents(spark, list(enumerate(kept + cut)))), expected)
+
+
 def test_copies_can_keep_their_passages_while_other_documents_lose_them(salted):
     rng = random.Random(4)
     passage, second, borrowed, footer = prose(rng, 60), prose(rng, 70), prose(rng, 55), prose(rng, 6)
@@ -106,7 +136,7 @@ def test_copies_can_keep_their_passages_while_other_documents_lose_them(salted):
 
 @pytest.mark.parametrize("passage_words", [50, 8])
 def test_matches_brute_force_with_a_hot_leaf_and_odd_rows(salted, passage_words):
-    rng, tree = random.Random(2), TemplateTree(max_fields=5, min_documents=3, passage_words=passage_words)
+    rng, tree = random.Random(2), TemplateTree(min_documents=3, passage_words=passage_words)
 
     def line() -> str:
         few_words = " ".join(rng.choices(["a", "b", "c", "7", "x@y"], [8, 3, 1, 1, 1], k=rng.randint(0, 11)))
