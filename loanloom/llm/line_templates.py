@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 
 from loanloom.llm.arrays import as_lists, as_structs, combine_hashes, positions, row_sums
 from loanloom.llm.documents import IDENTITY, identity, join_counted, with_findings, without_lines
+from loanloom.llm.simhash import SimHash
 from loanloom.llm.similar_lines import earliest_similar
 from loanloom.llm.texts import WORD, Words, hash_strings, per_text, split_lines
 from loanloom.operators.components import smallest_connected
 from loanloom.operators.reshape import evaluated_once
-from loanloom.runtime import materialize
+from loanloom.runtime import LatestCopy, materialize
 
 WILDCARD = "<*>"
 
@@ -78,7 +79,7 @@ class TemplateTree:
 
 
 def drop_recurring_lines(
-    docs: DataFrame, tree: TemplateTree = TemplateTree(), keep_first: bool = False, copy_share: float | None = None
+    docs: DataFrame, tree: TemplateTree = TemplateTree(), keep_first: bool = False, copies: SimHash | None = None
 ) -> DataFrame:
     """Remove from `text` every line whose template recurs across documents, and count them in `n_lines_dropped`.
 
@@ -86,22 +87,26 @@ def drop_recurring_lines(
     a much-copied document survives once. A passage that fewer than `tree.min_documents` share is content rather
     than boilerplate, and always stays there.
 
-    Give `copy_share` if near copies are to be removed next, since a copy without its passages could no longer be
-    linked. A document then keeps such passages if it is a copy of the one in which most of them stay, that is, if
-    the two have this share of each one's line paths in common.
+    If near copies are to be removed next, give that step's settings as `copies`, since a copy without its passages
+    could no longer be linked. A document then keeps the lines that stay in the source of one of its passages, but
+    only if that links it to this source after all other cuts in both.
 
     Every row is returned, and other columns pass through; one named `n_lines_dropped` is replaced. Null and empty
     texts and blank lines stay as they are, and long texts and lines are parsed whole. A line made of values alone
     is compared as written. Rows with the same id, or none, and the same text are one document.
     """
     lines, is_content = _parsed_lines(docs, tree), F.col("n_documents") < tree.min_documents
-    stays = (F.lit(keep_first) | is_content) & F.expr("doc_key = example.doc_key")
-    source = F.when(is_content, F.col("example.doc_key")).alias("source")
-    repeats = _recurring_lines(lines, tree).where(~stays).select(*IDENTITY, "number", source)
-    if copy_share is None:
+    stays_once = F.lit(keep_first) | is_content
+    source = F.when(stays_once & F.expr("example.doc_id < doc_id"), F.col("example.doc_key"))
+    repeats = (
+        _recurring_lines(lines, tree)
+        .where(~stays_once | F.expr("doc_key != example.doc_key"))
+        .select(*IDENTITY, "number", source.alias("source"), is_content.alias("is_content"))
+    )
+    if copies is None:
         cuts = repeats.groupBy(*IDENTITY).agg(F.collect_set("number").alias("numbers"))
     else:
-        cuts = _cuts_that_spare_copies(repeats, lines, copy_share)
+        cuts = _cuts_that_spare_copies(docs, repeats, copies)
     found, name = with_findings(docs, cuts)
     numbers = F.col(name).numbers
     dropped = F.coalesce(F.array_size(numbers), F.lit(0)).cast("long")
@@ -212,31 +217,58 @@ def _with_support(rows: DataFrame, key: str) -> DataFrame:
     return join_counted(rows, frequent, key, spread_by="line").where("support IS NOT NULL")
 
 
-def _cuts_that_spare_copies(repeats: DataFrame, lines: DataFrame, copy_share: float) -> DataFrame:
-    """Per document, the `numbers` of its `repeats`. Those that name a `source` are left out if it is a copy.
-
-    A document is compared with its commonest source only, so the work follows the lines and not pairs of them.
-    """
-    cuts = materialize(
-        repeats.groupBy(*IDENTITY).agg(
-            F.collect_set("number").alias("numbers"),
-            F.collect_set(F.when(F.isnull("source"), F.col("number"))).alias("boilerplate"),
-            F.mode("source", deterministic=True).alias("source"),
-        )
+def _cuts_that_spare_copies(docs: DataFrame, repeats: DataFrame, simhash: SimHash) -> DataFrame:
+    """Per document, the `numbers` of its `repeats`, without those of a `source` to which they would link it."""
+    per_source = repeats.groupBy(*IDENTITY, "source").agg(
+        F.collect_set("number").alias("numbers"), F.expr("source IS NOT NULL AND bool_or(is_content) AS compared")
+    )
+    per_source = materialize(per_source)
+    spared = _linked_sources(_trial_fingerprints(docs, per_source, simhash), simhash.max_distance)
+    cut = per_source.join(spared, ["doc_key", "source"], "anti")
+    return cut.groupBy(*IDENTITY).agg(F.flatten(F.collect_list("numbers")).alias("numbers"))
+
+
+def _trial_fingerprints(docs: DataFrame, per_source: DataFrame, simhash: SimHash) -> DataFrame:
+    """Each compared document's `fingerprint` if it keeps the lines of one `source`, or of none where that is null."""
+    compared = per_source.where("compared").selectExpr("explode(array(doc_key, source)) AS doc_key")
+    texts = docs.select("doc_id", "text")
+    found, name = with_findings(texts, texts.select(*identity()).join(compared, "doc_key", "semi").distinct())
+    cuts = per_source.groupBy("doc_key").agg(
+        F.flatten(F.collect_list("numbers")).alias("numbers"),
+        F.collect_list(F.when(F.col("compared"), F.struct("source", "numbers"))).alias("trials"),
     )
-    compared = cuts.where("source IS NOT NULL").select("doc_key", "source")
-    paths = lines.groupBy("doc_key").agg(F.collect_set("leaf").alias("paths"))
-    of_sources = paths.withColumnRenamed("doc_key", "source").join(compared.select("source").distinct(), "source")
-    # Paths meet row by row, since a long source's list would be repeated for every document that quotes it.
-    overlaps = (
-        _one_row_per_path(paths.join(compared, "doc_key"), "n_paths")
-        .join(_one_row_per_path(of_sources, "source_paths"), ["source", "leaf"])
-        .groupBy("doc_key")
-        .agg(F.expr("count(*) / max(greatest(n_paths, source_paths)) AS overlap"))
+    trials = (
+        found.where(F.col(name).isNotNull())
+        .select(F.col(name).doc_key.alias("doc_key"), "text")
+        .join(cuts.hint("shuffle_hash"), "doc_key", "left")
+        .withColumn("trial", F.explode_outer(F.array_append("trials", F.lit(None))))
     )
-    numbers = F.when(F.col("overlap") >= copy_share, F.col("boilerplate")).otherwise(F.col("numbers"))
-    return cuts.join(overlaps, "doc_key", "left").select(*IDENTITY, numbers.alias("numbers"))
+    shortened = without_lines(trials, F.coalesce(F.array_except("numbers", "trial.numbers"), "numbers"))
+    # Spark can't pass a lambda's result straight to a nondeterministic Python function, so a generator parts them.
+    shortened = shortened.withColumn("text", evaluated_once(F.col("text")))
+    fingerprint = per_text(simhash.fingerprints, "fingerprint long").fingerprint
+    return materialize(shortened.select("doc_key", "trial.source", fingerprint.alias("fingerprint")).distinct())
 
 
-def _one_row_per_path(documents: DataFrame, count_name: str) -> DataFrame:
-    return documents.withColumn(count_name, F.size("paths")).withColumn("leaf", F.explode("paths")).drop("paths")
+def _linked_sources(trials: DataFrame, max_distance: int) -> DataFrame:
+    """Per `doc_key`, a `source` whose final fingerprint is within `max_distance` bits of that trial's, or null.
+
+    Sparing a source changes its fingerprint, so verdicts are renewed until none changes. Sources have smaller ids,
+    which is why that ends.
+    """
+    fully_cut = trials.where("source IS NULL")
+    verdicts, stored = fully_cut, LatestCopy(trials.sparkSession)
+    while True:
+        links = (
+            trials.join(verdicts.selectExpr("doc_key AS source", "fingerprint AS final"), "source")
+            .where(F.expr("bit_count(fingerprint ^ final)") <= max_distance)
+            .groupBy("doc_key")
+            .agg(F.min(F.struct("source", "fingerprint")).alias("link"))
+        )
+        verdicts = stored.replace(
+            fully_cut.join(verdicts.selectExpr("doc_key", "fingerprint AS earlier"), "doc_key")
+            .join(links, "doc_key", "left")
+            .selectExpr("doc_key", "link.source", "coalesce(link.fingerprint, fingerprint) AS fingerprint", "earlier")
+        )
+        if verdicts.where("fingerprint != earlier").isEmpty():
+            return verdicts.select("doc_key", "source")

@@ -14,8 +14,8 @@ from loanloom.llm.line_templates import drop_recurring_lines
 from loanloom.llm.simhash import SimHash, drop_near_duplicates
 from loanloom.llm.texts import WORD
 
-# Two documents with this share of their line paths in common are copies, and a matter for the near-duplicate stage.
-COPY_SHARE = 0.7
+# Line deduplication spares only what the near-duplicate stage will remove, so both use these settings.
+NEAR_COPIES = SimHash(shingle_words=4, max_distance=4)
 
 
 def keep_well_graded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -29,13 +29,13 @@ def keep_well_graded(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 def drop_template_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave recurring lines only in the first document that has them, and bring `n_chars` up to date.
 
-    Small groups of copies keep their passages, so that the next stage can still link them. A document that loses all
+    A near copy keeps its source's passages only if the next stage will then link the two. A document that loses all
     its words goes. Rows that lose nothing, null and empty texts included, are unchanged, and repeated rows fare alike.
     """
 
     def shorten(texts: DataFrame) -> DataFrame:
         untouched = F.col("n_lines_dropped") == 0
-        shortened = drop_recurring_lines(texts, keep_first=True, copy_share=COPY_SHARE)
+        shortened = drop_recurring_lines(texts, keep_first=True, copies=NEAR_COPIES)
         kept = shortened.where(untouched | F.col("text").rlike(WORD))
         if "n_chars" not in docs.columns:
             return kept
@@ -46,7 +46,7 @@ def drop_template_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the smallest id of each group of near copies, once. All texts without a word are one group."""
-    return drop_near_duplicates(docs, SimHash(shingle_words=4, max_distance=4))
+    return drop_near_duplicates(docs, NEAR_COPIES)
 
 
 def drop_benchmark_quotes(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

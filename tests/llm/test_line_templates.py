@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from loanloom.llm.line_templates import TemplateTree, drop_recurring_lines, recurring_templates
+from loanloom.llm.simhash import SimHash
 from tests.llm.support import documents, odd_documents, prose, with_clashing_columns, words_of
 from tests.support import assert_same_rows
 
@@ -118,7 +119,7 @@ def test_copies_can_keep_their_passages_while_other_documents_lose_them(salted):
     lines_and_cuts = {
         1: (original, []),
         2: (original, []),
-        3: ([*original[:6], *short[7:10]], []),
+        3: ([*original[:6], *short[7:10]], [passage, second]),
         4: ([*original[:5], *short[10:14]], [passage, second]),
         5: ([borrowed, *short[14:]], []),
         6: ([borrowed], [borrowed]),
@@ -129,11 +130,19 @@ def test_copies_can_keep_their_passages_while_other_documents_lose_them(salted):
         rows.append((doc_id, "\n".join([*lines, footer])))
         expected.append((doc_id, "\n".join(line for line in lines if line not in cuts), len(cuts) + 1))
 
-    extra = ["source", "n_paths", "overlap"]
-    cleaned = drop_recurring_lines(with_clashing_columns(documents(salted, rows), extra), copy_share=0.7)
+    extra = ["source", "numbers", "trial", "fingerprint"]
+    cleaned = drop_recurring_lines(with_clashing_columns(documents(salted, rows), extra), copies=SimHash())
     assert_same_rows(cleaned, [(*row[:2], *extra, row[2]) for row in expected])
 
 
+def test_a_near_copy_is_judged_against_each_source_after_the_cuts(spark):
+    rng = random.Random(8)
+    borrowed, own, ending = f"{prose(rng, 60)}\n{prose(rng, 70)}", prose(rng, 80), prose(rng, 5)
+    rows = [(1, borrowed), (2, f"{borrowed}\n{own}\n{ending}"), (3, f"{borrowed}\n{own}\n{ending.upper()}")]
+    expected = [(1, borrowed, 0), (2, f"{own}\n{ending}", 2), (3, f"{own}\n{ending.upper()}", 2)]
+    assert_same_rows(drop_recurring_lines(documents(spark, rows), copies=SimHash()), expected)
+
+
 @pytest.mark.parametrize("passage_words", [50, 8])
 def test_matches_brute_force_with_a_hot_leaf_and_odd_rows(salted, passage_words):
     rng, tree = random.Random(2), TemplateTree(min_documents=3, passage_words=passage_words)
@@ -162,7 +171,7 @@ def test_a_document_of_very_many_lines_can_be_filtered_afterwards(spark):
 def test_copies_of_very_many_lines_are_compared_whole(spark):
     rng = random.Random(5)
     text = "\n".join([*(prose(rng, 2) for _ in range(60_000)), prose(rng, 60)])
-    cleaned = drop_recurring_lines(documents(spark, [(1, text), (2, text)]), copy_share=1)
+    cleaned = drop_recurring_lines(documents(spark, [(1, text), (2, text)]), copies=SimHash())
     assert [row.text == text for row in cleaned.collect()] == [True, True]
 
 
