@@ -89,7 +89,7 @@ def drop_recurring_lines(
 
     If near copies are to be removed next, give that step's settings as `copies`, since a copy without its passages
     could no longer be linked. A document then keeps the lines that stay in the source of one of its passages, but
-    only if that links it to this source after all other cuts in both.
+    only if that links it to this source after all other cuts in both. Equal texts all get the cuts of the first.
 
     Every row is returned, and other columns pass through; one named `n_lines_dropped` is replaced. Null and empty
     texts and blank lines stay as they are, and long texts and lines are parsed whole. A line made of values alone
@@ -106,7 +106,7 @@ def drop_recurring_lines(
     if copies is None:
         cuts = repeats.groupBy(*IDENTITY).agg(F.collect_set("number").alias("numbers"))
     else:
-        cuts = _cuts_that_spare_copies(docs, repeats, copies)
+        cuts = _cuts_per_distinct_text(docs, repeats, copies)
     found, name = with_findings(docs, cuts)
     numbers = F.col(name).numbers
     dropped = F.coalesce(F.array_size(numbers), F.lit(0)).cast("long")
@@ -217,6 +217,17 @@ def _with_support(rows: DataFrame, key: str) -> DataFrame:
     return join_counted(rows, frequent, key, spread_by="line").where("support IS NOT NULL")
 
 
+def _cuts_per_distinct_text(docs: DataFrame, repeats: DataFrame, simhash: SimHash) -> DataFrame:
+    """Per document, the `numbers` that the first one with its text loses, so that exact copies stay identical."""
+    members = materialize(docs.select(*identity(), F.xxhash64("text").alias("text_key")).distinct())
+    firsts = members.groupBy("text_key").agg(F.count("*").alias("count"), F.min(F.struct(*IDENTITY)).alias("first"))
+    firsts = materialize(firsts.select("text_key", "count", "first.doc_key"))
+    cuts = _cuts_that_spare_copies(docs, repeats.join(firsts, "doc_key", "semi"), simhash)
+    of_texts = cuts.join(firsts, "doc_key").select("text_key", "count", "numbers")
+    dealt = join_counted(members, of_texts, "text_key", spread_by="doc_key")
+    return dealt.where("numbers IS NOT NULL").select(*IDENTITY, "numbers")
+
+
 def _cuts_that_spare_copies(docs: DataFrame, repeats: DataFrame, simhash: SimHash) -> DataFrame:
     """Per document, the `numbers` of its `repeats`, without those of a `source` to which they would link it."""
     per_source = repeats.groupBy(*IDENTITY, "source").agg(

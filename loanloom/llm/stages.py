@@ -29,8 +29,9 @@ def keep_well_graded(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 def drop_template_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave recurring lines only in the first document that has them, and bring `n_chars` up to date.
 
-    A near copy keeps its source's passages only if the next stage will then link the two. A document that loses all
-    its words goes. Rows that lose nothing, null and empty texts included, are unchanged, and repeated rows fare alike.
+    Exact copies stay identical, and a near copy keeps its source's passages only if the next stage will then link
+    the two. A document that loses all its words goes. Rows that lose nothing, null and empty texts included, are
+    unchanged, and repeated rows fare alike.
     """
 
     def shorten(texts: DataFrame) -> DataFrame:

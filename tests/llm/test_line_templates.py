@@ -143,6 +143,14 @@ def test_a_near_copy_is_judged_against_each_source_after_the_cuts(spark):
     assert_same_rows(drop_recurring_lines(documents(spark, rows), copies=SimHash()), expected)
 
 
+def test_exact_copies_stay_identical(salted):
+    rng = random.Random(9)
+    borrowed, own, footer = prose(rng, 60), prose(rng, 20), prose(rng, 9)
+    rows = [(0, borrowed), *((number, f"{borrowed}\n{own}\n{footer}") for number in (1, *range(1, 13)))]
+    expected = [(0, borrowed, 0), *((number, f"{own}\n{footer}", 1) for number, _ in rows[1:])]
+    assert_same_rows(drop_recurring_lines(documents(salted, rows), keep_first=True, copies=SimHash()), expected)
+
+
 @pytest.mark.parametrize("passage_words", [50, 8])
 def test_matches_brute_force_with_a_hot_leaf_and_odd_rows(salted, passage_words):
     rng, tree = random.Random(2), TemplateTree(min_documents=3, passage_words=passage_words)
