@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanloom.llm.arrays import as_lists, as_structs, combine_hashes, positions, row_sums
@@ -41,8 +41,8 @@ class TemplateTree:
         depth: The number of leading words on a line's path. Each further word is a field.
         similarity: The least share of a line's words that its template keeps, or that two passages have in common.
         min_documents: A template recurs once this many documents have it.
-        passage_words: A line with more words is a passage. It doesn't repeat by chance, so its template recurs from
-            two documents on. With None, no line is a passage.
+        passage_words: A line, or a run of consecutive lines, with more words is a passage. It doesn't repeat by
+            chance, so it recurs from two documents on. With None, nothing is a passage.
     """
 
     depth: int = 2
@@ -55,10 +55,7 @@ class TemplateTree:
             raise ValueError(f"Settings out of range: {self}")
 
     def parse(self, texts: pa.Array) -> dict[str, pa.Array]:
-        """Each text's lines that have a word: their number, the hashes of path, fields and both, and their quorum.
-
-        The quorum is the number of documents from which the line's template recurs. All lines of a leaf share it.
-        """
+        """Each text's lines that have a word: their number, their rank among those, their hashes and their length."""
         lines, lines_per_text = split_lines(texts)
         words = Words.of(lines)
         worded = words.counts > 0
@@ -66,16 +63,16 @@ class TemplateTree:
         hashes, place = _masked_hashes(words), positions(lengths)
         placed, is_field = combine_hashes(hashes, place), place >= self.depth
         leading = np.minimum(lengths, self.depth)
-        longest_plain_line = np.inf if self.passage_words is None else self.passage_words
+        worded_per_text = row_sums(worded, lines_per_text)
         parsed = as_structs(
             number=positions(lines_per_text)[worded].astype(np.int32),
+            rank=positions(worded_per_text).astype(np.int32),
             leaf=combine_hashes(lengths, row_sums(placed[~is_field], leading, np.uint64)).view(np.int64),
             fields=as_lists(hashes[is_field].astype(np.int32), lengths - leading),
             wording=row_sums(placed, lengths, np.uint64).view(np.int64),
             n_words=lengths.astype(np.int32),
-            quorum=np.where(lengths > longest_plain_line, 2, self.min_documents).astype(np.int32),
         )
-        return {"lines": as_lists(parsed, row_sums(worded, lines_per_text))}
+        return {"lines": as_lists(parsed, worded_per_text)}
 
 
 def drop_recurring_lines(
@@ -99,7 +96,7 @@ def drop_recurring_lines(
     stays_once = F.lit(keep_first) | is_content
     source = F.when(stays_once & F.expr("example.doc_id < doc_id"), F.col("example.doc_key"))
     repeats = (
-        _recurring_lines(lines, tree)
+        _recurring_lines(_shared_lines(lines, tree), tree)
         .where(~stays_once | F.expr("doc_key != example.doc_key"))
         .select(*IDENTITY, "number", source.alias("source"), is_content.alias("is_content"))
     )
@@ -116,9 +113,9 @@ def drop_recurring_lines(
 def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
     """What `drop_recurring_lines` removes: each `template`, written with wildcards, and its `n_documents`."""
     parsed = _parsed_lines(docs, tree)
-    recurring = _recurring_lines(parsed, tree)
+    shared = _shared_lines(parsed, tree)
     unanimous = (
-        recurring.where("constants IS NULL")
+        shared.where("constants IS NULL")
         .join(parsed.select("line", "fields"), "line")
         .select("template", F.posexplode(F.array_prepend("fields", 0)).alias("place", "value"))
         .groupBy("template", "place")
@@ -127,7 +124,9 @@ def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
         .agg(F.collect_list(F.when(F.col("agreed"), F.col("place"))).alias("unanimous"))
     )
     examples = (
-        recurring.where("doc_key = example.doc_key AND number = example.number")
+        _recurring_lines(shared, tree)
+        .select("example.*", "template", "constants", "n_documents")
+        .distinct()
         .join(unanimous, "template", "left")
         .withColumn("constants", F.coalesce("constants", "unanimous"))
         .groupBy(*IDENTITY)
@@ -154,31 +153,54 @@ def _masked_hashes(words: Words) -> np.ndarray:
 
 def _parsed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     """A stored row for every line that has a word, under a unique number, `line`."""
-    line = "number int, leaf long, fields array<int>, wording long, n_words int, quorum int"
+    line = "number int, rank int, leaf long, fields array<int>, wording long, n_words int"
     parsed = per_text(tree.parse, f"lines array<struct<{line}>>")
     lines = docs.select(*identity(), parsed.alias("parsed")).select(*IDENTITY, F.inline("parsed.lines"))
     return materialize(lines.withColumn("line", F.monotonically_increasing_id()))
 
 
-def _recurring_lines(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The lines whose template recurs, each with the template's `n_documents` and its first line, `example`."""
+def _recurring_lines(shared: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The `shared` lines that are boilerplate, or part of a passage that repeats earlier documents.
+
+    A run goes on as long as an earlier document has the same two templates in succession. Blank lines don't end it.
+    """
+    is_boilerplate = F.col("n_documents") >= tree.min_documents
+    if tree.passage_words is None:
+        return shared.where(is_boilerplate)
+    in_order = Window.partitionBy("doc_key").orderBy("rank")
+    follows = F.lag("rank").over(in_order) == F.col("rank") - 1
+    # A line that follows no shared one gets a pair of its own, since null would be a hot key.
+    pair = F.when(follows, F.xxhash64(F.lag("template").over(in_order), "template")).otherwise(F.xxhash64("line"))
+    paired = materialize(shared.repartition("doc_key").dropDuplicates(["doc_key", "rank"]).withColumn("pair", pair))
+    pairs = paired.groupBy("pair").agg(F.count("*").alias("count"), F.min(F.struct(*IDENTITY)).doc_key.alias("first"))
+    is_repeated_passage = F.expr("doc_key != example.doc_key") & (F.col("run_words") > tree.passage_words)
+    return (
+        join_counted(paired, pairs.where("count > 1"), "pair", spread_by="line")
+        .withColumn("run", F.count_if(F.expr("first IS NULL OR first = doc_key")).over(in_order))
+        .withColumn("run_words", F.sum("n_words").over(Window.partitionBy("doc_key", "run")))
+        .where(is_boilerplate | is_repeated_passage)
+    )
+
+
+def _shared_lines(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The lines whose template is in several documents, each with its `n_documents` and its first line, `example`."""
     kept_words = F.ceil(F.round(tree.similarity * F.col("n_words"), 9))
     lines = lines.withColumn("needed", F.greatest(kept_words - tree.depth, F.lit(0)).cast("int"))
     is_passage = F.lit(False) if tree.passage_words is None else F.col("n_words") > tree.passage_words
-    # A leaf or field that is too rare to recur can't be part of a template that does.
+    # A leaf or field that occurs once can't be part of a shared template.
     crowded = materialize(_with_support(lines.where(~is_passage).drop("wording"), "leaf").drop("support"))
     voted, matched = _templates(crowded), _passage_templates(lines.where(is_passage))
     templated = materialize(voted.unionByName(matched, allowMissingColumns=True))
-    per_document = templated.groupBy("template", "quorum", *IDENTITY).agg(
+    per_document = templated.groupBy("template", *IDENTITY).agg(
         F.count("*").alias("count"), F.min("number").alias("number")
     )
-    templates = per_document.groupBy("template", "quorum").agg(
+    templates = per_document.groupBy("template").agg(
         F.sum("count").alias("count"),
         F.count("*").alias("n_documents"),
         F.min(F.struct(*IDENTITY, "number")).alias("example"),
     )
-    recurring = templates.where("n_documents >= quorum").drop("quorum")
-    return join_counted(templated, recurring, "template", spread_by="line").where("n_documents IS NOT NULL")
+    shared = templates.where("n_documents > 1")
+    return join_counted(templated, shared, "template", spread_by="line").where("n_documents IS NOT NULL")
 
 
 def _passage_templates(lines: DataFrame) -> DataFrame:
@@ -186,21 +208,21 @@ def _passage_templates(lines: DataFrame) -> DataFrame:
     roots = smallest_connected(earliest_similar(lines)).withColumnRenamed("node", "wording")
     edited = lines.groupBy("wording").count().join(roots, "wording")
     return join_counted(lines, edited, "wording", spread_by="line").selectExpr(
-        "line", *IDENTITY, "number", "quorum", "coalesce(root, wording) AS template"
+        "line", *IDENTITY, "number", "rank", "n_words", "coalesce(root, wording) AS template"
     )
 
 
 def _templates(lines: DataFrame) -> DataFrame:
     """Each line's `template` and the places of its `constants`. Place 0 stands for the leading words."""
-    fields = lines.select("line", "leaf", "quorum", F.posexplode(F.array_prepend("fields", 0)).alias("place", "value"))
-    fields = fields.select("line", "place", "quorum", F.xxhash64("leaf", "place", "value").alias("field"))
+    fields = lines.select("line", "leaf", F.posexplode(F.array_prepend("fields", 0)).alias("place", "value"))
+    fields = fields.select("line", "place", F.xxhash64("leaf", "place", "value").alias("field"))
     ranked = (
         _with_support(fields, "field")
         .groupBy("line")
         .agg(F.sort_array(F.collect_list(F.struct("support", "place", "field")), asc=False).alias("ranked"))
     )
     least_support = F.get("ranked", F.col("needed")).support
-    carried = "line", *IDENTITY, "number", "quorum"
+    carried = "line", *IDENTITY, "number", "rank", "n_words"
     return (
         lines.select(*carried, "needed")
         .join(ranked, "line")
@@ -212,8 +234,8 @@ def _templates(lines: DataFrame) -> DataFrame:
 
 
 def _with_support(rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose `key` occurs at least as often as its `quorum`, with that number as `support`."""
-    frequent = rows.groupBy(key, "quorum").count().where("count >= quorum").selectExpr(key, "count", "count AS support")
+    """The rows whose `key` occurs more than once, with that number as `support`."""
+    frequent = rows.groupBy(key).count().where("count > 1").selectExpr(key, "count", "count AS support")
     return join_counted(rows, frequent, key, spread_by="line").where("support IS NOT NULL")
 
 

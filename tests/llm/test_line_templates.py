@@ -3,6 +3,7 @@ import random
 import re
 from collections import Counter, defaultdict
 from collections.abc import Container
+from itertools import pairwise
 
 import pyarrow as pa
 import pytest
@@ -46,9 +47,24 @@ def brute_force(rows: list[tuple], tree: TemplateTree) -> list[tuple]:
         is_shared_passage = len(words_of(line)) > tree.passage_words and len(ids) > 1
         return len(ids) >= tree.min_documents or (is_shared_passage and doc_id != min(ids))
 
+    def successions(text: str | None) -> list[tuple]:
+        worded = [(at, template(line)) for at, line in enumerate((text or "").split("\n")) if words_of(line)]
+        return [((at, then), (one, other)) for (at, one), (then, other) in pairwise(worded)]
+
+    pair_holders = defaultdict(list)
+    for doc_id, text in rows:
+        for _, pair in successions(text):
+            pair_holders[pair].append(doc_id)
+
     def cleaned(doc_id: int, text: str | None) -> tuple:
         had = (text or "").split("\n")
-        kept = [line for line in had if not words_of(line) or not recurs(line, doc_id)]
+        runs = {at: [at] for at in range(len(had))}
+        for (at, then), pair in successions(text):
+            if doc_id != min(pair_holders[pair]):
+                runs[then] += runs.pop(at)
+        long = [run for run in runs.values() if sum(len(words_of(had[at])) for at in run) > tree.passage_words]
+        cut = {at for run in long if len(run) > 1 for at in run}
+        kept = [line for at, line in enumerate(had) if not words_of(line) or not (at in cut or recurs(line, doc_id))]
         return doc_id, text and "\n".join(kept), len(had) - len(kept)
 
     return [cleaned(*row) for row in rows]
@@ -92,6 +108,15 @@ def test_a_passage_recurs_from_two_documents_on_and_stays_in_the_first(spark):
     assert_same_rows(drop_recurring_lines(docs, TemplateTree(passage_words=None)), [(*row, 0) for row in rows])
 
 
+def test_a_passage_can_be_made_of_several_short_lines(spark):
+    rng = random.Random(10)
+    one, two, three, own = prose(rng, 25), prose(rng, 25), prose(rng, 1), prose(rng, 9)
+    kept = [two, f"{one}\n{two}\n{three}", f"{three}\n{one}\n{two}"]
+    rows = [*enumerate(kept), *[(3, f"{own}\n{one}\n\n{two}\n{three}")] * 2]
+    expected = [*((*row, 0) for row in enumerate(kept)), *[(3, f"{own}\n", 3)] * 2]
+    assert_same_rows(drop_recurring_lines(documents(spark, rows)), expected)
+
+
 def test_scattered_variable_words_void_only_themselves(spark):
     rng = random.Random(6)
     lines, places = [prose(rng, 38), prose(rng, 60)], range(3, 60, 5)
@@ -119,8 +144,8 @@ def test_copies_can_keep_their_passages_while_other_documents_lose_them(salted):
     lines_and_cuts = {
         1: (original, []),
         2: (original, []),
-        3: ([*original[:6], *short[7:10]], [passage, second]),
-        4: ([*original[:5], *short[10:14]], [passage, second]),
+        3: ([*original[:6], *short[7:10]], original[:6]),
+        4: ([*original[:5], *short[10:14]], original[:5]),
         5: ([borrowed, *short[14:]], []),
         6: ([borrowed], [borrowed]),
     }
@@ -173,7 +198,7 @@ def test_a_document_of_very_many_lines_can_be_filtered_afterwards(spark):
     rows, _ = boilerplate_corpus()
     padding = "\n" * 300_000 + "end"
     cleaned = drop_recurring_lines(documents(spark, [*rows, (9, rows[0][1] + padding)]))
-    assert [row.n_lines_dropped for row in cleaned.where(cleaned.text.endswith(padding)).collect()] == [2]
+    assert [row.n_lines_dropped for row in cleaned.where(cleaned.text.endswith(padding)).collect()] == [4]
 
 
 def test_copies_of_very_many_lines_are_compared_whole(spark):
