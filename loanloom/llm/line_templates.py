@@ -284,7 +284,7 @@ def _trial_fingerprints(docs: DataFrame, per_source: DataFrame, simhash: SimHash
 
 
 def _linked_sources(trials: DataFrame, max_distance: int) -> DataFrame:
-    """Per `doc_key`, a `source` whose final fingerprint is within `max_distance` bits of that trial's, or null.
+    """Per `doc_key`, the closest `source` whose final fingerprint is within `max_distance` of its trial, or null.
 
     Sparing a source changes its fingerprint, so verdicts are renewed until none changes. Sources have smaller ids,
     which is why that ends.
@@ -294,9 +294,10 @@ def _linked_sources(trials: DataFrame, max_distance: int) -> DataFrame:
     while True:
         links = (
             trials.join(verdicts.selectExpr("doc_key AS source", "fingerprint AS final"), "source")
-            .where(F.expr("bit_count(fingerprint ^ final)") <= max_distance)
+            .withColumn("distance", F.expr("bit_count(fingerprint ^ final)"))
+            .where(F.col("distance") <= max_distance)
             .groupBy("doc_key")
-            .agg(F.min(F.struct("source", "fingerprint")).alias("link"))
+            .agg(F.min(F.struct("distance", "source", "fingerprint")).alias("link"))
         )
         verdicts = stored.replace(
             fully_cut.join(verdicts.selectExpr("doc_key", "fingerprint AS earlier"), "doc_key")
