@@ -21,7 +21,7 @@ from loanloom.operators.reshape import union_all
 from loanloom.runtime import materialize, small_table
 
 _SPACE = ord(" ")
-_MATCH_SCHEMA = "doc_id long, doc_key long, item_id long, edits long, start long, end long"
+_MATCH_SCHEMA = "doc_id long, doc_key long, item_id long, is_excerpt boolean, edits long, start long, end long"
 
 
 @dataclass(frozen=True)
@@ -32,7 +32,8 @@ class Matching:
         error_rate: The edits allowed per character of a passage. Where that would leave a very short item no
             q-gram intact, it gets as many edits as do leave one.
         passage_chars: An item is cut into even passages of at least this length, with further ones across the
-            cuts. So a copy of the whole item within the rate is always found, and so is a long enough excerpt.
+            cuts. So a copy of the whole item within the rate is always found. Where no passage matches, every
+            excerpt of this length is tried, wherever it starts.
         min_chars: Shorter items match ordinary prose, and are not looked for.
         q: Characters per q-gram; it must be below 1 / `error_rate`. A large benchmark is searched much faster
             with a lower rate and longer q-grams, such as 0.05 and 14.
@@ -57,6 +58,13 @@ class Matching:
         cuts = np.linspace(0, length, 2 * max(length // self.passage_chars, 1) + 1).astype(int).tolist()
         return [slice(start, stop) for start, stop in (*pairwise(cuts[::2]), *pairwise(cuts[1::2]))]
 
+    def stretches(self, length: int) -> list[slice]:
+        """Overlapping parts of a normalised item that hold each of its excerpts of `passage_chars` once."""
+        size = self.passage_chars
+        if length <= size:
+            return []
+        return [slice(start, min(start + 2 * size - 1, length)) for start in range(0, length - size + 1, size)]
+
     def budgets(self, lengths: np.ndarray) -> np.ndarray:
         return np.minimum(np.round(lengths * self.error_rate, 9).astype(np.int64), lengths // self.q - 1)
 
@@ -67,7 +75,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, matching: Matching
     `benchmark` has an integer `item_id` and a `text`. `start` and `end` count code points of the original text from
     0, end excluded; of equally close passages the earliest is given. Texts are searched whole, and null and empty
     ones match nothing. Repeated rows count once, on either side. A null id is an id like any other, and other
-    columns are ignored.
+    columns are ignored. If no whole passage matches, the closest excerpt is given instead.
     """
     return _matches(docs, benchmark, matching).drop("doc_key")
 
@@ -103,48 +111,66 @@ def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataF
     spark = docs.sparkSession
     texts = docs.select(*identity(), readable("text").alias("text"))
     found = [small_table(spark, [], _MATCH_SCHEMA)]
-    for items, passages in _passage_blocks(benchmark, matching):
-        lengths = np.array([len(passage) for passage in passages])
-        index = PassageIndex.build(np.concatenate(passages), lengths, matching.budgets(lengths), matching.q)
-        block = spark.sparkContext.broadcast((vars(index), pa.array(items, pa.int64()), _folding()))
+    for passages, stretches in _passage_blocks(benchmark, matching):
+        kinds = (passages, None), (stretches, matching.passage_chars)
+        indexes = [_indexed(parts, matching, window) for parts, window in kinds if parts]
+        block = spark.sparkContext.broadcast((indexes, _folding()))
         found.append(materialize(texts.mapInArrow(partial(_search, block=block), _MATCH_SCHEMA)))
         block.destroy()
-    closest = F.min(F.struct("edits", "start", "end")).alias("closest")
-    return union_all(found).groupBy(*IDENTITY, "item_id").agg(closest).select(*IDENTITY, "item_id", "closest.*")
+    closest = F.min(F.struct("is_excerpt", "edits", "start", "end")).alias("closest")
+    per_item = union_all(found).groupBy(*IDENTITY, "item_id").agg(closest)
+    return per_item.select(*IDENTITY, "item_id", "closest.*").drop("is_excerpt")
 
 
 def _passage_blocks(benchmark: DataFrame, matching: Matching) -> Iterator[tuple[list, list]]:
-    """Bounded blocks of normalised passages, with the item of each. Items are fetched a partition at a time."""
-    items, passages, size = [], [], 0
+    """Bounded blocks of normalised passages and stretches, with their items, fetched a partition at a time."""
+    block, size = ([], []), 0
     for item, text in benchmark.select(F.col("item_id").cast("long"), readable("text")).distinct().toLocalIterator():
         characters, _ = _normalise(f"{text} ", _folding())
-        for part in matching.passages(len(characters) - 1):
-            items.append(item)
-            passages.append(characters[part])
-            size += part.stop - part.start
-            if size >= matching.block_chars:
-                yield items, passages
-                items, passages, size = [], [], 0
-    if items:
-        yield items, passages
+        for kind, cut in enumerate((matching.passages, matching.stretches)):
+            for part in cut(len(characters) - 1):
+                block[kind].append((item, characters[part]))
+                size += part.stop - part.start
+                if size >= matching.block_chars:
+                    yield block
+                    block, size = ([], []), 0
+    if size:
+        yield block
+
+
+def _indexed(parts: list[tuple], matching: Matching, window: int | None) -> tuple[dict, pa.Array]:
+    """The fields of the parts' index, and the item of each part."""
+    items, characters = zip(*parts, strict=True)
+    lengths = np.array([len(each) for each in characters])
+    budgets = matching.budgets(lengths if window is None else np.full_like(lengths, window))
+    index = PassageIndex.build(np.concatenate(characters), lengths, budgets, matching.q, window)
+    return vars(index), pa.array(items, pa.int64())
 
 
 def _search(batches: Iterator[pa.RecordBatch], block: Broadcast) -> Iterator[pa.RecordBatch]:
-    fields, items, folding = block.value
-    index = PassageIndex(**fields)
+    indexes, folding = block.value
     for batch in small_batches(batches):
         characters, origins = _normalise(" ".join(batch["text"].to_numpy(zero_copy_only=False)), folding)
         starts = row_starts(pc.utf8_length(batch["text"]).to_numpy() + 1)
-        found = index.search(characters, np.diff(np.searchsorted(origins, starts), append=len(origins)))
-        yield pa.record_batch(
-            {
-                **{name: batch[name].take(found["text"]) for name in IDENTITY},
-                "item_id": items.take(found["passage"]),
-                "edits": found["edits"],
-                "start": origins[found["start"]] - starts[found["text"]],
-                "end": origins[found["end"] - 1] + 1 - starts[found["text"]],
-            }
-        )
+        lengths, quoted = np.diff(np.searchsorted(origins, starts), append=len(origins)), set()
+        for fields, items in indexes:
+            index = PassageIndex(**fields)
+            found = index.search(characters, lengths, partial(_is_among, quoted, items))
+            quoted.update(zip(found["text"].tolist(), items.take(found["passage"]).to_pylist(), strict=True))
+            yield pa.record_batch(
+                {
+                    **{name: batch[name].take(found["text"]) for name in IDENTITY},
+                    "item_id": items.take(found["passage"]),
+                    "is_excerpt": np.full(len(found["text"]), index.window is not None),
+                    "edits": found["edits"],
+                    "start": origins[found["start"]] - starts[found["text"]],
+                    "end": origins[found["end"] - 1] + 1 - starts[found["text"]],
+                }
+            )
+
+
+def _is_among(quoted: set[tuple], items: pa.Array, text: np.ndarray, passage: np.ndarray) -> np.ndarray:
+    return np.array([pair in quoted for pair in zip(text.tolist(), items.take(passage).to_pylist(), strict=True)], bool)
 
 
 def _normalise(text: str, folding: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -8,7 +8,7 @@ Rasmussen et al., "Efficient q-Gram Filters for Finding All Epsilon-Matches over
 Texts and passages are flat arrays of code points here, with the length of each.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,6 +31,7 @@ class PassageIndex:
     Attributes:
         occupied: Whether any q-gram's hash begins with these bits. It turns most places of a text away at once.
         slot_starts: Where each slot of the table begins in `hashes`, `passages` and `offsets`.
+        window: If given, any stretch of this length of a passage may match, within the passage's budget.
     """
 
     q: int
@@ -42,10 +43,13 @@ class PassageIndex:
     hashes: np.ndarray
     passages: np.ndarray
     offsets: np.ndarray
+    window: int | None
 
     @classmethod
-    def build(cls, characters: np.ndarray, lengths: np.ndarray, budgets: np.ndarray, q: int) -> "PassageIndex":
-        """Every budget must leave its passage at least one shared q-gram."""
+    def build(
+        cls, characters: np.ndarray, lengths: np.ndarray, budgets: np.ndarray, q: int, window: int | None = None
+    ) -> "PassageIndex":
+        """Every budget must leave its passage, or a window, at least one shared q-gram. A window must fit them all."""
         grams = lengths - q + 1
         passages, offsets = row_numbers(grams), positions(grams)
         hashes = _gram_hashes(characters, q)[row_starts(lengths)[passages] + offsets]
@@ -55,19 +59,26 @@ class PassageIndex:
         occupied[_leading_bits(hashes, len(occupied))] = True
         slot_starts = np.append(0, np.cumsum(np.bincount(_leading_bits(hashes, slots), minlength=slots)))
         table = slot_starts.astype(np.int32), hashes[order], passages[order].astype(np.int32)
-        return cls(q, characters, lengths, budgets, occupied, *table, offsets[order].astype(np.int32))
+        return cls(q, characters, lengths, budgets, occupied, *table, offsets[order].astype(np.int32), window)
 
-    def search(self, characters: np.ndarray, lengths: np.ndarray) -> dict[str, np.ndarray]:
+    def search(
+        self, characters: np.ndarray, lengths: np.ndarray, is_settled: Callable | None = None
+    ) -> dict[str, np.ndarray]:
         """Matches within budget: `text`, `passage`, `edits`, and their `start` and `end` in `characters`.
 
-        The best match of each passage in each text is among them; overlapping bands may report it twice.
+        The best match of each passage in each text is among them; overlapping bands may report it twice. Pairs for
+        which `is_settled(text, passage)` holds are left out.
         """
         text, passage, diagonal = self.candidates(characters, lengths)
+        kept = np.flatnonzero(~is_settled(text, passage)) if is_settled else np.arange(len(text))
+        band, offset = self._windows(characters, passage[kept], diagonal[kept])
+        text, passage, diagonal = (values[kept[band]] for values in (text, passage, diagonal))
         firsts = row_starts(lengths)[text]
         bounds = np.stack([firsts, firsts + lengths[text]], axis=1)
         edits, spans = np.zeros(len(text), np.int64), np.zeros((len(text), 2), np.int64)
         for part in bounded_runs(np.full(len(text), 4 * self._stride), MAX_CELLS):
-            edits[part], spans[part] = self._align(characters, bounds[part], passage[part], diagonal[part])
+            chosen = bounds[part], passage[part], diagonal[part], offset[part]
+            edits[part], spans[part] = self._align(characters, *chosen)
         found = {"text": text, "passage": passage, "edits": edits, "start": spans[:, 0], "end": spans[:, 1]}
         return {name: values[edits <= self.budgets[passage]] for name, values in found.items()}
 
@@ -79,7 +90,7 @@ class PassageIndex:
         """
         margin = int(self.lengths.max()) + 3 * self._stride
         starts = row_starts(lengths)
-        needed = self.lengths + 1 - self.q * (self.budgets + 1)
+        needed = self._match_lengths + 1 - self.q * (self.budgets + 1)
         bands = [np.zeros(0, np.int64)]
         for bins, counts in self._count_shared_grams(_gram_hashes(characters, self.q), starts, margin):
             counts[:-1] += np.where(np.diff(bins) == 1, counts[1:], 0)
@@ -93,6 +104,33 @@ class PassageIndex:
     def _stride(self) -> int:
         return int(self.budgets.max()) + 1
 
+    @property
+    def _match_lengths(self) -> np.ndarray:
+        return self.lengths if self.window is None else np.full_like(self.lengths, self.window)
+
+    def _windows(self, characters: np.ndarray, passage: np.ndarray, diagonal: np.ndarray) -> tuple:
+        """The band and the offset in its passage of every window that meets the lemma's bound by itself.
+
+        The lemma holds for any q. Shorter grams would swamp the table, but within a band their bound is far tighter.
+        """
+        if self.window is None:
+            return np.arange(len(passage)), np.zeros(len(passage), np.int64)
+        q, width, longest = (self.q + 1) // 2, 4 * self._stride, int(self.lengths.max())
+        firsts, grams, found = row_starts(self.lengths), self.window - q + 1, [np.zeros((0, 2), np.int64)]
+        for part in bounded_runs(np.full(len(passage), longest + width), MAX_CELLS):
+            chosen = passage[part, None]
+            wanted = self.characters.take(firsts[chosen] + np.arange(longest), mode="clip")
+            nearby = characters.take(diagonal[part, None] - self._stride + np.arange(longest + width), mode="clip")
+            shared = np.zeros((len(chosen), longest - q + 1), bool)
+            for shift in range(width):
+                equal = wanted == nearby[:, shift : shift + longest]
+                shared |= np.logical_and.reduce([equal[:, at : at + shared.shape[1]] for at in range(q)])
+            totals = np.pad(np.cumsum(shared, axis=1), ((0, 0), (1, 0)))
+            enough = totals[:, grams:] - totals[:, :-grams] >= grams - q * self.budgets[chosen]
+            fits = np.arange(self.window, longest + 1) <= self.lengths[chosen]
+            found.append(np.argwhere(enough & fits) + [part.start, 0])
+        return tuple(np.concatenate(found).T)
+
     def _count_shared_grams(self, hashes: np.ndarray, text_starts: np.ndarray, margin: int) -> Iterator[tuple]:
         """Sorted bins and their counts, for stretches of the texts that overlap by more than any match is long."""
         places = np.flatnonzero(self.occupied.take(_leading_bits(hashes, len(self.occupied))))
@@ -109,15 +147,17 @@ class PassageIndex:
             bins = self.passages[entry].astype(np.int64) << _BIN_BITS | diagonals // self._stride
             yield np.unique(bins[self.hashes[entry] == hashes[part][probe]], return_counts=True)
 
-    def _align(self, characters: np.ndarray, bounds: np.ndarray, passage: np.ndarray, diagonal: np.ndarray) -> tuple:
-        """The fewest edits that turn each passage into a stretch of its text near the band, and that stretch.
+    def _align(
+        self, characters: np.ndarray, bounds: np.ndarray, passage: np.ndarray, diagonal: np.ndarray, offset: np.ndarray
+    ) -> tuple:
+        """The fewest edits that turn each passage or window into a stretch of its text near the band, and that stretch.
 
         An alignment strays at most a budget from its shared q-grams, so the band is widened by a stride each way.
         A cell holds its edits times the width, plus the diagonal on which its alignment began. A candidate is
         given up, with some number of edits above its budget, as soon as all its cells are above it.
         """
-        width, lengths, origin = 4 * self._stride, self.lengths[passage], diagonal - self._stride
-        firsts, too_costly = row_starts(self.lengths)[passage], (self.budgets[passage] + 1) * width
+        width, lengths, origin = 4 * self._stride, self._match_lengths[passage], diagonal + offset - self._stride
+        firsts, too_costly = row_starts(self.lengths)[passage] + offset, (self.budgets[passage] + 1) * width
         places = origin[:, None] + np.arange(lengths.max() + width)
         inside = (places >= bounds[:, :1]) & (places < bounds[:, 1:])
         window = np.where(inside, characters.take(places, mode="clip"), _NO_CHARACTER)

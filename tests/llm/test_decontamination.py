@@ -99,6 +99,28 @@ def test_quotations_are_found_with_their_place(spark, block_chars):
     assert_same_rows(matches, expected)
 
 
+def test_an_excerpt_is_found_wherever_it_starts(spark):
+    rng = random.Random(4)
+    items = [(size, prose(rng, 99).replace(" ", "")[:size]) for size in (199, 200, 299)]
+    excerpts = [(size, item[start : start + 100]) for size, item in items for start in range(size - 99)]
+    docs = documents(spark, [(number, f"0 {text} 0") for number, (_, text) in enumerate(excerpts)])
+    found = benchmark_matches(docs, benchmark(spark, items)).select("doc_id", "item_id")
+    assert_same_rows(found, [(number, size) for number, (size, _) in enumerate(excerpts)])
+
+
+@pytest.mark.parametrize("alphabet", ["ab", "abcdefgh"])
+def test_the_filter_loses_no_window_within_budget(alphabet):
+    rng = random.Random(alphabet)
+    passages = ["".join(rng.choices(alphabet, k=size)) for size in (24, 31, 47)]
+    windows = [[passage[start : start + 24] for start in range(len(passage) - 23)] for passage in passages]
+    texts = ["", *(edited(rng, window, rng.randint(2, 7), alphabet) for each in windows for window in each)]
+    found = PassageIndex.build(*flat(passages), np.full(3, 4), q=4, window=24).search(*flat(texts))
+
+    best = {(text, at): edits for text, at, edits, *_ in sorted(zip(*found.values(), strict=True), reverse=True)}
+    distances = {(t, p): min(fewest_edits(w, texts[t]) for w in windows[p]) for t, p in np.ndindex(len(texts), 3)}
+    assert best == {pair: edits for pair, edits in distances.items() if edits <= 4}
+
+
 def test_only_the_quoting_rows_go(salted):
     item, extra = prose(random.Random(3), 20), ["finding", "item_id", "doc_key", "edits"]
     rows = [*odd_documents(), (-7, item), (None, item), (8, item), (8, item)]
