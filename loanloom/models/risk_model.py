@@ -5,21 +5,27 @@ explaining are plain column expressions, and the saved form is a file that a cre
 """
 
 import json
+import math
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanloom.functions.fragments import as_text, literal
+from loanloom.functions.fragments import as_text, literal, quoted
 from loanloom.models.terms import Features, Profile, Shape, Term, profile_features
 from loanloom.sources.files import Folder
 
 MODEL_FILE = "model.json"
 
+# The solver holds eight bytes per row and term, so a task of this many rows has some 120 MB with a hundred terms.
+ROWS_PER_TASK = 150_000
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -84,14 +90,36 @@ def train(rows: DataFrame, target: str, features: Features, settings: Settings =
 
 def train_each(rows: DataFrame, target: str, features: Features, candidates: Iterable[Settings]) -> list[RiskModel]:
     """`train` for several settings, which share one profile of the rows."""
-    training = rows.where(f"{target} IN (0, 1)")
+    used = map(quoted, dict.fromkeys([*features.numbers, *features.categories]))
+    training = rows.where(f"{target} IN (0, 1)").selectExpr(f"{target} AS _outcome", *used)
     profile = profile_features(training, features)
-    return [_fit(training, target, profile, settings) for settings in candidates]
+    with in_bounded_tasks(training, profile.row_count) as dealt:
+        return [_fit(dealt, profile, settings) for settings in candidates]
+
 
+@contextmanager
+def in_bounded_tasks(rows: DataFrame, row_count: int) -> Iterator[DataFrame]:
+    """Deal `rows` out evenly, about `ROWS_PER_TASK` to a task at most, in as many tasks for every core.
 
-def _fit(training: DataFrame, target: str, profile: Profile, settings: Settings) -> RiskModel:
+    A scan is split by its compressed size, often into just one task per core. Its terms are many times larger,
+    and the solver caches those of a task as one block, which it reads in every step.
+    """
+    if row_count <= ROWS_PER_TASK:
+        yield rows
+        return
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = cores * math.ceil(row_count / (cores * ROWS_PER_TASK))
+    # The solver runs its input several times, and each run would shuffle again.
+    dealt = rows.repartition(tasks).persist(StorageLevel.DISK_ONLY)
+    try:
+        yield dealt
+    finally:
+        dealt.unpersist()
+
+
+def _fit(training: DataFrame, profile: Profile, settings: Settings) -> RiskModel:
     terms = profile.terms(settings.shape)
-    examples = training.selectExpr(f"{target} AS label", f"{_term_values(terms)} AS terms")
+    examples = training.selectExpr("_outcome AS label", f"{_term_values(terms)} AS terms")
     # One typical customer with each outcome keeps the odds finite when an outcome was never seen.
     prior = training.sparkSession.sql(f"SELECT explode(array(0, 1)), array_repeat(0D, {len(terms)})")
     solver = LogisticRegression(

@@ -1,12 +1,16 @@
 """Model quality on held-out months, and freedom from leakage."""
 
 import math
+from collections.abc import Callable
 from datetime import date
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loanloom.feeds import ENTITY_KEY
 from loanloom.models import default_risk
@@ -35,6 +39,17 @@ def assert_calibrated_and_better_than_the_bureau(rows: pd.DataFrame, target: str
     assert auc(judged[target], judged.score) > auc(judged[target], -judged.bureau_score.fillna(math.inf))
 
 
+def watch_fits(monkeypatch: pytest.MonkeyPatch, measure: Callable[[DataFrame], object]) -> list:
+    """A list that gains `measure` of the solver's input with every fit from now on."""
+    seen, fit = [], LogisticRegression.fit
+    monkeypatch.setattr(LogisticRegression, "fit", lambda solver, rows: seen.append(measure(rows)) or fit(solver, rows))
+    return seen
+
+
+def task_sizes(rows: DataFrame) -> list[int]:
+    return [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
 def test_default_scores_on_later_months(spark, tmp_path):
     folder = sample_folder("sf0.01")
     scores = default_risk.default_risk_scores(spark, folder, model_dir=str(tmp_path))
@@ -115,6 +130,19 @@ def test_training_on_one_outcome_still_gives_a_chance(spark):
     assert all(0 < score < 0.1 for (score,) in scores)
 
 
+def test_a_large_split_is_fitted_in_bounded_tasks_to_the_same_model(spark, monkeypatch):
+    rows = spark.range(200_000, numPartitions=1).selectExpr("int(id % 7 < id % 3) AS label", "id % 7 AS debt")
+    fits = watch_fits(monkeypatch, task_sizes)
+    dealt = train(rows, "label", Features(["debt"]))
+    assert max(fits[0]) <= 150_000
+    assert sum(fits[0]) == 200_002
+
+    monkeypatch.setattr("loanloom.models.risk_model.ROWS_PER_TASK", 200_000)
+    whole = train(rows, "label", Features(["debt"]))
+    assert max(fits[1]) == 200_000
+    assert [dealt.intercept, *dealt.weights] == pytest.approx([whole.intercept, *whole.weights])
+
+
 def test_reasons_are_the_features_that_raise_the_score_most(spark):
     terms = [Term("debt", "debt"), Term("age", "age - 40"), Term("job", "double(job = 'cook')")]
     model = RiskModel(intercept=0.0, terms=terms, weights=[1.0, -0.1, 0.5])
