@@ -12,8 +12,8 @@ from pyspark.sql.types import NumericType
 from loanloom.feeds import ENTITY_KEY
 from loanloom.functions.fragments import quoted
 from loanloom.models.evaluation import score_quality
-from loanloom.models.risk_model import RiskModel, Settings, train, train_each
-from loanloom.models.terms import Features, Shape
+from loanloom.models.risk_model import RiskModel, Settings, in_bounded_tasks, train, train_each
+from loanloom.models.terms import Features, Shape, count_features, merged_profile
 from loanloom.months import DEFAULT_MONTHS, Months
 from loanloom.operators.columns import columns_of_type
 from loanloom.operators.reshape import union_all
@@ -34,6 +34,9 @@ CANDIDATES = {
     "banded_scorecard": Settings(penalty=300, shape=Shape(bands=4)),
 }
 
+# Every running fit caches its training rows, so folds run side by side only up to this many rows per core.
+CACHED_ROWS_PER_CORE = 750_000
+
 
 def default_features(gold: DataFrame) -> Features:
     """Every numeric feature and the small categories. Names, contact details and remarks are never used."""
@@ -138,16 +141,24 @@ def backtest(gold: DataFrame, candidates: Mapping[str, Settings] = CANDIDATES, w
         raise ValueError("A model needs at least one month to learn from.")
     spark, labelled, month = gold.sparkSession, gold.where("label IN (0, 1)"), F.col("snapshot_date")
     sizes = dict(labelled.groupBy(month).count().collect())
+    features, row_count = default_features(gold), sum(sizes.values())
+    monthly_counts = materialize(count_features(labelled, features, by=["snapshot_date"]))
 
-    def fold(judged: date) -> DataFrame:
-        models = train_each(labelled.where(month < judged), "label", default_features(gold), candidates.values())
+    def fold(history: DataFrame, judged: date) -> DataFrame:
+        profile = merged_profile(monthly_counts.where(month < judged), features)
+        models = train_each(history.where(month < judged), "label", features, candidates.values(), profile)
         training_rows = F.lit(sum(size for each, size in sizes.items() if each < judged)).cast("bigint")
         scores = F.map_from_arrays(F.lit(list(candidates)), F.array(*(model.score() for model in models)))
         columns = F.explode(scores).alias("model", "score"), training_rows.alias("training_rows")
         return materialize(labelled.where(month == judged).select(month, "label", *columns))
 
+    at_once = max(CACHED_ROWS_PER_CORE * spark.sparkContext.defaultParallelism // max(row_count, 1), 1)
+    used = map(quoted, [*features.numbers, *features.categories])
+    with in_bounded_tasks(labelled.select(month, "label", *used), row_count) as history:
+        folds = run_together(spark, lambda judged: fold(history, judged), sorted(sizes)[warm_up:], at_once)
+
     no_scores = small_table(spark, [], "snapshot_date date, label int, model string, score double, training_rows long")
-    scores = union_all([no_scores, *run_together(spark, fold, sorted(sizes)[warm_up:])])
+    scores = union_all([no_scores, *folds])
     # These windows see one row per candidate and month.
     per_model = Window.partitionBy("model")
     overall = F.sum(F.expr("judged_rows * log_loss")).over(per_model) / F.sum("judged_rows").over(per_model)

@@ -88,10 +88,17 @@ def train(rows: DataFrame, target: str, features: Features, settings: Settings =
     return train_each(rows, target, features, [settings])[0]
 
 
-def train_each(rows: DataFrame, target: str, features: Features, candidates: Iterable[Settings]) -> list[RiskModel]:
-    """`train` for several settings, which share one profile of the rows."""
+def train_each(
+    rows: DataFrame, target: str, features: Features, candidates: Iterable[Settings], profile: Profile | None = None
+) -> list[RiskModel]:
+    """`train` for several settings, which share one profile of the rows.
+
+    To train on many parts of one table, put it `in_bounded_tasks` once and pass each part with its `profile`.
+    """
     used = map(quoted, dict.fromkeys([*features.numbers, *features.categories]))
     training = rows.where(f"{target} IN (0, 1)").selectExpr(f"{target} AS _outcome", *used)
+    if profile is not None:
+        return [_fit(training, profile, settings) for settings in candidates]
     profile = profile_features(training, features)
     with in_bounded_tasks(training, profile.row_count) as dealt:
         return [_fit(dealt, profile, settings) for settings in candidates]
@@ -119,7 +126,10 @@ def in_bounded_tasks(rows: DataFrame, row_count: int) -> Iterator[DataFrame]:
 
 def _fit(training: DataFrame, profile: Profile, settings: Settings) -> RiskModel:
     terms = profile.terms(settings.shape)
-    examples = training.selectExpr("_outcome AS label", f"{_term_values(terms)} AS terms")
+    # Fused with the scan, the terms make one method that is too large for the JVM to compile. A lambda beside
+    # them keeps the projection apart, and Spark then generates it as many small methods.
+    label = "transform(array(_outcome), it -> it)[0]"
+    examples = training.selectExpr(f"{label} AS label", f"{_term_values(terms)} AS terms")
     # One typical customer with each outcome keeps the odds finite when an outcome was never seen.
     prior = training.sparkSession.sql(f"SELECT explode(array(0, 1)), array_repeat(0D, {len(terms)})")
     solver = LogisticRegression(

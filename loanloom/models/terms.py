@@ -127,28 +127,45 @@ def profile_features(training: DataFrame, features: Features) -> Profile:
 
     Numbers fall into logarithmic bins two percent wide, and categories into named and hashed ones.
     """
+    return _profile(count_features(training, features), features)
+
+
+def count_features(rows: DataFrame, features: Features, by: Sequence[str] = ()) -> DataFrame:
+    """The `rows` of every `feature` in each numeric `bin` and each `category`, per group of `by`."""
     cells = [
         f"{literal(_ROWS)}, 0D, string(NULL)",
         *(f"{literal(name)}, double({quoted(name)}), NULL" for name in features.numbers),
         *(f"{literal(name)}, NULL, {quoted(name)}" for name in features.categories),
     ]
-    counts = (
-        training.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (feature, value, category)")
+    return (
+        rows.selectExpr(*by, f"stack({len(cells)}, {', '.join(cells)}) AS (feature, value, category)")
         .where("abs(value) < double('Infinity') OR category IS NOT NULL")
-        .groupBy("feature", "category", F.expr("floor(50 * signum(value) * log1p(1000 * abs(value))) AS bin"))
+        .groupBy(*by, "feature", "category", F.expr("floor(50 * signum(value) * log1p(1000 * abs(value))) AS bin"))
         .agg(F.count("*").alias("rows"), F.min("value").alias("low"), F.max("value").alias("high"))
     )
+
+
+def merged_profile(counts: DataFrame, features: Features) -> Profile:
+    """`profile_features` of the rows behind any groups of `count_features`, without reading those rows again."""
+    return _profile(_added_up(counts, "feature", "category", "bin"), features)
+
+
+def _profile(counts: DataFrame, features: Features) -> Profile:
     # The rank limit applies before the shuffle too, so no task sees all categories of a column.
     place = F.row_number().over(Window.partitionBy("feature").orderBy(F.desc("rows"), "category"))
     bucket = F.when(F.col("category").isNotNull(), F.pmod(F.hash("category"), F.lit(features.hashed_categories)))
     counts = counts.withColumn("bin", F.coalesce("bin", bucket))
     named = counts.withColumn("place", place).where(F.col("place") <= features.named_categories).drop("place")
-    totals = F.sum("rows").alias("rows"), F.min("low").alias("low"), F.max("high").alias("high")
-    binned = counts.groupBy("feature", "bin").agg(*totals)
+    binned = _added_up(counts, "feature", "bin")
     bins = _bins_by_feature(union_all([named.where("category IS NOT NULL"), binned]).collect())
     return Profile(features, sum(each.rows for each in bins[_ROWS]), bins)
 
 
+def _added_up(counts: DataFrame, *keys: str) -> DataFrame:
+    totals = F.sum("rows").alias("rows"), F.min("low").alias("low"), F.max("high").alias("high")
+    return counts.groupBy(*keys).agg(*totals)
+
+
 def _bins_by_feature(found: Sequence[Row]) -> dict[str, list[Bin]]:
     """Each feature's named categories, followed by its bins without the rows of those."""
     whole = {(row.feature, row.bin): Bin(row.bin, row.rows, row.low, row.high) for row in found if row.category is None}

@@ -84,13 +84,15 @@ def lasting_partitions(spark: SparkSession) -> int:
     return min(configured, spark.sparkContext.defaultParallelism) if _is_local(spark) else configured
 
 
-def run_together(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Submit `job` for every item at once, so that one job's last tasks don't idle the cluster.
+def run_together(
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int = MAX_CONCURRENT_JOBS
+) -> list[Result]:
+    """Submit `job` for every item, several `at_once`, so that one job's last tasks don't idle the cluster.
 
     Results come in the order of `items`. A failure is raised only once all jobs have ended, so
     nothing is still writing when the caller handles it.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(min(at_once, MAX_CONCURRENT_JOBS)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in futures]
 

@@ -4,6 +4,7 @@ import math
 from collections.abc import Callable
 from datetime import date
 from pathlib import Path
+from threading import get_ident
 
 import numpy as np
 import pandas as pd
@@ -18,11 +19,11 @@ from loanloom.models.early_warning import next_month_arrears_scores
 from loanloom.models.evaluation import score_quality
 from loanloom.models.risk_model import RiskModel, train
 from loanloom.models.scorecard import TERMS, default_scorecard_fit, fit_scorecard
-from loanloom.models.terms import Features, Term
+from loanloom.models.terms import Features, Term, count_features, merged_profile, profile_features
 from loanloom.months import month_starts
 from loanloom.runtime import small_table
 from tests.plain_sql import SqlCatalog
-from tests.support import assert_same_rows, deliver, month, sample_folder, sql_frame
+from tests.support import assert_same_rows, deliver, month, physical_plan, sample_folder, sql_frame
 
 SQL = SqlCatalog()
 
@@ -196,6 +197,38 @@ def test_each_backtest_fold_is_a_model_trained_on_its_earlier_months(spark):
     assert default_risk.backtest(gold, warm_up=3).collect() == []
 
 
+def test_large_backtest_folds_take_turns_in_bounded_tasks(spark, monkeypatch):
+    gold = spark.range(900, numPartitions=1).selectExpr(
+        "make_date(2023, 1 + id DIV 300, 1) AS snapshot_date", "int(id % 7 < id % 3) AS label", "id % 7 AS debt"
+    )
+    monkeypatch.setattr("loanloom.models.risk_model.ROWS_PER_TASK", 200)
+    monkeypatch.setattr(default_risk, "CACHED_ROWS_PER_CORE", 1)
+    fits = watch_fits(monkeypatch, lambda rows: (get_ident(), task_sizes(rows)))
+    default_risk.backtest(gold, {"ridge": default_risk.CANDIDATES["ridge"]}, warm_up=1)
+    threads, sizes = zip(*fits, strict=True)
+    assert len(set(threads)) == 1
+    assert list(map(sum, sizes)) == [302, 602]
+    assert max(map(max, sizes)) <= 200
+
+
+def test_monthly_counts_add_up_to_the_profile_of_their_rows(spark):
+    rows = spark.range(600).selectExpr(
+        "id DIV 200 AS period",
+        "if(id % 9 = 0, NULL, id % 150 - id / 7) AS debt",
+        "if(id % 11 = 0, NULL, string(id % (2 + id DIV 100))) AS job",
+    )
+    features = Features(["debt"], ["job"], named_categories=2)
+    counts = count_features(rows, features, by=["period"])
+    assert merged_profile(counts.where("period < 2"), features) == profile_features(rows.where("period < 2"), features)
+
+
+def test_terms_are_not_fused_into_one_generated_method(spark, monkeypatch):
+    plans = watch_fits(monkeypatch, physical_plan)
+    train(spark.range(50).selectExpr("int(id % 2) AS label", "double(id) AS amount"), "label", Features(["amount"]))
+    steps = [step for step in plans[0].splitlines() if "least(greatest(" in step]
+    assert steps and not any("*(" in step for step in steps)
+
+
 def test_backtest_trains_on_the_past_and_chooses_the_lowest_loss(spark):
     results = default_risk.default_model_backtest(spark, sample_folder("sf0.01"), warm_up=8).toPandas()
     assert set(results.model) == set(default_risk.CANDIDATES)
